@@ -1,0 +1,28 @@
+"""Watching the health of the incoming messages."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from spendcast.operators.quality import hourly_health
+from spendcast.sources.tables import UpsertTable
+from spendcast.streaming.runner import StreamOptions, write_stream_table
+
+HOURLY_HEALTH = (
+    "hour_start timestamp, message_count bigint, malformed bigint, incomplete bigint, "
+    "valid_count bigint, delayed_count bigint"
+)
+
+
+def health_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The stored table with one row per hour of arrival."""
+    return UpsertTable(spark, path, HOURLY_HEALTH, keys=("hour_start",))
+
+
+def monitor_quality(
+    messages: DataFrame,
+    table: UpsertTable,
+    checkpoint: str,
+    options: StreamOptions = StreamOptions(),
+) -> StreamingQuery:
+    """Upsert the hours that each batch changes. At one row per hour, state needs no watermark."""
+    return write_stream_table(hourly_health(messages), table, checkpoint, options)

@@ -1,0 +1,26 @@
+"""Predicting spending for customer rows as they arrive."""
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from spendcast.ml.training import predict
+from spendcast.sources.tables import AppendTable
+from spendcast.streaming.runner import StreamOptions, write_stream_table
+
+
+def prediction_table(spark: SparkSession, path: str) -> AppendTable:
+    """The stored table with one prediction per arrived row."""
+    return AppendTable(spark, path, "user_id string, prediction double")
+
+
+def score_stream(
+    customers: DataFrame,
+    model: PipelineModel,
+    table: AppendTable,
+    checkpoint: str,
+    options: StreamOptions = StreamOptions(),
+) -> StreamingQuery:
+    """Append each row's prediction once. A row with an unusable feature gets null."""
+    predictions = predict(model, customers).select("user_id", "prediction")
+    return write_stream_table(predictions, table, checkpoint, options)

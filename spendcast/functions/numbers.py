@@ -1,9 +1,6 @@
 """Numeric helpers: finiteness, bins and repeatable random draws."""
 
-import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,14 +8,14 @@ from pyspark.sql import functions as F
 
 def is_finite(column: str) -> Column:
     """True for an ordinary number; false for null, NaN and the infinities."""
-    value = F.col(column)
-    # Spark orders NaN above infinity, so these comparisons exclude it and can reach the scan.
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return all_finite([column])
 
 
 def all_finite(columns: Iterable[str]) -> Column:
     """True where every one of ``columns`` holds an ordinary number."""
-    return reduce(operator.and_, map(is_finite, columns))
+    # Spark orders NaN above infinity, so one comparison excludes all three.
+    tests = (f"`{name}` IS NOT NULL AND abs(double(`{name}`)) < double('inf')" for name in columns)
+    return F.expr(" AND ".join(tests))
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:

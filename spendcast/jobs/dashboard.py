@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.operators import comparison
+from spendcast.operators import comparison, diagnostics
 from spendcast.schemas import LABEL, MODEL_RUN, SCORE
 from spendcast.sources import folders
 from spendcast.sources.reports import read_results_csv, write_results_csv
@@ -67,10 +67,20 @@ class Reports:
         """The held-out predictions and residuals of one model, or of all."""
         return self._report(self.residuals_path, RESIDUAL, model_type)
 
+    def residual_charts(self, model_type: str) -> dict[str, DataFrame]:
+        """One model's ``scatter`` plot, residual ``histogram`` and ``density`` curve, as data."""
+        scores, by = self.residuals(model_type).drop("residual"), ["model_type"]
+        return {
+            "scatter": diagnostics.prediction_sample(scores, by),
+            "histogram": diagnostics.residual_histogram(scores, by),
+            "density": diagnostics.residual_density(scores, by),
+        }
+
     def _report(self, path: str, schema: str, model_type: str | None) -> DataFrame:
         if not folders.exists(self.spark, path):
             return empty_table(self.spark, schema)
-        report = table_scan(self.spark, path, schema)
+        # Spark reads an empty partition value back as null.
+        report = table_scan(self.spark, path, schema).fillna({"model_type": ""})
         return report if model_type is None else comparison.model_detail(report, model_type)
 
 

@@ -42,12 +42,13 @@ def refresh_feature_table(
 
 
 def features_from_topic(
+    spark: SparkSession,
     topic: Topic,
-    lake: Lake,
+    root: str,
     lateness: timedelta = ANY_LATENESS,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Take the topic's new messages into bronze and silver, then rebuild the feature table."""
-    options = StreamOptions(state_partitions=state_partitions)
+    lake, options = Lake(spark, root), StreamOptions(state_partitions=state_partitions)
     run_medallion(topic, lake, lateness, options, up_to="silver")
-    return write_feature_table(lake.silver.read(), f"{lake.root}/{FEATURE_TABLE_NAME}")
+    return write_feature_table(lake.silver.read(), f"{root}/{FEATURE_TABLE_NAME}")

@@ -10,13 +10,7 @@ from spendcast.operators.messages import rejections, valid_events
 from spendcast.operators.timeline import TimeSpan
 from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT, REQUIRED_COLUMNS
 from spendcast.sources.scratch import materialize
-from spendcast.sources.tables import (
-    AppendTable,
-    UpsertTable,
-    evolving_scan,
-    table_scan,
-    write_table,
-)
+from spendcast.sources.tables import AppendTable, UpsertTable, table_scan, write_table
 from spendcast.sources.topics import Topic, read_messages
 
 HOURLY_COUNT = (
@@ -55,7 +49,7 @@ def archive_loads(spark: SparkSession, loads: str, output: str) -> AppendTable:
     return archive
 
 
-def merge_loads(spark: SparkSession, loads: str, output: str) -> AppendTable:
+def merge_loads(spark: SparkSession, loads: str, output: str) -> DataFrame:
     """Merge every new load into silver, oldest first, inserting only the events that it lacks."""
     events = drop_incomplete(table_scan(spark, loads, LOADED_EVENT))
     silver = AppendTable(spark, output, EVENT, "first_load")
@@ -64,10 +58,10 @@ def merge_loads(spark: SparkSession, loads: str, output: str) -> AppendTable:
             # A copy has the same time, so stored files outside the load's span are skipped.
             nearby = silver.read().where(F.col("event_ts").between(span.point(0), span.point(100)))
             silver.write(unseen_events(events.where(F.col("load_no") == load_no), nearby), load_no)
-    return silver
+    return silver.read()
 
 
-def upsert_hourly_counts(spark: SparkSession, loads: str, output: str) -> UpsertTable:
+def upsert_hourly_counts(spark: SparkSession, loads: str, output: str) -> DataFrame:
     """Add every new load to the hourly counts, oldest first; late events correct old hours."""
     events = drop_incomplete(table_scan(spark, loads, LOADED_EVENT))
     hours = UpsertTable(spark, output, HOURLY_COUNT, keys=("hour_start", "event_type"))
@@ -75,7 +69,7 @@ def upsert_hourly_counts(spark: SparkSession, loads: str, output: str) -> Upsert
         if not hours.holds(load_no):
             load = events.where(F.col("load_no") == load_no)
             hours.write(gold.hourly_changes(load, load_no, hours.read()), load_no)
-    return hours
+    return hours.read()
 
 
 def log_messages(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
@@ -93,14 +87,16 @@ def log_messages(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
     pending = valid_events(arrivals.where(~day.isin(log.batch_ids())), columns)
     rows = materialize(pending.select(day, "message_id", *columns), "parsed-messages")
 
-    first_days = [F.min(F.when(F.col(name).isNotNull(), day)).alias(name) for name in ADDED_COLUMNS]
-    debuts = {name: first for name, first in rows.agg(*first_days).first().asDict().items() if first is not None}
-    absent = set(ADDED_COLUMNS)
-    for name in sorted(debuts, key=debuts.get):
-        log.write_each(rows.where(day < debuts[name]).drop(*absent))
+    absent = set(ADDED_COLUMNS) - set(log.newest_columns())
+    first_days = rows.select(
+        [F.min(F.when(F.col(name).isNotNull(), day)).alias(name) for name in ADDED_COLUMNS]
+    ).first()
+    debuts = [(first_days[name], name) for name in absent if first_days[name] is not None]
+    for first_day, name in sorted(debuts):
+        log.write_each(rows.where(day < first_day).drop(*absent))
         absent.remove(name)
     log.write_each(rows.drop(*absent))
-    return evolving_scan(spark, output, LOGGED_MESSAGE).drop(log.batch_column)
+    return log.read_evolving().drop(log.batch_column)
 
 
 def build_daily_revenue(

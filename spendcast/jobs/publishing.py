@@ -10,7 +10,7 @@ from spendcast.schemas import EVENT
 from spendcast.sources.exports import read_export_stream, read_exports
 from spendcast.sources.tables import table_scan, write_table
 from spendcast.sources.topics import Topic, publish_events
-from spendcast.streaming.runner import StreamOptions, start_stream
+from spendcast.streaming.runner import DRAIN, StreamOptions, start_stream
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def publish_exports(
     topic: Topic,
     checkpoint: str,
     fmt: str = "csv",
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DRAIN,
 ) -> int:
     """Send a purchase message for every usable line, and return how many were sent.
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from spendcast.functions.numbers import all_finite
 from spendcast.jobs.dashboard import Reports
 from spendcast.ml.explanation import feature_importances
+from spendcast.ml.forecasting import forecast_spending, out_of_time_scores
 from spendcast.ml.regressors import MODEL_TYPES, regressors
 from spendcast.ml.samples import train_test_split, usable_rows
 from spendcast.ml.training import fit_models, holdout_scores, predict_each
-from spendcast.ml.validation import out_of_time_scores
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.comparison import DISPLAY_FACTOR, metrics_long, run_results, scale_errors
 from spendcast.operators.diagnostics import regression_metrics, residuals
@@ -79,7 +79,14 @@ def score_customers(
     spark: SparkSession, customers: str, models: str, output: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Replace the table of predictions for a stored table of customer features."""
-    return write_table(score_with_saved_models(table_scan(spark, customers, fmt=fmt), models), output)
+    scored = score_with_saved_models(table_scan(spark, customers, fmt=fmt), models)
+    return write_table(scored, output)
+
+
+def forecast(spark: SparkSession, events: str, output: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the table of what every customer is expected to spend in the coming period."""
+    complete = drop_incomplete(table_scan(spark, events, EVENT, fmt))
+    return write_table(forecast_spending(complete), output)
 
 
 def backtest(spark: SparkSession, events: str, output: str, fmt: str = "parquet") -> DataFrame:

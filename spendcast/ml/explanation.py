@@ -2,24 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.ml.preprocessing import feature_names
 from spendcast.ml.regressors import generalized_linear
 from spendcast.ml.training import fit_pipeline
-from spendcast.operators.column_stats import correlations
 from spendcast.operators.comparison import rank_importances
 from spendcast.schemas import FEATURE_COLUMNS
 from spendcast.sources.tables import small_table
 
-# Features count as collinear if their correlation matrix has an eigenvalue below this.
-COLLINEARITY_TOLERANCE = 1e-11
-
 
 def feature_importances(spark: SparkSession, models: Mapping[str, PipelineModel]) -> DataFrame:
-    """Every model's features, ranked.
+    """Every model's features, ranked. A model that is neither a tree nor linear gives no rows.
 
     For trees the importance is the feature's share of the variance reduction, and sums to 1. For
     linear models it is the size of the standardised coefficient, so the two don't compare.
@@ -27,7 +22,7 @@ def feature_importances(spark: SparkSession, models: Mapping[str, PipelineModel]
     rows = [
         (model_type, feature, float(importance))
         for model_type, model in models.items()
-        for feature, importance in zip(feature_names(model), _importances(model.stages[-1]))
+        for feature, importance in _importances(model).items()
     ]
     schema = "model_type string, feature string, importance double"
     return rank_importances(small_table(spark, rows, schema))
@@ -36,29 +31,26 @@ def feature_importances(spark: SparkSession, models: Mapping[str, PipelineModel]
 def gaussian_coefficients(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Fit the Gaussian model and list its standardised coefficients with their standard errors.
 
-    Both are null throughout if the rows don't determine them.
+    Both are null throughout if there are too few rows, or a feature is constant or collinear.
     """
     terms = [*features, "intercept"]
     estimates = errors = [None] * len(terms)
-    if train.count() > len(terms) and _are_independent(train, features):
-        model = fit_pipeline(train, generalized_linear(), features).stages[-1]
-        estimates = [*model.coefficients.toArray().tolist(), model.intercept]
-        errors = model.summary.coefficientStandardErrors
+    if len(train.head(len(terms) + 1)) > len(terms):
+        model = fit_pipeline(train, generalized_linear(), features)
+        _assembler, scaler, *slicers, regressor = model.stages
+        if not slicers and scaler.std.toArray().all():
+            estimates = [*regressor.coefficients.toArray().tolist(), regressor.intercept]
+            errors = regressor.summary.coefficientStandardErrors
     schema = "term string, coefficient double, std_error double"
     return small_table(train.sparkSession, list(zip(terms, estimates, errors)), schema)
 
 
-def _importances(regressor: Model) -> Sequence[float]:
+def _importances(model: PipelineModel) -> dict[str, float]:
+    names = feature_names(model)
+    _assembler, _scaler, *slicers, regressor = model.stages
     if hasattr(regressor, "featureImportances"):
-        return regressor.featureImportances.toArray()
-    return [abs(value) for value in getattr(regressor, "coefficients", ())]
-
-
-def _are_independent(rows: DataFrame, features: Sequence[str]) -> bool:
-    """Whether no feature is constant or a linear function of the others."""
-    matrix = np.eye(len(features))
-    for first, second, correlation in correlations(rows, features).collect():
-        if correlation is None:
-            return False
-        matrix[features.index(second), features.index(first)] = correlation
-    return bool(np.linalg.eigvalsh(matrix, UPLO="L")[0] > COLLINEARITY_TOLERANCE)
+        return dict(zip(names, regressor.featureImportances.toArray()))
+    if not hasattr(regressor, "coefficients"):
+        return {}
+    used = [names[position] for position in slicers[0].getIndices()] if slicers else names
+    return dict.fromkeys(names, 0.0) | dict(zip(used, abs(regressor.coefficients.toArray())))

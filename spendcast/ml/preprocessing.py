@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +14,8 @@ from spendcast.schemas import FEATURE_COLUMNS
 
 RAW_VECTOR = "raw_features"
 SCALED_VECTOR = "features"
+# Features are collinear if their least direction of variance is this small beside the greatest.
+COLLINEARITY_TOLERANCE = 1e-12
 
 
 def assemble_features(customers: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -52,5 +55,21 @@ def scaled_columns(scaling: PipelineModel, customers: DataFrame) -> DataFrame:
     )
 
 
+def independent_positions(scaled: DataFrame, width: int) -> list[int]:
+    """The features that are neither constant nor a linear function of those before them."""
+    sums = (f"sum(x[{row}] * x[{column}])" for row, column in zip(*np.tril_indices(width)))
+    values = scaled.select(vector_to_array(F.col(SCALED_VECTOR)).alias("x"))
+    products = np.zeros((width, width))
+    products[np.tril_indices(width)] = values.selectExpr(*sums).first()
+
+    kept: list[int] = []
+    for position in range(width):
+        trial = [*kept, position]
+        eigenvalues = np.linalg.eigvalsh(products[np.ix_(trial, trial)], UPLO="L")
+        if eigenvalues[0] > COLLINEARITY_TOLERANCE * eigenvalues[-1]:
+            kept = trial
+    return kept
+
+
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=RAW_VECTOR)

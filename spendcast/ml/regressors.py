@@ -29,8 +29,7 @@ _TREE_SETTINGS = {**_COLUMNS, "maxBins": 32, "seed": SEED}
 
 def linear_regression() -> LinearRegression:
     """Least squares with an intercept and no penalty, solved in one pass over the rows."""
-    # Iterations and tolerance matter only for collinear features, where the direct solution fails.
-    return LinearRegression(**_COLUMNS, solver="normal", maxIter=1000, tol=1e-14)
+    return LinearRegression(**_COLUMNS, solver="normal")
 
 
 def decision_tree(max_depth: int = MAX_DEPTH) -> DecisionTreeRegressor:

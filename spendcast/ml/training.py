@@ -2,17 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import all_finite
-from spendcast.ml.preprocessing import SCALED_VECTOR, feature_names, standardize, with_scaled_vector
+from spendcast.ml.preprocessing import (
+    SCALED_VECTOR,
+    feature_names,
+    independent_positions,
+    standardize,
+    with_scaled_vector,
+)
 from spendcast.ml.samples import cached_for_fitting
 from spendcast.operators.diagnostics import regression_metrics
 from spendcast.schemas import FEATURE_COLUMNS, LABEL
 from spendcast.session import run_concurrently
 
+INDEPENDENT_VECTOR = "independent_features"
+
 
 def fit_models(
     train: DataFrame, estimators: Mapping[str, Estimator], features: Sequence[str] = FEATURE_COLUMNS
@@ -21,11 +31,15 @@ def fit_models(
     with cached_for_fitting(train, features) as rows:
         scaling = standardize(rows, features)
         scaled = scaling.transform(rows).select(SCALED_VECTOR, LABEL)
-        fitted = run_concurrently(
-            train.sparkSession, lambda estimator: estimator.fit(scaled), estimators.values()
-        )
-    pipelines = (PipelineModel([*scaling.stages, regressor]) for regressor in fitted)
-    return dict(zip(estimators, pipelines))
+
+        def fit(estimator: Estimator) -> PipelineModel:
+            if isinstance(estimator, LinearRegression | GeneralizedLinearRegression):
+                stages = _fit_linear(estimator, scaled, len(features))
+            else:
+                stages = [estimator.fit(scaled)]
+            return PipelineModel([*scaling.stages, *stages])
+
+        return dict(zip(estimators, run_concurrently(train.sparkSession, fit, estimators.values())))
 
 
 def fit_pipeline(
@@ -43,12 +57,15 @@ def predict_each(models: Mapping[str, PipelineModel], customers: DataFrame) -> D
     """
     scored, applied_scaler = customers, None
     for name, model in models.items():
-        _, scaler, regressor = model.stages
+        _assembler, scaler, *slicers, regressor = model.stages
         if scaler.uid != applied_scaler:
-            scored, applied_scaler = with_scaled_vector(model, scored.drop(SCALED_VECTOR)), scaler.uid
+            scored = with_scaled_vector(model, scored.drop(SCALED_VECTOR))
+            applied_scaler = scaler.uid
+        for slicer in slicers:
+            scored = slicer.transform(scored.drop(INDEPENDENT_VECTOR))
         scored = regressor.transform(scored, {regressor.predictionCol: name})
         scored = scored.withColumn(name, F.when(all_finite(feature_names(model)), F.col(name)))
-    return scored.drop(SCALED_VECTOR)
+    return scored.drop(SCALED_VECTOR, INDEPENDENT_VECTOR)
 
 
 def predict(model: PipelineModel, customers: DataFrame) -> DataFrame:
@@ -65,3 +82,13 @@ def holdout_scores(models: Mapping[str, PipelineModel], test: DataFrame) -> Data
 def compare_models(models: Mapping[str, PipelineModel], test: DataFrame) -> DataFrame:
     """Every model's errors on the same held-out customers."""
     return regression_metrics(holdout_scores(models, test), by=["model_type"])
+
+
+def _fit_linear(estimator: Estimator, scaled: DataFrame, width: int) -> list[Transformer]:
+    """Leave out redundant features: they'd make Spark trade its exact solver for an iterative."""
+    kept = independent_positions(scaled, width)
+    if len(kept) in (0, width):
+        return [estimator.fit(scaled)]
+    slicer = VectorSlicer(inputCol=SCALED_VECTOR, outputCol=INDEPENDENT_VECTOR, indices=kept)
+    on_independent = {estimator.featuresCol: INDEPENDENT_VECTOR}
+    return [slicer, estimator.fit(slicer.transform(scaled), on_independent)]

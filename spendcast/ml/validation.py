@@ -1,27 +1,22 @@
-"""Testing the choice of model: across folds, along boosting and over time."""
+"""Testing the choice of model: across folds, and along the trees of a boosted model."""
 
 import math
 from collections.abc import Callable, Mapping
 
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import hash_percentile
 from spendcast.ml.moments import Moments, label_moments
 from spendcast.ml.preprocessing import with_scaled_vector
-from spendcast.ml.regressors import gradient_boosting, linear_regression, regressors
+from spendcast.ml.regressors import gradient_boosting, regressors
 from spendcast.ml.samples import SEED, train_test_split, usable_rows, with_test_flag
-from spendcast.ml.training import compare_models, fit_models, fit_pipeline, predict
+from spendcast.ml.training import compare_models, fit_models, fit_pipeline
 from spendcast.operators.comparison import stack_results
-from spendcast.operators.features import feature_table
-from spendcast.operators.timeline import time_span
-from spendcast.schemas import FEATURE_COLUMNS, LABEL, TARGET
 from spendcast.session import run_concurrently
-from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import empty_table, small_table
 
-BACKTEST_FEATURES = FEATURE_COLUMNS[:5]
 FOLD_RESULT = (
     "model_type string, fold_no int, test_rows bigint, baseline_rmse double, rmse double, "
     "mae double"
@@ -80,24 +75,3 @@ def boosting_errors(customers: DataFrame, trees: int = 20) -> DataFrame:
         [(round_no, *sizes, *both_errors) for round_no, both_errors in curve],
         "round_no int, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double",
     )
-
-
-def out_of_time_scores(events: DataFrame) -> DataFrame:
-    """Learn from an earlier window of complete events, then predict the same window moved on.
-
-    In percent of the time span, the linear model learns from behaviour in 0-60 and spending in
-    60-80. It is then given behaviour in 20-80, and judged by spending in 80-100.
-    """
-    span, event_ts = time_span(events), F.col("event_ts")
-
-    def customers(window: Column, cutoff_pct: int) -> DataFrame:
-        table = feature_table(events.where(window), span.point(cutoff_pct))
-        return table.select("user_id", *BACKTEST_FEATURES, F.col(TARGET).alias(LABEL))
-
-    earlier = materialize(customers(event_ts < span.point(80), 60), "backtest-training")
-    later = customers(event_ts >= span.point(20), 80)
-    if earlier.isEmpty():
-        scored = later.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        scored = predict(fit_pipeline(earlier, linear_regression(), BACKTEST_FEATURES), later)
-    return scored.select("user_id", LABEL, "prediction")

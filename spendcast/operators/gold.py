@@ -37,7 +37,7 @@ def top_products(events: DataFrame, count: int = 10) -> DataFrame:
     """Each month's ``count`` products with the highest net revenue; ties go to the lesser id.
 
     Distinct buyers are the only costly figure, so they are counted for the winners alone. The
-    rank filter lets every task keep just its own leaders before a month's rows are brought together.
+    rank filter lets every task keep just its own leaders before a month is brought together.
     """
     sales = drop_incomplete(events.where(is_purchase()), ["quantity", "unit_price"])
     sales = sales.withColumn("month_start", F.trunc(utc_date("event_ts"), "month"))

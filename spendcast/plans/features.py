@@ -9,8 +9,7 @@ from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.sketches import customer_variety
 from spendcast.sources.scratch import scratch_folder
 from spendcast.sources.shop import shop_path, shop_table, shop_topic
-from spendcast.streaming.medallion import Lake
-from spendcast.streaming.replay import options_for_stored
+from spendcast.streaming.replay import state_partitions_for
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +27,9 @@ def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the topic's events, by way of bronze and silver."""
-    topic, lake = shop_topic(data_dir), Lake(spark, scratch_folder(spark, "lake"))
-    partitions = options_for_stored(spark, topic.location).state_partitions
-    return jobs.features_from_topic(topic, lake, state_partitions=partitions)
+    topic, root = shop_topic(data_dir), scratch_folder(spark, "lake")
+    partitions = state_partitions_for(spark, topic.location)
+    return jobs.features_from_topic(spark, topic, root, state_partitions=partitions)
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:

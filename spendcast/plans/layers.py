@@ -29,7 +29,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging the loads one by one, with the load that first brought each event."""
     output = scratch_folder(spark, "silver-merged")
-    return layers.merge_loads(spark, _history(data_dir), output).read()
+    return layers.merge_loads(spark, _history(data_dir), output)
 
 
 def table_as_of_load(spark: SparkSession, data_dir: str, load_no: int = 9) -> DataFrame:
@@ -46,7 +46,7 @@ def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per event type after upserting the loads one by one."""
     output = scratch_folder(spark, "gold-hourly")
-    return layers.upsert_hourly_counts(spark, _history(data_dir), output).read()
+    return layers.upsert_hourly_counts(spark, _history(data_dir), output)
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

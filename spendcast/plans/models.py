@@ -21,7 +21,7 @@ from spendcast.sources.models import save_models
 from spendcast.sources.scratch import scratch_folder
 from spendcast.sources.shop import shop_path, shop_table
 from spendcast.sources.tables import write_table
-from spendcast.streaming.replay import options_for_stored
+from spendcast.streaming.replay import state_partitions_for
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage from the CSV exports on: each customer's features and five predictions."""
     exports = shop_path(data_dir, "export_lines")
-    partitions = options_for_stored(spark, exports).state_partitions
+    partitions = state_partitions_for(spark, exports)
     return run_everything(spark, exports, scratch_folder(spark, "shop"), "lines", partitions)
 
 
@@ -137,6 +137,12 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumnRenamed(LABEL, TARGET)
 
 
+def customer_spending_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer will spend next, by the model that did best on held-out customers."""
+    events = shop_path(data_dir, "event_history")
+    return training.forecast(spark, events, scratch_folder(spark, "forecast"))
+
+
 def trained_models(
     spark: SparkSession, data_dir: str, *model_types: str
 ) -> dict[str, PipelineModel]:

@@ -4,20 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.jobs import streams
 from spendcast.ml.regressors import LINEAR
 from spendcast.plans.models import trained_models
-from spendcast.sources.models import load_models, save_models
+from spendcast.sources.models import save_models
 from spendcast.sources.scratch import scratch_folder
-from spendcast.sources.shop import SHOP_TABLES, shop_path, shop_table, shop_topic
-from spendcast.sources.tables import BATCH_ID, stream_scan
-from spendcast.sources.topics import read_event_stream
+from spendcast.sources.shop import shop_path, shop_table, shop_topic
 from spendcast.streaming import drills, loads
-from spendcast.streaming.activity import activity_table, track_activity
-from spendcast.streaming.medallion import Lake, bronze_ingest, run_medallion, silver_clean
-from spendcast.streaming.monitor import health_table, monitor_quality
-from spendcast.streaming.replay import options_for_stored
+from spendcast.streaming.medallion import Lake
+from spendcast.streaming.replay import state_partitions_for
 from spendcast.streaming.runner import StreamOptions
-from spendcast.streaming.scoring import prediction_table, score_stream
 from spendcast.streaming.state import ANY_LATENESS
 
 LOADS_PER_YEAR = 12
@@ -25,92 +21,79 @@ LOADS_PER_YEAR = 12
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table: every message of the topic, unchanged and exactly once."""
-    lake, messages = _new_lake(spark), read_event_stream(spark, shop_topic(data_dir))
-    bronze_ingest(messages, lake.bronze, lake.checkpoint("bronze")).awaitTermination()
-    return lake.bronze.read().drop(BATCH_ID)
+    return streams.ingest_bronze(spark, shop_topic(data_dir), *_new_sink(spark, "bronze"))
 
 
 def silver_clean_stream(
     spark: SparkSession, data_dir: str, lateness: timedelta = ANY_LATENESS
 ) -> DataFrame:
     """The silver table: every valid event of the topic, typed and once."""
-    lake, messages = _new_lake(spark), read_event_stream(spark, shop_topic(data_dir))
-    options = _options(spark, data_dir, "topic_messages")
-    query = silver_clean(messages, lake.silver, lake.checkpoint("silver"), lateness, options)
-    query.awaitTermination()
-    return lake.silver.read().drop(BATCH_ID)
+    topic, options = shop_topic(data_dir), _sized_for(spark, data_dir, "topic_messages")
+    return streams.clean_silver(spark, topic, *_new_sink(spark, "silver"), lateness, options)
 
 
 def medallion_stream(
     spark: SparkSession, data_dir: str, lateness: timedelta = ANY_LATENESS
 ) -> DataFrame:
     """The gold table of events per minute, after streaming the topic through all three layers."""
-    lake, options = _new_lake(spark), _options(spark, data_dir, "topic_messages")
-    run_medallion(shop_topic(data_dir), lake, lateness, options)
-    return lake.gold.read()
+    topic, options = shop_topic(data_dir), _sized_for(spark, data_dir, "topic_messages")
+    return streams.stream_layers(spark, topic, scratch_folder(spark, "lake"), lateness, options)
 
 
 def stream_late_event_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a ten-minute watermark accepts when the history arrives load by load."""
     history, root = shop_table(spark, data_dir, "event_history"), scratch_folder(spark, "timely")
-    options = _options(spark, data_dir, "event_history", LOADS_PER_YEAR)
-    return loads.accept_timely_events(history, root, options=options).read().drop(BATCH_ID)
+    options = _sized_for(spark, data_dir, "event_history", LOADS_PER_YEAR)
+    return loads.accept_timely_events(history, root, options=options)
 
 
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts per minute and event type when the history arrives load by load."""
     history, root = shop_table(spark, data_dir, "event_history"), scratch_folder(spark, "minutes")
-    options = _options(spark, data_dir, "event_history", LOADS_PER_YEAR)
-    return loads.count_closed_minutes(history, root, options=options).read().drop(BATCH_ID)
+    options = _sized_for(spark, data_dir, "event_history", LOADS_PER_YEAR)
+    return loads.count_closed_minutes(history, root, options=options)
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running activity and spending, after streaming the whole history."""
-    root = scratch_folder(spark, "activity")
-    table, events = activity_table(spark, f"{root}/table"), _stream(spark, data_dir, "event_history")
-    options = _options(spark, data_dir, "event_history")
-    track_activity(events, table, f"{root}/checkpoint", options).awaitTermination()
-    return table.read()
+    events = shop_path(data_dir, "event_history")
+    options = _sized_for(spark, data_dir, "event_history")
+    return streams.track_activity(spark, events, *_new_sink(spark, "activity"), options)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed, incomplete and delayed messages per hour of arrival."""
-    root, messages = scratch_folder(spark, "health"), read_event_stream(spark, shop_topic(data_dir))
-    table, options = health_table(spark, f"{root}/table"), _options(spark, data_dir, "topic_messages")
-    monitor_quality(messages, table, f"{root}/checkpoint", options).awaitTermination()
-    return table.read()
+    topic, options = shop_topic(data_dir), _sized_for(spark, data_dir, "topic_messages")
+    return streams.monitor_quality(spark, topic, *_new_sink(spark, "health"), options)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every streamed customer row, from a linear model saved beforehand."""
-    root = scratch_folder(spark, "scoring")
-    save_models(spark, trained_models(spark, data_dir, LINEAR), f"{root}/models")
-    model = load_models(spark, f"{root}/models", [LINEAR])[LINEAR]
-    customers = _stream(spark, data_dir, "training_customers")
-    table = prediction_table(spark, f"{root}/table")
-    score_stream(customers, model, table, f"{root}/checkpoint").awaitTermination()
-    return table.read().drop(BATCH_ID)
+    customers, models = shop_path(data_dir, "training_customers"), scratch_folder(spark, "models")
+    save_models(spark, trained_models(spark, data_dir, LINEAR), models)
+    return streams.score_stream(spark, customers, models, *_new_sink(spark, "predictions"))
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of bronze, per topic partition, after a crash in the middle of a write."""
-    return drills.recovery_drill(shop_table(spark, data_dir, "topic_messages"), _new_lake(spark))
+    lake = Lake(spark, scratch_folder(spark, "recovery-drill"))
+    return drills.recovery_drill(shop_table(spark, data_dir, "topic_messages"), lake)
 
 
-def reads_during_stream_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reads_during_stream_writes(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Per silver batch, whether readers running beside the stream always saw it whole."""
     messages = shop_table(spark, data_dir, "topic_messages")
-    options = _options(spark, data_dir, "topic_messages", 3)
-    return drills.concurrent_read_drill(messages, _new_lake(spark), options=options)
+    lake = Lake(spark, scratch_folder(spark, "read-drill"))
+    options = _sized_for(spark, data_dir, "topic_messages", batches)
+    return drills.concurrent_read_drill(messages, lake, batches, options)
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark, "lake"))
+def _new_sink(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """Fresh locations for a table and its checkpoint."""
+    root = scratch_folder(spark, purpose)
+    return f"{root}/table", f"{root}/checkpoint"
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_scan(spark, shop_path(data_dir, name), SHOP_TABLES[name])
-
-
-def _options(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> StreamOptions:
-    return options_for_stored(spark, shop_path(data_dir, name), batches)
+def _sized_for(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> StreamOptions:
+    partitions = state_partitions_for(spark, shop_path(data_dir, name), batches)
+    return StreamOptions(state_partitions=partitions)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.schemas import EXPORT_HEADER, EXPORT_LINE
-from spendcast.sources import folders
 from spendcast.sources.tables import stream_scan, table_scan
 
 # The schema and Spark format behind each kind of export.
@@ -22,7 +21,6 @@ def read_exports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
 
 def read_export_stream(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """The same lines as a stream, which picks up each export file once."""
-    folders.require(spark, path, "export")
     return _data_lines(stream_scan(spark, path, *EXPORT_FORMATS[fmt]), fmt)
 
 

@@ -2,7 +2,7 @@
 
 Output is written to a hidden staging folder and then renamed into place. Readers see all of it or
 none of it, a failed write harms nothing, and nothing is ever overwritten or deleted. This needs a
-file system that renames folders atomically, as streaming checkpoints do.
+file system that renames folders atomically.
 """
 
 import re
@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at ``path`` is a folder, not a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message that names what is missing and where it was expected."""
     if not exists(spark, path):
@@ -27,6 +40,7 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
+    require(spark, path, "table")
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
@@ -36,9 +50,10 @@ def numbered_children(spark: SparkSession, path: str, name: str) -> list[int]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    children = file_system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(location, f"{name}=*"))
-    values = (child.getPath().getName().removeprefix(f"{name}=") for child in children or ())
-    return sorted(int(value) for value in values if re.fullmatch(r"-?\d+", value))
+    children = _hadoop(spark, "FileUtil").stat2Paths(file_system.listStatus(location))
+    # One string for the whole listing, instead of several calls into the JVM for every child.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    return sorted(map(int, re.findall(rf"/{re.escape(name)}=(-?\d+)(?:,|}}$)", listing)))
 
 
 def staging_path(root: str) -> str:
@@ -48,11 +63,12 @@ def staging_path(root: str) -> str:
 
 def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
     """Rename a finished folder to ``target``. Fails if another writer got there first."""
-    file_system, destination = _locate(spark, target)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
-    context.rename(_locate(spark, staged)[1], destination, no_options)
+    file_system, source = _locate(spark, staged)
+    ends = [file_system.makeQualified(end) for end in (source, _hadoop(spark, "Path")(target))]
+    # The file system's own rename would put the folder inside an existing target.
+    context = _hadoop(spark, "FileContext").getFileContext(ends[0].toUri(), file_system.getConf())
+    no_options = spark.sparkContext._gateway.new_array(_hadoop(spark, "Options$Rename"), 0)
+    context.rename(*ends, no_options)
 
 
 @contextmanager
@@ -63,7 +79,10 @@ def atomic_folder(spark: SparkSession, root: str, name: str) -> Iterator[str]:
     move_into_place(spark, staged, f"{root}/{name}")
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _hadoop(spark, "Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -26,6 +26,7 @@ from spendcast.sources import folders
 
 VERSION = "version"
 BATCH_ID = "batch_id"
+FILE_FORMATS = ("parquet", "orc", "json", "text")
 
 # Spark's default Parquet timestamps carry no statistics, so time filters could skip nothing.
 _WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -72,19 +73,13 @@ def table_scan(
     fmt: str = "parquet",
     version: int | None = None,
 ) -> DataFrame:
-    """Read a plain, appended or replaced table in any format that the session supports."""
-    location = version_path(spark, path, version)
-    folders.require(spark, location, "table")
-    return spark.read.load(location, format=fmt, schema=schema)
-
-
-def evolving_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table whose appends added columns: those of ``schema``, then any others found.
+    """Read a plain, appended or replaced table, and fail clearly if there is none.
 
-    Rows written before a column existed have nulls there.
+    A table format such as ``delta`` can be read if the session has it, and brings its own schema.
     """
-    stored = spark.read.option("mergeSchema", "true").parquet(path)
-    return empty_table(spark, schema).unionByName(stored, allowMissingColumns=True)
+    location = version_path(spark, path, version)
+    folders.require(spark, location, "table")
+    return spark.read.load(location, format=fmt, schema=schema if fmt in FILE_FORMATS else None)
 
 
 def stream_scan(
@@ -95,14 +90,14 @@ def stream_scan(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a file, or the present and future files of a folder, as a stream."""
+    folders.require(spark, path, "input")
     settings = {**_STREAM_DEFAULTS, **(options or {})}
     if "maxFilesPerTrigger" in settings:
         del settings["maxBytesPerTrigger"]
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    # Given a plain path Spark insists on an existing folder; given a pattern it also accepts a
-    # single file, or a folder that its writer has yet to create.
-    pattern = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.load(pattern, format=fmt, schema=schema, **settings)
+    if not folders.is_folder(spark, path):
+        # Spark streams a single file only if it is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.load(path, format=fmt, schema=schema, **settings)
 
 
 def write_table(
@@ -173,10 +168,25 @@ class AppendTable:
         """The table as it stood after that batch. Later batches' files are never opened."""
         return self.read().where(F.col(self.batch_column) <= batch_id)
 
+    def read_evolving(self) -> DataFrame:
+        """The declared columns and any that batches have added; null where a batch lacks one."""
+        if not self.batch_ids():
+            return self.read()
+        stored = self.spark.read.option("mergeSchema", "true").parquet(self.path)
+        declared = empty_table(self.spark, self._numbered_schema)
+        return declared.unionByName(stored, allowMissingColumns=True)
+
+    def newest_columns(self) -> list[str]:
+        """The columns that the newest batch was written with; none if there is no batch."""
+        batch_ids = self.batch_ids()
+        if not batch_ids:
+            return []
+        return self.spark.read.parquet(f"{self.path}/{self._folder(batch_ids[-1])}").columns
+
     def stream(self) -> DataFrame:
         """The present and future batches as a stream."""
-        options = {"basePath": self.path}
-        return stream_scan(self.spark, self.path, self._numbered_schema, options=options)
+        folders.create(self.spark, self.path)
+        return stream_scan(self.spark, self.path, self._numbered_schema)
 
     @property
     def _numbered_schema(self) -> str:
@@ -224,7 +234,8 @@ class UpsertTable:
             changes.write(rows, batch_id)
             return
         if batch_ids:
-            rows = self._newest(rows.withColumn(BATCH_ID, F.lit(batch_id)).unionByName(changes.read()))
+            numbered = rows.withColumn(BATCH_ID, F.lit(batch_id))
+            rows = self._newest(changes.read().unionByName(numbered))
         with new_version(self.spark, self.path) as staged:
             _write(rows, f"{staged}/{BATCH_ID}={batch_id}")
 

@@ -62,32 +62,31 @@ def publish_events(messages: DataFrame, topic: Topic, delivery: str | None = Non
 def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """The messages that the topic holds now."""
     if topic.fmt == "kafka":
-        return _as_messages(spark.read.load(format="kafka", **_kafka_options(topic)), topic)
+        return as_messages(spark.read.load(format="kafka", **_kafka_options(topic)), topic.fmt)
     folders.require(spark, topic.location, "topic")
     options = {**_FILE_DEFAULTS, **topic.options}
     records = spark.read.load(topic.location, topic.fmt, _FILE_SCHEMAS[topic.fmt], **options)
-    return _as_messages(records, topic)
+    return as_messages(records, topic.fmt)
 
 
 def read_event_stream(spark: SparkSession, topic: Topic) -> DataFrame:
     """The topic's present and future messages, as an unbounded table."""
     if topic.fmt == "kafka":
-        return _as_messages(spark.readStream.load(format="kafka", **_kafka_options(topic)), topic)
-    folders.require(spark, topic.location, "topic")
-    options = {**_FILE_DEFAULTS, **topic.options}
-    records = stream_scan(spark, topic.location, _FILE_SCHEMAS[topic.fmt], topic.fmt, options)
-    return _as_messages(records, topic)
+        records = spark.readStream.load(format="kafka", **_kafka_options(topic))
+    else:
+        options = {**_FILE_DEFAULTS, **topic.options}
+        records = stream_scan(spark, topic.location, _FILE_SCHEMAS[topic.fmt], topic.fmt, options)
+    return as_messages(records, topic.fmt)
 
 
-def _kafka_options(topic: Topic) -> dict[str, str]:
-    return {**_KAFKA_DEFAULTS, "subscribe": topic.location, **topic.options}
-
+def as_messages(records: DataFrame, fmt: str) -> DataFrame:
+    """Give the records of any kind of topic the columns of ``MESSAGE``.
 
-def _as_messages(records: DataFrame, topic: Topic) -> DataFrame:
-    """Give every kind of topic the columns of ``MESSAGE``."""
-    if topic.fmt == "parquet":
+    Lines of text have no partition, offset or id, and arrive when their file was written.
+    """
+    if fmt == "parquet":
         return records
-    if topic.fmt == "kafka":
+    if fmt == "kafka":
         partition, offset = F.col("partition").cast("bigint"), F.col("offset")
         arrival = F.col("timestamp")
     else:
@@ -100,3 +99,7 @@ def _as_messages(records: DataFrame, topic: Topic) -> DataFrame:
         arrival.alias("broker_ts"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def _kafka_options(topic: Topic) -> dict[str, str]:
+    return {**_KAFKA_DEFAULTS, "subscribe": topic.location, **topic.options}

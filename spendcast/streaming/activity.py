@@ -5,7 +5,7 @@ No customer's items are ever held together, so a wholesale account is spread ove
 batch touches only the state of what it brings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from spendcast.functions.utc import utc_date
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.gold import add_counts
 from spendcast.sources.tables import UpsertTable
-from spendcast.streaming.runner import StreamOptions, write_stream_table
+from spendcast.streaming.runner import DRAIN, StreamOptions, write_stream_table
 from spendcast.streaming.state import batch_time
 
 ACTIVITY = (
@@ -23,13 +23,8 @@ ACTIVITY = (
 )
 
 
-def activity_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The stored table with one row per customer."""
-    return UpsertTable(spark, path, ACTIVITY, keys=("user_id",))
-
-
-def track_activity(
-    events: DataFrame, table: UpsertTable, checkpoint: str, options: StreamOptions = StreamOptions()
+def upsert_activity(
+    events: DataFrame, table: UpsertTable, checkpoint: str, options: StreamOptions = DRAIN
 ) -> StreamingQuery:
     """Upsert the customers that each batch changes. No event is too late."""
 

@@ -18,7 +18,7 @@ from spendcast.schemas import MESSAGE
 from spendcast.sources.tables import BATCH_ID, AppendTable, small_table
 from spendcast.streaming.medallion import Lake, bronze_ingest, silver_clean
 from spendcast.streaming.replay import replay
-from spendcast.streaming.runner import StreamOptions
+from spendcast.streaming.runner import DRAIN, StreamOptions
 from spendcast.streaming.state import ANY_LATENESS
 
 READ_PAUSE_SECONDS = 0.5
@@ -63,7 +63,7 @@ def recovery_drill(messages: DataFrame, lake: Lake) -> DataFrame:
 
 
 def concurrent_read_drill(
-    messages: DataFrame, lake: Lake, deliveries: int = 3, options: StreamOptions = StreamOptions()
+    messages: DataFrame, lake: Lake, deliveries: int = 3, options: StreamOptions = DRAIN
 ) -> DataFrame:
     """Read silver over and over while the stream writes it, and report what readers saw.
 
@@ -80,8 +80,8 @@ def concurrent_read_drill(
 
     sightings = set()
     with ThreadPoolExecutor(1) as pool:
-        write = inheritable_thread_target(spark)(replay)
-        writing = pool.submit(write, _in_deliveries(messages, deliveries), _inbox(lake), start, options)
+        write, rows = inheritable_thread_target(spark)(replay), _in_deliveries(messages, deliveries)
+        writing = pool.submit(write, rows, _inbox(lake), start, options)
         finished = False
         while not finished:
             finished = bool(wait([writing], READ_PAUSE_SECONDS).done)
@@ -89,7 +89,9 @@ def concurrent_read_drill(
         writing.result()
 
     seen = small_table(spark, list(sightings), f"{BATCH_ID} int, rows bigint").groupBy(BATCH_ID)
-    extremes = seen.agg(F.min("rows").alias("fewest_rows_seen"), F.max("rows").alias("most_rows_seen"))
+    extremes = seen.agg(
+        F.min("rows").alias("fewest_rows_seen"), F.max("rows").alias("most_rows_seen")
+    )
     stored = F.col("stored_rows")
     is_whole = (F.col("fewest_rows_seen") == stored) & (F.col("most_rows_seen") == stored)
     return batch_sizes().join(extremes, BATCH_ID).withColumn("always_whole", is_whole)

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.schemas import EVENT
-from spendcast.sources.tables import AppendTable
+from spendcast.sources.tables import BATCH_ID, AppendTable
 from spendcast.streaming.replay import replay
-from spendcast.streaming.runner import StreamOptions, write_stream_table
+from spendcast.streaming.runner import DRAIN, StreamOptions, write_stream_table
 from spendcast.streaming.state import DEFAULT_LATENESS, first_arrivals, window_counts
 
 CLOSED_MINUTE = (
@@ -23,8 +23,8 @@ def accept_timely_events(
     loads: DataFrame,
     root: str,
     lateness: timedelta = DEFAULT_LATENESS,
-    options: StreamOptions = StreamOptions(),
-) -> AppendTable:
+    options: StreamOptions = DRAIN,
+) -> DataFrame:
     """Store each complete event once, unless it arrives at or behind the watermark.
 
     The watermark and the events ahead of it are kept under ``root``, so a later call goes on
@@ -40,15 +40,15 @@ def accept_timely_events(
         return write_stream_table(events, accepted, f"{root}/checkpoint", options)
 
     replay(drop_incomplete(loads), inbox, start, options)
-    return accepted
+    return accepted.read().drop(BATCH_ID)
 
 
 def count_closed_minutes(
     loads: DataFrame,
     root: str,
     lateness: timedelta = DEFAULT_LATENESS,
-    options: StreamOptions = StreamOptions(),
-) -> AppendTable:
+    options: StreamOptions = DRAIN,
+) -> DataFrame:
     """Store each minute's final counts per event type, once, when the watermark has passed it.
 
     Open minutes are kept under ``root``, so a later call goes on with the loads that are new.
@@ -62,7 +62,6 @@ def count_closed_minutes(
         counts = window_counts(arriving, lateness, by=["event_type"])
         return write_stream_table(counts, closed, f"{root}/checkpoint", options, mode="append")
 
-    replay(drop_incomplete(loads).select("load_no", "event_ts", "event_type"), inbox, start, options)
-    # Each load emits what the one before it closed; this emits what the last one closed.
-    start(inbox.stream(), replace(options, every=None, close_when_idle=True)).awaitTermination()
-    return closed
+    events = drop_incomplete(loads).select("load_no", "event_ts", "event_type")
+    replay(events, inbox, start, replace(options, close_when_idle=True))
+    return closed.read().drop(BATCH_ID)

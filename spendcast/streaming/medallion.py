@@ -12,7 +12,7 @@ from spendcast.operators.messages import valid_events
 from spendcast.schemas import EVENT_COLUMNS, MESSAGE, SILVER_EVENT
 from spendcast.sources.tables import AppendTable, UpsertTable
 from spendcast.sources.topics import Topic, read_event_stream
-from spendcast.streaming.runner import StreamOptions, run_chain, write_stream_table
+from spendcast.streaming.runner import DRAIN, StreamOptions, run_chain, write_stream_table
 from spendcast.streaming.state import DEFAULT_LATENESS, batch_time, first_arrivals
 
 LAYERS = ("bronze", "silver", "gold")
@@ -55,7 +55,7 @@ def bronze_ingest(
     messages: DataFrame,
     bronze: AppendTable,
     checkpoint: str,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DRAIN,
 ) -> StreamingQuery:
     """Store every message unchanged, broken ones included, so later layers can be rebuilt."""
     return write_stream_table(messages, bronze, checkpoint, options)
@@ -66,14 +66,14 @@ def silver_clean(
     silver: AppendTable,
     checkpoint: str,
     lateness: timedelta = DEFAULT_LATENESS,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DRAIN,
 ) -> StreamingQuery:
     """Append each valid event once. Memory is bounded by the events within ``lateness``."""
     return write_stream_table(silver_events(messages, lateness), silver, checkpoint, options)
 
 
 def gold_count(
-    events: DataFrame, gold: UpsertTable, checkpoint: str, options: StreamOptions = StreamOptions()
+    events: DataFrame, gold: UpsertTable, checkpoint: str, options: StreamOptions = DRAIN
 ) -> StreamingQuery:
     """Keep the per-minute counts current by adding each batch to the stored ones.
 
@@ -92,7 +92,7 @@ def run_medallion(
     topic: Topic,
     lake: Lake,
     lateness: timedelta = DEFAULT_LATENESS,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DRAIN,
     up_to: str = "gold",
 ) -> None:
     """Run the layers from bronze ``up_to`` the given one, each reading the table before it."""

@@ -1,7 +1,7 @@
 """Running a stream over stored data, in the batches in which that data first arrived."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -9,41 +9,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.sources import folders
-from spendcast.sources.tables import AppendTable
-from spendcast.streaming.runner import StreamOptions
+from spendcast.sources.tables import AppendTable, StagedBatch
+from spendcast.streaming.runner import DRAIN, StreamOptions
 
 MIN_PARTITION_BYTES = 2**20
 
 
-def options_for_stored(spark: SparkSession, path: str, batches: int = 1) -> StreamOptions:
-    """Options for streaming the table at ``path`` in about that many batches.
+def state_partitions_for(spark: SparkSession, path: str, batches: int = 1) -> int:
+    """In how many parts to keep state when the table at ``path`` is streamed in ``batches``.
 
     Spark merges small shuffle partitions by itself, but not those that hold state, and each costs
     a commit per batch. A small table therefore gets fewer of them than the session's number.
     """
     wanted = math.ceil(folders.size_in_bytes(spark, path) / batches / MIN_PARTITION_BYTES)
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return StreamOptions(state_partitions=max(1, min(wanted, most)))
+    return max(1, min(wanted, most))
 
 
 def replay(
     rows: DataFrame,
     inbox: AppendTable,
     start: Callable[[DataFrame, StreamOptions], StreamingQuery],
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DRAIN,
 ) -> None:
     """Feed the batches of ``rows`` that ``inbox`` lacks to a query, one at a time and in order.
 
     ``start`` starts the query on the inbox's stream. All batches are written in one parallel pass
     and then revealed one by one, so a batch may consist of any number of files.
     """
-    deliveries = inbox.stage(rows)
-    query = start(inbox.stream(), replace(options, every=timedelta(0)))
-    try:
-        # An earlier run may have stopped with its last delivery unprocessed.
-        query.processAllAvailable()
-        for delivery in deliveries:
-            inbox.commit(delivery)
+
+    def feed(deliveries: Sequence[StagedBatch], close_when_idle: bool) -> None:
+        running = replace(options, every=timedelta(0), close_when_idle=close_when_idle)
+        query = start(inbox.stream(), running)
+        try:
+            # An earlier run may have stopped with its last delivery unprocessed.
             query.processAllAvailable()
-    finally:
-        query.stop()
+            for delivery in deliveries:
+                inbox.commit(delivery)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    waiting = inbox.stage(rows)
+    if options.close_when_idle and len(waiting) > 1:
+        # While more input is waiting, its batch can close windows, and no idle one is needed.
+        feed(waiting[:-1], close_when_idle=False)
+        waiting = waiting[-1:]
+    feed(waiting, options.close_when_idle)

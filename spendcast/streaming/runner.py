@@ -5,6 +5,7 @@ the tables take each number once. Together that is exactly-once delivery.
 """
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,11 +49,14 @@ class StreamOptions:
     close_when_idle: bool = False
 
 
+DRAIN = StreamOptions()
+
+
 def start_stream(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DRAIN,
     mode: str = "update",
 ) -> StreamingQuery:
     """Start a query that hands every batch to ``write_batch``. The session is left as it was."""
@@ -70,7 +75,8 @@ def start_stream(
     }
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with session_settings(spark, settings):
+    # A query copies the session's settings as it starts, so two must not start at once.
+    with _STARTING, session_settings(spark, settings):
         return writer.foreachBatch(write_batch).start()
 
 
@@ -78,7 +84,7 @@ def write_stream_table(
     rows: DataFrame,
     table: AppendTable | UpsertTable,
     checkpoint: str,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DRAIN,
     mode: str = "update",
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:

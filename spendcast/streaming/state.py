@@ -23,8 +23,8 @@ def with_lateness(events: DataFrame, lateness: timedelta) -> DataFrame:
     Spark's first watermark is the start of 1970, which would make older events late before any
     other was seen. The watermark is therefore put on a copy of the time that is kept above it.
     """
-    clock = F.greatest("event_ts", instant(1))
-    return events.withColumn(_CLOCK, clock).withWatermark(_CLOCK, f"{micros(lateness)} microseconds")
+    clocked = events.withColumn(_CLOCK, F.greatest("event_ts", instant(1)))
+    return clocked.withWatermark(_CLOCK, f"{micros(lateness)} microseconds")
 
 
 def batch_time() -> Column:

@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value``, computed once per row however many later filters and columns use it.
+def evaluated_once(*columns: Column) -> Column:
+    """Select ``columns`` so that they are computed once per row, however often they are used.
 
     The optimizer copies a column's expression into every filter on that column, which would parse
-    a message again for each required field. It doesn't do so across a generator, and exploding a
+    a message again for each required field. It doesn't do so across a generator, and inlining a
     one-item array is a generator that changes no row.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*columns)))

@@ -8,6 +8,8 @@ end mark. The parser reaches the mark only if the text is one value and nothing
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FIELD_MAP = "map<string,variant>"
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -47,17 +49,19 @@ def content(envelope: Column) -> Column:
     return F.get(envelope["items"], 0)
 
 
-def object_fields(text: Column) -> Column:
-    """All fields of ``text`` as a map of variants, or null unless it is one whole JSON object."""
-    items = F.try_parse_json(_with_end_mark(text))
-    maps = F.try_variant_get(items, "$", "array<map<string,variant>>")
-    # Passing the items through a lambda names them, so that they are parsed only once.
-    return F.transform(F.array(maps), lambda each: F.when(_is_alone(each), F.get(each, 0)))[0]
+def parse_any_fields(text: Column) -> Column:
+    """Parse ``text`` without a schema, for ``object_fields``."""
+    return F.try_parse_json(_with_end_mark(text)).try_cast(f"array<{FIELD_MAP}>")
+
+
+def object_fields(items: Column) -> Column:
+    """The parsed text's fields as a map of variants; null unless it is one whole JSON object."""
+    return F.when(_is_alone(items), F.get(items, 0))
 
 
-def json_type(value: Column) -> Column:
-    """How a variant was written: string, number, boolean, null, object or array."""
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+def json_type(schema: Column) -> Column:
+    """Translate a ``schema_of_variant`` to string, number, boolean, null, object or array."""
+    type_name = F.regexp_extract(schema, "^[A-Z]+", 0)
     return F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))[type_name]
 
 
@@ -67,12 +71,13 @@ def as_number(value: Column, number_type: str) -> Column:
     return F.to_json(value).try_cast(number_type)
 
 
-def as_text(value: Column) -> Column:
-    """A variant that was written as a string or a number; other JSON types are null."""
-    text = value.try_cast("string")
-    # Only text that begins like an object, an array or a boolean needs the slower type lookup.
-    plain = ~F.substring(text, 1, 1).isin("{", "[", "t", "f")
-    return F.when(plain | (F.schema_of_variant(value) == "STRING"), text)
+def as_text(field: Column, text: Column, path: str) -> Column:
+    """The string ``field`` found at ``path`` in ``text``; null unless it was a string or number."""
+    # The parser hands other JSON types over as their source text. Only a field that looks like
+    # such text pays for a second parse, which tells how it was written.
+    is_suspect = F.substring(field, 1, 1).isin("{", "[") | field.isin("true", "false")
+    written_as = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+    return F.when(is_suspect & (written_as != "STRING"), None).otherwise(field)
 
 
 def _with_end_mark(text: Column) -> Column:

@@ -1,8 +1,6 @@
 """The JSON format in which events travel through the topic."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,39 +12,32 @@ from spendcast.schemas import EVENT_COLUMNS, PRICE_TYPE
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 DETAILS = "raw_data"
 
-
-class WireField(NamedTuple):
-    """How one column travels: its JSON name, the type it is parsed as, and a last conversion."""
-
-    name: str
-    parsed_as: str = "string"
-    convert: Callable[[Column], Column] = lambda value: value
-
-
 # The names that senders use, by column: first at the top level of a message, then inside its
 # raw_data object. Channel and country were added later, and older messages lack them.
 TOP_FIELDS = {
-    "event_ts": WireField("timestamp", "string", parse_message_time),
-    "user_id": WireField("kullanici_id"),
-    "event_type": WireField("olay_tipi"),
-    "item_id": WireField("ilgili_id"),
-    "channel": WireField("kanal"),
+    "event_ts": "timestamp",
+    "user_id": "kullanici_id",
+    "event_type": "olay_tipi",
+    "item_id": "ilgili_id",
+    "channel": "kanal",
 }
 DETAIL_FIELDS = {
-    "invoice_id": WireField("Invoice", "variant", as_text),
-    "stock_code": WireField("StockCode", "variant", as_text),
-    "description": WireField("Description", "variant", as_text),
-    "quantity": WireField("Quantity", "int"),
-    "unit_price": WireField("Price", "variant", partial(as_number, number_type=PRICE_TYPE)),
-    "country": WireField("Country", "variant", as_text),
+    "invoice_id": "Invoice",
+    "stock_code": "StockCode",
+    "description": "Description",
+    "quantity": "Quantity",
+    "unit_price": "Price",
+    "country": "Country",
 }
+# All other fields are parsed as strings. Parsed as a decimal, a quoted price would be accepted.
+_PARSED_AS = {"quantity": "int", "unit_price": "variant"}
 
 
 def encode_payload(columns: Sequence[str] = EVENT_COLUMNS) -> Column:
     """The given columns as one line of JSON. Times are cut to milliseconds."""
     top, details = (
-        [F.col(column).alias(field.name) for column, field in _chosen(fields, columns).items()]
-        for fields in (TOP_FIELDS, DETAIL_FIELDS)
+        [F.col(column).alias(names[column]) for column in columns if column in names]
+        for names in (TOP_FIELDS, DETAIL_FIELDS)
     )
     options = {"timestampFormat": WIRE_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
     return F.to_json(F.struct(*top, F.struct(*details).alias(DETAILS)), options)
@@ -54,21 +45,23 @@ def encode_payload(columns: Sequence[str] = EVENT_COLUMNS) -> Column:
 
 def message_fields(columns: Sequence[str]) -> list[str]:
     """The part of the message schema that is needed to decode ``columns``."""
+    types = {column: _PARSED_AS.get(column, "string") for column in columns}
     top, details = (
-        [f"{field.name} {field.parsed_as}" for field in _chosen(fields, columns).values()]
-        for fields in (TOP_FIELDS, DETAIL_FIELDS)
+        [f"{names[column]} {types[column]}" for column in columns if column in names]
+        for names in (TOP_FIELDS, DETAIL_FIELDS)
     )
     return [*top, f"{DETAILS} struct<{', '.join(details)}>"] if details else top
 
 
-def decode_field(message: Column, column: str) -> Column:
-    """One typed column of a message that was parsed against ``message_fields``."""
+def decode_field(payload: Column, message: Column, column: str) -> Column:
+    """One typed column of a ``payload`` that was parsed against ``message_fields``."""
     if column in TOP_FIELDS:
-        parent, field = message, TOP_FIELDS[column]
-    else:
-        parent, field = message[DETAILS], DETAIL_FIELDS[column]
-    return field.convert(parent[field.name]).alias(column)
-
-
-def _chosen(fields: dict[str, WireField], columns: Sequence[str]) -> dict[str, WireField]:
-    return {column: fields[column] for column in columns if column in fields}
+        value = message[TOP_FIELDS[column]]
+        return parse_message_time(value) if column == "event_ts" else value
+    name = DETAIL_FIELDS[column]
+    value = message[DETAILS][name]
+    if column == "quantity":
+        return value
+    if column == "unit_price":
+        return as_number(value, PRICE_TYPE)
+    return as_text(value, payload, f"$.{DETAILS}.{name}")

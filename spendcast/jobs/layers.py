@@ -7,10 +7,10 @@ from spendcast.functions.utc import utc_date
 from spendcast.operators import gold
 from spendcast.operators.cleaning import dedup_events, drop_incomplete, line_amount, unseen_events
 from spendcast.operators.messages import rejections, valid_events
-from spendcast.operators.timeline import TimeSpan
+from spendcast.operators.timeline import time_span
 from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT, REQUIRED_COLUMNS
 from spendcast.sources.scratch import materialize
-from spendcast.sources.tables import AppendTable, UpsertTable, table_scan, write_table
+from spendcast.sources.tables import BATCH_ID, AppendTable, UpsertTable, table_scan, write_table
 from spendcast.sources.topics import Topic, read_messages
 
 HOURLY_COUNT = (
@@ -50,25 +50,29 @@ def archive_loads(spark: SparkSession, loads: str, output: str) -> AppendTable:
 
 
 def merge_loads(spark: SparkSession, loads: str, output: str) -> DataFrame:
-    """Merge every new load into silver, oldest first, inserting only the events that it lacks."""
-    events = drop_incomplete(table_scan(spark, loads, LOADED_EVENT))
+    """Merge every new load into silver, oldest first, inserting only the events that it lacks.
+
+    Each load is committed by itself, so a stopped run resumes at the first load that is missing.
+    What each one inserts is worked out in a single pass, however many are waiting.
+    """
     silver = AppendTable(spark, output, EVENT, "first_load")
-    for load_no, span in _load_spans(events).items():
-        if not silver.holds(load_no):
-            # A copy has the same time, so stored files outside the load's span are skipped.
-            nearby = silver.read().where(F.col("event_ts").between(span.point(0), span.point(100)))
-            silver.write(unseen_events(events.where(F.col("load_no") == load_no), nearby), load_no)
+    waiting, stored = _waiting_loads(spark, loads, silver.batch_ids()), silver.read()
+    if silver.batch_ids():
+        # A copy has the same time, so stored files outside the new loads' span can be skipped.
+        span = time_span(waiting)
+        stored = stored.where(F.col("event_ts").between(span.point(0), span.point(100)))
+    silver.write_each(unseen_events(waiting, stored))
     return silver.read()
 
 
 def upsert_hourly_counts(spark: SparkSession, loads: str, output: str) -> DataFrame:
-    """Add every new load to the hourly counts, oldest first; late events correct old hours."""
-    events = drop_incomplete(table_scan(spark, loads, LOADED_EVENT))
+    """Upsert every new load into the hourly counts, oldest first; late events correct old hours.
+
+    Each load is committed by itself, so none is counted twice when a run is repeated or resumed.
+    """
     hours = UpsertTable(spark, output, HOURLY_COUNT, keys=("hour_start", "event_type"))
-    for load_no in _load_spans(events):
-        if not hours.holds(load_no):
-            load = events.where(F.col("load_no") == load_no)
-            hours.write(gold.hourly_changes(load, load_no, hours.read()), load_no)
+    changes = gold.hourly_changes(_waiting_loads(spark, loads, hours.batch_ids()), hours.read())
+    hours.write_each(changes.withColumn(BATCH_ID, F.col("last_load")))
     return hours.read()
 
 
@@ -115,8 +119,6 @@ def build_top_products(
     return write_table(gold.top_products(complete, count), output)
 
 
-def _load_spans(events: DataFrame) -> dict[int, TimeSpan]:
-    """The loads in ascending order, each with the time span of its events."""
-    extremes = (F.unix_micros(F.min("event_ts")), F.unix_micros(F.max("event_ts")))
-    loads = events.groupBy("load_no").agg(*extremes).collect()
-    return {load_no: TimeSpan(first, last) for load_no, first, last in sorted(loads)}
+def _waiting_loads(spark: SparkSession, loads: str, done: list[int]) -> DataFrame:
+    events = drop_incomplete(table_scan(spark, loads, LOADED_EVENT))
+    return events.where(~F.col("load_no").isin(done))

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcast.operators.messages import encode_events
 from spendcast.operators.transactions import parse_transactions, purchase_events
@@ -16,8 +17,10 @@ logger = logging.getLogger(__name__)
 
 
 def load_exports(spark: SparkSession, exports: str, output: str, fmt: str = "csv") -> DataFrame:
-    """Store the exports as typed transactions, with a status that flags every unfit line."""
-    return write_table(parse_transactions(read_exports(spark, exports, fmt)), output)
+    """Store the exports as typed transactions. An unfit line is flagged and keeps its text."""
+    transactions = parse_transactions(read_exports(spark, exports, fmt))
+    evidence = F.when(F.col("status") != "ok", F.col("line_text"))
+    return write_table(transactions.withColumn("line_text", evidence), output)
 
 
 def publish_exports(

@@ -1,12 +1,13 @@
 """Training the five regressors, keeping what they produce, and putting them to use."""
 
 import logging
-import time
-from uuid import uuid4
+import secrets
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.functions.metrics import METRICS
 from spendcast.functions.numbers import all_finite
 from spendcast.jobs.dashboard import Reports
 from spendcast.ml.explanation import feature_importances
@@ -20,7 +21,7 @@ from spendcast.operators.diagnostics import regression_metrics, residuals
 from spendcast.schemas import EVENT, FEATURE_COLUMNS, LABEL, MODEL_RUN, SCORE
 from spendcast.sources.models import load_models, save_models
 from spendcast.sources.reports import DEFAULT_EXPERIMENT, log_runs, read_run_log, write_results_csv
-from spendcast.sources.tables import table_scan, write_table
+from spendcast.sources.tables import small_table, table_scan, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ def train_and_compare(
     Leaves the models, their importances, their test residuals, the run log and the comparison CSV
     under ``output``, laid out as ``Reports`` reads them.
     """
-    reports, started_at = Reports(spark, output), F.timestamp_seconds(F.lit(time.time()))
+    reports, started_at = Reports(spark, output), datetime.now(UTC)
     table = table_scan(spark, customers, fmt=fmt)
     rows = usable_rows(table.select("user_id", *FEATURE_COLUMNS, F.col(label).alias(LABEL)))
     train, test = train_test_split(rows)
@@ -52,15 +53,16 @@ def train_and_compare(
     scores = residuals(holdout_scores(models, test))
     scores = write_table(scores, reports.residuals_path, ["model_type"])
 
-    errors = regression_metrics(scores, by=["model_type"]).select(
-        F.xxhash64(F.lit(uuid4().hex), "model_type").alias("run_id"),
-        started_at.alias("started_at"),
-        "model_type",
+    runs = small_table(
+        spark,
+        [(secrets.randbits(63), model_type, started_at) for model_type in models],
+        MODEL_RUN,
+    )
+    errors = runs.join(regression_metrics(scores, by=["model_type"]), "model_type", "left").select(
+        *RUN_COLUMNS,
         F.lit(train.count()).cast("bigint").alias("train_rows"),
-        F.col("scored_rows").alias("test_rows"),
-        "rmse",
-        "mae",
-        "r2",
+        F.coalesce("scored_rows", F.lit(0)).alias("test_rows"),
+        *METRICS,
     )
     results = write_table(scale_errors(errors, display_factor), reports.results_path)
     log_runs(metrics_long(results, RUN_COLUMNS), reports.runs_path, experiment)

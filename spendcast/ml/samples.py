@@ -13,6 +13,8 @@ from spendcast.schemas import FEATURE_COLUMNS, LABEL
 SEED = 42
 TEST_PCT = 20
 
+_ROWS_FOR_ONE_TASK = 4000
+
 
 class NoTrainingRows(ValueError):
     """There is no customer to fit a model on."""
@@ -45,24 +47,17 @@ def train_test_split(
 
 
 @contextmanager
-def cached_for_fitting(train: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
-    """Hold the training rows in a fixed arrangement while models are fitted on them.
+def arranged_for_trees(customers: DataFrame) -> Iterator[DataFrame]:
+    """Hold customers in a fixed arrangement, cached, while trees are fitted on them.
 
     Trees draw their samples by partition and position, so a seed alone doesn't make them
     repeatable. Here both follow from the customers' ids and their number, whatever the input's
     layout or the cluster's size, and a partition lost with its executor is rebuilt identically.
     """
-    rows = train.count()
-    if rows == 0:
-        raise NoTrainingRows("No training customer has usable features and a usable label")
-    # Fits run hundreds of short stages, so tasks grow in size as well as in number.
-    partitions = math.ceil(math.sqrt(rows) / 80)
-    arranged = (
-        train.select("user_id", *features, LABEL)
-        .repartition(partitions, "user_id")
-        .sortWithinPartitions("user_id")
-        .persist()
-    )
+    # A fit is hundreds of short stages, so with four times the rows, tasks only double in number.
+    doublings = math.floor(math.log(max(customers.count() / _ROWS_FOR_ONE_TASK, 1), 4))
+    arranged = customers.repartition(2**doublings, "user_id").sortWithinPartitions("user_id")
+    arranged.persist()
     try:
         yield arranged
     finally:

@@ -16,7 +16,7 @@ from spendcast.ml.preprocessing import (
     standardize,
     with_scaled_vector,
 )
-from spendcast.ml.samples import cached_for_fitting
+from spendcast.ml.samples import NoTrainingRows, arranged_for_trees
 from spendcast.operators.diagnostics import regression_metrics
 from spendcast.schemas import FEATURE_COLUMNS, LABEL
 from spendcast.session import run_concurrently
@@ -27,19 +27,29 @@ INDEPENDENT_VECTOR = "independent_features"
 def fit_models(
     train: DataFrame, estimators: Mapping[str, Estimator], features: Sequence[str] = FEATURE_COLUMNS
 ) -> dict[str, PipelineModel]:
-    """Fit every estimator on the usable rows ``train``, which are read and scaled only once."""
-    with cached_for_fitting(train, features) as rows:
-        scaling = standardize(rows, features)
-        scaled = scaling.transform(rows).select(SCALED_VECTOR, LABEL)
+    """Fit every estimator on the usable customers ``train``, with one scaling shared by all."""
+    rows = train.select("user_id", *features, LABEL)
+    if all(map(_is_linear, estimators.values())):
+        return fit_as_arranged(rows, estimators, features)
+    with arranged_for_trees(rows) as arranged:
+        return fit_as_arranged(arranged, estimators, features)
 
-        def fit(estimator: Estimator) -> PipelineModel:
-            if isinstance(estimator, LinearRegression | GeneralizedLinearRegression):
-                stages = _fit_linear(estimator, scaled, len(features))
-            else:
-                stages = [estimator.fit(scaled)]
-            return PipelineModel([*scaling.stages, *stages])
 
-        return dict(zip(estimators, run_concurrently(train.sparkSession, fit, estimators.values())))
+def fit_as_arranged(
+    train: DataFrame, estimators: Mapping[str, Estimator], features: Sequence[str] = FEATURE_COLUMNS
+) -> dict[str, PipelineModel]:
+    """Like ``fit_models``, for a caller that has arranged and cached the rows itself."""
+    if train.isEmpty():
+        raise NoTrainingRows("No training customer has usable features and a usable label")
+    scaling = standardize(train, features)
+    scaled = scaling.transform(train).select(SCALED_VECTOR, LABEL)
+
+    def fit(estimator: Estimator) -> PipelineModel:
+        if _is_linear(estimator):
+            return PipelineModel([*scaling.stages, *_fit_linear(estimator, scaled, len(features))])
+        return PipelineModel([*scaling.stages, estimator.fit(scaled)])
+
+    return dict(zip(estimators, run_concurrently(train.sparkSession, fit, estimators.values())))
 
 
 def fit_pipeline(
@@ -84,6 +94,10 @@ def compare_models(models: Mapping[str, PipelineModel], test: DataFrame) -> Data
     return regression_metrics(holdout_scores(models, test), by=["model_type"])
 
 
+def _is_linear(estimator: Estimator) -> bool:
+    return isinstance(estimator, LinearRegression | GeneralizedLinearRegression)
+
+
 def _fit_linear(estimator: Estimator, scaled: DataFrame, width: int) -> list[Transformer]:
     """Leave out redundant features: they'd make Spark trade its exact solver for an iterative."""
     kept = independent_positions(scaled, width)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where data is stored."""
+"""Transformations from DataFrames to DataFrames, independent of where their input is stored."""

@@ -31,16 +31,19 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).distinct()
 
 
-def unseen_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``events`` that are not among the ``stored`` ones.
+def unseen_events(loads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct events of ``loads`` that ``stored`` lacks, each with its ``first_load``.
 
-    One aggregation does both jobs: it needs a single shuffle, treats nulls as equal, and merges
-    copies before they travel.
+    An aggregation does the work of an anti-join here: it treats nulls as equal, and merges the
+    copies of an event before they are shuffled.
     """
-    arriving = events.select(*EVENT_COLUMNS, F.lit(False).alias("known"))
-    known = stored.select(*EVENT_COLUMNS, F.lit(True).alias("known"))
-    merged = arriving.union(known).groupBy(*EVENT_COLUMNS).agg(F.bool_or("known").alias("known"))
-    return merged.where(~F.col("known")).drop("known")
+    arriving = loads.select(*EVENT_COLUMNS, "load_no")
+    known = stored.select(*EVENT_COLUMNS, F.lit(None).alias("load_no"))
+    copies = arriving.union(known).groupBy(*EVENT_COLUMNS)
+    merged = copies.agg(
+        F.min("load_no").alias("first_load"), F.bool_or(F.isnull("load_no")).alias("is_known")
+    )
+    return merged.where(~F.col("is_known")).drop("is_known")
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:

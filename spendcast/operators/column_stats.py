@@ -44,19 +44,12 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     centred = attach_summary(usable, centres, keys=()).select(
         [(F.col(name) - F.col(f"mean_{name}")).alias(name) for name in columns]
     )
-
-    def moment(first: str, second: str) -> Column:
-        return F.sum(F.col(first) * F.col(second))
-
-    pairs = [
-        F.struct(
-            F.lit(first).alias("column_a"),
-            F.lit(second).alias("column_b"),
-            moment(first, second).alias("together"),
-            (F.sqrt(moment(first, first)) * F.sqrt(moment(second, second))).alias("apart"),
-        )
-        for first, second in combinations(columns, 2)
-    ]
-    moments = centred.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-    correlation = clamp(F.try_divide("together", "apart"), -1.0, 1.0)
-    return moments.select("column_a", "column_b", correlation.alias("correlation"))
+    pairs = ", ".join(
+        f"struct('{a}', '{b}', sum(`{a}` * `{b}`), sum(`{a}` * `{a}`), sum(`{b}` * `{b}`))"
+        for a, b in combinations(columns, 2)
+    )
+    sums = centred.selectExpr(f"array({pairs}) AS pairs").select(
+        F.inline("pairs").alias("column_a", "column_b", "ab", "aa", "bb")
+    )
+    correlation = clamp(F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb")), -1.0, 1.0)
+    return sums.select("column_a", "column_b", correlation.alias("correlation"))

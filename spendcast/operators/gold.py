@@ -65,13 +65,18 @@ def add_counts(
     return counts.join(earlier, list(keys), "left").withColumns(totals).select(counts.columns)
 
 
-def hourly_changes(load: DataFrame, load_no: int, stored: DataFrame) -> DataFrame:
-    """The rows of the ``stored`` hourly counts that one more load inserts or updates."""
-    counts = gold_counts(load, HOUR, ["event_type"]).select(
+def hourly_changes(loads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that each of ``loads`` in turn inserts into or updates in ``stored`` hourly counts.
+
+    A group appears once for every load that touches it, as it stands after that ``last_load``.
+    """
+    keys = ["hour_start", "event_type"]
+    so_far = Window.partitionBy("window_start", "event_type").orderBy("load_no")
+    running = gold_counts(loads, HOUR, ["event_type", "load_no"]).select(
         F.col("window_start").alias("hour_start"),
         "event_type",
-        "event_count",
-        F.lit(1).alias("load_count"),
+        F.sum("event_count").over(so_far).alias("event_count"),
+        F.count("*").over(so_far).alias("load_count"),
+        F.col("load_no").alias("last_load"),
     )
-    totals = add_counts(counts, stored, ["hour_start", "event_type"], ["event_count", "load_count"])
-    return totals.withColumn("last_load", F.lit(load_no))
+    return add_counts(running, stored, keys, ["event_count", "load_count"])

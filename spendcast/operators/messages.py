@@ -24,20 +24,22 @@ def parse_events(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) ->
     """
     payload, envelope = F.col("payload"), F.col("_envelope")
     parsed = strict_json.parse_envelope(payload, *wire.message_fields(columns))
-    message = F.when(strict_json.is_object(payload, envelope), strict_json.content(envelope))
-    opened = messages.withColumn("_envelope", evaluated_once(parsed)).select(
-        *messages.columns, evaluated_once(message).alias("message")
+    opened = messages.withColumn("_envelope", parsed).select(
+        *messages.columns,
+        strict_json.is_object(payload, envelope).alias("is_object"),
+        strict_json.content(envelope).alias("message"),
     )
     return flatten_events(opened, columns)
 
 
 def flatten_events(opened: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """Replace the nested ``message`` struct by ``is_object`` and flat, typed ``columns``."""
-    message = F.col("message")
-    values = [wire.decode_field(message, column) for column in columns]
-    flat = F.struct(message.isNotNull().alias("is_object"), *values)
-    kept = [name for name in opened.columns if name != "message"]
-    return opened.select(*kept, evaluated_once(flat).alias("_flat")).select(*kept, "_flat.*")
+    """Replace the nested ``message`` struct by flat, typed ``columns``."""
+    is_object, payload, message = map(F.col, ("is_object", "payload", "message"))
+    values = [
+        F.when(is_object, wire.decode_field(payload, message, name)).alias(name) for name in columns
+    ]
+    kept = [name for name in opened.columns if name not in ("is_object", "message")]
+    return opened.select(*kept, evaluated_once(is_object, *values))
 
 
 def valid_events(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:

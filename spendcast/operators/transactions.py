@@ -20,33 +20,28 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     ``bad_value``: a quantity, time or price that can't be read; only that field is null.
     ``ok``: everything else, empty fields included.
     """
-    line, text, typed = F.col("line_text"), F.col("_text"), F.col("_typed")
+    line, text = F.col("line_text"), F.col("_text")
     fields = F.when(has_fields(line, len(EXPORT_HEADER)), split_fields(line, EXPORT_HEADER))
     values = {
-        "Quantity": parse_integer(text["Quantity"]),
-        "InvoiceDate": parse_export_time(text["InvoiceDate"]),
-        "Price": parse_decimal(text["Price"], PRICE_TYPE),
+        "invoice_id": text["Invoice"],
+        "stock_code": text["StockCode"],
+        "description": text["Description"],
+        "quantity": parse_integer(text["Quantity"]),
+        "invoice_ts": parse_export_time(text["InvoiceDate"]),
+        "unit_price": parse_decimal(text["Price"], PRICE_TYPE),
+        "user_id": text["Customer ID"],
+        "country": text["Country"],
     }
+    converted = {"quantity": "Quantity", "invoice_ts": "InvoiceDate", "unit_price": "Price"}
     unreadable = reduce(
-        operator.or_, (text[name].isNotNull() & typed[name].isNull() for name in values)
+        operator.or_,
+        (F.isnull(column) & text[title].isNotNull() for column, title in converted.items()),
     )
     status = F.when(text.isNull(), "bad_shape").when(unreadable, "bad_value").otherwise("ok")
-    converted = F.struct(*[value.alias(name) for name, value in values.items()])
     return (
-        lines.withColumn("_text", evaluated_once(fields))
-        .withColumn("_typed", evaluated_once(converted))
-        .select(
-            *lines.columns,
-            status.alias("status"),
-            text["Invoice"].alias("invoice_id"),
-            text["StockCode"].alias("stock_code"),
-            text["Description"].alias("description"),
-            typed["Quantity"].alias("quantity"),
-            typed["InvoiceDate"].alias("invoice_ts"),
-            typed["Price"].alias("unit_price"),
-            text["Customer ID"].alias("user_id"),
-            text["Country"].alias("country"),
-        )
+        lines.withColumn("_text", fields)
+        .select("*", evaluated_once(*[value.alias(name) for name, value in values.items()]))
+        .select(*lines.columns, status.alias("status"), *values)
     )
 
 

@@ -16,8 +16,6 @@ from spendcast.streaming.replay import state_partitions_for
 from spendcast.streaming.runner import StreamOptions
 from spendcast.streaming.state import ANY_LATENESS
 
-LOADS_PER_YEAR = 12
-
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table: every message of the topic, unchanged and exactly once."""
@@ -43,15 +41,13 @@ def medallion_stream(
 def stream_late_event_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a ten-minute watermark accepts when the history arrives load by load."""
     history, root = shop_table(spark, data_dir, "event_history"), scratch_folder(spark, "timely")
-    options = _sized_for(spark, data_dir, "event_history", LOADS_PER_YEAR)
-    return loads.accept_timely_events(history, root, options=options)
+    return loads.accept_timely_events(history, root)
 
 
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts per minute and event type when the history arrives load by load."""
     history, root = shop_table(spark, data_dir, "event_history"), scratch_folder(spark, "minutes")
-    options = _sized_for(spark, data_dir, "event_history", LOADS_PER_YEAR)
-    return loads.count_closed_minutes(history, root, options=options)
+    return loads.count_closed_minutes(history, root)
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +76,10 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return drills.recovery_drill(shop_table(spark, data_dir, "topic_messages"), lake)
 
 
-def reads_during_stream_writes(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def reads_during_stream_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver batch, whether readers running beside the stream always saw it whole."""
-    messages = shop_table(spark, data_dir, "topic_messages")
     lake = Lake(spark, scratch_folder(spark, "read-drill"))
-    options = _sized_for(spark, data_dir, "topic_messages", batches)
-    return drills.concurrent_read_drill(messages, lake, batches, options)
+    return drills.concurrent_read_drill(shop_table(spark, data_dir, "topic_messages"), lake)
 
 
 def _new_sink(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -94,6 +88,5 @@ def _new_sink(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def _sized_for(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> StreamOptions:
-    partitions = state_partitions_for(spark, shop_path(data_dir, name), batches)
-    return StreamOptions(state_partitions=partitions)
+def _sized_for(spark: SparkSession, data_dir: str, name: str) -> StreamOptions:
+    return StreamOptions(state_partitions=state_partitions_for(spark, shop_path(data_dir, name)))

@@ -211,47 +211,53 @@ class UpsertTable:
     max_batches: int = 16
 
     def batch_ids(self) -> list[int]:
-        """The numbers of the batches that make up the newest version."""
-        return self._changes().batch_ids()
+        """The numbers of all batches that have been applied, in ascending order."""
+        versions = map(self._changes, table_versions(self.spark, self.path))
+        return sorted({batch_id for changes in versions for batch_id in changes.batch_ids()})
 
     def holds(self, batch_id: int) -> bool:
-        """Whether that batch has been applied."""
-        for version in reversed(table_versions(self.spark, self.path)):
-            batch_ids = self._changes(version).batch_ids()
-            if batch_ids[0] <= batch_id:
-                return batch_id in batch_ids
-        return False
+        """Whether that batch has been applied. For a recent one, old versions aren't listed."""
+        recent = self._changes().batch_ids()
+        return batch_id in (self.batch_ids() if recent and batch_id < recent[0] else recent)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, one per key, unless that batch is applied already."""
-        if self.holds(batch_id):
-            return
-        changes = self._changes()
-        batch_ids = changes.batch_ids()
-        if batch_ids and batch_id < batch_ids[-1]:
-            raise ValueError(f"Batch {batch_id} can't follow batch {batch_ids[-1]} in {self.path}")
-        if 0 < len(batch_ids) < self.max_batches:
-            changes.write(rows, batch_id)
-            return
-        if batch_ids:
-            numbered = rows.withColumn(BATCH_ID, F.lit(batch_id))
-            rows = self._newest(changes.read().unionByName(numbered))
-        with new_version(self.spark, self.path) as staged:
-            _write(rows, f"{staged}/{BATCH_ID}={batch_id}")
+        if not self.holds(batch_id):
+            with self._next_change(batch_id) as changes:
+                changes.write(rows, batch_id)
+
+    def write_each(self, rows: DataFrame) -> None:
+        """Apply rows that carry a new ``batch_id``, one batch at a time in ascending order."""
+        for batch in self._changes().stage(rows):
+            with self._next_change(batch.batch_id) as changes:
+                changes.commit(batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         changes = self._changes()
         rows = changes.read()
-        return self._newest(rows) if len(changes.batch_ids()) > 1 else rows.drop(BATCH_ID)
+        columns = [name for name in rows.columns if name != BATCH_ID]
+        if len(changes.batch_ids()) > 1:
+            values = [name for name in columns if name not in self.keys]
+            newest = [F.max_by(name, BATCH_ID).alias(name) for name in values]
+            rows = rows.groupBy(*self.keys).agg(*newest)
+        return rows.select(columns)
 
     def _changes(self, version: int | None = None) -> AppendTable:
+        version = version or max(table_versions(self.spark, self.path), default=1)
         return AppendTable(self.spark, version_path(self.spark, self.path, version), self.schema)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != BATCH_ID]
-        values = [F.max_by(name, BATCH_ID).alias(name) for name in columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*values).select(columns)
+    @contextmanager
+    def _next_change(self, batch_id: int) -> Iterator[AppendTable]:
+        """Give the place for one more batch, and start a new version if it fills the present."""
+        changes = self._changes()
+        earlier = changes.batch_ids()
+        if earlier and batch_id <= earlier[-1]:
+            raise ValueError(f"Batch {batch_id} can't follow batch {earlier[-1]} in {self.path}")
+        yield changes
+        if len(earlier) >= self.max_batches:
+            with new_version(self.spark, self.path) as staged:
+                _write(self.read(), f"{staged}/{BATCH_ID}={batch_id}")
 
 
 def _write(

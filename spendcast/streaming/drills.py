@@ -18,7 +18,7 @@ from spendcast.schemas import MESSAGE
 from spendcast.sources.tables import BATCH_ID, AppendTable, small_table
 from spendcast.streaming.medallion import Lake, bronze_ingest, silver_clean
 from spendcast.streaming.replay import replay
-from spendcast.streaming.runner import DRAIN, StreamOptions
+from spendcast.streaming.runner import StreamOptions
 from spendcast.streaming.state import ANY_LATENESS
 
 READ_PAUSE_SECONDS = 0.5
@@ -62,9 +62,7 @@ def recovery_drill(messages: DataFrame, lake: Lake) -> DataFrame:
     return partition_audit(lake.bronze.read())
 
 
-def concurrent_read_drill(
-    messages: DataFrame, lake: Lake, deliveries: int = 3, options: StreamOptions = DRAIN
-) -> DataFrame:
+def concurrent_read_drill(messages: DataFrame, lake: Lake, deliveries: int = 3) -> DataFrame:
     """Read silver over and over while the stream writes it, and report what readers saw.
 
     One row per batch: its ``stored_rows`` in the end, the ``fewest_rows_seen`` and
@@ -81,7 +79,7 @@ def concurrent_read_drill(
     sightings = set()
     with ThreadPoolExecutor(1) as pool:
         write, rows = inheritable_thread_target(spark)(replay), _in_deliveries(messages, deliveries)
-        writing = pool.submit(write, rows, _inbox(lake), start, options)
+        writing = pool.submit(write, rows, _inbox(lake), start)
         finished = False
         while not finished:
             finished = bool(wait([writing], READ_PAUSE_SECONDS).done)

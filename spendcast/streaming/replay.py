@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +11,16 @@ from spendcast.sources import folders
 from spendcast.sources.tables import AppendTable, StagedBatch
 from spendcast.streaming.runner import DRAIN, StreamOptions
 
-MIN_PARTITION_BYTES = 2**20
+MIN_PARTITION_BYTES = 2**19
 
 
-def state_partitions_for(spark: SparkSession, path: str, batches: int = 1) -> int:
-    """In how many parts to keep state when the table at ``path`` is streamed in ``batches``.
+def state_partitions_for(spark: SparkSession, path: str) -> int:
+    """In how many parts to keep state when the stored table at ``path`` is streamed.
 
     Spark merges small shuffle partitions by itself, but not those that hold state, and each costs
     a commit per batch. A small table therefore gets fewer of them than the session's number.
     """
-    wanted = math.ceil(folders.size_in_bytes(spark, path) / batches / MIN_PARTITION_BYTES)
+    wanted = math.ceil(folders.size_in_bytes(spark, path) / MIN_PARTITION_BYTES)
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(wanted, most))
 
@@ -35,12 +34,15 @@ def replay(
     """Feed the batches of ``rows`` that ``inbox`` lacks to a query, one at a time and in order.
 
     ``start`` starts the query on the inbox's stream. All batches are written in one parallel pass
-    and then revealed one by one, so a batch may consist of any number of files.
+    and then revealed one by one, so a batch may consist of any number of files. Unless ``options``
+    say otherwise, the query's state is partitioned to suit the largest batch.
     """
+    waiting = inbox.stage(rows)
+    needs = (state_partitions_for(inbox.spark, batch.path) for batch in waiting)
+    partitions = options.state_partitions or max(needs, default=None)
 
     def feed(deliveries: Sequence[StagedBatch], close_when_idle: bool) -> None:
-        running = replace(options, every=timedelta(0), close_when_idle=close_when_idle)
-        query = start(inbox.stream(), running)
+        query = start(inbox.stream(), StreamOptions(timedelta(0), partitions, close_when_idle))
         try:
             # An earlier run may have stopped with its last delivery unprocessed.
             query.processAllAvailable()
@@ -50,7 +52,6 @@ def replay(
         finally:
             query.stop()
 
-    waiting = inbox.stage(rows)
     if options.close_when_idle and len(waiting) > 1:
         # While more input is waiting, its batch can close windows, and no idle one is needed.
         feed(waiting[:-1], close_when_idle=False)

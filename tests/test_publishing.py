@@ -48,7 +48,7 @@ def test_csv_files_load_with_their_faults_flagged(spark, tmp_path):
     assert rows_of(stored, "status", "file_name", "line_text", "user_id") == [
         ("bad_shape", "january.csv", lines[3], None),
         ("bad_value", "january.csv", lines[2], "8"),
-        ("ok", "january.csv", lines[0], "07"),
+        ("ok", "january.csv", None, "07"),
     ]
 
 

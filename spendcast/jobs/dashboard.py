@@ -9,7 +9,7 @@ from spendcast.operators import comparison, diagnostics
 from spendcast.schemas import LABEL, MODEL_RUN, SCORE
 from spendcast.sources import folders
 from spendcast.sources.reports import read_results_csv, write_results_csv
-from spendcast.sources.tables import empty_table, table_scan, write_table
+from spendcast.sources.tables import checked_scan, empty_table, table_scan, write_table
 
 IMPORTANCE = "feature string, importance double, importance_rank int, model_type string"
 RESIDUAL = f"user_id string, {LABEL} double, prediction double, residual double, model_type string"
@@ -92,7 +92,7 @@ def export_comparison(
     display_factor: float = comparison.DISPLAY_FACTOR,
 ) -> DataFrame:
     """Replace the comparison CSV with each model's latest errors, and return it as stored."""
-    latest = _latest(table_scan(spark, scores, SCORE), table_scan(spark, runs, MODEL_RUN))
+    latest = _latest(checked_scan(spark, scores, SCORE), checked_scan(spark, runs, MODEL_RUN))
     write_results_csv(comparison.scale_errors(latest, display_factor), output)
     return read_results_csv(spark, output)
 
@@ -105,8 +105,8 @@ def refresh_dashboard(
     display_factor: float = comparison.DISPLAY_FACTOR,
 ) -> Reports:
     """Rebuild the comparison and the residual reports from each model's latest logged run."""
-    reports, logged = Reports(spark, output), table_scan(spark, scores, SCORE)
-    latest = _latest(logged, table_scan(spark, runs, MODEL_RUN))
+    reports, logged = Reports(spark, output), checked_scan(spark, scores, SCORE)
+    latest = _latest(logged, checked_scan(spark, runs, MODEL_RUN))
     results = write_table(comparison.scale_errors(latest, display_factor), reports.results_path)
     write_table(comparison.run_residuals(logged, results), reports.residuals_path, ["model_type"])
     write_results_csv(results, reports.comparison_path)

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.operators.exploration import report_sections
 from spendcast.operators.sketches import active_users, daily_user_sketches
 from spendcast.schemas import EVENT
-from spendcast.sources.tables import table_scan, write_table
+from spendcast.sources.tables import checked_scan, write_table
 
 
 def write_eda_report(
     spark: SparkSession, events: str, report: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Replace the exploratory report. Each section is a folder of its own, one chart's data."""
-    sections = report_sections(table_scan(spark, events, EVENT, fmt))
+    sections = report_sections(checked_scan(spark, events, EVENT, fmt))
     return write_table(sections, report, ["section"])
 
 
@@ -20,5 +20,5 @@ def summarize_active_users(
     spark: SparkSession, events: str, sketches: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Store one small sketch per day, and estimate users per day, month and overall from those."""
-    daily = daily_user_sketches(table_scan(spark, events, EVENT, fmt))
+    daily = daily_user_sketches(checked_scan(spark, events, EVENT, fmt))
     return active_users(write_table(daily, sketches))

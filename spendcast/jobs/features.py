@@ -8,7 +8,7 @@ from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.features import feature_changes, feature_table
 from spendcast.operators.timeline import PAST_PCT, time_cutoff
 from spendcast.schemas import EVENT, FEATURE_TABLE
-from spendcast.sources.tables import table_scan, write_table
+from spendcast.sources.tables import checked_scan, write_table
 from spendcast.sources.topics import Topic
 from spendcast.streaming.medallion import Lake, run_medallion
 from spendcast.streaming.runner import StreamOptions
@@ -27,7 +27,7 @@ def build_feature_table(
     spark: SparkSession, events: str, output: str, past_pct: int = PAST_PCT, fmt: str = "parquet"
 ) -> DataFrame:
     """Build the feature table from a stored event table and return it as stored."""
-    return write_feature_table(table_scan(spark, events, EVENT, fmt), output, past_pct)
+    return write_feature_table(checked_scan(spark, events, EVENT, fmt), output, past_pct)
 
 
 def refresh_feature_table(
@@ -37,7 +37,7 @@ def refresh_feature_table(
 
     The old version stays the table until the new one is whole, and stays readable afterwards.
     """
-    old = table_scan(spark, output, FEATURE_TABLE)
+    old = checked_scan(spark, output, FEATURE_TABLE)
     return feature_changes(old, build_feature_table(spark, events, output, past_pct, fmt))
 
 

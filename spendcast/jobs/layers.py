@@ -10,7 +10,7 @@ from spendcast.operators.messages import rejections, valid_events
 from spendcast.operators.timeline import time_span
 from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT, REQUIRED_COLUMNS
 from spendcast.sources.scratch import materialize
-from spendcast.sources.tables import BATCH_ID, AppendTable, UpsertTable, table_scan, write_table
+from spendcast.sources.tables import BATCH_ID, AppendTable, UpsertTable, checked_scan, write_table
 from spendcast.sources.topics import Topic, read_messages
 
 HOURLY_COUNT = (
@@ -34,7 +34,7 @@ def backfill_silver(spark: SparkSession, history: str, topic: Topic, output: str
 
     Unlike a replay through the stream, this loses no event for being late.
     """
-    stored = drop_incomplete(table_scan(spark, history, EVENT)).select(*EVENT_COLUMNS)
+    stored = drop_incomplete(checked_scan(spark, history, EVENT)).select(*EVENT_COLUMNS)
     sent = valid_events(read_messages(spark, topic)).select(*EVENT_COLUMNS)
     events = line_amount(dedup_events(stored.union(sent)))
     dated = events.withColumn("event_date", utc_date("event_ts"))
@@ -45,7 +45,7 @@ def backfill_silver(spark: SparkSession, history: str, topic: Topic, output: str
 def archive_loads(spark: SparkSession, loads: str, output: str) -> AppendTable:
     """Append every new load unchanged, as a version that ``read_as_of`` can go back to."""
     archive = AppendTable(spark, output, EVENT, "load_no")
-    archive.write_each(table_scan(spark, loads, LOADED_EVENT))
+    archive.write_each(checked_scan(spark, loads, LOADED_EVENT))
     return archive
 
 
@@ -107,7 +107,7 @@ def build_daily_revenue(
     spark: SparkSession, events: str, output: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Replace the gold table of revenue per day."""
-    complete = drop_incomplete(table_scan(spark, events, EVENT, fmt))
+    complete = drop_incomplete(checked_scan(spark, events, EVENT, fmt))
     return write_table(gold.daily_revenue(complete), output)
 
 
@@ -115,10 +115,10 @@ def build_top_products(
     spark: SparkSession, events: str, output: str, count: int = 10, fmt: str = "parquet"
 ) -> DataFrame:
     """Replace the gold table of each month's best-selling products."""
-    complete = drop_incomplete(table_scan(spark, events, EVENT, fmt))
+    complete = drop_incomplete(checked_scan(spark, events, EVENT, fmt))
     return write_table(gold.top_products(complete, count), output)
 
 
 def _waiting_loads(spark: SparkSession, loads: str, done: list[int]) -> DataFrame:
-    events = drop_incomplete(table_scan(spark, loads, LOADED_EVENT))
+    events = drop_incomplete(checked_scan(spark, loads, LOADED_EVENT))
     return events.where(~F.col("load_no").isin(done))

@@ -9,7 +9,7 @@ from spendcast.operators.messages import encode_events
 from spendcast.operators.transactions import parse_transactions, purchase_events
 from spendcast.schemas import EVENT
 from spendcast.sources.exports import read_export_stream, read_exports
-from spendcast.sources.tables import table_scan, write_table
+from spendcast.sources.tables import checked_scan, write_table
 from spendcast.sources.topics import Topic, publish_events
 from spendcast.streaming.runner import DRAIN, StreamOptions, start_stream
 
@@ -50,6 +50,6 @@ def publish_exports(
 
 def republish_events(spark: SparkSession, events: str, topic: Topic, fmt: str = "parquet") -> int:
     """Send every complete stored event again, and return how many were sent."""
-    total = publish_events(encode_events(table_scan(spark, events, EVENT, fmt)), topic)
+    total = publish_events(encode_events(checked_scan(spark, events, EVENT, fmt)), topic)
     logger.info("Sent %d messages to %s", total, topic.location)
     return total

@@ -18,10 +18,10 @@ from spendcast.ml.training import fit_models, holdout_scores, predict_each
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.comparison import DISPLAY_FACTOR, metrics_long, run_results, scale_errors
 from spendcast.operators.diagnostics import regression_metrics, residuals
-from spendcast.schemas import EVENT, FEATURE_COLUMNS, LABEL, MODEL_RUN, SCORE
+from spendcast.schemas import CUSTOMER, EVENT, FEATURE_COLUMNS, LABEL, MODEL_RUN, SCORE
 from spendcast.sources.models import load_models, save_models
 from spendcast.sources.reports import DEFAULT_EXPERIMENT, log_runs, read_run_log, write_results_csv
-from spendcast.sources.tables import small_table, table_scan, write_table
+from spendcast.sources.tables import checked_scan, small_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def train_and_compare(
     under ``output``, laid out as ``Reports`` reads them.
     """
     reports, started_at = Reports(spark, output), datetime.now(UTC)
-    table = table_scan(spark, customers, fmt=fmt)
+    table = checked_scan(spark, customers, f"{CUSTOMER}, `{label}` double", fmt)
     rows = usable_rows(table.select("user_id", *FEATURE_COLUMNS, F.col(label).alias(LABEL)))
     train, test = train_test_split(rows)
     models = fit_models(train, regressors())
@@ -81,19 +81,19 @@ def score_customers(
     spark: SparkSession, customers: str, models: str, output: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Replace the table of predictions for a stored table of customer features."""
-    scored = score_with_saved_models(table_scan(spark, customers, fmt=fmt), models)
+    scored = score_with_saved_models(checked_scan(spark, customers, CUSTOMER, fmt), models)
     return write_table(scored, output)
 
 
 def forecast(spark: SparkSession, events: str, output: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table of what every customer is expected to spend in the coming period."""
-    complete = drop_incomplete(table_scan(spark, events, EVENT, fmt))
+    complete = drop_incomplete(checked_scan(spark, events, EVENT, fmt))
     return write_table(forecast_spending(complete), output)
 
 
 def backtest(spark: SparkSession, events: str, output: str, fmt: str = "parquet") -> DataFrame:
     """Test the linear forecast on a later period; stores its ``scores`` and their ``metrics``."""
-    complete = drop_incomplete(table_scan(spark, events, EVENT, fmt))
+    complete = drop_incomplete(checked_scan(spark, events, EVENT, fmt))
     scores = write_table(out_of_time_scores(complete), f"{output}/scores")
     errors = write_table(regression_metrics(scores, by=()), f"{output}/metrics").first()
     logger.info("Backtest: rmse %s, mae %s, r2 %s", errors.rmse, errors.mae, errors.r2)
@@ -104,6 +104,6 @@ def log_scored_runs(
     spark: SparkSession, scores: str, runs: str, log: str, experiment: str = DEFAULT_EXPERIMENT
 ) -> DataFrame:
     """Measure runs from their logged scores, add the new ones to the run log and return the log."""
-    results = run_results(table_scan(spark, scores, SCORE), table_scan(spark, runs, MODEL_RUN))
+    results = run_results(checked_scan(spark, scores, SCORE), checked_scan(spark, runs, MODEL_RUN))
     log_runs(metrics_long(results, RUN_COLUMNS), log, experiment)
     return read_run_log(spark, log, experiment)

@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 from spendcast.schemas import EXPORT_HEADER, EXPORT_LINE
 from spendcast.sources.tables import stream_scan, table_scan
 
-# The schema and Spark format behind each kind of export.
-EXPORT_FORMATS = {"csv": ("value string", "text"), "lines": (EXPORT_LINE, "parquet")}
-
 
 def read_exports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Every line of the exports except headers and empty lines."""
-    return _data_lines(table_scan(spark, path, *EXPORT_FORMATS[fmt]), fmt)
+    return _data_lines(table_scan(spark, path, *_schema_and_format(fmt)), fmt)
 
 
 def read_export_stream(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """The same lines as a stream, which picks up each export file once."""
-    return _data_lines(stream_scan(spark, path, *EXPORT_FORMATS[fmt]), fmt)
+    return _data_lines(stream_scan(spark, path, *_schema_and_format(fmt)), fmt)
+
+
+def _schema_and_format(fmt: str) -> tuple[str, str]:
+    if fmt == "csv":
+        return "value string", "text"
+    if fmt == "lines":
+        return EXPORT_LINE, "parquet"
+    raise ValueError(f"Exports come as 'csv' or 'lines', not as {fmt!r}")
 
 
 def _data_lines(source: DataFrame, fmt: str) -> DataFrame:

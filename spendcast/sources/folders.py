@@ -47,13 +47,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def numbered_children(spark: SparkSession, path: str, name: str) -> list[int]:
     """Every N for which there is a folder ``<path>/<name>=N``, in ascending order."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    children = _hadoop(spark, "FileUtil").stat2Paths(file_system.listStatus(location))
-    # One string for the whole listing, instead of several calls into the JVM for every child.
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)
-    return sorted(map(int, re.findall(rf"/{re.escape(name)}=(-?\d+)(?:,|}}$)", listing)))
+    matches = (re.fullmatch(rf"{name}=(-?\d+)", child) for child in _children(spark, path))
+    return sorted(int(match[1]) for match in matches if match)
+
+
+def require_only(spark: SparkSession, path: str, name: str) -> None:
+    """Refuse a location that readers would find anything in but folders called ``<name>=N``."""
+    for child in _children(spark, path):
+        if not child.startswith((f"{name}=", "_", ".")):
+            raise ValueError(f"{path} holds other data ({child}); choose another output location")
 
 
 def staging_path(root: str) -> str:
@@ -79,6 +81,17 @@ def atomic_folder(spark: SparkSession, root: str, name: str) -> Iterator[str]:
     move_into_place(spark, staged, f"{root}/{name}")
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    paths = _hadoop(spark, "FileUtil").stat2Paths(file_system.listStatus(location))
+    # One string for the whole listing, instead of several calls into the JVM for every child.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    between_paths = f",{file_system.getUri().getScheme()}:"
+    return [child.rpartition("/")[2] for child in listing[1:-1].split(between_paths) if child]
+
+
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -61,6 +62,7 @@ def version_path(spark: SparkSession, path: str, version: int | None = None) ->
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a folder to write to, which becomes the newest version if the block succeeds."""
+    folders.require_only(spark, path, VERSION)
     version = max(table_versions(spark, path), default=0) + 1
     with folders.atomic_folder(spark, path, f"{VERSION}={version}") as staged:
         yield staged
@@ -82,6 +84,22 @@ def table_scan(
     return spark.read.load(location, format=fmt, schema=schema if fmt in FILE_FORMATS else None)
 
 
+def checked_scan(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read a job's input, and refuse a table that lacks some of the declared columns.
+
+    Spark would fill those with nulls, and the job would replace good output with an empty table.
+    """
+    try:
+        found = table_scan(spark, path, fmt=fmt).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty_table(spark, schema)
+    if missing := [name for name in StructType.fromDDL(schema).names if name not in found]:
+        raise ValueError(f"The table at {path} lacks {', '.join(missing)}")
+    return table_scan(spark, path, schema, fmt)
+
+
 def stream_scan(
     spark: SparkSession,
     path: str,
@@ -130,6 +148,10 @@ class AppendTable:
         """The numbers of the stored batches, in ascending order."""
         return folders.numbered_children(self.spark, self.path, self.batch_column)
 
+    def check_location(self) -> None:
+        """Refuse a folder that holds something other than such a table."""
+        folders.require_only(self.spark, self.path, self.batch_column)
+
     def holds(self, batch_id: int) -> bool:
         """Whether that batch is stored."""
         return folders.exists(self.spark, f"{self.path}/{self._folder(batch_id)}")
@@ -142,6 +164,7 @@ class AppendTable:
 
     def stage(self, rows: DataFrame) -> list[StagedBatch]:
         """Write every batch of ``rows`` that the table lacks in one pass, for ``commit``."""
+        self.check_location()
         staged = folders.staging_path(self.path)
         pending = rows.where(~F.col(self.batch_column).isin(self.batch_ids()))
         _write(pending, staged, [self.batch_column])
@@ -215,6 +238,11 @@ class UpsertTable:
         versions = map(self._changes, table_versions(self.spark, self.path))
         return sorted({batch_id for changes in versions for batch_id in changes.batch_ids()})
 
+    def check_location(self) -> None:
+        """Refuse a folder that holds something other than such a table."""
+        folders.require_only(self.spark, self.path, VERSION)
+        self._changes().check_location()
+
     def holds(self, batch_id: int) -> bool:
         """Whether that batch has been applied. For a recent one, old versions aren't listed."""
         recent = self._changes().batch_ids()
@@ -228,6 +256,7 @@ class UpsertTable:
 
     def write_each(self, rows: DataFrame) -> None:
         """Apply rows that carry a new ``batch_id``, one batch at a time in ascending order."""
+        self.check_location()
         for batch in self._changes().stage(rows):
             with self._next_change(batch.batch_id) as changes:
                 changes.commit(batch)

@@ -89,6 +89,7 @@ def write_stream_table(
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Store every batch of ``rows`` in ``table`` exactly once, after passing it to ``prepare``."""
+    table.check_location()
     if not folders.exists(rows.sparkSession, checkpoint) and table.batch_ids():
         raise ValueError(
             f"{table.path} holds batches of another checkpoint than {checkpoint}, "

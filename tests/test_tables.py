@@ -11,6 +11,7 @@ from spendcast.sources.scratch import materialize, scratch_folder
 from spendcast.sources.tables import (
     AppendTable,
     UpsertTable,
+    checked_scan,
     small_table,
     table_scan,
     table_versions,
@@ -35,6 +36,27 @@ def test_a_missing_table_is_named(spark, tmp_path):
         table_scan(spark, f"{tmp_path}/nowhere")
 
 
+def test_a_job_refuses_an_input_that_lacks_its_columns(spark, tmp_path):
+    assert rows_of(checked_scan(spark, str(tmp_path), PAIR)) == []
+    write_table(pairs(spark, a=1).drop("value"), str(tmp_path))
+    with pytest.raises(ValueError, match="lacks value"):
+        checked_scan(spark, str(tmp_path), PAIR)
+
+
+def test_no_table_is_written_into_another(spark, tmp_path):
+    appended, replaced = f"{tmp_path}/a, b", f"{tmp_path}/replaced"
+    rows = pairs(spark, a=1).withColumn("batch_id", F.lit(0))
+    AppendTable(spark, appended, PAIR).write_each(rows)
+    write_table(rows, replaced)
+    for write in (
+        lambda: write_table(rows, appended),
+        lambda: AppendTable(spark, replaced, PAIR).write_each(rows),
+        lambda: UpsertTable(spark, replaced, PAIR, ("key",)).write_each(rows),
+    ):
+        with pytest.raises(ValueError, match="holds other data"):
+            write()
+
+
 def test_replacing_keeps_the_earlier_version_readable(spark, tmp_path):
     path = str(tmp_path)
     first = write_table(pairs(spark, a=1), path, ["key"])

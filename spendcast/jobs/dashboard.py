@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from spendcast.functions.metrics import METRICS
 from spendcast.operators import comparison, diagnostics
 from spendcast.schemas import LABEL, MODEL_RUN, SCORE
 from spendcast.sources import folders
-from spendcast.sources.reports import read_results_csv, write_results_csv
+from spendcast.sources.reports import COMPARISON_HEADER, read_results_csv, write_results_csv
 from spendcast.sources.tables import checked_scan, empty_table, table_scan, write_table
 
 IMPORTANCE = "feature string, importance double, importance_rank int, model_type string"
@@ -52,7 +52,9 @@ class Reports:
 
     def comparison_chart(self) -> DataFrame:
         """One row per model and metric, for a grouped bar chart."""
-        return comparison.metrics_long(self.comparison()).withColumn("metric", F.upper("metric"))
+        titles = {metric: COMPARISON_HEADER[metric] for metric in METRICS}
+        titled = self.comparison().withColumnsRenamed(titles)
+        return comparison.metrics_long(titled, ["model_type"], titles.values())
 
     def model_types(self) -> DataFrame:
         """The models that have an importance or a residual report."""

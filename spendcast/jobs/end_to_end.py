@@ -1,14 +1,17 @@
 """Every stage in order, from the shop's CSV exports to spending predictions."""
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.jobs.dashboard import Reports
 from spendcast.jobs.exploration import write_eda_report
 from spendcast.jobs.features import FEATURE_TABLE_NAME, build_feature_table
 from spendcast.jobs.publishing import publish_exports
-from spendcast.jobs.training import score_with_saved_models, train_and_compare
+from spendcast.jobs.training import fit_and_report, with_predictions
 from spendcast.ml.samples import with_test_flag
-from spendcast.schemas import TARGET
+from spendcast.schemas import LABEL, TARGET
+from spendcast.session import run_concurrently
 from spendcast.sources.tables import write_table
 from spendcast.sources.topics import Topic
 from spendcast.streaming.medallion import Lake, run_medallion
@@ -29,12 +32,18 @@ def run_everything(
     twice. Exports book invoices months late, so none is dropped for lateness.
     """
     topic, lake = Topic(f"{root}/topic"), Lake(spark, root)
-    reports, features = Reports(spark, f"{root}/training"), f"{root}/{FEATURE_TABLE_NAME}"
+    reports = Reports(spark, f"{root}/training")
 
     publish_exports(spark, exports, topic, lake.checkpoint("exports"), fmt)
     run_medallion(topic, lake, ANY_LATENESS, StreamOptions(state_partitions=state_partitions))
-    write_eda_report(spark, lake.silver.path, f"{root}/eda_report")
-    customers = build_feature_table(spark, lake.silver.path, features)
-    train_and_compare(spark, features, reports.root, label=TARGET)
-    predictions = score_with_saved_models(with_test_flag(customers), reports.models_path)
-    return write_table(predictions, f"{root}/predictions")
+
+    def predictions() -> DataFrame:
+        customers = build_feature_table(spark, lake.silver.path, f"{root}/{FEATURE_TABLE_NAME}")
+        training = fit_and_report(customers.withColumnRenamed(TARGET, LABEL), reports)
+        scored = with_predictions(with_test_flag(customers), training.models)
+        return write_table(scored, f"{root}/predictions")
+
+    def exploration() -> DataFrame:
+        return write_eda_report(spark, lake.silver.path, f"{root}/eda_report")
+
+    return run_concurrently(spark, operator.call, [predictions, exploration])[0]

@@ -1,9 +1,13 @@
 """Training the five regressors, keeping what they produce, and putting them to use."""
 
 import logging
+import operator
 import secrets
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.comparison import DISPLAY_FACTOR, metrics_long, run_results, scale_errors
 from spendcast.operators.diagnostics import regression_metrics, residuals
 from spendcast.schemas import CUSTOMER, EVENT, FEATURE_COLUMNS, LABEL, MODEL_RUN, SCORE
+from spendcast.session import run_concurrently
 from spendcast.sources.models import load_models, save_models
 from spendcast.sources.reports import DEFAULT_EXPERIMENT, log_runs, read_run_log, write_results_csv
 from spendcast.sources.tables import checked_scan, small_table, write_table
@@ -28,6 +33,13 @@ logger = logging.getLogger(__name__)
 RUN_COLUMNS = ("run_id", "model_type", "started_at")
 
 
+class Training(NamedTuple):
+    """The fitted models by type, and one row of held-out errors for each."""
+
+    models: dict[str, PipelineModel]
+    results: DataFrame
+
+
 def train_and_compare(
     spark: SparkSession,
     customers: str,
@@ -42,47 +54,61 @@ def train_and_compare(
     Leaves the models, their importances, their test residuals, the run log and the comparison CSV
     under ``output``, laid out as ``Reports`` reads them.
     """
-    reports, started_at = Reports(spark, output), datetime.now(UTC)
     table = checked_scan(spark, customers, f"{CUSTOMER}, `{label}` double", fmt)
-    rows = usable_rows(table.select("user_id", *FEATURE_COLUMNS, F.col(label).alias(LABEL)))
-    train, test = train_test_split(rows)
-    models = fit_models(train, regressors())
+    labelled = table.withColumnRenamed(label, LABEL)
+    return fit_and_report(labelled, Reports(spark, output), display_factor, experiment).results
 
-    save_models(spark, models, reports.models_path)
-    write_table(feature_importances(spark, models), reports.importances_path, ["model_type"])
-    scores = residuals(holdout_scores(models, test))
-    scores = write_table(scores, reports.residuals_path, ["model_type"])
 
-    runs = small_table(
-        spark,
-        [(secrets.randbits(63), model_type, started_at) for model_type in models],
-        MODEL_RUN,
-    )
-    errors = runs.join(regression_metrics(scores, by=["model_type"]), "model_type", "left").select(
-        *RUN_COLUMNS,
-        F.lit(train.count()).cast("bigint").alias("train_rows"),
-        F.coalesce("scored_rows", F.lit(0)).alias("test_rows"),
-        *METRICS,
+def fit_and_report(
+    customers: DataFrame,
+    reports: Reports,
+    display_factor: float = DISPLAY_FACTOR,
+    experiment: str = DEFAULT_EXPERIMENT,
+) -> Training:
+    """The work of ``train_and_compare``. A run is logged only once its model is saved."""
+    spark, started_at = customers.sparkSession, datetime.now(UTC)
+    train, test = train_test_split(usable_rows(customers))
+    models = fit_models(train, regressors())
+
+    importances = feature_importances(spark, models)
+    held_out = residuals(holdout_scores(models, test))
+    steps = [
+        lambda: save_models(spark, models, reports.models_path),
+        lambda: write_table(importances, reports.importances_path, ["model_type"]),
+        lambda: write_table(held_out, reports.residuals_path, ["model_type"]),
+        train.count,
+    ]
+    _, _, scores, train_rows = run_concurrently(spark, operator.call, steps)
+
+    runs = [(secrets.randbits(63), model_type, started_at) for model_type in models]
+    errors = (
+        small_table(spark, runs, MODEL_RUN)
+        .join(regression_metrics(scores, by=["model_type"]), "model_type", "left")
+        .select(
+            *RUN_COLUMNS,
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
+            F.coalesce("scored_rows", F.lit(0)).alias("test_rows"),
+            *METRICS,
+        )
     )
     results = write_table(scale_errors(errors, display_factor), reports.results_path)
     log_runs(metrics_long(results, RUN_COLUMNS), reports.runs_path, experiment)
     write_results_csv(results, reports.comparison_path)
-    return results.drop("run_id", "started_at")
+    return Training(models, results.drop("run_id", "started_at"))
 
 
-def score_with_saved_models(customers: DataFrame, models: str) -> DataFrame:
-    """Add the five saved models' predictions to every customer with usable features."""
-    saved = load_models(customers.sparkSession, models, MODEL_TYPES)
-    columns = {model_type.lower(): model for model_type, model in saved.items()}
+def with_predictions(customers: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
+    """The customers with usable features, and a column of predictions per model."""
+    columns = {model_type.lower(): model for model_type, model in models.items()}
     return predict_each(columns, customers.where(all_finite(FEATURE_COLUMNS)))
 
 
 def score_customers(
     spark: SparkSession, customers: str, models: str, output: str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Replace the table of predictions for a stored table of customer features."""
-    scored = score_with_saved_models(checked_scan(spark, customers, CUSTOMER, fmt), models)
-    return write_table(scored, output)
+    """Replace the table of the five saved models' predictions for a table of customer features."""
+    table = checked_scan(spark, customers, CUSTOMER, fmt)
+    return write_table(with_predictions(table, load_models(spark, models, MODEL_TYPES)), output)
 
 
 def forecast(spark: SparkSession, events: str, output: str, fmt: str = "parquet") -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,22 +44,21 @@ def with_scaled_vector(model: PipelineModel, customers: DataFrame) -> DataFrame:
 
 
 def scaled_columns(scaling: PipelineModel, customers: DataFrame) -> DataFrame:
-    """Replace each feature column by its standardised value."""
-    values = F.col(SCALED_VECTOR)
-    return (
-        with_scaled_vector(scaling, customers)
-        .withColumn(SCALED_VECTOR, vector_to_array(values))
-        .withColumns({name: values[index] for index, name in enumerate(feature_names(scaling))})
-        .drop(SCALED_VECTOR)
+    """Replace each feature column by its standardised value, without building vectors."""
+    scaler = scaling.stages[1]
+    statistics = zip(feature_names(scaling), scaler.mean.tolist(), scaler.std.tolist())
+    return customers.withColumns(
+        {name: (F.col(name) - mean) / std if std else F.lit(0.0) for name, mean, std in statistics}
     )
 
 
-def independent_positions(scaled: DataFrame, width: int) -> list[int]:
+def independent_positions(scaling: PipelineModel, train: DataFrame) -> list[int]:
     """The features that are neither constant nor a linear function of those before them."""
-    sums = (f"sum(x[{row}] * x[{column}])" for row, column in zip(*np.tril_indices(width)))
-    values = scaled.select(vector_to_array(F.col(SCALED_VECTOR)).alias("x"))
+    names = feature_names(scaling)
+    width, pairs = len(names), np.tril_indices(len(names))
+    sums = (f"sum(`{names[row]}` * `{names[column]}`)" for row, column in zip(*pairs))
     products = np.zeros((width, width))
-    products[np.tril_indices(width)] = values.selectExpr(*sums).first()
+    products[pairs] = scaled_columns(scaling, train).selectExpr(*sums).first()
 
     kept: list[int] = []
     for position in range(width):

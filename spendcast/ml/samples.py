@@ -1,8 +1,7 @@
 """Which customers a model may learn from, and which are held out."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +45,8 @@ def train_test_split(
     return flagged.where(~is_test).drop(is_test), flagged.where(is_test).drop(is_test)
 
 
-@contextmanager
-def arranged_for_trees(customers: DataFrame) -> Iterator[DataFrame]:
-    """Hold customers in a fixed arrangement, cached, while trees are fitted on them.
+def arrange_for_trees(customers: DataFrame) -> DataFrame:
+    """Put customers in a fixed arrangement.
 
     Trees draw their samples by partition and position, so a seed alone doesn't make them
     repeatable. Here both follow from the customers' ids and their number, whatever the input's
@@ -56,9 +54,4 @@ def arranged_for_trees(customers: DataFrame) -> Iterator[DataFrame]:
     """
     # A fit is hundreds of short stages, so with four times the rows, tasks only double in number.
     doublings = math.floor(math.log(max(customers.count() / _ROWS_FOR_ONE_TASK, 1), 4))
-    arranged = customers.repartition(2**doublings, "user_id").sortWithinPartitions("user_id")
-    arranged.persist()
-    try:
-        yield arranged
-    finally:
-        arranged.unpersist()
+    return customers.repartition(2**doublings, "user_id").sortWithinPartitions("user_id")

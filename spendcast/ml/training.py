@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
@@ -16,10 +16,10 @@ from spendcast.ml.preprocessing import (
     standardize,
     with_scaled_vector,
 )
-from spendcast.ml.samples import NoTrainingRows, arranged_for_trees
+from spendcast.ml.samples import NoTrainingRows, arrange_for_trees
 from spendcast.operators.diagnostics import regression_metrics
 from spendcast.schemas import FEATURE_COLUMNS, LABEL
-from spendcast.session import run_concurrently
+from spendcast.session import cached, run_concurrently
 
 INDEPENDENT_VECTOR = "independent_features"
 
@@ -29,10 +29,10 @@ def fit_models(
 ) -> dict[str, PipelineModel]:
     """Fit every estimator on the usable customers ``train``, with one scaling shared by all."""
     rows = train.select("user_id", *features, LABEL)
-    if all(map(_is_linear, estimators.values())):
+    if not all(map(_is_linear, estimators.values())):
+        rows = arrange_for_trees(rows)
+    with cached(rows):
         return fit_as_arranged(rows, estimators, features)
-    with arranged_for_trees(rows) as arranged:
-        return fit_as_arranged(arranged, estimators, features)
 
 
 def fit_as_arranged(
@@ -43,10 +43,14 @@ def fit_as_arranged(
         raise NoTrainingRows("No training customer has usable features and a usable label")
     scaling = standardize(train, features)
     scaled = scaling.transform(train).select(SCALED_VECTOR, LABEL)
+    any_linear = any(map(_is_linear, estimators.values()))
+    slicer = _redundancy_slicer(scaling, train) if any_linear else None
 
     def fit(estimator: Estimator) -> PipelineModel:
-        if _is_linear(estimator):
-            return PipelineModel([*scaling.stages, *_fit_linear(estimator, scaled, len(features))])
+        if slicer and _is_linear(estimator):
+            on_independent = {estimator.featuresCol: INDEPENDENT_VECTOR}
+            regressor = estimator.fit(slicer.transform(scaled), on_independent)
+            return PipelineModel([*scaling.stages, slicer, regressor])
         return PipelineModel([*scaling.stages, estimator.fit(scaled)])
 
     return dict(zip(estimators, run_concurrently(train.sparkSession, fit, estimators.values())))
@@ -98,11 +102,12 @@ def _is_linear(estimator: Estimator) -> bool:
     return isinstance(estimator, LinearRegression | GeneralizedLinearRegression)
 
 
-def _fit_linear(estimator: Estimator, scaled: DataFrame, width: int) -> list[Transformer]:
-    """Leave out redundant features: they'd make Spark trade its exact solver for an iterative."""
-    kept = independent_positions(scaled, width)
-    if len(kept) in (0, width):
-        return [estimator.fit(scaled)]
-    slicer = VectorSlicer(inputCol=SCALED_VECTOR, outputCol=INDEPENDENT_VECTOR, indices=kept)
-    on_independent = {estimator.featuresCol: INDEPENDENT_VECTOR}
-    return [slicer, estimator.fit(slicer.transform(scaled), on_independent)]
+def _redundancy_slicer(scaling: PipelineModel, train: DataFrame) -> VectorSlicer | None:
+    """A stage that hides constant and collinear features from linear models, if there are any.
+
+    With such features Spark would give up its exact solver for an iterative one.
+    """
+    kept = independent_positions(scaling, train)
+    if len(kept) in (0, len(feature_names(scaling))):
+        return None
+    return VectorSlicer(inputCol=SCALED_VECTOR, outputCol=INDEPENDENT_VECTOR, indices=kept)

@@ -14,13 +14,13 @@ from spendcast.ml.preprocessing import with_scaled_vector
 from spendcast.ml.regressors import gradient_boosting, regressors
 from spendcast.ml.samples import (
     SEED,
-    arranged_for_trees,
+    arrange_for_trees,
     train_test_split,
     usable_rows,
     with_test_flag,
 )
 from spendcast.ml.training import compare_models, fit_as_arranged, fit_pipeline
-from spendcast.session import run_concurrently
+from spendcast.session import cached, run_concurrently
 from spendcast.sources.tables import small_table
 
 FOLD_RESULT = (
@@ -41,7 +41,7 @@ def cross_validate(
     fold = F.floor(hash_percentile("user_id", SEED) * folds / 100).cast("int")
     rows = usable_rows(customers).withColumn("fold_no", fold)
     spark = customers.sparkSession
-    with arranged_for_trees(rows) as arranged:
+    with cached(arrange_for_trees(rows)) as arranged:
         labels = {number: part for (number,), part in label_moments(arranged, "fold_no").items()}
 
         def evaluate(fold_no: int) -> list[tuple]:

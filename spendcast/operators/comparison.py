@@ -41,9 +41,11 @@ def scale_errors(results: DataFrame, factor: float) -> DataFrame:
     )
 
 
-def metrics_long(results: DataFrame, keys: Iterable[str] = ("model_type",)) -> DataFrame:
-    """Three rows per result, one for each metric. A null metric keeps its row."""
-    return results.unpivot(list(keys), list(METRICS), "metric", "metric_value")
+def metrics_long(
+    results: DataFrame, keys: Iterable[str], metrics: Iterable[str] = METRICS
+) -> DataFrame:
+    """One row per result and metric. A null metric keeps its row."""
+    return results.unpivot(list(keys), list(metrics), "metric", "metric_value")
 
 
 def rank_importances(importances: DataFrame) -> DataFrame:

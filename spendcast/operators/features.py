@@ -83,32 +83,29 @@ def rolling_features(events: DataFrame, past_pcts: Sequence[int] = ROLLING_PCTS)
     def per_cutoff(aggregate: Callable[[int], Column]) -> Column:
         return F.array(*map(aggregate, cutoffs))
 
-    items = (
-        dated.groupBy("user_id", "item_id")
-        .agg(F.min(period).alias("period"))
-        .groupBy("user_id")
-        .agg(per_cutoff(lambda k: F.count_if(period <= k)).alias("items"))
+    def seen_by(cutoff: int, column: str) -> Column:
+        return F.when(period <= cutoff, F.col(column))
+
+    first_periods = dated.groupingSets(
+        [["user_id", "item_id"], ["user_id", "date"]], "user_id", "item_id", "date"
+    ).agg(F.min(period).alias("period"))
+    variety = first_periods.groupBy("user_id").agg(
+        per_cutoff(lambda k: F.count(seen_by(k, "item_id"))).alias("items"),
+        per_cutoff(lambda k: F.count(seen_by(k, "date"))).alias("days"),
+        per_cutoff(lambda k: F.max(seen_by(k, "date"))).alias("last_date"),
     )
-    days = (
-        dated.groupBy("user_id", "date")
-        .agg(
-            F.min(period).alias("period"),
-            per_cutoff(lambda k: F.count_if(period <= k)).alias("events"),
-            per_cutoff(lambda k: sum_amount(is_purchase() & (period == k + 1))).alias("spent"),
-        )
-        .groupBy("user_id")
-        .agg(
-            per_cutoff(lambda k: F.sum(F.col("events")[k])).alias("events"),
-            per_cutoff(lambda k: F.count_if(period <= k)).alias("days"),
-            per_cutoff(lambda k: F.max(F.when(period <= k, F.col("date")))).alias("last_date"),
-            per_cutoff(lambda k: F.sum(F.col("spent")[k])).alias("spent"),
-        )
+    periods = dated.groupBy("user_id", period).agg(
+        F.count("*").alias("events"), sum_amount(is_purchase()).cast("double").alias("spent")
+    )
+    totals = periods.groupBy("user_id").agg(
+        per_cutoff(lambda k: F.sum(seen_by(k, "events"))).alias("events"),
+        per_cutoff(lambda k: F.sum(F.when(period == k + 1, F.col("spent")))).alias("spent"),
     )
     constants = {
         "past_pct": F.lit(pcts),
         "cutoff_date": per_cutoff(lambda k: utc_date(span.point(pcts[k]))),
     }
-    customers = days.join(items, "user_id").withColumns(constants)
+    customers = variety.join(totals, "user_id").withColumns(constants)
     return (
         customers.select("user_id", F.inline(F.arrays_zip(*customers.columns[1:])))
         .where(F.col("events") > 0)
@@ -120,7 +117,7 @@ def rolling_features(events: DataFrame, past_pcts: Sequence[int] = ROLLING_PCTS)
             F.col("days").alias("active_days_count"),
             F.datediff("cutoff_date", "last_date").cast("bigint").alias("recency_days"),
             F.try_divide("events", "days").alias("avg_daily_activity"),
-            F.col("spent").cast("double").alias(TARGET),
+            F.coalesce("spent", F.lit(0.0)).alias(TARGET),
         )
     )
 

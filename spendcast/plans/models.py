@@ -13,11 +13,11 @@ from spendcast.ml import samples, validation
 from spendcast.ml.depth_search import search_depths
 from spendcast.ml.explanation import feature_importances, gaussian_coefficients
 from spendcast.ml.preprocessing import RAW_VECTOR, assemble_features, scaled_columns, standardize
-from spendcast.ml.regressors import BOOSTED, FOREST, GAUSSIAN, LINEAR, TREE, regressors
+from spendcast.ml.regressors import BOOSTED, FOREST, GAUSSIAN, LINEAR, MODEL_TYPES, TREE, regressors
 from spendcast.ml.training import fit_models, predict
 from spendcast.operators.column_stats import column_summary, correlations
 from spendcast.schemas import FEATURE_COLUMNS, LABEL, TARGET
-from spendcast.sources.models import save_models
+from spendcast.sources.models import load_models, save_models
 from spendcast.sources.scratch import scratch_folder
 from spendcast.sources.shop import shop_path, shop_table
 from spendcast.sources.tables import write_table
@@ -112,7 +112,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "models")
     save_models(spark, trained_models(spark, data_dir), folder)
     customers = _customers(spark, data_dir).withColumn("has_label", is_finite(LABEL))
-    return training.score_with_saved_models(customers, folder).drop(*FEATURE_COLUMNS, LABEL)
+    scored = training.with_predictions(customers, load_models(spark, folder, MODEL_TYPES))
+    return scored.drop(*FEATURE_COLUMNS, LABEL)
 
 
 def boosting_round_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 5
 
@@ -45,6 +45,15 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors' memory and disks for the block, and no longer."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

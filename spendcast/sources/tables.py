@@ -39,7 +39,8 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     """A few Python rows as a table. Passed through Arrow, they need no Python worker to be read."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    table = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return table.coalesce(1)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

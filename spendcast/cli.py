@@ -19,6 +19,7 @@ from spendcast.jobs import (
     streams,
     training,
 )
+from spendcast.plans.catalogue import ready_made_queries, run_query
 from spendcast.session import build_session
 from spendcast.sources.topics import TOPIC_FORMATS, Topic
 from spendcast.streaming.runner import StreamOptions
@@ -55,6 +56,7 @@ JOBS = (
     training.log_scored_runs,
     dashboard.export_comparison,
     dashboard.refresh_dashboard,
+    run_query,
 )
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -64,6 +66,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    if arguments.command == "list-queries":
+        for name, query in ready_made_queries().items():
+            print(f"{name:30}{inspect.getdoc(query)}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendcast").setLevel(logging.INFO)
     values = {item.name: _value(item, arguments) for item in _parameters(arguments.job)}
@@ -89,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             _declare(parameter, command)
+    commands.add_parser("list-queries", help="List what run-query can run.")
     return parser
 
 
@@ -123,7 +130,7 @@ def _declare(parameter: inspect.Parameter, command: argparse.ArgumentParser) ->
         command.add_argument("--every", type=duration, help="keep running, and poll this often")
         command.add_argument("--state-partitions", type=int)
     elif parameter.default is parameter.empty:
-        command.add_argument(parameter.name, help="location")
+        command.add_argument(parameter.name)
     else:
         reader = {timedelta: duration, int | None: int}.get(parameter.annotation)
         shown = "any" if parameter.default == ANY_LATENESS else parameter.default

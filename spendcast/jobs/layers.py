@@ -9,8 +9,9 @@ from spendcast.operators.cleaning import dedup_events, drop_incomplete, line_amo
 from spendcast.operators.messages import rejections, valid_events
 from spendcast.operators.timeline import time_span
 from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT, REQUIRED_COLUMNS
+from spendcast.sources.incremental import BATCH_ID, AppendTable, UpsertTable
 from spendcast.sources.scratch import materialize
-from spendcast.sources.tables import BATCH_ID, AppendTable, UpsertTable, checked_scan, write_table
+from spendcast.sources.tables import checked_scan, write_table
 from spendcast.sources.topics import Topic, read_messages
 
 HOURLY_COUNT = (

@@ -8,8 +8,9 @@ from spendcast.ml.regressors import LINEAR
 from spendcast.ml.training import predict
 from spendcast.operators.quality import hourly_health
 from spendcast.schemas import CUSTOMER, EVENT, MESSAGE, SILVER_EVENT
+from spendcast.sources.incremental import BATCH_ID, AppendTable, UpsertTable
 from spendcast.sources.models import load_models
-from spendcast.sources.tables import BATCH_ID, AppendTable, UpsertTable, stream_scan
+from spendcast.sources.tables import stream_scan
 from spendcast.sources.topics import Topic, read_event_stream
 from spendcast.streaming.activity import ACTIVITY, upsert_activity
 from spendcast.streaming.medallion import Lake, bronze_ingest, run_medallion, silver_clean

@@ -1,6 +1,7 @@
 """Approximate versions of the costly statistics, in memory that doesn't grow with the events.
 
-Sketches are built inside each task and merged, so no distinct value is ever shuffled.
+Sketches are built inside each task, so no distinct value is ever shuffled. Those that span the
+whole table are merged in two steps, because a large table has too many for one task to merge.
 """
 
 import math
@@ -18,6 +19,7 @@ from spendcast.schemas import EVENT_COLUMNS
 # A HyperLogLog sketch has at most 2**14 registers, for a standard error of 0.8%. It starts as a
 # short list and is practically exact up to about a thousand values.
 SKETCH_BITS = 14
+SKETCHES_PER_MERGE = 512
 ACTIVITY_PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 
 
@@ -31,24 +33,31 @@ def approx_distinct_counts(events: DataFrame) -> DataFrame:
         "invoices": _hashed("invoice_id"),
         "events": whole_event,
     }
+    groups = events.withColumns(hashes).groupBy(_merge_group())
+    parts = groups.agg(
+        *[F.count(measure).alias(f"{measure}_rows") for measure in hashes],
+        *[_sketch(measure).alias(measure) for measure in hashes],
+    )
     measures = [
         F.struct(
             F.lit(measure).alias("measure"),
-            F.count(measure).alias("counted_rows"),
-            F.hll_sketch_estimate(_sketch(measure)).alias("approx_distinct"),
+            F.coalesce(F.sum(f"{measure}_rows"), F.lit(0)).alias("counted_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(measure)).alias("approx_distinct"),
         )
         for measure in hashes
     ]
-    estimates = events.withColumns(hashes).agg(F.array(*measures).alias("measures"))
-    return estimates.select(F.inline("measures"))
+    return parts.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """Per date, the exact number of events with a user and a mergeable sketch of those users."""
     known = events.where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
     users = known.select(utc_date("event_ts").alias("event_date"), _hashed("user_id").alias("user"))
-    return users.groupBy("event_date").agg(
-        F.count("*").alias("event_count"), _sketch("user").alias("users")
+    return (
+        users.groupBy("event_date", _merge_group())
+        .agg(F.count("*").alias("rows"), _sketch("user").alias("part"))
+        .groupBy("event_date")
+        .agg(F.sum("rows").alias("event_count"), F.hll_union_agg("part").alias("users"))
     )
 
 
@@ -93,13 +102,16 @@ def heavy_hitters(
     """
     # With this many counters the sketch errs by less than half of the error allowed.
     counters = math.ceil(8 / error)
-    most_possible = math.ceil(1 / (share - error))
+    most = math.ceil(1 / (share - error))
     values = events.unpivot([], list(columns), "key_column", "key_value")
-    leaders = F.call_function("approx_top_k", "key_value", F.lit(most_possible), F.lit(counters))
+    part = F.expr(f"approx_top_k_accumulate(key_value, {counters})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(part, {counters}), {most})")
     return (
         values.where(F.col("key_value").isNotNull())
+        .groupBy("key_column", _merge_group())
+        .agg(F.count("*").alias("rows"), part.alias("part"))
         .groupBy("key_column")
-        .agg(F.count("*").alias("total_rows"), leaders.alias("leaders"))
+        .agg(F.sum("rows").alias("total_rows"), leaders.alias("leaders"))
         .select("*", F.inline("leaders").alias("key_value", "approx_rows"))
         .where(F.col("approx_rows") >= (share - error / 2) * F.col("total_rows"))
         .select("key_column", "key_value", "total_rows", "approx_rows")
@@ -119,6 +131,10 @@ def customer_variety(events: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_group")
+
+
 def _hashed(column: str) -> Column:
     """Text is hashed before it is sketched, because the sketch would skip empty text."""
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))

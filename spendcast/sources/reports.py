@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.sources import folders
-from spendcast.sources.tables import AppendTable, empty_table, new_version, version_path
+from spendcast.sources.incremental import AppendTable
+from spendcast.sources.tables import empty_table, new_version, version_path
 
 logger = logging.getLogger(__name__)
 

@@ -1,24 +1,16 @@
-"""Stored tables: replaced as a whole, appended to, or upserted into.
+"""Reading tables, and replacing them as a whole.
 
-All three are ordinary partitioned folders that any Spark job can read:
-
-    replaced    <path>/version=N/               the newest version is the table
-    appended    <path>/batch_id=N/              all batches together are the table
-    upserted    <path>/version=N/batch_id=M/    each key's newest row in the newest version
-
-Each folder appears atomically (see ``folders``), and its number is what makes a repeated write
-harmless and an earlier state readable. A table has one writer at a time.
+A replaced table is a folder of versions, ``<path>/version=N/``, and the newest one is the table.
+Each appears atomically (see ``folders``), so a failed replacement leaves the old table whole and
+running readers undisturbed. A table has one writer at a time.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,7 +18,6 @@ from spendcast.session import session_settings, unless_set
 from spendcast.sources import folders
 
 VERSION = "version"
-BATCH_ID = "batch_id"
 FILE_FORMATS = ("parquet", "orc", "json", "text")
 
 # Spark's default Parquet timestamps carry no statistics, so time filters could skip nothing.
@@ -125,174 +116,14 @@ def write_table(
     """Replace the table at ``path`` and return it as stored. Earlier versions stay readable."""
     spark = rows.sparkSession
     with new_version(spark, path) as staged:
-        _write(rows, staged, partition_by, fmt)
+        write_files(rows, staged, partition_by, fmt)
     return table_scan(spark, path, rows.schema, fmt).select(rows.columns)
 
 
-class StagedBatch(NamedTuple):
-    """A batch that is written but not yet visible."""
-
-    batch_id: int
-    path: str
-
-
-@dataclass(frozen=True)
-class AppendTable:
-    """A table that grows by numbered batches, each stored once and seen whole or not at all."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-    batch_column: str = BATCH_ID
-
-    def batch_ids(self) -> list[int]:
-        """The numbers of the stored batches, in ascending order."""
-        return folders.numbered_children(self.spark, self.path, self.batch_column)
-
-    def check_location(self) -> None:
-        """Refuse a folder that holds something other than such a table."""
-        folders.require_only(self.spark, self.path, self.batch_column)
-
-    def holds(self, batch_id: int) -> bool:
-        """Whether that batch is stored."""
-        return folders.exists(self.spark, f"{self.path}/{self._folder(batch_id)}")
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Append ``rows`` as one batch, unless a batch of that number is stored already."""
-        if not self.holds(batch_id):
-            with folders.atomic_folder(self.spark, self.path, self._folder(batch_id)) as staged:
-                _write(rows.drop(self.batch_column), staged)
-
-    def stage(self, rows: DataFrame) -> list[StagedBatch]:
-        """Write every batch of ``rows`` that the table lacks in one pass, for ``commit``."""
-        self.check_location()
-        staged = folders.staging_path(self.path)
-        pending = rows.where(~F.col(self.batch_column).isin(self.batch_ids()))
-        _write(pending, staged, [self.batch_column])
-        batch_ids = folders.numbered_children(self.spark, staged, self.batch_column)
-        return [StagedBatch(number, f"{staged}/{self._folder(number)}") for number in batch_ids]
-
-    def commit(self, batch: StagedBatch) -> None:
-        """Make a staged batch part of the table."""
-        target = f"{self.path}/{self._folder(batch.batch_id)}"
-        folders.move_into_place(self.spark, batch.path, target)
-
-    def write_each(self, rows: DataFrame) -> None:
-        """Append rows that carry their batch number, one batch at a time in ascending order."""
-        for batch in self.stage(rows):
-            self.commit(batch)
-
-    def read(self) -> DataFrame:
-        """The batches stored at this moment. Later appends don't change the returned rows."""
-        if not self.batch_ids():
-            return empty_table(self.spark, self._numbered_schema)
-        return self.spark.read.schema(self._numbered_schema).parquet(self.path)
-
-    def read_as_of(self, batch_id: int) -> DataFrame:
-        """The table as it stood after that batch. Later batches' files are never opened."""
-        return self.read().where(F.col(self.batch_column) <= batch_id)
-
-    def read_evolving(self) -> DataFrame:
-        """The declared columns and any that batches have added; null where a batch lacks one."""
-        if not self.batch_ids():
-            return self.read()
-        stored = self.spark.read.option("mergeSchema", "true").parquet(self.path)
-        declared = empty_table(self.spark, self._numbered_schema)
-        return declared.unionByName(stored, allowMissingColumns=True)
-
-    def newest_columns(self) -> list[str]:
-        """The columns that the newest batch was written with; none if there is no batch."""
-        batch_ids = self.batch_ids()
-        if not batch_ids:
-            return []
-        return self.spark.read.parquet(f"{self.path}/{self._folder(batch_ids[-1])}").columns
-
-    def stream(self) -> DataFrame:
-        """The present and future batches as a stream."""
-        folders.create(self.spark, self.path)
-        return stream_scan(self.spark, self.path, self._numbered_schema)
-
-    @property
-    def _numbered_schema(self) -> str:
-        return f"{self.schema}, {self.batch_column} int"
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.batch_column}={batch_id}"
-
-
-@dataclass(frozen=True)
-class UpsertTable:
-    """A table of one row per key, changed by numbered batches in ascending order.
-
-    A batch stores only the rows that it changes, so its cost doesn't grow with the table. After
-    ``max_batches`` of them the whole table is written as a new version, which keeps reads short.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: tuple[str, ...]
-    max_batches: int = 16
-
-    def batch_ids(self) -> list[int]:
-        """The numbers of all batches that have been applied, in ascending order."""
-        versions = map(self._changes, table_versions(self.spark, self.path))
-        return sorted({batch_id for changes in versions for batch_id in changes.batch_ids()})
-
-    def check_location(self) -> None:
-        """Refuse a folder that holds something other than such a table."""
-        folders.require_only(self.spark, self.path, VERSION)
-        self._changes().check_location()
-
-    def holds(self, batch_id: int) -> bool:
-        """Whether that batch has been applied. For a recent one, old versions aren't listed."""
-        recent = self._changes().batch_ids()
-        return batch_id in (self.batch_ids() if recent and batch_id < recent[0] else recent)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, one per key, unless that batch is applied already."""
-        if not self.holds(batch_id):
-            with self._next_change(batch_id) as changes:
-                changes.write(rows, batch_id)
-
-    def write_each(self, rows: DataFrame) -> None:
-        """Apply rows that carry a new ``batch_id``, one batch at a time in ascending order."""
-        self.check_location()
-        for batch in self._changes().stage(rows):
-            with self._next_change(batch.batch_id) as changes:
-                changes.commit(batch)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        changes = self._changes()
-        rows = changes.read()
-        columns = [name for name in rows.columns if name != BATCH_ID]
-        if len(changes.batch_ids()) > 1:
-            values = [name for name in columns if name not in self.keys]
-            newest = [F.max_by(name, BATCH_ID).alias(name) for name in values]
-            rows = rows.groupBy(*self.keys).agg(*newest)
-        return rows.select(columns)
-
-    def _changes(self, version: int | None = None) -> AppendTable:
-        version = version or max(table_versions(self.spark, self.path), default=1)
-        return AppendTable(self.spark, version_path(self.spark, self.path, version), self.schema)
-
-    @contextmanager
-    def _next_change(self, batch_id: int) -> Iterator[AppendTable]:
-        """Give the place for one more batch, and start a new version if it fills the present."""
-        changes = self._changes()
-        earlier = changes.batch_ids()
-        if earlier and batch_id <= earlier[-1]:
-            raise ValueError(f"Batch {batch_id} can't follow batch {earlier[-1]} in {self.path}")
-        yield changes
-        if len(earlier) >= self.max_batches:
-            with new_version(self.spark, self.path) as staged:
-                _write(self.read(), f"{staged}/{BATCH_ID}={batch_id}")
-
-
-def _write(
+def write_files(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
 ) -> None:
+    """Write ``rows`` to a folder that doesn't exist yet."""
     spark = rows.sparkSession
     with session_settings(spark, unless_set(spark, _WRITE_DEFAULTS)):
         rows.write.save(path, format=fmt, partitionBy=list(partition_by))

@@ -15,7 +15,13 @@ TOPIC_FORMATS = ("text", "parquet", "kafka")
 
 _FILE_SCHEMAS = {"text": "value string", "parquet": MESSAGE}
 _FILE_DEFAULTS = {"recursiveFileLookup": "true"}
-_KAFKA_DEFAULTS = {"startingOffsets": "earliest"}
+# A backlog is worked off in bounded batches, and a busy topic partition is read by many tasks.
+_KAFKA_DEFAULTS = {
+    "startingOffsets": "earliest",
+    "maxOffsetsPerTrigger": "250000000",
+    "maxRecordsPerPartition": "500000",
+}
+# A message's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 48
 
 

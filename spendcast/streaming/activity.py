@@ -13,7 +13,7 @@ from spendcast.functions.money import is_purchase, sum_amount
 from spendcast.functions.utc import utc_date
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.gold import add_counts
-from spendcast.sources.tables import UpsertTable
+from spendcast.sources.incremental import UpsertTable
 from spendcast.streaming.runner import DRAIN, StreamOptions, write_stream_table
 from spendcast.streaming.state import batch_time
 

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spendcast.operators.quality import partition_audit
 from spendcast.operators.timeline import time_span
 from spendcast.schemas import MESSAGE
-from spendcast.sources.tables import BATCH_ID, AppendTable, small_table
+from spendcast.sources.incremental import BATCH_ID, AppendTable
+from spendcast.sources.tables import small_table
 from spendcast.streaming.medallion import Lake, bronze_ingest, silver_clean
 from spendcast.streaming.replay import replay
 from spendcast.streaming.runner import StreamOptions

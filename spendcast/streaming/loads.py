@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.schemas import EVENT
-from spendcast.sources.tables import BATCH_ID, AppendTable
+from spendcast.sources.incremental import BATCH_ID, AppendTable
 from spendcast.streaming.replay import replay
 from spendcast.streaming.runner import DRAIN, StreamOptions, write_stream_table
 from spendcast.streaming.state import DEFAULT_LATENESS, first_arrivals, window_counts

@@ -10,7 +10,7 @@ from spendcast.operators.cleaning import dedup_events, line_amount
 from spendcast.operators.gold import add_counts, gold_counts
 from spendcast.operators.messages import valid_events
 from spendcast.schemas import EVENT_COLUMNS, MESSAGE, SILVER_EVENT
-from spendcast.sources.tables import AppendTable, UpsertTable
+from spendcast.sources.incremental import AppendTable, UpsertTable
 from spendcast.sources.topics import Topic, read_event_stream
 from spendcast.streaming.runner import DRAIN, StreamOptions, run_chain, write_stream_table
 from spendcast.streaming.state import DEFAULT_LATENESS, batch_time, first_arrivals

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.sources import folders
-from spendcast.sources.tables import AppendTable, StagedBatch
+from spendcast.sources.incremental import AppendTable, StagedBatch
 from spendcast.streaming.runner import DRAIN, StreamOptions
 
 MIN_PARTITION_BYTES = 2**19

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendcast.functions.utc import micros
 from spendcast.session import session_settings, unless_set
 from spendcast.sources import folders
-from spendcast.sources.tables import AppendTable, UpsertTable
+from spendcast.sources.incremental import AppendTable, UpsertTable
 
 logger = logging.getLogger(__name__)
 
@@ -90,7 +90,8 @@ def write_stream_table(
 ) -> StreamingQuery:
     """Store every batch of ``rows`` in ``table`` exactly once, after passing it to ``prepare``."""
     table.check_location()
-    if not folders.exists(rows.sparkSession, checkpoint) and table.batch_ids():
+    is_first_run = not folders.exists(rows.sparkSession, f"{checkpoint}/offsets")
+    if is_first_run and table.batch_ids():
         raise ValueError(
             f"{table.path} holds batches of another checkpoint than {checkpoint}, "
             "and new batches would be mistaken for those"

@@ -9,9 +9,10 @@ from spendcast import cli
 from spendcast.jobs.end_to_end import run_everything
 from spendcast.plans import features_sql, ingestion_sql
 from spendcast.schemas import MESSAGE, TARGET
+from spendcast.sources.incremental import UpsertTable
 from spendcast.sources.reports import read_run_log
 from spendcast.sources.shop import shop_path
-from spendcast.sources.tables import UpsertTable, table_scan
+from spendcast.sources.tables import table_scan
 from spendcast.streaming.medallion import Lake
 from tests.building import deliver, payload
 from tests.comparing import assert_same_rows, by_user, least_squares, rmse, rows_of, sql_result
@@ -60,6 +61,14 @@ def test_a_command_runs_its_job_and_shows_the_result(command, tmp_path, capsys):
     assert "customer-17" in capsys.readouterr().out
 
 
+def test_ready_made_queries_are_listed_and_run_by_name(command, sample_shop, tmp_path, capsys):
+    command("list-queries")
+    assert "Count and share of each event type." in capsys.readouterr().out
+    command("run-query", "event_type_distribution", sample_shop, "--output", tmp_path)
+    assert "purchase" in capsys.readouterr().out
+    assert (tmp_path / "version=1").is_dir()
+
+
 def test_a_missing_input_is_reported_in_one_line(command, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         command("write-eda-report", tmp_path / "events", tmp_path / "report")

@@ -85,7 +85,17 @@ def test_heavy_hitters(spark, shop, history):
             assert figures == [total, pytest.approx(counts[value], abs=0.001 * total)]
 
 
-def test_heavy_hitters_among_far_more_values_than_counters(spark):
+def test_sketches_of_many_tasks_merge_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
+    value = (F.col("id") % 60_000).cast("string")
+    events = spark.range(150_000, numPartitions=5).withColumns(dict.fromkeys(EVENT_COLUMNS, value))
+    estimates = rows_of(sketches.approx_distinct_counts(events), "counted_rows", "approx_distinct")
+    assert estimates == [(150_000, pytest.approx(60_000, rel=0.03))] * 4
+
+
+@pytest.mark.parametrize("per_merge", [1, 512])
+def test_heavy_hitters_among_far_more_values_than_counters(spark, monkeypatch, per_merge):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", per_merge)
     number = F.col("id")
     user = (
         F.when(number % 200 == 0, "exactly enough")

@@ -13,11 +13,11 @@ from spendcast.jobs.features import features_from_topic
 from spendcast.plans import features_sql, streams_sql
 from spendcast.plans.streams import reads_during_stream_writes
 from spendcast.schemas import LOADED_EVENT, MESSAGE
+from spendcast.sources.incremental import AppendTable, UpsertTable
 from spendcast.sources.shop import SHOP_TABLES, shop_path, shop_table
-from spendcast.sources.tables import AppendTable, UpsertTable
-from spendcast.sources.topics import Topic
+from spendcast.sources.topics import Topic, read_event_stream
 from spendcast.streaming import loads
-from spendcast.streaming.medallion import Lake, silver_events
+from spendcast.streaming.medallion import Lake, silver_clean, silver_events
 from spendcast.streaming.runner import StreamOptions
 from spendcast.streaming.state import ANY_LATENESS
 from tests.building import at, deliver, event, frame, payload
@@ -124,6 +124,16 @@ def test_silver_drops_only_what_is_later_than_allowed(spark, topic, sink):
     assert rows_of(silver, "user_id") == [("a",), ("a",), ("in time",)]
 
 
+def test_silver_forgets_events_behind_the_watermark(spark, topic, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    for arrivals in ([("10:00",), ("10:19",), ("10:30",)], [("10:31",)]):
+        send(topic, *arrivals)
+        messages = read_event_stream(spark, topic)
+        query = silver_clean(messages, lake.silver, lake.checkpoint("silver"), options=SMALL)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+
+
 def test_with_any_lateness_wild_clocks_lose_nothing(spark, topic, sink):
     times = ["9999-12-31 23:59:59", "1970-01-01 00:00:00", "1900-06-01 12:00:00", "10:00"]
     for arrivals in (times[:2], times[1:]):

@@ -7,10 +7,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spendcast.sources.incremental import AppendTable, UpsertTable
 from spendcast.sources.scratch import materialize, scratch_folder
 from spendcast.sources.tables import (
-    AppendTable,
-    UpsertTable,
     checked_scan,
     small_table,
     table_scan,

@@ -46,7 +46,8 @@ def with_scaled_vector(model: PipelineModel, customers: DataFrame) -> DataFrame:
 def scaled_columns(scaling: PipelineModel, customers: DataFrame) -> DataFrame:
     """Replace each feature column by its standardised value, without building vectors."""
     scaler = scaling.stages[1]
-    statistics = zip(feature_names(scaling), scaler.mean.tolist(), scaler.std.tolist())
+    means, deviations = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
+    statistics = zip(feature_names(scaling), means, deviations)
     return customers.withColumns(
         {name: (F.col(name) - mean) / std if std else F.lit(0.0) for name, mean, std in statistics}
     )

@@ -56,12 +56,13 @@ WITH scores AS ({USABLE_SCORES}), shapes AS (
         stddev_samp(residual) * pow(count(*), -0.2) AS bandwidth,
         CAST(unnest(range(100)) AS INTEGER) AS point_no
     FROM scores GROUP BY run_id HAVING low < high
+), points AS (
+    SELECT *, if(point_no = 99, high, low + point_no * (high - low) / 99) AS residual_at FROM shapes
 ), curves AS (
     SELECT run_id, point_no, residual_at, bandwidth,
         avg(exp(-0.5 * pow((residual_at - residual) / bandwidth, 2)))
             / (bandwidth * sqrt(2 * pi())) AS density
-    FROM (SELECT *, low + point_no * (high - low) / 99 AS residual_at FROM shapes)
-    JOIN scores USING (run_id) GROUP BY run_id, point_no, residual_at, bandwidth
+    FROM points JOIN scores USING (run_id) GROUP BY run_id, point_no, residual_at, bandwidth
 )
 SELECT * REPLACE (CASE WHEN density < 1e-12 THEN 0 ELSE density END AS density) FROM curves
 """

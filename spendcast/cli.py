@@ -15,6 +15,7 @@ from spendcast.jobs import (
     exploration,
     features,
     layers,
+    message_log,
     publishing,
     streams,
     training,
@@ -37,7 +38,7 @@ JOBS = (
     streams.track_activity,
     streams.score_stream,
     layers.quarantine_messages,
-    layers.log_messages,
+    message_log.log_messages,
     layers.backfill_silver,
     layers.archive_loads,
     layers.merge_loads,

@@ -1,4 +1,7 @@
-"""Batch upkeep of the stored layers: backfills, merges, quarantine and gold tables."""
+"""Batch upkeep of the stored layers: backfills, merges, quarantine and gold tables.
+
+Jobs that work load by load take each ``load_no`` once, so a load must be whole when they run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +11,14 @@ from spendcast.operators import gold
 from spendcast.operators.cleaning import dedup_events, drop_incomplete, line_amount, unseen_events
 from spendcast.operators.messages import rejections, valid_events
 from spendcast.operators.timeline import time_span
-from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT, REQUIRED_COLUMNS
+from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT
 from spendcast.sources.incremental import BATCH_ID, AppendTable, UpsertTable
-from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import checked_scan, write_table
 from spendcast.sources.topics import Topic, read_messages
 
 HOURLY_COUNT = (
     "hour_start timestamp, event_type string, event_count bigint, load_count bigint, last_load int"
 )
-# The columns that the message log gains once senders supply them.
-ADDED_COLUMNS = ("country", "channel")
-LOGGED_MESSAGE = (
-    "message_id bigint, event_ts timestamp, user_id string, event_type string, item_id string, "
-    "country string, channel string"
-)
 
 
 def quarantine_messages(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
@@ -77,33 +73,6 @@ def upsert_hourly_counts(spark: SparkSession, loads: str, output: str) -> DataFr
     return hours.read()
 
 
-def log_messages(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
-    """Append the valid messages of every new day of arrival, and read the whole log back.
-
-    A day is appended once, so the topic should hold whole days. The log gains a column on the
-    first day that needs it; earlier days are never rewritten.
-    """
-    log = AppendTable(spark, output, LOGGED_MESSAGE, "arrival_day")
-    day = F.col(log.batch_column)
-    columns = (*REQUIRED_COLUMNS, *ADDED_COLUMNS)
-    arrivals = read_messages(spark, topic).withColumn(
-        log.batch_column, F.unix_date(utc_date("broker_ts"))
-    )
-    pending = valid_events(arrivals.where(~day.isin(log.batch_ids())), columns)
-    rows = materialize(pending.select(day, "message_id", *columns), "parsed-messages")
-
-    absent = set(ADDED_COLUMNS) - set(log.newest_columns())
-    first_days = rows.select(
-        [F.min(F.when(F.col(name).isNotNull(), day)).alias(name) for name in ADDED_COLUMNS]
-    ).first()
-    debuts = [(first_days[name], name) for name in absent if first_days[name] is not None]
-    for first_day, name in sorted(debuts):
-        log.write_each(rows.where(day < first_day).drop(*absent))
-        absent.remove(name)
-    log.write_each(rows.drop(*absent))
-    return log.read_evolving().drop(log.batch_column)
-
-
 def build_daily_revenue(
     spark: SparkSession, events: str, output: str, fmt: str = "parquet"
 ) -> DataFrame:

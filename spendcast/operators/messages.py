@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions import strict_json, wire
-from spendcast.functions.evaluation import evaluated_once
+from spendcast.functions.barrier import evaluated_once
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
 

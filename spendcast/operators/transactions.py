@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.evaluation import evaluated_once
+from spendcast.functions.barrier import evaluated_once
 from spendcast.functions.strict_csv import has_fields, parse_decimal, parse_integer, split_fields
 from spendcast.functions.utc import parse_export_time
 from spendcast.operators.cleaning import drop_incomplete

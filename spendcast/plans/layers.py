@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.jobs import layers
+from spendcast.jobs.message_log import log_messages
 from spendcast.operators.cleaning import drop_incomplete, duplicate_events, line_amount
 from spendcast.schemas import EVENT_COLUMNS
 from spendcast.sources.scratch import scratch_folder
@@ -40,7 +41,7 @@ def table_as_of_load(spark: SparkSession, data_dir: str, load_no: int = 9) -> Da
 
 def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages, appended day by day to a table that gains columns as senders add them."""
-    return layers.log_messages(spark, shop_topic(data_dir), scratch_folder(spark, "message-log"))
+    return log_messages(spark, shop_topic(data_dir), scratch_folder(spark, "message-log"))
 
 
 def gold_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

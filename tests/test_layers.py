@@ -1,9 +1,12 @@
 """Batch upkeep of silver and gold, run in stages and run again."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from spendcast.jobs import layers
+from spendcast.jobs.message_log import log_messages
 from spendcast.schemas import LOADED_EVENT, MESSAGE
+from spendcast.sources.incremental import AppendTable
 from spendcast.sources.topics import Topic
 from tests.building import at, deliver, event, payload
 from tests.comparing import rows_of
@@ -43,6 +46,22 @@ def test_late_events_correct_old_hours_once(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("job", [layers.merge_loads, layers.upsert_hourly_counts])
+def test_a_run_that_stops_between_loads_is_resumed(spark, tmp_path, monkeypatch, job):
+    loads, commit = f"{tmp_path}/loads", AppendTable.commit
+    deliver(loads, FIRST_LOAD + LATER_LOAD, LOADED_EVENT)
+
+    def commit_and_die(table, batch):
+        commit(table, batch)
+        raise RuntimeError("made to fail")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to fail"):
+        patch.setattr(AppendTable, "commit", commit_and_die)
+        job(spark, loads, f"{tmp_path}/stopped")
+    resumed = job(spark, loads, f"{tmp_path}/stopped")
+    assert rows_of(resumed) == rows_of(job(spark, loads, f"{tmp_path}/undisturbed"))
+
+
 def test_later_loads_leave_an_earlier_version_as_it_was(spark, tmp_path):
     archive = in_stages(layers.archive_loads, spark, tmp_path)
     assert [archive.read_as_of(load_no).count() for load_no in (0, 1, 2)] == [0, 3, 7]
@@ -68,10 +87,10 @@ def test_the_message_log_gains_columns_without_rewriting(spark, tmp_path):
         for day, more in enumerate(extras, start=1)
     ]
     deliver(topic.location, days[:2], MESSAGE)
-    layers.log_messages(spark, topic, str(log))
-    early_files = set(log.glob("arrival_day=*/*.parquet"))
+    log_messages(spark, topic, str(log))
+    early_files = set(log.glob("batch_id=*/*.parquet"))
     deliver(topic.location, days[2:], MESSAGE)
-    stored = layers.log_messages(spark, topic, str(log))
+    stored = log_messages(spark, topic, str(log))
 
     assert rows_of(stored, "message_id", "country", "channel") == [
         (1, None, None),
@@ -79,7 +98,16 @@ def test_the_message_log_gains_columns_without_rewriting(spark, tmp_path):
         (3, None, None),
         (4, "Velmora", None),
     ]
-    files = sorted(log.glob("arrival_day=*/*.parquet"))
+    files = sorted(log.glob("batch_id=*/*.parquet"))
     assert early_files == set(files[:2])
     added = [pq.read_schema(path).names[5:] for path in files]
     assert added == [[], ["channel"], ["channel"], ["country", "channel"]]
+
+
+def test_the_rest_of_a_day_is_logged_by_the_next_run(spark, tmp_path):
+    topic = Topic(f"{tmp_path}/topic", "parquet")
+    for number in (1, 2):
+        message = {"message_id": number, "broker_ts": at("10:00"), "payload": payload("10:00")}
+        deliver(topic.location, [message], MESSAGE)
+        stored = log_messages(spark, topic, f"{tmp_path}/log")
+    assert rows_of(stored, "message_id") == [(1,), (2,)]

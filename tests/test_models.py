@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.jobs.dashboard import Reports
+from spendcast.jobs.streams import score_stream
 from spendcast.jobs.training import score_customers, train_and_compare
 from spendcast.ml import regressors as kinds
 from spendcast.ml.depth_search import search_depths, with_role
@@ -17,9 +18,10 @@ from spendcast.ml.samples import NoTrainingRows, train_test_split, usable_rows
 from spendcast.ml.training import compare_models, fit_models, fit_pipeline, predict, predict_each
 from spendcast.plans import models, models_sql, shared_sql, streams
 from spendcast.schemas import EVENT, FEATURE_COLUMNS, LABEL, LABELLED_CUSTOMER
+from spendcast.sources.models import save_models
 from spendcast.sources.reports import read_run_log
 from spendcast.sources.shop import shop_path, shop_table
-from tests.building import customers, event, frame
+from tests.building import customers, deliver, event, frame
 from tests.comparing import by_user, least_squares, rmse, rows_of, sql_result
 
 FEATURES = list(FEATURE_COLUMNS)
@@ -208,6 +210,18 @@ def test_stream_scoring_gives_unusable_rows_a_null(spark, awkward_shop):
     assert streamed == dict(zip(rows.index, wanted))
 
 
+def test_a_restarted_scoring_stream_scores_only_new_rows(spark, tmp_path):
+    rows = customers(20, lambda row: 2 * row["recency_days"])
+    linear = fit_models(frame(spark, rows, LABELLED_CUSTOMER), kinds.regressors(kinds.LINEAR))
+    locations = [f"{tmp_path}/{name}" for name in ("input", "models", "table", "checkpoint")]
+    save_models(spark, linear, locations[1])
+    for arrivals in (rows[:5], rows[5:]):
+        deliver(locations[0], arrivals, LABELLED_CUSTOMER)
+        predictions = score_stream(spark, *locations)
+    expected = {row["user_id"]: row[LABEL] for row in rows}
+    assert by_user(predictions).prediction.to_dict() == pytest.approx(expected)
+
+
 def test_boosting_errors_fall_and_match_a_shorter_model(spark, sample_shop):
     curve = models.boosting_round_errors(spark, sample_shop).toArrow().to_pandas()
     assert list(curve.round_no) == list(range(1, 21))

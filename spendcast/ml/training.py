@@ -1,8 +1,9 @@
 """Fitting pipelines of assembler, scaler and regressor, and applying them."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from spendcast.ml.samples import NoTrainingRows, arrange_for_trees
 from spendcast.operators.diagnostics import regression_metrics
 from spendcast.schemas import FEATURE_COLUMNS, LABEL
 from spendcast.session import cached, run_concurrently
+from spendcast.sources.scratch import cut_lineage
 
 INDEPENDENT_VECTOR = "independent_features"
 
@@ -27,33 +29,27 @@ INDEPENDENT_VECTOR = "independent_features"
 def fit_models(
     train: DataFrame, estimators: Mapping[str, Estimator], features: Sequence[str] = FEATURE_COLUMNS
 ) -> dict[str, PipelineModel]:
-    """Fit every estimator on the usable customers ``train``, with one scaling shared by all."""
-    rows = train.select("user_id", *features, LABEL)
-    if not all(map(_is_linear, estimators.values())):
-        rows = arrange_for_trees(rows)
-    with cached(rows):
-        return fit_as_arranged(rows, estimators, features)
+    """Fit every estimator on the usable customers ``train``, with one scaling shared by all.
 
-
-def fit_as_arranged(
-    train: DataFrame, estimators: Mapping[str, Estimator], features: Sequence[str] = FEATURE_COLUMNS
-) -> dict[str, PipelineModel]:
-    """Like ``fit_models``, for a caller that has arranged and cached the rows itself."""
-    if train.isEmpty():
-        raise NoTrainingRows("No training customer has usable features and a usable label")
-    scaling = standardize(train, features)
-    scaled = scaling.transform(train).select(SCALED_VECTOR, LABEL)
-    any_linear = any(map(_is_linear, estimators.values()))
-    slicer = _redundancy_slicer(scaling, train) if any_linear else None
-
-    def fit(estimator: Estimator) -> PipelineModel:
-        if slicer and _is_linear(estimator):
-            on_independent = {estimator.featuresCol: INDEPENDENT_VECTOR}
-            regressor = estimator.fit(slicer.transform(scaled), on_independent)
-            return PipelineModel([*scaling.stages, slicer, regressor])
-        return PipelineModel([*scaling.stages, estimator.fit(scaled)])
-
-    return dict(zip(estimators, run_concurrently(train.sparkSession, fit, estimators.values())))
+    Trees pass over their input many times, so it is checkpointed for them: no pass repeats the
+    scaling, no task carries the plan behind it, and a lost executor costs only a read.
+    """
+    linear = [_is_linear(estimator) for estimator in estimators.values()]
+    needed = train.select("user_id", *features, LABEL)
+    # The scaling is fitted on the arranged rows too. Its last digits depend on the order of its
+    # sums, and they decide on which side of a split a value exactly at the threshold falls.
+    with cached(needed if all(linear) else arrange_for_trees(needed)) as rows:
+        if rows.isEmpty():
+            raise NoTrainingRows("No training customer has usable features and a usable label")
+        scaling = standardize(rows, features)
+        slicer = _redundancy_slicer(scaling, rows) if any(linear) else None
+        scaled = scaling.transform(rows).select(SCALED_VECTOR, LABEL)
+        if not all(linear):
+            scaled = cut_lineage(scaled)
+        fit = partial(_fit_stages, scaled, slicer)
+        fitted = run_concurrently(train.sparkSession, fit, estimators.values())
+    pipelines = (PipelineModel([*scaling.stages, *stages]) for stages in fitted)
+    return dict(zip(estimators, pipelines))
 
 
 def fit_pipeline(
@@ -98,6 +94,16 @@ def compare_models(models: Mapping[str, PipelineModel], test: DataFrame) -> Data
     return regression_metrics(holdout_scores(models, test), by=["model_type"])
 
 
+def _fit_stages(
+    scaled: DataFrame, slicer: VectorSlicer | None, estimator: Estimator
+) -> list[Transformer]:
+    """The stages of a pipeline that follow its scaler."""
+    if slicer and _is_linear(estimator):
+        on_independent = {estimator.featuresCol: INDEPENDENT_VECTOR}
+        return [slicer, estimator.fit(slicer.transform(scaled), on_independent)]
+    return [estimator.fit(scaled)]
+
+
 def _is_linear(estimator: Estimator) -> bool:
     return isinstance(estimator, LinearRegression | GeneralizedLinearRegression)
 

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Mapping
-from itertools import chain
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -12,16 +11,11 @@ from spendcast.functions.numbers import hash_percentile
 from spendcast.ml.moments import Moments, label_moments
 from spendcast.ml.preprocessing import with_scaled_vector
 from spendcast.ml.regressors import gradient_boosting, regressors
-from spendcast.ml.samples import (
-    SEED,
-    arrange_for_trees,
-    train_test_split,
-    usable_rows,
-    with_test_flag,
-)
-from spendcast.ml.training import compare_models, fit_as_arranged, fit_pipeline
-from spendcast.session import cached, run_concurrently
-from spendcast.sources.tables import small_table
+from spendcast.ml.samples import SEED, train_test_split, usable_rows, with_test_flag
+from spendcast.ml.training import compare_models, fit_models, fit_pipeline
+from spendcast.operators.comparison import stack_results
+from spendcast.session import run_concurrently
+from spendcast.sources.tables import empty_table, small_table
 
 FOLD_RESULT = (
     "model_type string, fold_no int, test_rows bigint, baseline_rmse double, rmse double, "
@@ -40,23 +34,25 @@ def cross_validate(
     """
     fold = F.floor(hash_percentile("user_id", SEED) * folds / 100).cast("int")
     rows = usable_rows(customers).withColumn("fold_no", fold)
-    spark = customers.sparkSession
-    with cached(arrange_for_trees(rows)) as arranged:
-        labels = {number: part for (number,), part in label_moments(arranged, "fold_no").items()}
+    labels = {number: part for (number,), part in label_moments(rows, "fold_no").items()}
 
-        def evaluate(fold_no: int) -> list[tuple]:
-            is_held_out, held_out = F.col("fold_no") == fold_no, labels[fold_no]
-            models = fit_as_arranged(arranged.where(~is_held_out), estimators())
-            others = sum((labels[number] for number in labels if number != fold_no), Moments())
-            baseline = math.sqrt(held_out.squared_error(others.mean) / held_out.rows)
-            errors = compare_models(models, arranged.where(is_held_out)).collect()
-            return [
-                (model.model_type, fold_no, held_out.rows, baseline, model.rmse, model.mae)
-                for model in errors
-            ]
+    def evaluate(fold_no: int) -> DataFrame:
+        is_held_out, held_out = F.col("fold_no") == fold_no, labels[fold_no]
+        models = fit_models(rows.where(~is_held_out), estimators())
+        others = sum((labels[number] for number in labels if number != fold_no), Moments())
+        baseline = math.sqrt(held_out.squared_error(others.mean) / held_out.rows)
+        return compare_models(models, rows.where(is_held_out)).select(
+            "model_type",
+            F.lit(fold_no).alias("fold_no"),
+            F.col("scored_rows").alias("test_rows"),
+            F.lit(baseline).alias("baseline_rmse"),
+            "rmse",
+            "mae",
+        )
 
-        results = run_concurrently(spark, evaluate, labels)
-    return small_table(spark, list(chain.from_iterable(results)), FOLD_RESULT)
+    spark = customers.sparkSession
+    results = run_concurrently(spark, evaluate, labels)
+    return stack_results([empty_table(spark, FOLD_RESULT), *results])
 
 
 def boosting_errors(customers: DataFrame, trees: int = 20) -> DataFrame:

@@ -23,6 +23,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``. Unlike a scratch table, this keeps their partitions and their order."""
+    context, root = rows.sparkSession.sparkContext, _shared_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -12,7 +12,8 @@ from spendcast.schemas import FEATURE_COLUMNS, LABEL
 SEED = 42
 TEST_PCT = 20
 
-_ROWS_FOR_ONE_TASK = 4000
+_MIN_TASK_ROWS = 4_000
+_MAX_TASK_ROWS = 500_000
 
 
 class NoTrainingRows(ValueError):
@@ -52,6 +53,9 @@ def arrange_for_trees(customers: DataFrame) -> DataFrame:
     repeatable. Here both follow from the customers' ids and their number, whatever the input's
     layout or the cluster's size, and a partition lost with its executor is rebuilt identically.
     """
-    # A fit is hundreds of short stages, so with four times the rows, tasks only double in number.
-    doublings = math.floor(math.log(max(customers.count() / _ROWS_FOR_ONE_TASK, 1), 4))
-    return customers.repartition(2**doublings, "user_id").sortWithinPartitions("user_id")
+    count = customers.count()
+    # A fit is hundreds of short stages, so four times the rows get only twice the tasks, until
+    # the tasks are as large as they should get.
+    doublings = math.floor(math.log(max(count / _MIN_TASK_ROWS, 1), 4))
+    partitions = max(2**doublings, math.ceil(count / _MAX_TASK_ROWS))
+    return customers.repartition(partitions, "user_id").sortWithinPartitions("user_id")

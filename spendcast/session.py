@@ -9,6 +9,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 5
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A whole run has far more distinct stages than the hundred that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -16,12 +24,7 @@ Result = TypeVar("Result")
 
 def build_session(name: str) -> SparkSession:
     """The session of a command-line job. Master, memory and sizing come from spark-submit."""
-    builder = SparkSession.builder.appName(name)
-    return (
-        builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=JOB_SETTINGS).getOrCreate()
 
 
 @contextmanager

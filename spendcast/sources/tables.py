@@ -22,8 +22,9 @@ FILE_FORMATS = ("parquet", "orc", "json", "text")
 
 # Spark's default Parquet timestamps carry no statistics, so time filters could skip nothing.
 _WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# A backlog is worked off in bounded batches, and no file is ignored for looking old.
-_STREAM_DEFAULTS = {"maxBytesPerTrigger": str(64 * 2**30), "maxFileAge": "36500d"}
+# A stream works off a backlog in bounded batches, large enough to keep every core busy.
+_MIN_BATCH_BYTES = 16 * 2**30
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -101,9 +102,11 @@ def stream_scan(
 ) -> DataFrame:
     """Read a file, or the present and future files of a folder, as a stream."""
     folders.require(spark, path, "input")
-    settings = {**_STREAM_DEFAULTS, **(options or {})}
-    if "maxFilesPerTrigger" in settings:
-        del settings["maxBytesPerTrigger"]
+    # By default Spark ignores a file that is a week older than the newest, as a copy can be.
+    settings = {"maxFileAge": "36500d", **(options or {})}
+    if "maxFilesPerTrigger" not in settings:
+        for_all_cores = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        settings.setdefault("maxBytesPerTrigger", str(max(for_all_cores, _MIN_BATCH_BYTES)))
     if not folders.is_folder(spark, path):
         # Spark streams a single file only if it is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

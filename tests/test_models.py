@@ -14,11 +14,12 @@ from spendcast.ml import regressors as kinds
 from spendcast.ml.depth_search import search_depths, with_role
 from spendcast.ml.explanation import feature_importances, gaussian_coefficients
 from spendcast.ml.forecasting import forecast_spending
+from spendcast.ml.preprocessing import scaled_columns, standardize
 from spendcast.ml.samples import NoTrainingRows, train_test_split, usable_rows
 from spendcast.ml.training import compare_models, fit_models, fit_pipeline, predict, predict_each
 from spendcast.plans import models, models_sql, shared_sql, streams
 from spendcast.schemas import EVENT, FEATURE_COLUMNS, LABEL, LABELLED_CUSTOMER
-from spendcast.sources.models import save_models
+from spendcast.sources.models import load_models, save_models
 from spendcast.sources.reports import read_run_log
 from spendcast.sources.shop import shop_path, shop_table
 from tests.building import customers, deliver, event, frame
@@ -98,6 +99,16 @@ def test_a_split_without_a_key_is_disjoint_and_complete(spark):
     assert 150 < len(test) < 250
 
 
+def test_a_saved_scaling_applies_to_new_rows(spark, tmp_path):
+    def table(*pairs):
+        return frame(spark, [{"x": x, "same": same} for x, same in pairs], "x int, same double")
+
+    scaling = standardize(table((1, 0.1), (3, 0.1), (5, 0.1)), ["x", "same"])
+    save_models(spark, {"scaling": scaling}, str(tmp_path))
+    reloaded = load_models(spark, str(tmp_path), ["scaling"])["scaling"]
+    assert rows_of(scaled_columns(reloaded, table((9, 7.0)))) == [(3.0, 0.0)]
+
+
 def test_gaussian_coefficients_and_standard_errors(spark, larger_shop, standardized_fit):
     rows = rows_of(models.gaussian_glm_fit(spark, larger_shop))
     assert {term: pytest.approx(tuple(figures)) for term, *figures in rows} == standardized_fit

@@ -27,6 +27,7 @@ def plan_of(capsys):
         features.time_split,
         features.rolling_cutoff_features,
         ingestion.layer_reconciliation,
+        ingestion.lateness_allowance_losses,
         ingestion.message_field_census,
         models.feature_correlations,
         evaluation.prediction_deciles,

@@ -5,12 +5,13 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from spendcast.session import JOB_SETTINGS
 from spendcast.sources.shop import SHOP_TABLES, shop_path
 from tests import awkward
 from tests.building import write_rows
 
 # The tests run many tiny jobs, on which the optimizing compiler costs more time than it saves.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -18,15 +19,13 @@ def spark(tmp_path_factory):
     """A session whose time zone is not UTC, so that every test also shows results ignore it."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=JOB_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

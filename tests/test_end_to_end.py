@@ -18,6 +18,7 @@ from tests.building import deliver, payload
 from tests.comparing import assert_same_rows, by_user, least_squares, rmse, rows_of, sql_result
 
 
+@pytest.mark.slow
 def test_a_stopped_run_is_finished_by_running_again(spark, sample_shop, tmp_path, monkeypatch):
     def run():
         exports = shop_path(sample_shop, "export_lines")

@@ -25,6 +25,8 @@ from spendcast.sources.shop import shop_path, shop_table
 from tests.building import customers, deliver, event, frame
 from tests.comparing import by_user, least_squares, rmse, rows_of, sql_result
 
+pytestmark = pytest.mark.slow
+
 FEATURES = list(FEATURE_COLUMNS)
 
 

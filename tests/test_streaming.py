@@ -23,6 +23,8 @@ from spendcast.streaming.state import ANY_LATENESS
 from tests.building import at, deliver, event, frame, payload
 from tests.comparing import assert_same_rows, rows_of, sql_result
 
+pytestmark = pytest.mark.slow
+
 SMALL = StreamOptions(state_partitions=2)
 
 

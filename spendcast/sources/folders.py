@@ -14,21 +14,27 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path on it."""
+    location = _hadoop(spark, "Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether what is at ``path`` is a folder, not a file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder, unless it is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
@@ -41,7 +47,7 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     require(spark, path, "table")
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -65,7 +71,7 @@ def staging_path(root: str) -> str:
 
 def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
     """Rename a finished folder to ``target``. Fails if another writer got there first."""
-    file_system, source = _locate(spark, staged)
+    file_system, source = locate(spark, staged)
     ends = [file_system.makeQualified(end) for end in (source, _hadoop(spark, "Path")(target))]
     # The file system's own rename would put the folder inside an existing target.
     context = _hadoop(spark, "FileContext").getFileContext(ends[0].toUri(), file_system.getConf())
@@ -82,20 +88,11 @@ def atomic_folder(spark: SparkSession, root: str, name: str) -> Iterator[str]:
 
 
 def _children(spark: SparkSession, path: str) -> list[str]:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    paths = _hadoop(spark, "FileUtil").stat2Paths(file_system.listStatus(location))
-    # One string for the whole listing, instead of several calls into the JVM for every child.
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    between_paths = f",{file_system.getUri().getScheme()}:"
-    return [child.rpartition("/")[2] for child in listing[1:-1].split(between_paths) if child]
+    return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _hadoop(spark, "Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

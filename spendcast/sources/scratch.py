@@ -3,10 +3,15 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,10 +22,39 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for plans that read them more than once."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return store_at(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as read from there."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """The scratch tables of one computation."""
+
+    root: str
+
+    def path(self, purpose: str) -> str:
+        """An unused path in the workspace."""
+        return f"{self.root}/{purpose}-{uuid4().hex}"
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute ``rows`` once into a table that lasts as long as the workspace."""
+        return store_at(rows, self.path(purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A new scratch folder, removed after the block. Results must be stored outside it."""
+    root = scratch_folder(spark, purpose)
+    try:
+        yield Workspace(root)
+    finally:
+        file_system, location = locate(spark, root)
+        file_system.delete(location, True)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

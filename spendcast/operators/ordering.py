@@ -24,15 +24,15 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -
     sliced = materialize(arranged.withColumns(marks), "ranked-slices")
 
     sizes = sliced.groupBy(*by, "_slice").agg(
-        F.count("*").alias("size"), F.min("_place").alias("first_place")
+        F.count("*").alias("_rows"), F.min("_place").alias("_first_place")
     )
     group = Window.partitionBy(*by)
-    rows_before = F.sum("size").over(group.orderBy("_slice")) - F.col("size")
+    rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     shifts = sizes.select(
         *by,
         "_slice",
-        (rows_before - F.col("first_place")).alias("_shift"),
-        F.sum("size").over(group).alias("group_size"),
+        (rows_before - F.col("_first_place")).alias("_shift"),
+        F.sum("_rows").over(group).alias("group_size"),
     )
     return attach_summary(sliced, shifts, [*by, "_slice"]).select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias("position"), "group_size"

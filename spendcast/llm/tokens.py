@@ -1,5 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training window."""
 
+import json
 import os
 import re
 from array import array
@@ -8,8 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from spendcast.llm.corpus import whole_text
 from spendcast.llm.tasks import map_rows
@@ -23,6 +24,9 @@ _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_LENGTH = 40
 # A byte-level tokenizer never merges across a space that follows a visible character.
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+# How byte-level tokenizers split a text, and the bytes that their vocabularies write as themselves.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def token_pieces(
@@ -44,7 +48,7 @@ def token_pieces(
 
     def cut(texts: Iterator[tuple]) -> Iterator[tuple]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = TextEncoder(Tokenizer.from_str(shared.value["vocabulary"]))
+            shared.value["encoder"] = TextEncoder(shared.value["vocabulary"])
         encoder = shared.value["encoder"]
         for doc_id, text in texts:
             ids = encoder.encode(text) + ending
@@ -58,34 +62,52 @@ def token_pieces(
 
 
 class TextEncoder(dict):
-    """A tokenizer that remembers the ids of words, if its vocabulary is one that allows it."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._words_are_independent = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and tokenizer.normalizer is None
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
+    """A tokenizer that goes word by word and remembers their ids, where that changes no id.
+
+    That holds for plain byte-level BPE. Any other vocabulary encodes whole texts, more slowly.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_rank = _ranked_merges(json.loads(vocabulary))
 
     def encode(self, text: str) -> bytes:
         """The ids that the tokenizer gives the whole text, with no special token added."""
-        if not self._words_are_independent:
+        if self._by_rank is None or any(name in text for name in self._by_rank.special_tokens_set):
             return self._tokenize(text)
         first, *others = _SPACE_AFTER_WORD.split(text)
         return self._tokenize(first) + b"".join(map(self.__getitem__, others))
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > _MAX_REMEMBERED_LENGTH:
+            return self._tokenize(f" {word}")
         if len(self) >= _MAX_REMEMBERED_WORDS:
             self.clear()
-        ids = self._tokenize(f" {word}")
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = ids
+        self[word] = ids = array("I", self._by_rank.encode_ordinary(f" {word}")).tobytes()
         return ids
 
     def _tokenize(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _ranked_merges(settings: dict) -> Encoding | None:
+    """A plain byte-level BPE whose ids follow its merges, in a form that is quick on one word."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    is_plain = (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+    if not is_plain or settings["normalizer"] or not splitter.get("use_regex", True):
+        return None
+    ids = model["vocab"]
+    merged = [ids["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+    to_byte = dict(enumerate(others, start=256))
+    ranks = {
+        token.translate(to_byte).encode("latin-1"): rank
+        for token, rank in ids.items()
+        if rank < 256 + len(merged)
+    }
+    added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    return Encoding("words", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)

@@ -5,10 +5,11 @@ tokens are hash-joined, once as templates and once word for word. Hits at the sa
 an alignment, which counts if its slots are filled consistently. Everything is built-in Spark.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from spendcast.functions.barrier import evaluated_once
 from spendcast.llm.corpus import (
@@ -20,7 +21,8 @@ from spendcast.llm.corpus import (
 )
 from spendcast.sources.scratch import materialize
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# In a template, a word is its 64-bit hash and a slot is one of these.
+NUMBER, NAME, UNIT = 1, 2, 3
 
 # Numbers that are written as words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -39,6 +41,7 @@ last let my next no now of on or our question she since so solve some suppose th
 there these they this those to today we what when where which while who why will with yesterday you
 your""".split()
 
+_UNIT_PLURALS = [f"{noun}s" for noun in UNIT_NOUNS]
 # A number, a word, one character of a script without spaces, or a unit's symbol.
 _TOKEN = (
     r"[\p{L}\p{M}&&[^\u3040-\u9FFF]]++|[0-9]++(?:[.,:/][0-9]++)*+|[\u3040-\u9FFF%°\p{Sc}\p{N}]"
@@ -111,21 +114,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: int) ->
 
 
 def templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-case ``words`` and a ``template`` of the same length."""
-    units = [*UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_SYMBOLS]
+    """Replace ``text`` by the hashes of its lower-case ``words``, and by their ``template``."""
+    numbers, units = _hashes(NUMBER_WORDS), _hashes([*UNIT_NOUNS, *_UNIT_PLURALS, *UNIT_SYMBOLS])
 
     def placeholder(token: Column, word: Column) -> Column:
-        is_name = (F.ascii(token) != F.ascii(word)) & ~word.isin(SENTENCE_OPENERS)
+        # Digits sort before capitals, those before small letters, and those before all the rest.
+        is_capital = (token < "a") | ((token > "{") & (F.ascii(token) != F.ascii(F.lower(token))))
         return (
-            F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(units), UNIT)
-            .when(is_name, NAME)
-            .otherwise(word)
+            F.when(word.isin(numbers + units), F.when(word.isin(units), UNIT).otherwise(NUMBER))
+            .when(~is_capital | word.isin(_hashes(SENTENCE_OPENERS)), word)
+            .when(token < "A", NUMBER)
+            .otherwise(NAME)
         )
 
     others = [name for name in texts.columns if name != "text"]
     tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens")
-    words = F.transform("tokens", lambda token: F.lower(token)).alias("words")
+    words = F.transform("tokens", lambda token: F.xxhash64(F.lower(token))).alias("words")
     template = F.zip_with("tokens", "words", placeholder).alias("template")
     return (
         texts.select(*others, tokens)
@@ -134,33 +138,28 @@ def templates(texts: DataFrame) -> DataFrame:
     )
 
 
+def _hashes(words: Iterable[str]) -> list[int]:
+    """What Spark's ``xxhash64`` makes of each word."""
+    return [int.from_bytes(xxh64_digest(word.encode(), seed=42), signed=True) for word in words]
+
+
 def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
 def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Every run of tokens of each width, twice: keyed by its words and by its template."""
-    position = F.col("position")
-
-    def view(source: str, width: int) -> Column:
-        tokens = [F.get(source, position + place) for place in range(width)]
-        return F.xxhash64(F.lit(source), F.lit(width), *tokens)
-
-    keys = [
-        F.when(
-            F.col("width") == width,
-            F.when(F.col("verbatim"), view("words", width)).otherwise(view("template", width)),
-        )
-        for width in widths
-    ]
-    last_start = F.size("words") - F.col("width")
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
-    runs = {name: F.slice(name, position + 1, F.col("width")) for name in ("words", "template")}
+    position, width = F.col("position"), F.col("width")
+    tokens = [F.when(width > place, F.get("view", position + place)) for place in range(max(widths))]
+    views = F.create_map(F.lit(True), "words", F.lit(False), "template")
+    runs = {name: F.slice(name, position + 1, width) for name in ("words", "template")}
     return (
-        texts.withColumn("verbatim", F.explode(F.lit([True, False])))
+        texts.select("*", F.explode(views).alias("verbatim", "view"))
         .withColumn("width", F.explode(F.lit(list(widths))))
-        .withColumn("position", F.explode(starts))
-        .withColumns({"key": F.coalesce(*keys), **runs})
+        .select("*", F.posexplode("view").alias("position", "first_token"))
+        .where(position + width <= F.size("view"))
+        .withColumns({"key": F.xxhash64("verbatim", width, *tokens), **runs})
+        .drop("view", "first_token")
     )
 
 
@@ -193,7 +192,8 @@ def _alignments(hits: DataFrame) -> DataFrame:
 
 
 def _slot_value(kind: Column, word: Column) -> Column:
-    return F.when(kind == UNIT, F.regexp_replace(word, "(?<=..)s$", "")).otherwise(word)
+    singular = F.map_from_arrays(F.lit(_hashes(_UNIT_PLURALS)), F.lit(_hashes(UNIT_NOUNS)))
+    return F.coalesce(F.when(kind == UNIT, singular[word]), word)
 
 
 def _coverage(alignments: DataFrame) -> DataFrame:

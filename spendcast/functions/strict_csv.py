@@ -1,7 +1,5 @@
 """Splitting one line of CSV, and typing its fields, without guessing at what was meant."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +10,17 @@ _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
 
 
-def has_fields(line: Column, count: int) -> Column:
-    """Whether ``line`` holds exactly ``count`` fields and closes every quote that it opens."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+def split_fields(line: Column) -> Column:
+    """The line's fields as written, for ``field_text``; null if a quote is open or misplaced."""
+    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, quoted)
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of the line's fields as untrimmed text. Empty is null; a backslash is plain text."""
-    return F.from_csv(line, ", ".join(f"`{name}` string" for name in names), {"escape": '"'})
+def field_text(field: Column) -> Column:
+    """A field as untrimmed text, without its quoting. Empty is null; a backslash is plain text."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def parse_integer(text: Column) -> Column:

@@ -2,9 +2,12 @@
 
 ``from_json`` alone ignores whatever follows the first value, so it would accept ``{} junk``. The
 text is therefore parsed inside an envelope, as the first item of an array whose second item is an
-end mark. The parser reaches the mark only if the text is one value and nothing else.
+end mark. The parser reaches the mark only if the text is one value and nothing else. The names
+of the array and the mark are drawn at random, so that no text can bring its own.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-_END_MARK = "_end_mark"
+_ITEMS, _END_MARK = (f"_{secrets.token_hex(8)}" for _ in range(2))
 # The JSON type behind each type that Spark reports for a parsed value.
 _JSON_TYPES = {
     "STRING": "string",
@@ -32,21 +35,21 @@ _JSON_TYPES = {
 def parse_envelope(text: Column, *fields: str) -> Column:
     """Parse ``text`` against ``fields`` (``"name type"``), for ``is_object`` and ``content``."""
     item = ", ".join([*fields, f"{_END_MARK} boolean"])
-    envelope = F.concat(F.lit('{"items":'), _with_end_mark(text), F.lit("}"))
-    return F.from_json(envelope, f"items array<struct<{item}>>, fault string", _OPTIONS)
+    envelope = F.concat(F.lit(f'{{"{_ITEMS}":'), _with_end_mark(text), F.lit("}"))
+    return F.from_json(envelope, f"{_ITEMS} array<struct<{item}>>, fault string", _OPTIONS)
 
 
 def is_object(text: Column, envelope: Column) -> Column:
     """Whether ``text``, already parsed as ``envelope``, is one whole JSON object. Never null."""
     # A fault is a mistyped field or a broken string. Only the latter also fails a parse that asks
     # for no fields, and only the few rows with a fault pay for that second parse.
-    well_formed = envelope["fault"].isNull() | parse_envelope(text)["items"].isNotNull()
-    return content(envelope).isNotNull() & _is_alone(envelope["items"]) & well_formed
+    well_formed = envelope["fault"].isNull() | parse_envelope(text)[_ITEMS].isNotNull()
+    return content(envelope).isNotNull() & _is_alone(envelope[_ITEMS]) & well_formed
 
 
 def content(envelope: Column) -> Column:
     """The struct of requested fields; those that are missing or mistyped are null."""
-    return F.get(envelope["items"], 0)
+    return F.get(envelope[_ITEMS], 0)
 
 
 def parse_any_fields(text: Column) -> Column:
@@ -71,13 +74,14 @@ def as_number(value: Column, number_type: str) -> Column:
     return F.to_json(value).try_cast(number_type)
 
 
-def as_text(field: Column, text: Column, path: str) -> Column:
-    """The string ``field`` found at ``path`` in ``text``; null unless it was a string or number."""
+def as_text(field: Column, text: Column, parent: str, name: str) -> Column:
+    """The ``field`` parsed from ``parent.name`` in ``text``; null unless a string or number."""
     # The parser hands other JSON types over as their source text. Only a field that looks like
     # such text pays for a second parse, which tells how it was written.
     is_suspect = F.substring(field, 1, 1).isin("{", "[") | field.isin("true", "false")
-    written_as = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
-    return F.when(is_suspect & (written_as != "STRING"), None).otherwise(field)
+    alone = F.from_json(text, f"{parent} struct<{name} variant>", _OPTIONS)
+    written_as = F.schema_of_variant(alone[parent][name])
+    return F.when(is_suspect & ~written_as.eqNullSafe("STRING"), None).otherwise(field)
 
 
 def _with_end_mark(text: Column) -> Column:

@@ -64,4 +64,4 @@ def decode_field(payload: Column, message: Column, column: str) -> Column:
         return value
     if column == "unit_price":
         return as_number(value, PRICE_TYPE)
-    return as_text(value, payload, f"$.{DETAILS}.{name}")
+    return as_text(value, payload, DETAILS, name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendcast.operators.messages import encode_events
 from spendcast.operators.transactions import parse_transactions, purchase_events
 from spendcast.schemas import EVENT
-from spendcast.sources.exports import read_export_stream, read_exports
+from spendcast.sources.exports import data_lines, read_export_stream, read_exports
 from spendcast.sources.tables import checked_scan, write_table
 from spendcast.sources.topics import Topic, publish_events
 from spendcast.streaming.runner import DRAIN, StreamOptions, start_stream
@@ -33,18 +33,20 @@ def publish_exports(
 ) -> int:
     """Send a purchase message for every usable line, and return how many were sent.
 
-    The checkpoint remembers which export files are done, so a rerun sends only new ones.
+    The checkpoint remembers which export files are done, so a rerun sends only new ones. A file
+    with another header stops the job before anything of its batch is sent; mend it and rerun.
     """
     total = 0
 
-    def send(messages: DataFrame, batch_id: int) -> None:
+    def send(lines: DataFrame, batch_id: int) -> None:
         nonlocal total
+        messages = encode_events(purchase_events(parse_transactions(data_lines(lines, fmt))))
         producer = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         total += publish_events(messages, topic, delivery=f"{producer}-{batch_id}")
         logger.info("Sent %d messages to %s", total, topic.location)
 
-    events = purchase_events(parse_transactions(read_export_stream(spark, exports, fmt)))
-    start_stream(encode_events(events), send, checkpoint, options).awaitTermination()
+    arriving = read_export_stream(spark, exports, fmt)
+    start_stream(arriving, send, checkpoint, options).awaitTermination()
     return total
 
 

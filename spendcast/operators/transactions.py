@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.barrier import evaluated_once
-from spendcast.functions.strict_csv import has_fields, parse_decimal, parse_integer, split_fields
+from spendcast.functions.strict_csv import field_text, parse_decimal, parse_integer, split_fields
 from spendcast.functions.utc import parse_export_time
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.schemas import EVENT_COLUMNS, EXPORT_HEADER, PRICE_TYPE, PURCHASE
@@ -20,8 +20,9 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     ``bad_value``: a quantity, time or price that can't be read; only that field is null.
     ``ok``: everything else, empty fields included.
     """
-    line, text = F.col("line_text"), F.col("_text")
-    fields = F.when(has_fields(line, len(EXPORT_HEADER)), split_fields(line, EXPORT_HEADER))
+    written, text = F.col("_written"), F.col("_text")
+    texts = [field_text(F.get(written, i)).alias(title) for i, title in enumerate(EXPORT_HEADER)]
+    fields = F.when(F.array_size(written) == len(EXPORT_HEADER), F.struct(*texts))
     values = {
         "invoice_id": text["Invoice"],
         "stock_code": text["StockCode"],
@@ -39,7 +40,8 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     )
     status = F.when(text.isNull(), "bad_shape").when(unreadable, "bad_value").otherwise("ok")
     return (
-        lines.withColumn("_text", fields)
+        lines.withColumn("_written", split_fields(F.col("line_text")))
+        .withColumn("_text", fields)
         .select("*", evaluated_once(*[value.alias(name) for name, value in values.items()]))
         .select(*lines.columns, status.alias("status"), *values)
     )

@@ -12,13 +12,29 @@ from spendcast.sources.tables import stream_scan, table_scan
 
 
 def read_exports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Every line of the exports except headers and empty lines."""
-    return _data_lines(table_scan(spark, path, *_schema_and_format(fmt)), fmt)
+    """The ``data_lines`` of the exports that are there now."""
+    return data_lines(_named_lines(table_scan(spark, path, *_schema_and_format(fmt)), fmt), fmt)
 
 
 def read_export_stream(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """The same lines as a stream, which picks up each export file once."""
-    return _data_lines(stream_scan(spark, path, *_schema_and_format(fmt)), fmt)
+    """A stream that picks up each export file once; pass its batches to ``data_lines``."""
+    return _named_lines(stream_scan(spark, path, *_schema_and_format(fmt)), fmt)
+
+
+def data_lines(lines: DataFrame, fmt: str) -> DataFrame:
+    """Every line except headers and empty lines.
+
+    Fields are taken by position, so a CSV file without the expected header is refused.
+    """
+    lines = lines.where(F.col("line_text") != "")
+    if fmt == "lines":
+        return lines.where(F.col("line_no") != 1)
+    header = ",".join(EXPORT_HEADER)
+    is_header = F.col("line_text") == header
+    files = lines.groupBy("file_path").agg(F.bool_or(is_header).alias("has_header"))
+    if unfit := files.where(~F.col("has_header")).first():
+        raise ValueError(f"{unfit.file_path} lacks the header {header}")
+    return lines.where(~is_header).drop("file_path")
 
 
 def _schema_and_format(fmt: str) -> tuple[str, str]:
@@ -29,11 +45,8 @@ def _schema_and_format(fmt: str) -> tuple[str, str]:
     raise ValueError(f"Exports come as 'csv' or 'lines', not as {fmt!r}")
 
 
-def _data_lines(source: DataFrame, fmt: str) -> DataFrame:
-    if fmt == "csv":
-        lines = source.where(F.col("value") != ",".join(EXPORT_HEADER)).select(
-            F.col("_metadata.file_name"), F.col("value").alias("line_text")
-        )
-    else:
-        lines = source.where(F.col("line_no") != 1)
-    return lines.where(F.col("line_text") != "")
+def _named_lines(source: DataFrame, fmt: str) -> DataFrame:
+    if fmt == "lines":
+        return source
+    line = F.col("value").alias("line_text")
+    return source.select("_metadata.file_path", "_metadata.file_name", line)

@@ -47,6 +47,7 @@ def damaged_payloads():
             start = draw.randrange(len(text) + 1)
             text = text[:start] + draw.choice(inserts) + text[start + draw.randint(0, 3) :]
         texts.append(text)
+    texts += [f'{whole},{{"_end_mark":true}}]}} junk', f'{whole}],"items":[{whole}']
     return [*texts, '{"olay_tipi": "cut\n, "k": 1}', "{},{}", '{}],"b":[2', "{'a': 1}", '{"a":1,}']
 
 
@@ -113,6 +114,12 @@ def test_a_mistyped_detail_is_null_and_spares_the_rest(spark, field, column, cas
     assert set(parsed_column(spark, texts, "user_id")) == {"7"}
 
 
+def test_a_repeated_name_elsewhere_changes_no_detail(spark):
+    cases = {"true": None, '"true"': "true", '{"a": 1, "a": 2}': None, '"[1]"': "[1]"}
+    texts = [f'{{"x": 1, "x": 2, "raw_data": {{"Description": {text}}}}}' for text in cases]
+    assert parsed_column(spark, texts, "description") == list(cases.values())
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     texts = [
         None,

@@ -6,6 +6,7 @@ import json
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spendcast.jobs.publishing import load_exports, publish_exports
 from spendcast.operators.transactions import parse_transactions
@@ -24,7 +25,7 @@ def write_export(path, *lines):
 def test_any_text_survives_a_csv_line(spark):
     draw = random.Random(4)
     records = [
-        ["".join(draw.choices("a\"\",\\ #'\tç", k=draw.randrange(5))) for _ in range(5)]
+        ["".join(draw.choices("a\"\",\\ #'\tç\uffff\0", k=draw.randrange(5))) for _ in range(5)]
         for _ in range(4000)
     ]
     lines = []
@@ -52,6 +53,25 @@ def test_csv_files_load_with_their_faults_flagged(spark, tmp_path):
     ]
 
 
+def test_a_noncharacter_harms_neither_its_line_nor_the_next(spark):
+    texts = [f"{n},A,{name},1,2024-01-01 10:00:00,2,7,V" for n, name in ((1, "X\uffffY"), (2, "Z"))]
+    lines = frame(spark, [{"line_text": text} for text in texts], EXPORT_LINE).coalesce(1)
+    parsed = rows_of(parse_transactions(lines), "invoice_id", "description", "country", "status")
+    assert parsed == [("1", "X\uffffY", "V", "ok"), ("2", "Z", "V", "ok")]
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    exports, topic = tmp_path / "exports", Topic(f"{tmp_path}/topic")
+    write_export(exports / "january.csv", "1,A,X,1,2024-01-01 10:00:00,2,7,UK")
+    swapped = ",".join([*EXPORT_HEADER[:6], "Country", "Customer ID"])
+    (exports / "february.csv").write_text(f"{swapped}\n1,A,X,1,2024-01-01 10:00:00,2,UK,7")
+    with pytest.raises(ValueError, match="february.csv lacks the header"):
+        load_exports(spark, str(exports), f"{tmp_path}/typed")
+    with pytest.raises(StreamingQueryException, match="february.csv lacks the header"):
+        publish_exports(spark, str(exports), topic, f"{tmp_path}/checkpoint")
+    assert not (tmp_path / "topic").exists()
+
+
 def test_each_export_file_is_published_once(spark, tmp_path):
     topic, line = Topic(f"{tmp_path}/topic"), "1,A,X,1,2024-01-01 10:00:00,2,7,V"
 

@@ -1,12 +1,10 @@
 """Exact ranks, running totals and samples over groups too large for one window partition."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.utc import floor_time
 from spendcast.operators.lookups import attach_summary
 from spendcast.sources.scratch import materialize
 
@@ -40,35 +38,29 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -
 
 
 def with_earlier(
-    rows: DataFrame,
-    time: str,
-    value: str,
-    aggregate: Callable[[str], Column],
-    block: timedelta,
+    rows: DataFrame, time: str, value: str, aggregate: Callable[[str], Column]
 ) -> DataFrame:
     """Add ``earlier``: the sum, minimum or maximum of ``value`` over rows of strictly less time.
 
-    Time is cut into blocks that are scanned side by side. Each starts from one extra row that
-    stands for all blocks before it, so only one row per block is ever ordered globally.
+    A range partitioning cuts time into slices of similar size, so a burst is spread like any
+    other stretch. The slices are scanned side by side. Each starts from one extra row that stands
+    for all slices before it, so only one row per slice is ever ordered globally.
     """
-    blocked = rows.withColumns(
-        {"_block": F.unix_micros(floor_time(time, block)), "_time": F.unix_micros(time)}
-    )
-    totals = blocked.groupBy("_block").agg(aggregate(value).alias(value))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        "_block",
-        (F.col("_block") - 1).alias("_time"),
-        aggregate(value).over(earlier_blocks).alias(value),
-    )
+    arranged = rows.where(F.col(time).isNotNull()).repartitionByRange(time)
+    sliced = materialize(arranged.withColumn("_slice", F.spark_partition_id()), "time-slices")
+    totals = sliced.groupBy("_slice").agg(aggregate(value).alias(value))
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_slice", aggregate(value).over(earlier_slices).alias(value))
+    # The extra rows have no time of their own, and come before every real one.
+    place = F.coalesce(F.unix_micros(time), F.lit(-(2**62)))
     earlier_rows = (
-        Window.partitionBy("_block").orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_slice").orderBy(place).rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
-        blocked.unionByName(carried, allowMissingColumns=True)
+        sliced.unionByName(carried, allowMissingColumns=True)
         .withColumn("earlier", aggregate(value).over(earlier_rows))
-        .where(F.col("_time") >= F.col("_block"))
-        .drop("_block", "_time")
+        .where(F.col(time).isNotNull())
+        .drop("_slice")
     )
 
 

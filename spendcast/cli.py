@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,7 @@ from spendcast.jobs import (
     features,
     layers,
     message_log,
+    open_formats,
     publishing,
     streams,
     training,
@@ -40,6 +41,8 @@ JOBS = (
     layers.quarantine_messages,
     message_log.log_messages,
     layers.backfill_silver,
+    layers.backfill_then_stream,
+    open_formats.layers_in_format,
     layers.archive_loads,
     layers.merge_loads,
     layers.upsert_hourly_counts,
@@ -52,6 +55,7 @@ JOBS = (
     features.features_from_topic,
     training.train_and_compare,
     training.score_customers,
+    training.score_with_run,
     training.forecast,
     training.backtest,
     training.log_scored_runs,
@@ -130,10 +134,14 @@ def _declare(parameter: inspect.Parameter, command: argparse.ArgumentParser) ->
     elif parameter.annotation is StreamOptions:
         command.add_argument("--every", type=duration, help="keep running, and poll this often")
         command.add_argument("--state-partitions", type=int)
+    elif parameter.annotation == open_formats.Options:
+        option = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(option, type=setting, action="append", metavar="KEY=VALUE")
     elif parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, type=parameter.annotation)
     else:
-        reader = {timedelta: duration, int | None: int}.get(parameter.annotation)
+        readers = {timedelta: duration, int | None: int, datetime | None: datetime.fromisoformat}
+        reader = readers.get(parameter.annotation)
         shown = "any" if parameter.default == ANY_LATENESS else parameter.default
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",

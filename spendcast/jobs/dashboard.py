@@ -1,26 +1,41 @@
 """The tables behind the model dashboard: writing them, and reading them as its pages need them."""
 
+import logging
+import operator
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcast.functions.metrics import METRICS
-from spendcast.operators import comparison, diagnostics
+from spendcast.operators import comparison, diagnostics, exploration
 from spendcast.schemas import LABEL, MODEL_RUN, SCORE
+from spendcast.session import run_concurrently
 from spendcast.sources import folders
+from spendcast.sources.incremental import AppendTable
+from spendcast.sources.models import load_models
 from spendcast.sources.reports import COMPARISON_HEADER, read_results_csv, write_results_csv
 from spendcast.sources.tables import checked_scan, empty_table, table_scan, write_table
 
+logger = logging.getLogger(__name__)
+
 IMPORTANCE = "feature string, importance double, importance_rank int, model_type string"
 RESIDUAL = f"user_id string, {LABEL} double, prediction double, residual double, model_type string"
+CHART_POINT = "model_type string, chart string, point_no int, user_id string, x double, y double"
+EDA_LINE = "label string, n bigint, section string"
 
 
 @dataclass(frozen=True)
 class Reports:
-    """Everything that training leaves under one folder. A missing report reads as no rows."""
+    """Everything that training leaves under one folder. A missing report reads as no rows.
+
+    The exploratory report is looked for at ``eda_report``, by default in that folder too.
+    """
 
     spark: SparkSession
     root: str
+    eda_report: str | None = None
 
     @property
     def models_path(self) -> str:
@@ -46,6 +61,38 @@ class Reports:
     def residuals_path(self) -> str:
         return f"{self.root}/residuals"
 
+    @property
+    def charts_path(self) -> str:
+        return f"{self.root}/charts"
+
+    @property
+    def eda_path(self) -> str:
+        return self.eda_report or f"{self.root}/eda_report"
+
+    @property
+    def model_links(self) -> AppendTable:
+        """The runs, each under the ``version`` of the saved models that holds its own."""
+        return AppendTable(self.spark, f"{self.root}/model_links", MODEL_RUN, "version")
+
+    def run_model(self, run_id: int) -> PipelineModel:
+        """The model of a logged run, however many trainings have followed it."""
+        link = self.model_links.read().where(F.col("run_id") == run_id).first()
+        if link is None:
+            raise ValueError(f"There is no run {run_id} with a model under {self.root}")
+        saved = load_models(self.spark, self.models_path, [link.model_type], link.version)
+        return saved[link.model_type]
+
+    def write_residuals(self, residuals: DataFrame) -> DataFrame:
+        """Replace the models' residuals and the charts made of them; returns the stored rows."""
+        stored = write_table(residuals, self.residuals_path, ["model_type"])
+
+        def draw(chart: str) -> DataFrame:
+            return diagnostics.chart_points(stored, chart, by=["model_type"])
+
+        charts = run_concurrently(self.spark, draw, diagnostics.RESIDUAL_CHARTS)
+        write_table(comparison.stack_results(charts), self.charts_path)
+        return stored
+
     def comparison(self) -> DataFrame:
         """One row of errors per model. Warns if there is no comparison yet."""
         return read_results_csv(self.spark, self.comparison_path)
@@ -57,9 +104,8 @@ class Reports:
         return comparison.metrics_long(titled, ["model_type"], titles.values())
 
     def model_types(self) -> DataFrame:
-        """The models that have an importance or a residual report."""
-        reports = [self.importances().select("model_type"), self.residuals().select("model_type")]
-        return comparison.list_models(comparison.stack_results(reports))
+        """The models that have a report, as listed in the comparison."""
+        return comparison.list_models(self.comparison())
 
     def importances(self, model_type: str | None = None) -> DataFrame:
         """The ranked features of one model, or of all."""
@@ -69,14 +115,19 @@ class Reports:
         """The held-out predictions and residuals of one model, or of all."""
         return self._report(self.residuals_path, RESIDUAL, model_type)
 
-    def residual_charts(self, model_type: str) -> dict[str, DataFrame]:
-        """One model's ``scatter`` plot, residual ``histogram`` and ``density`` curve, as data."""
-        scores, by = self.residuals(model_type).drop("residual"), ["model_type"]
-        return {
-            "scatter": diagnostics.prediction_sample(scores, by),
-            "histogram": diagnostics.residual_histogram(scores, by),
-            "density": diagnostics.residual_density(scores, by),
-        }
+    def residual_charts(self, model_type: str | None = None) -> DataFrame:
+        """The stored chart points of one model, or of all. Warns if there are none."""
+        points = self._report(self.charts_path, CHART_POINT, model_type)
+        if points.isEmpty():
+            logger.warning("There are no charts of %s at %s", model_type or "any model", self.root)
+        return points
+
+    def eda_charts(self) -> DataFrame:
+        """Hourly trend, event type shares and activity histogram, from the exploratory report."""
+        if not folders.exists(self.spark, self.eda_path):
+            logger.warning("There is no exploratory report at %s yet", self.eda_path)
+            return exploration.report_charts(empty_table(self.spark, EDA_LINE))
+        return exploration.report_charts(table_scan(self.spark, self.eda_path, EDA_LINE))
 
     def _report(self, path: str, schema: str, model_type: str | None) -> DataFrame:
         if not folders.exists(self.spark, path):
@@ -106,12 +157,15 @@ def refresh_dashboard(
     output: str,
     display_factor: float = comparison.DISPLAY_FACTOR,
 ) -> Reports:
-    """Rebuild the comparison and the residual reports from each model's latest logged run."""
+    """Rebuild the comparison, residuals and charts from each model's latest logged run."""
     reports, logged = Reports(spark, output), checked_scan(spark, scores, SCORE)
     latest = _latest(logged, checked_scan(spark, runs, MODEL_RUN))
     results = write_table(comparison.scale_errors(latest, display_factor), reports.results_path)
-    write_table(comparison.run_residuals(logged, results), reports.residuals_path, ["model_type"])
-    write_results_csv(results, reports.comparison_path)
+    steps = [
+        lambda: reports.write_residuals(comparison.run_residuals(logged, results)),
+        lambda: write_results_csv(results, reports.comparison_path),
+    ]
+    run_concurrently(spark, operator.call, steps)
     return reports
 
 

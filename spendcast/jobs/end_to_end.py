@@ -15,27 +15,20 @@ from spendcast.session import run_concurrently
 from spendcast.sources.tables import write_table
 from spendcast.sources.topics import Topic
 from spendcast.streaming.medallion import Lake, run_medallion
-from spendcast.streaming.runner import StreamOptions
 from spendcast.streaming.state import ANY_LATENESS
 
 
-def run_everything(
-    spark: SparkSession,
-    exports: str,
-    root: str,
-    fmt: str = "csv",
-    state_partitions: int | None = None,
-) -> DataFrame:
+def run_everything(spark: SparkSession, exports: str, root: str, fmt: str = "csv") -> DataFrame:
     """Publish, stream, explore, build features, train and predict, keeping it all under ``root``.
 
     A rerun, after a stop or after new exports, goes on from the checkpoints and adds no event
     twice. Exports book invoices months late, so none is dropped for lateness.
     """
     topic, lake = Topic(f"{root}/topic"), Lake(spark, root)
-    reports = Reports(spark, f"{root}/training")
+    reports = Reports(spark, f"{root}/training", f"{root}/eda_report")
 
     publish_exports(spark, exports, topic, lake.checkpoint("exports"), fmt)
-    run_medallion(topic, lake, ANY_LATENESS, StreamOptions(state_partitions=state_partitions))
+    run_medallion(topic, lake, ANY_LATENESS)
 
     def predictions() -> DataFrame:
         customers = build_feature_table(spark, lake.silver.path, f"{root}/{FEATURE_TABLE_NAME}")
@@ -44,6 +37,6 @@ def run_everything(
         return write_table(scored, f"{root}/predictions")
 
     def exploration() -> DataFrame:
-        return write_eda_report(spark, lake.silver.path, f"{root}/eda_report")
+        return write_eda_report(spark, lake.silver.path, reports.eda_path)
 
     return run_concurrently(spark, operator.call, [predictions, exploration])[0]

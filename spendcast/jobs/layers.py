@@ -3,18 +3,25 @@
 Jobs that work load by load take each ``load_no`` once, so a load must be whole when they run.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.utc import utc_date
+from spendcast.functions.utc import DAY, floor_time
 from spendcast.operators import gold
-from spendcast.operators.cleaning import dedup_events, drop_incomplete, line_amount, unseen_events
+from spendcast.operators.cleaning import drop_incomplete, unseen_events
+from spendcast.operators.lookups import possibly_among
 from spendcast.operators.messages import rejections, valid_events
 from spendcast.operators.timeline import time_span
 from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT
 from spendcast.sources.incremental import BATCH_ID, AppendTable, UpsertTable
+from spendcast.sources.silver import SilverTable, is_backfilled
 from spendcast.sources.tables import checked_scan, write_table
-from spendcast.sources.topics import Topic, read_messages
+from spendcast.sources.topics import Topic, read_event_stream, read_messages
+from spendcast.streaming.medallion import silver_clean
+from spendcast.streaming.runner import DRAIN, StreamOptions
+from spendcast.streaming.state import ANY_LATENESS
 
 HOURLY_COUNT = (
     "hour_start timestamp, event_type string, event_count bigint, load_count bigint, last_load int"
@@ -27,16 +34,42 @@ def quarantine_messages(spark: SparkSession, topic: Topic, output: str) -> DataF
 
 
 def backfill_silver(spark: SparkSession, history: str, topic: Topic, output: str) -> DataFrame:
-    """Rebuild silver, partitioned by event date, from typed history and raw messages.
+    """Fill silver from typed history and raw messages; a stream can carry on in the same table.
+
+    No event is lost for being late, and a rerun adds only what the table lacks.
+    """
+    silver = SilverTable(spark, output)
+    silver.backfill(_events_of(checked_scan(spark, history, EVENT), read_messages(spark, topic)))
+    return silver.read().drop(BATCH_ID)
+
+
+def backfill_then_stream(
+    spark: SparkSession,
+    history: str,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    handover: datetime | None = None,
+    options: StreamOptions = DRAIN,
+) -> DataFrame:
+    """Backfill silver up to a handover, then stream the whole topic into the same table.
 
-    Unlike a replay through the stream, this loses no event for being late.
+    The backfill takes the history and the messages that arrived before ``handover``, by default
+    the start of the topic's last day; a time without a zone is UTC. A rerun only resumes the
+    stream. Returns silver, with ``stored_by`` naming which of the two stored an event.
     """
-    stored = drop_incomplete(checked_scan(spark, history, EVENT)).select(*EVENT_COLUMNS)
-    sent = valid_events(read_messages(spark, topic)).select(*EVENT_COLUMNS)
-    events = line_amount(dedup_events(stored.union(sent)))
-    dated = events.withColumn("event_date", utc_date("event_ts"))
-    # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    return write_table(dated.hint("rebalance", "event_date"), output, ["event_date"])
+    silver, messages = SilverTable(spark, output), read_messages(spark, topic)
+    if not any(batch_id < 0 for batch_id in silver.batch_ids()):
+        if handover is None:
+            start = floor_time(time_span(messages, "broker_ts").point(100), DAY)
+        else:
+            start = F.lit(handover.replace(tzinfo=handover.tzinfo or UTC))
+        earlier = messages.where(F.col("broker_ts") < start)
+        silver.backfill(_events_of(checked_scan(spark, history, EVENT), earlier))
+    arriving = read_event_stream(spark, topic)
+    silver_clean(arriving, silver, checkpoint, ANY_LATENESS, options).awaitTermination()
+    stored_by = F.when(is_backfilled(), "backfill").otherwise("stream")
+    return silver.read().withColumn("stored_by", stored_by).drop(BATCH_ID)
 
 
 def archive_loads(spark: SparkSession, loads: str, output: str) -> AppendTable:
@@ -50,7 +83,8 @@ def merge_loads(spark: SparkSession, loads: str, output: str) -> DataFrame:
     """Merge every new load into silver, oldest first, inserting only the events that it lacks.
 
     Each load is committed by itself, so a stopped run resumes at the first load that is missing.
-    What each one inserts is worked out in a single pass, however many are waiting.
+    What each one inserts is worked out in a single pass, however many are waiting. Of the stored
+    events, only likely copies of the new ones are shuffled.
     """
     silver = AppendTable(spark, output, EVENT, "first_load")
     waiting, stored = _waiting_loads(spark, loads, silver.batch_ids()), silver.read()
@@ -58,6 +92,7 @@ def merge_loads(spark: SparkSession, loads: str, output: str) -> DataFrame:
         # A copy has the same time, so stored files outside the new loads' span can be skipped.
         span = time_span(waiting)
         stored = stored.where(F.col("event_ts").between(span.point(0), span.point(100)))
+        stored = possibly_among(stored, waiting, EVENT_COLUMNS)
     silver.write_each(unseen_events(waiting, stored))
     return silver.read()
 
@@ -89,6 +124,11 @@ def build_top_products(
     return write_table(gold.top_products(complete, count), output)
 
 
+def _events_of(history: DataFrame, messages: DataFrame) -> DataFrame:
+    stored = drop_incomplete(history).select(*EVENT_COLUMNS)
+    return stored.union(valid_events(messages).select(*EVENT_COLUMNS))
+
+
 def _waiting_loads(spark: SparkSession, loads: str, done: list[int]) -> DataFrame:
     events = drop_incomplete(checked_scan(spark, loads, LOADED_EVENT))
     return events.where(~F.col("load_no").isin(done))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.utc import utc_date
+from spendcast.operators.lookups import possibly_among
 from spendcast.operators.messages import valid_events
 from spendcast.schemas import REQUIRED_COLUMNS
 from spendcast.sources.incremental import BATCH_ID, AppendTable
-from spendcast.sources.scratch import materialize
-from spendcast.sources.topics import Topic, read_messages
+from spendcast.sources.scratch import workspace
+from spendcast.sources.topics import Topic, read_event_stream
+from spendcast.streaming.runner import start_stream
 
 # The columns that the log gains once senders supply them.
 ADDED_COLUMNS = ("country", "channel")
@@ -22,15 +24,27 @@ def log_messages(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
     """Append the valid messages that the log lacks, one day of arrival at a time, oldest first.
 
     The log gains a column with the first append that needs it. Earlier appends are never
-    rewritten, and read as null there.
+    rewritten, and read as null there. A checkpoint inside ``output`` limits each run to the
+    topic's new messages.
     """
     if topic.fmt == "text":
         raise ValueError("The log tells messages apart by their id, which lines of text lack")
-    log, messages = AppendTable(spark, output, LOGGED_MESSAGE), read_messages(spark, topic)
-    columns = (*REQUIRED_COLUMNS, *ADDED_COLUMNS)
-    new = valid_events(messages.join(log.read(), "message_id", "left_anti"), columns)
+    log, columns = AppendTable(spark, output, LOGGED_MESSAGE), (*REQUIRED_COLUMNS, *ADDED_COLUMNS)
+    log.check_location()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with workspace(spark, "message-log") as work:
+            arrived = work.store(batch, "arrived")
+            if log.batch_ids():
+                # A run that stopped halfway has logged some days of its batch.
+                logged = possibly_among(log.read(), arrived, ["message_id"])
+                arrived = work.store(arrived.join(logged, "message_id", "left_anti"), "new")
+            _append_by_day(arrived, log)
+
     day = F.unix_date(utc_date("broker_ts")).alias("day")
-    _append_by_day(materialize(new.select(day, "message_id", *columns), "parsed-messages"), log)
+    valid = valid_events(read_event_stream(spark, topic), columns)
+    rows = valid.select(day, "message_id", *columns)
+    start_stream(rows, append, f"{output}/_checkpoint").awaitTermination()
     return log.read_evolving().drop(BATCH_ID)
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.ml.regressors import LINEAR
 from spendcast.ml.training import predict
 from spendcast.operators.quality import hourly_health
-from spendcast.schemas import CUSTOMER, EVENT, MESSAGE, SILVER_EVENT
+from spendcast.schemas import CUSTOMER, EVENT, MESSAGE
 from spendcast.sources.incremental import BATCH_ID, AppendTable, UpsertTable
 from spendcast.sources.models import load_models
+from spendcast.sources.silver import SilverTable
 from spendcast.sources.tables import stream_scan
 from spendcast.sources.topics import Topic, read_event_stream
-from spendcast.streaming.activity import ACTIVITY, upsert_activity
+from spendcast.streaming.activity import activity_table, upsert_activity
 from spendcast.streaming.medallion import Lake, bronze_ingest, run_medallion, silver_clean
 from spendcast.streaming.runner import DRAIN, StreamOptions, write_stream_table
 from spendcast.streaming.state import DEFAULT_LATENESS
@@ -41,9 +42,9 @@ def clean_silver(
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Append every valid event of a topic to a silver table, typed and once."""
-    silver, messages = AppendTable(spark, table, SILVER_EVENT), read_event_stream(spark, topic)
+    silver, messages = SilverTable(spark, table), read_event_stream(spark, topic)
     silver_clean(messages, silver, checkpoint, lateness, options).awaitTermination()
-    return silver.read().drop(BATCH_ID)
+    return silver.read().drop(BATCH_ID, "event_date")
 
 
 def stream_layers(
@@ -76,7 +77,7 @@ def track_activity(
     spark: SparkSession, events: str, table: str, checkpoint: str, options: StreamOptions = DRAIN
 ) -> DataFrame:
     """Keep each customer's running activity and spending current as event files arrive."""
-    customers = UpsertTable(spark, table, ACTIVITY, keys=("user_id",))
+    customers = activity_table(spark, table)
     arriving = stream_scan(spark, events, EVENT)
     upsert_activity(arriving, customers, checkpoint, options).awaitTermination()
     return customers.read()

@@ -3,8 +3,9 @@
 import logging
 import operator
 import secrets
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -18,10 +19,11 @@ from spendcast.ml.explanation import feature_importances
 from spendcast.ml.forecasting import forecast_spending, out_of_time_scores
 from spendcast.ml.regressors import MODEL_TYPES, regressors
 from spendcast.ml.samples import train_test_split, usable_rows
-from spendcast.ml.training import fit_models, holdout_scores, predict_each
+from spendcast.ml.training import fit_models, holdout_scores, predict, predict_each
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.comparison import DISPLAY_FACTOR, metrics_long, run_results, scale_errors
 from spendcast.operators.diagnostics import regression_metrics, residuals
+from spendcast.operators.timeline import PAST_PCT
 from spendcast.schemas import CUSTOMER, EVENT, FEATURE_COLUMNS, LABEL, MODEL_RUN, SCORE
 from spendcast.session import run_concurrently
 from spendcast.sources.models import load_models, save_models
@@ -51,8 +53,8 @@ def train_and_compare(
 ) -> DataFrame:
     """Fit the five regressors on 80% of the customers and compare them on the rest.
 
-    Leaves the models, their importances, their test residuals, the run log and the comparison CSV
-    under ``output``, laid out as ``Reports`` reads them.
+    Leaves the models, their importances, their test residuals and charts, the run log and the
+    comparison CSV under ``output``, laid out as ``Reports`` reads them.
     """
     table = checked_scan(spark, customers, f"{CUSTOMER}, `{label}` double", fmt)
     labelled = table.withColumnRenamed(label, LABEL)
@@ -64,36 +66,42 @@ def fit_and_report(
     reports: Reports,
     display_factor: float = DISPLAY_FACTOR,
     experiment: str = DEFAULT_EXPERIMENT,
+    features: Sequence[str] = FEATURE_COLUMNS,
 ) -> Training:
-    """The work of ``train_and_compare``. A run is logged only once its model is saved."""
+    """The work of ``train_and_compare``. A run is logged only once its model is saved and linked.
+
+    With fewer ``features`` the customers stay the same, so that the runs can be compared.
+    """
     spark, started_at = customers.sparkSession, datetime.now(UTC)
     train, test = train_test_split(usable_rows(customers))
-    models = fit_models(train, regressors())
+    models = fit_models(train, regressors(), features)
+    runs = [(secrets.randbits(63), model_type, started_at) for model_type in models]
+    runs = small_table(spark, runs, MODEL_RUN)
+
+    def save_and_link() -> None:
+        reports.model_links.write(runs, save_models(spark, models, reports.models_path))
 
     importances = feature_importances(spark, models)
-    held_out = residuals(holdout_scores(models, test))
     steps = [
-        lambda: save_models(spark, models, reports.models_path),
-        lambda: write_table(importances, reports.importances_path, ["model_type"]),
-        lambda: write_table(held_out, reports.residuals_path, ["model_type"]),
+        partial(reports.write_residuals, residuals(holdout_scores(models, test))),
         train.count,
+        save_and_link,
+        partial(write_table, importances, reports.importances_path, ["model_type"]),
     ]
-    _, _, scores, train_rows = run_concurrently(spark, operator.call, steps)
+    scores, train_rows, *_ = run_concurrently(spark, operator.call, steps)
 
-    runs = [(secrets.randbits(63), model_type, started_at) for model_type in models]
-    errors = (
-        small_table(spark, runs, MODEL_RUN)
-        .join(regression_metrics(scores, by=["model_type"]), "model_type", "left")
-        .select(
-            *RUN_COLUMNS,
-            F.lit(train_rows).cast("bigint").alias("train_rows"),
-            F.coalesce("scored_rows", F.lit(0)).alias("test_rows"),
-            *METRICS,
-        )
+    errors = runs.join(regression_metrics(scores, by=["model_type"]), "model_type", "left").select(
+        *RUN_COLUMNS,
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
+        F.coalesce("scored_rows", F.lit(0)).alias("test_rows"),
+        *METRICS,
     )
     results = write_table(scale_errors(errors, display_factor), reports.results_path)
-    log_runs(metrics_long(results, RUN_COLUMNS), reports.runs_path, experiment)
-    write_results_csv(results, reports.comparison_path)
+    steps = [
+        partial(log_runs, metrics_long(results, RUN_COLUMNS), reports.runs_path, experiment),
+        partial(write_results_csv, results, reports.comparison_path),
+    ]
+    run_concurrently(spark, operator.call, steps)
     return Training(models, results.drop("run_id", "started_at"))
 
 
@@ -111,10 +119,55 @@ def score_customers(
     return write_table(with_predictions(table, load_models(spark, models, MODEL_TYPES)), output)
 
 
-def forecast(spark: SparkSession, events: str, output: str, fmt: str = "parquet") -> DataFrame:
+def score_with_run(
+    spark: SparkSession,
+    customers: str,
+    training: str,
+    run_id: int,
+    output: str,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Replace the table of predictions by the model of one run in a training folder's log."""
+    model = Reports(spark, training).run_model(run_id)
+    return write_table(predict(model, checked_scan(spark, customers, CUSTOMER, fmt)), output)
+
+
+def reproduce_runs(
+    customers: DataFrame, reports: Reports, experiment: str = DEFAULT_EXPERIMENT
+) -> DataFrame:
+    """Score the held-out customers again with the model of every logged run.
+
+    Beside each ``prediction`` stand the run's ``logged_rmse`` and its ``training_no``, which
+    counts the trainings in the folder from 1.
+    """
+    spark, (_, test) = reports.spark, train_test_split(usable_rows(customers))
+    errors = read_run_log(spark, reports.runs_path, experiment).where(F.col("metric") == "rmse")
+    runs = errors.join(reports.model_links.read().select("run_id", "version"), "run_id").collect()
+    if not runs:
+        raise ValueError(f"No run of {experiment} has a model under {reports.root}")
+    models = run_concurrently(spark, reports.run_model, [run.run_id for run in runs])
+    scored = predict_each({f"run_{run.run_id}": model for run, model in zip(runs, models)}, test)
+    per_run = [
+        F.struct(
+            F.lit(run.version).alias("training_no"),
+            F.lit(run.model_type).alias("model_type"),
+            "user_id",
+            F.lit(run.run_id).cast("bigint").alias("run_id"),
+            LABEL,
+            F.col(f"run_{run.run_id}").alias("prediction"),
+            F.lit(run.metric_value).cast("double").alias("logged_rmse"),
+        )
+        for run in runs
+    ]
+    return scored.select(F.inline(F.array(*per_run)))
+
+
+def forecast(
+    spark: SparkSession, events: str, output: str, past_pct: int = PAST_PCT, fmt: str = "parquet"
+) -> DataFrame:
     """Replace the table of what every customer is expected to spend in the coming period."""
     complete = drop_incomplete(checked_scan(spark, events, EVENT, fmt))
-    return write_table(forecast_spending(complete), output)
+    return write_table(forecast_spending(complete, past_pct), output)
 
 
 def backtest(spark: SparkSession, events: str, output: str, fmt: str = "parquet") -> DataFrame:

@@ -7,9 +7,8 @@ gives the nodes, predictions and errors of all shallower trees.
 
 import math
 from collections import defaultdict
-from itertools import accumulate
 
-from pyspark.ml.regression import DecisionTreeRegressionModel
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ def search_depths(customers: DataFrame, max_depth: int = 8) -> DataFrame:
     tree = model.stages[-1]
     placed = tree.transform(with_scaled_vector(model, rows), {tree.leafCol: "leaf"})
     leaves = label_moments(placed, "role", "leaf")
-    paths = _leaf_paths(tree, max_depth)
+    paths = _leaf_paths(tree._java_obj.rootNode(), max_depth)
 
     def size(role: str) -> int:
         return sum(part.rows for (its_role, _), part in leaves.items() if its_role == role)
@@ -79,15 +78,12 @@ def search_depths(customers: DataFrame, max_depth: int = 8) -> DataFrame:
     return small_table(customers.sparkSession, results, DEPTH_RESULT)
 
 
-def _leaf_paths(tree: DecisionTreeRegressionModel, bits: int) -> list[int]:
-    """Each leaf's way down from the root, left 0 and right 1, padded with zeros to ``bits`` bits.
+def _leaf_paths(node: JavaObject, bits: int) -> list[int]:
+    """Each leaf's way down from ``node``, left 0 and right 1, padded with zeros to ``bits`` bits.
 
-    The tree's description lists its leaves from left to right, indented by their depth. In that
-    order, each path is the one before plus the share of all paths that the leaf before covers.
+    The leaves come from left to right, which is how a tree numbers them.
     """
-    lines = tree.toDebugString.splitlines()
-    depths = [line.index("Predict:") - 2 for line in lines if "Predict:" in line]
-    *paths, covered = accumulate((2 ** (bits - depth) for depth in depths), initial=0)
-    if covered != 2**bits:
-        raise RuntimeError("The tree's description doesn't have the expected layout")
-    return paths
+    if node.getClass().getSimpleName() == "LeafNode":
+        return [0]
+    left, right = (_leaf_paths(child, bits - 1) for child in (node.leftChild(), node.rightChild()))
+    return [*left, *(2 ** (bits - 1) + path for path in right)]

@@ -14,7 +14,7 @@ from spendcast.ml.regressors import LINEAR, linear_regression, regressors
 from spendcast.ml.samples import train_test_split
 from spendcast.ml.training import compare_models, fit_models, fit_pipeline, predict
 from spendcast.operators.features import customer_features, feature_table
-from spendcast.operators.timeline import time_span
+from spendcast.operators.timeline import PAST_PCT, time_span, time_split
 from spendcast.schemas import FEATURE_COLUMNS, LABEL, TARGET
 from spendcast.sources.scratch import materialize
 
@@ -39,24 +39,31 @@ def out_of_time_scores(events: DataFrame) -> DataFrame:
     return scored.select("user_id", LABEL, "prediction")
 
 
-def forecast_spending(events: DataFrame) -> DataFrame:
-    """Expected spending in the coming period, 100-120, of every customer active in 20-100.
+def forecast_spending(events: DataFrame, past_pct: int = PAST_PCT) -> DataFrame:
+    """Every customer's expected spending in the coming period; by default that is 100-120.
 
-    The five regressors learn from behaviour in 0-80 and spending in 80-100. The one with the
-    least error on held-out customers makes the forecast; without any, the linear one does.
+    The five regressors learn from behaviour up to ``past_pct`` and spending after it. The one with
+    the least error on held-out customers makes the forecast; without any, the linear one does. It
+    is given the last ``past_pct`` percent of time. A customer with no event in that window has
+    ``is_active`` false, and is forecast from their older events.
     """
     span = time_span(events)
-    known = materialize(_labelled(feature_table(events, span.point(80))), "forecast-training")
+    known = _labelled(feature_table(events, span.point(past_pct)))
+    known = materialize(known, "forecast-training")
     train, test = train_test_split(known)
     models = fit_models(train, regressors())
     best = compare_models(models, test).orderBy("rmse", "model_type").first()
     model_type, error = (best.model_type, best.rmse) if best else (LINEAR, None)
 
     now = span.point(100)
-    customers = customer_features(events.where(F.col("event_ts") >= span.point(20)), now)
+    older, recent = time_split(events, span.point(100 - past_pct))
+    active = customer_features(recent, now).withColumn("is_active", F.lit(True))
+    lapsed = customer_features(older, now).join(active, "user_id", "left_anti")
+    customers = active.union(lapsed.withColumn("is_active", F.lit(False)))
     return predict(models[model_type], customers).select(
         "user_id",
         utc_date(now).alias("as_of_date"),
+        "is_active",
         F.col("prediction").alias("expected_spending"),
         F.lit(model_type).alias("model_type"),
         F.lit(error).cast("double").alias("holdout_rmse"),

@@ -1,6 +1,7 @@
 """Fitting pipelines of assembler, scaler and regressor, and applying them."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -21,7 +22,7 @@ from spendcast.ml.samples import NoTrainingRows, arrange_for_trees
 from spendcast.operators.diagnostics import regression_metrics
 from spendcast.schemas import FEATURE_COLUMNS, LABEL
 from spendcast.session import cached, run_concurrently
-from spendcast.sources.scratch import cut_lineage
+from spendcast.sources.scratch import checkpointed
 
 INDEPENDENT_VECTOR = "independent_features"
 
@@ -44,10 +45,9 @@ def fit_models(
         scaling = standardize(rows, features)
         slicer = _redundancy_slicer(scaling, rows) if any(linear) else None
         scaled = scaling.transform(rows).select(SCALED_VECTOR, LABEL)
-        if not all(linear):
-            scaled = cut_lineage(scaled)
-        fit = partial(_fit_stages, scaled, slicer)
-        fitted = run_concurrently(train.sparkSession, fit, estimators.values())
+        with nullcontext(scaled) if all(linear) else checkpointed(scaled) as examples:
+            fit = partial(_fit_stages, examples, slicer)
+            fitted = run_concurrently(train.sparkSession, fit, estimators.values())
     pipelines = (PipelineModel([*scaling.stages, *stages]) for stages in fitted)
     return dict(zip(estimators, pipelines))
 

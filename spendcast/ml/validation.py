@@ -17,6 +17,8 @@ from spendcast.operators.comparison import stack_results
 from spendcast.session import run_concurrently
 from spendcast.sources.tables import empty_table, small_table
 
+# A fold that is being fitted holds a cached and a checkpointed copy of its training rows.
+_FOLDS_AT_ONCE = 2
 FOLD_RESULT = (
     "model_type string, fold_no int, test_rows bigint, baseline_rmse double, rmse double, "
     "mae double"
@@ -51,7 +53,7 @@ def cross_validate(
         )
 
     spark = customers.sparkSession
-    results = run_concurrently(spark, evaluate, labels)
+    results = run_concurrently(spark, evaluate, labels, _FOLDS_AT_ONCE)
     return stack_results([empty_table(spark, FOLD_RESULT), *results])
 
 

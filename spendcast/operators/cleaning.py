@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.money import amount
+from spendcast.functions.utc import utc_date
+from spendcast.operators.lookups import possibly_among
 from spendcast.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
 
+# Beyond this many dates, naming them would skip too little of a table to be worth it.
+_MAX_LISTED_DATES = 1_000
+
 
 def is_complete(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
     """Whether none of the required columns is null. Empty text is a value."""
@@ -46,6 +51,29 @@ def unseen_events(loads: DataFrame, stored: DataFrame) -> DataFrame:
     return merged.where(~F.col("is_known")).drop("is_known")
 
 
+def events_not_in_silver(events: DataFrame, silver: DataFrame) -> DataFrame:
+    """The distinct events of a stored table that ``silver`` lacks.
+
+    Of silver, only the dates that ``events`` touch are read, and only likely copies are shuffled.
+    """
+    dates = events.select(utc_date("event_ts")).distinct().take(_MAX_LISTED_DATES + 1)
+    if len(dates) <= _MAX_LISTED_DATES:
+        silver = silver.where(F.col("event_date").isin([date for (date,) in dates]))
+    likely_copies = possibly_among(silver, events, EVENT_COLUMNS)
+    return unseen_events(events.withColumn("load_no", F.lit(0)), likely_copies).drop("first_load")
+
+
+def as_stored_silver(events: DataFrame) -> DataFrame:
+    """Add ``amount`` and ``event_date``, and give each task one stretch of time, in order.
+
+    Filters on time or date then skip whole files. A busy instant is split by customer and item.
+    """
+    order = ["event_ts", "user_id", "item_id", "invoice_id"]
+    ordered = events.select(*EVENT_COLUMNS).repartitionByRange(*order)
+    dated = line_amount(ordered).withColumn("event_date", utc_date("event_ts"))
+    return dated.sortWithinPartitions("event_ts")
+
+
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Events stored more than once, with the first and last load that brought a copy."""
     copies = events.groupBy(*EVENT_COLUMNS).agg(

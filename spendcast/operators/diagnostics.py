@@ -7,7 +7,7 @@ of the rows, so no step gathers a run in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions import metrics
@@ -19,6 +19,7 @@ from spendcast.schemas import LABEL
 
 RUN = ("run_id",)
 SCATTER_POINTS = 5000
+RESIDUAL_CHARTS = ("scatter", "diagonal", "histogram", "density")
 RESIDUAL_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 
@@ -86,6 +87,33 @@ def residual_density(scores: DataFrame, by: Sequence[str] = RUN, points: int = 1
     return curve.withColumnRenamed("at", "residual_at")
 
 
+def chart_points(scores: DataFrame, chart: str, by: Sequence[str] = RUN) -> DataFrame:
+    """One of the ``RESIDUAL_CHARTS`` as numbered points ``x`` and ``y``, a few thousand at most.
+
+    ``scatter``: actual against predicted for a draw of customers, in order of ``user_id``.
+    ``diagonal``: its two ends. ``histogram``: midpoints and counts. ``density``: the curve.
+    """
+
+    def points(rows: DataFrame, number: Column | str, x: Column | str, y: str) -> DataFrame:
+        user = "user_id" if chart == "scatter" else F.lit(None).cast("string")
+        chosen = rows.select(*by, F.lit(chart), number, user, x, F.col(y).cast("double"))
+        return chosen.toDF(*by, "chart", "point_no", "user_id", "x", "y")
+
+    if chart == "scatter":
+        sample = sample_per_group(usable_scores(scores), by, "user_id", SCATTER_POINTS)
+        number = F.row_number().over(Window.partitionBy(*by).orderBy("user_id")) - 1
+        return points(sample, number, LABEL, "prediction")
+    if chart == "diagonal":
+        ends = F.posexplode(F.array("line_low", "line_high")).alias("point_no", "end")
+        return points(identity_line(scores, by).select(*by, ends), "point_no", "end", "end")
+    if chart == "histogram":
+        middle = (F.col("bin_low") + F.col("bin_high")) / 2
+        return points(residual_histogram(scores, by), "bin_no", middle, "residual_count")
+    if chart == "density":
+        return points(residual_density(scores, by), "point_no", "residual_at", "density")
+    raise ValueError(f"A chart is one of {RESIDUAL_CHARTS}, not {chart!r}")
+
+
 def residual_quantiles(
     scores: DataFrame, by: Sequence[str] = RUN, percentiles: Sequence[int] = RESIDUAL_PERCENTILES
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.utc import HOUR, floor_time, utc_date, utc_hour
 from spendcast.operators.cleaning import is_complete
 from spendcast.operators.distributions import histogram
+from spendcast.operators.lookups import attach_summary
 from spendcast.schemas import EVENT_COLUMNS
 
 
@@ -101,6 +102,46 @@ def report_sections(events: DataFrame) -> DataFrame:
     return _sum_parts(totals.select(F.inline(F.array(F.struct(*totals.columns), one_type))))
 
 
+def report_charts(report: DataFrame, bins: int = 20) -> DataFrame:
+    """The ``hourly``, ``event_type`` and ``activity`` charts, from ``report_sections`` alone.
+
+    Each row has a ``label``, its count ``n`` and its ``share`` of the chart. Activity is users per
+    equal-width bin of their events, with ``bin_low`` and ``bin_high``. A missing section gives no
+    chart.
+    """
+    section, events, low, high = map(F.col, ("section", "events", "low", "high"))
+    activity = report.where(section == "activity")
+    activity = activity.select(F.col("label").try_cast("long").alias("events"), "n")
+    limits = activity.agg(F.min(events).alias("low"), F.max(events).alias("high"))
+    place = F.least(F.expr(f"{bins} * (events - low) div greatest(high - low, 1)"), F.lit(bins - 1))
+    users = [F.sum(F.when(place == number, F.col("n")).otherwise(0)) for number in range(bins)]
+    number = F.col("bin_no")
+    binned = (
+        attach_summary(activity, limits, ())
+        .groupBy(low, high)
+        .agg(F.array(*users).alias("users"))
+        .select(low, high, F.posexplode("users").alias("bin_no", "n"))
+        .where((high > low) | (number == 0))
+        .select(
+            F.lit("activity").alias("section"),
+            number.cast("string").alias("label"),
+            "n",
+            (low + number * (high - low) / bins).alias("bin_low"),
+            (low + (number + 1) * (high - low) / bins).alias("bin_high"),
+        )
+    )
+    counted = report.where(section.isin("hourly", "event_type"))
+    totals = report.groupBy(section).agg(F.sum("n").alias("total"))
+    return attach_summary(binned.unionByName(counted, True), totals, ["section"]).select(
+        section.alias("chart"),
+        "label",
+        "n",
+        (F.col("n") / F.col("total")).alias("share"),
+        "bin_low",
+        "bin_high",
+    )
+
+
 def _calendar_parts(events: DataFrame) -> DataFrame:
     nulls = [F.count_if(F.col(name).isNull()).alias(f"no_{name}") for name in EVENT_COLUMNS]
     hours = events.groupBy(floor_time("event_ts", HOUR).alias("hour"), "event_type")

@@ -1,13 +1,15 @@
-"""Giving every row a summary of its group, without sending a large group to one task."""
+"""Looking rows up in another table, without shuffling all of them or overloading one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS = 64
+# A Bloom filter has at most 2**20 words of 64 bits, however many keys go into it.
+_FILTER_ADDRESS_BITS = 20
 
 
 def attach_summary(
@@ -34,3 +36,21 @@ def attach_summary(
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in ``wanted``, and a few others, without shuffling them.
+
+    This is a broadcast Bloom filter of bounded size, to run before an exact join or aggregation.
+    Up to a million keys, it lets through about one in a thousand other rows. Nulls are equal.
+    """
+    digest = F.xxhash64(*keys)
+
+    def bit(number: int) -> Column:
+        place = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.shiftrightunsigned(digest, 64 - _FILTER_ADDRESS_BITS), bit(0).bitwiseOR(bit(1))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")

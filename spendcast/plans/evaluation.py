@@ -59,12 +59,16 @@ def comparison_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's comparison chart, one row per model and metric, from fresh reports."""
-    return _fresh_reports(spark, data_dir).comparison_chart()
+    output = scratch_folder(spark, "reports")
+    reports = dashboard.refresh_dashboard(spark, *_scores_and_runs(data_dir), output)
+    return reports.comparison_chart()
 
 
 def list_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the dashboard's model selector: the models that have a stored report."""
-    return _fresh_reports(spark, data_dir).model_types()
+    reports = dashboard.Reports(spark, scratch_folder(spark, "reports"))
+    dashboard.export_comparison(spark, *_scores_and_runs(data_dir), reports.comparison_path)
+    return reports.model_types()
 
 
 def experiment_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +82,3 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores_and_runs(data_dir: str) -> tuple[str, str]:
     return shop_path(data_dir, "holdout_scores"), shop_path(data_dir, "model_runs")
-
-
-def _fresh_reports(spark: SparkSession, data_dir: str) -> dashboard.Reports:
-    output = scratch_folder(spark, "reports")
-    return dashboard.refresh_dashboard(spark, *_scores_and_runs(data_dir), output)

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.jobs.dashboard import Reports
 from spendcast.jobs.exploration import summarize_active_users, write_eda_report
 from spendcast.operators import exploration, sketches
+from spendcast.operators.cleaning import dedup_events, drop_incomplete
 from spendcast.sources.scratch import scratch_folder
 from spendcast.sources.shop import shop_path, shop_table
+from spendcast.sources.tables import write_table
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +17,14 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_eda_report(spark, shop_path(data_dir, "event_history"), report)
 
 
+def dashboard_eda_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's three exploration charts, read from the stored report on clean events."""
+    reports = Reports(spark, scratch_folder(spark, "reports"))
+    clean = dedup_events(drop_incomplete(_history(spark, data_dir)))
+    write_table(exploration.report_sections(clean), reports.eda_path, ["section"])
+    return reports.eda_charts()
+
+
 def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, unique users, types, items and events, and the time span."""
     return exploration.basic_stats(_history(spark, data_dir))

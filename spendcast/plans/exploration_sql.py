@@ -77,3 +77,17 @@ UNION ALL SELECT 'event_type', event_type, event_count FROM ({EVENT_TYPE_DISTRIB
 UNION ALL SELECT 'activity', CAST(event_count AS VARCHAR), count(*) FROM ({USER_ACTIVITY})
     GROUP BY event_count
 """
+
+EDA_CHARTS = f"""
+WITH silver AS (SELECT DISTINCT {EVENT_COLUMNS} FROM ({COMPLETE_EVENTS})), charts AS (
+    WITH event_history AS (SELECT * FROM silver)
+    SELECT 'activity' AS chart, CAST(bin_no AS VARCHAR) AS label, user_count AS n, bin_low, bin_high
+    FROM ({USER_ACTIVITY_HISTOGRAM})
+    UNION ALL
+    SELECT 'hourly', strftime(hour_start, '%Y-%m-%d %H'), event_count, NULL, NULL
+    FROM ({HOURLY_TRAFFIC})
+    UNION ALL
+    SELECT 'event_type', event_type, event_count, NULL, NULL FROM ({EVENT_TYPE_DISTRIBUTION})
+)
+SELECT chart, label, n, n / sum(n) OVER (PARTITION BY chart) AS share, bin_low, bin_high FROM charts
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.jobs import layers
 from spendcast.jobs.message_log import log_messages
+from spendcast.jobs.open_formats import layers_in_format
 from spendcast.operators.cleaning import drop_incomplete, duplicate_events, line_amount
 from spendcast.schemas import EVENT_COLUMNS
 from spendcast.sources.scratch import scratch_folder
@@ -27,6 +28,18 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.backfill_silver(spark, _history(data_dir), shop_topic(data_dir), output)
 
 
+def backfill_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a backfill up to the topic's last day and a stream of the whole topic."""
+    root = scratch_folder(spark, "handover")
+    locations = f"{root}/silver", f"{root}/checkpoint"
+    return layers.backfill_then_stream(spark, _history(data_dir), shop_topic(data_dir), *locations)
+
+
+def layers_in_chosen_format(spark: SparkSession, data_dir: str, fmt: str = "orc") -> DataFrame:
+    """An audit of bronze, silver, gold and the feature table, all stored in another format."""
+    return layers_in_format(spark, shop_topic(data_dir), scratch_folder(spark, "lake"), fmt)
+
+
 def silver_merge_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging the loads one by one, with the load that first brought each event."""
     output = scratch_folder(spark, "silver-merged")

@@ -1,13 +1,16 @@
 """The results of the silver and gold queries, stated in DuckDB SQL."""
 
+from spendcast.plans.features_sql import TOPIC_FEATURE_TABLE
 from spendcast.plans.shared_sql import (
     AMOUNT,
     COMPLETE_EVENTS,
     EVENT_COLUMNS,
     HISTORY,
+    MESSAGES,
     TOPIC_EVENTS,
     VALID_MESSAGES,
 )
+from spendcast.plans.streams_sql import EVENTS_PER_MINUTE
 
 EVENTS_WITH_AMOUNT = f"SELECT {EVENT_COLUMNS}, {AMOUNT} AS amount FROM ({COMPLETE_EVENTS})"
 
@@ -21,6 +24,33 @@ SELECT *, {AMOUNT} AS amount, CAST(event_ts AS DATE) AS event_date
 FROM (SELECT {EVENT_COLUMNS} FROM ({COMPLETE_EVENTS}) UNION {TOPIC_EVENTS})
 """
 
+HANDED_OVER_SILVER = f"""
+WITH arrivals AS (
+    SELECT {EVENT_COLUMNS}, true AS is_early FROM ({COMPLETE_EVENTS})
+    UNION ALL
+    SELECT {EVENT_COLUMNS}, broker_ts < (SELECT date_trunc('day', max(broker_ts)) FROM ({MESSAGES}))
+    FROM ({VALID_MESSAGES})
+)
+SELECT {EVENT_COLUMNS}, {AMOUNT} AS amount, CAST(event_ts AS DATE) AS event_date,
+    CASE WHEN bool_or(is_early) THEN 'backfill' ELSE 'stream' END AS stored_by
+FROM arrivals GROUP BY {EVENT_COLUMNS}
+"""
+
+LAYER_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS row_count,
+        CAST(coalesce(sum({events}), 0) AS BIGINT) AS event_count,
+        min({time}) AS first_ts, max({time}) AS last_ts
+    FROM ({rows})
+    """
+    for name, rows, events, time in [
+        ("bronze", MESSAGES, "1", "broker_ts"),
+        ("silver", TOPIC_EVENTS, "1", "event_ts"),
+        ("gold", EVENTS_PER_MINUTE, "event_count", "window_start"),
+        ("feature_table", TOPIC_FEATURE_TABLE, "total_interactions", "CAST(NULL AS TIMESTAMP)"),
+    ]
+)
+
 MERGED_SILVER = f"""
 SELECT {EVENT_COLUMNS}, min(load_no) AS first_load FROM ({COMPLETE_EVENTS}) GROUP BY ALL
 """

@@ -21,7 +21,6 @@ from spendcast.sources.models import load_models, save_models
 from spendcast.sources.scratch import scratch_folder
 from spendcast.sources.shop import shop_path, shop_table
 from spendcast.sources.tables import write_table
-from spendcast.streaming.replay import state_partitions_for
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +32,7 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage from the CSV exports on: each customer's features and five predictions."""
     exports = shop_path(data_dir, "export_lines")
-    partitions = state_partitions_for(spark, exports)
-    return run_everything(spark, exports, scratch_folder(spark, "shop"), "lines", partitions)
+    return run_everything(spark, exports, scratch_folder(spark, "shop"), "lines")
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +114,21 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.drop(*FEATURE_COLUMNS, LABEL)
 
 
+def logged_run_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on five features and then on seven, and reproduce every run from its logged id."""
+    customers, reports = _customers(spark, data_dir), Reports(spark, scratch_folder(spark, "runs"))
+    for features in (FEATURE_COLUMNS[:5], FEATURE_COLUMNS):
+        training.fit_and_report(customers, reports, features=features)
+    return training.reproduce_runs(customers, reports)
+
+
+def dashboard_residual_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scatter plot, diagonal, histogram and density, as training stored them."""
+    reports = Reports(spark, scratch_folder(spark, "training"))
+    training.fit_and_report(_customers(spark, data_dir), reports)
+    return reports.residual_charts()
+
+
 def boosting_round_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error along twenty boosted trees, to see whether five are enough."""
     return validation.boosting_errors(_customers(spark, data_dir))

@@ -41,13 +41,13 @@ def medallion_stream(
 def stream_late_event_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a ten-minute watermark accepts when the history arrives load by load."""
     history, root = shop_table(spark, data_dir, "event_history"), scratch_folder(spark, "timely")
-    return loads.accept_timely_events(history, root)
+    return loads.accept_timely_events(history, root, options=_sized_for_a_load(spark, data_dir))
 
 
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts per minute and event type when the history arrives load by load."""
     history, root = shop_table(spark, data_dir, "event_history"), scratch_folder(spark, "minutes")
-    return loads.count_closed_minutes(history, root)
+    return loads.count_closed_minutes(history, root, options=_sized_for_a_load(spark, data_dir))
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,9 @@ def _new_sink(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 def _sized_for(spark: SparkSession, data_dir: str, name: str) -> StreamOptions:
     return StreamOptions(state_partitions=state_partitions_for(spark, shop_path(data_dir, name)))
+
+
+def _sized_for_a_load(spark: SparkSession, data_dir: str) -> StreamOptions:
+    batches = shop_table(spark, data_dir, "event_history").select("load_no").distinct().count()
+    partitions = state_partitions_for(spark, shop_path(data_dir, "event_history"), batches)
+    return StreamOptions(state_partitions=partitions)

@@ -50,6 +50,7 @@ EVENT = (
 )
 LOADED_EVENT = f"load_no int, {EVENT}"
 SILVER_EVENT = f"{EVENT}, amount decimal(29,4)"
+STORED_SILVER = f"{SILVER_EVENT}, event_date date"
 CUSTOMER = (
     "user_id string, total_interactions bigint, unique_items_viewed bigint, "
     "active_days_count bigint, recency_days bigint, avg_daily_activity double, "

@@ -9,7 +9,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 5
+# Spark's default Parquet timestamps carry no statistics, so time filters could skip nothing.
+WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 JOB_SETTINGS = {
+    **WRITE_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # A whole run has far more distinct stages than the hundred that Spark keeps compiled.
@@ -58,12 +61,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 
     Model fits are long chains of short jobs; alone, each leaves the cluster idle between jobs.
+    The write defaults hold throughout, so that no action takes them away from under another.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    defaults = unless_set(spark, WRITE_DEFAULTS)
+    with session_settings(spark, defaults), ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

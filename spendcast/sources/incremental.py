@@ -62,6 +62,10 @@ class AppendTable:
         if not self.holds(batch_id):
             with folders.atomic_folder(self.spark, self.path, self._folder(batch_id)) as staged:
                 write_files(rows.drop(self.batch_column), staged)
+                self.before_commit(batch_id)
+
+    def before_commit(self, batch_id: int) -> None:
+        """The moment when ``write`` has a batch's files complete and has yet to show them."""
 
     def stage(self, rows: DataFrame) -> list[StagedBatch]:
         """Write every batch of ``rows`` that the table lacks in one pass, for ``commit``."""
@@ -108,7 +112,7 @@ class AppendTable:
         return self.spark.read.parquet(f"{self.path}/{self._folder(batch_ids[-1])}").columns
 
     def stream(self) -> DataFrame:
-        """The present and future batches as a stream."""
+        """The present and future batches as a stream, which takes each of them whole."""
         folders.create(self.spark, self.path)
         return stream_scan(self.spark, self.path, self._numbered_schema)
 
@@ -126,6 +130,7 @@ class UpsertTable:
 
     A batch stores only the rows that it changes, so its cost doesn't grow with the table. After
     ``max_batches`` of them the whole table is written as a new version, which keeps reads short.
+    In the ``additive`` columns a batch holds increments, so it never has to read the table.
     """
 
     spark: SparkSession
@@ -133,6 +138,7 @@ class UpsertTable:
     schema: str
     keys: tuple[str, ...]
     max_batches: int = 16
+    additive: tuple[str, ...] = ()
 
     def batch_ids(self) -> list[int]:
         """The numbers of all batches that have been applied, in ascending order."""
@@ -168,9 +174,12 @@ class UpsertTable:
         rows = changes.read()
         columns = [name for name in rows.columns if name != BATCH_ID]
         if len(changes.batch_ids()) > 1:
-            values = [name for name in columns if name not in self.keys]
-            newest = [F.max_by(name, BATCH_ID).alias(name) for name in values]
-            rows = rows.groupBy(*self.keys).agg(*newest)
+            values = [
+                (F.sum(name) if name in self.additive else F.max_by(name, BATCH_ID)).alias(name)
+                for name in columns
+                if name not in self.keys
+            ]
+            rows = rows.groupBy(*self.keys).agg(*values)
         return rows.select(columns)
 
     def _changes(self, version: int | None = None) -> AppendTable:

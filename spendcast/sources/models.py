@@ -7,13 +7,17 @@ from pyspark.sql import SparkSession
 
 from spendcast.session import run_concurrently
 from spendcast.sources import folders
-from spendcast.sources.tables import new_version, version_path
+from spendcast.sources.tables import new_version, table_versions, version_path
 
 
-def save_models(spark: SparkSession, models: Mapping[str, PipelineModel], root: str) -> None:
-    """Save each pipeline, with its feature order and scaling, as ``model_<name>``."""
+def save_models(spark: SparkSession, models: Mapping[str, PipelineModel], root: str) -> int:
+    """Save each pipeline, with its feature order and scaling, as ``model_<name>`` of a new version.
+
+    Returns that version.
+    """
     with new_version(spark, root) as staged:
         run_concurrently(spark, lambda name: models[name].save(f"{staged}/model_{name}"), models)
+    return table_versions(spark, root)[-1]
 
 
 def load_models(

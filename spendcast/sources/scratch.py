@@ -35,6 +35,7 @@ def store_at(rows: DataFrame, path: str) -> DataFrame:
 class Workspace:
     """The scratch tables of one computation."""
 
+    spark: SparkSession
     root: str
 
     def path(self, purpose: str) -> str:
@@ -43,7 +44,9 @@ class Workspace:
 
     def store(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Compute ``rows`` once into a table that lasts as long as the workspace."""
-        return store_at(rows, self.path(purpose))
+        path = self.path(purpose)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -51,18 +54,29 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """A new scratch folder, removed after the block. Results must be stored outside it."""
     root = scratch_folder(spark, purpose)
     try:
-        yield Workspace(root)
+        yield Workspace(spark, root)
     finally:
-        file_system, location = locate(spark, root)
-        file_system.delete(location, True)
+        _remove(spark, root)
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows``. Unlike a scratch table, this keeps their partitions and their order."""
-    context, root = rows.sparkSession.sparkContext, _shared_root(rows.sparkSession)
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint ``rows`` for the block. Unlike a table, this keeps their partitions and order."""
+    spark = rows.sparkSession
+    context, root = spark.sparkContext, _shared_root(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    own_files = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    try:
+        yield saved
+    finally:
+        _remove(spark, own_files)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

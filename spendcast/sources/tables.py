@@ -14,17 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendcast.session import session_settings, unless_set
+from spendcast.session import WRITE_DEFAULTS, session_settings, unless_set
 from spendcast.sources import folders
 
 VERSION = "version"
-FILE_FORMATS = ("parquet", "orc", "json", "text")
-
-# Spark's default Parquet timestamps carry no statistics, so time filters could skip nothing.
-_WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# A stream works off a backlog in bounded batches, large enough to keep every core busy.
-_MIN_BATCH_BYTES = 16 * 2**30
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -100,17 +94,18 @@ def stream_scan(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a file, or the present and future files of a folder, as a stream."""
+    """Read a file, or the present and future files of a folder, as a stream.
+
+    A micro-batch takes every file that is waiting. A limit on its size would move a watermark
+    between files that were delivered together, so only ``options`` can ask for one.
+    """
     folders.require(spark, path, "input")
     # By default Spark ignores a file that is a week older than the newest, as a copy can be.
     settings = {"maxFileAge": "36500d", **(options or {})}
-    if "maxFilesPerTrigger" not in settings:
-        for_all_cores = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        settings.setdefault("maxBytesPerTrigger", str(max(for_all_cores, _MIN_BATCH_BYTES)))
     if not folders.is_folder(spark, path):
         # Spark streams a single file only if it is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.load(path, format=fmt, schema=schema, **settings)
+    return spark.readStream.load(path, fmt, schema if fmt in FILE_FORMATS else None, **settings)
 
 
 def write_table(
@@ -128,5 +123,5 @@ def write_files(
 ) -> None:
     """Write ``rows`` to a folder that doesn't exist yet."""
     spark = rows.sparkSession
-    with session_settings(spark, unless_set(spark, _WRITE_DEFAULTS)):
+    with session_settings(spark, unless_set(spark, WRITE_DEFAULTS)):
         rows.write.save(path, format=fmt, partitionBy=list(partition_by))

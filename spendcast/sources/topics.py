@@ -15,12 +15,9 @@ TOPIC_FORMATS = ("text", "parquet", "kafka")
 
 _FILE_SCHEMAS = {"text": "value string", "parquet": MESSAGE}
 _FILE_DEFAULTS = {"recursiveFileLookup": "true"}
-# A backlog is worked off in bounded batches, and a busy topic partition is read by many tasks.
-_KAFKA_DEFAULTS = {
-    "startingOffsets": "earliest",
-    "maxOffsetsPerTrigger": "250000000",
-    "maxRecordsPerPartition": "500000",
-}
+# A busy topic partition is read by many tasks. A backlog is one batch unless the caller limits
+# that, since under a finite lateness the cuts between batches would decide what is late.
+_KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
 # A message's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 48
 

@@ -5,14 +5,13 @@ No customer's items are ever held together, so a wholesale account is spread ove
 batch touches only the state of what it brings.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.functions.money import is_purchase, sum_amount
 from spendcast.functions.utc import utc_date
 from spendcast.operators.cleaning import drop_incomplete
-from spendcast.operators.gold import add_counts
 from spendcast.sources.incremental import UpsertTable
 from spendcast.streaming.runner import DRAIN, StreamOptions, write_stream_table
 from spendcast.streaming.state import batch_time
@@ -23,17 +22,18 @@ ACTIVITY = (
 )
 
 
+def activity_table(spark: SparkSession, path: str) -> UpsertTable:
+    """One row per customer. A batch adds its new items and days to the counts stored before."""
+    distinct_counts = ("unique_items_viewed", "active_days_count")
+    return UpsertTable(spark, path, ACTIVITY, keys=("user_id",), additive=distinct_counts)
+
+
 def upsert_activity(
     events: DataFrame, table: UpsertTable, checkpoint: str, options: StreamOptions = DRAIN
 ) -> StreamingQuery:
-    """Upsert the customers that each batch changes. No event is too late."""
-
-    def changed_customers(touched: DataFrame) -> DataFrame:
-        distinct_counts = ["unique_items_viewed", "active_days_count"]
-        return add_counts(_per_customer(touched), table.read(), table.keys, distinct_counts)
-
+    """Store in an ``activity_table`` the customers that each batch changes. No event is late."""
     state = _running_state(drop_incomplete(events))
-    return write_stream_table(state, table, checkpoint, options, prepare=changed_customers)
+    return write_stream_table(state, table, checkpoint, options, prepare=_per_customer)
 
 
 def _running_state(events: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ Exactly-once writes and whole-batch reads rest on the file system's rename, so t
 trying on any new storage before it is trusted.
 """
 
-from concurrent.futures import ThreadPoolExecutor, wait
+from collections import defaultdict
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +15,17 @@ from spendcast.operators.quality import partition_audit
 from spendcast.operators.timeline import time_span
 from spendcast.schemas import MESSAGE
 from spendcast.sources.incremental import BATCH_ID, AppendTable
+from spendcast.sources.silver import SilverTable
 from spendcast.sources.tables import small_table
 from spendcast.streaming.medallion import Lake, bronze_ingest, silver_clean
 from spendcast.streaming.replay import replay
 from spendcast.streaming.runner import StreamOptions
 from spendcast.streaming.state import ANY_LATENESS
 
-READ_PAUSE_SECONDS = 0.5
+READ_REPORT = (
+    "batch_id int, stored_rows bigint, overlapping_reads int, rows_seen_before_commit bigint, "
+    "rows_seen_after_commit bigint, always_whole boolean"
+)
 
 
 class DrillFailure(RuntimeError):
@@ -64,36 +67,39 @@ def recovery_drill(messages: DataFrame, lake: Lake) -> DataFrame:
 
 
 def concurrent_read_drill(messages: DataFrame, lake: Lake, deliveries: int = 3) -> DataFrame:
-    """Read silver over and over while the stream writes it, and report what readers saw.
+    """Read silver in the middle of each of the stream's writes, and report what the reader saw.
 
-    One row per batch: its ``stored_rows`` in the end, the ``fewest_rows_seen`` and
-    ``most_rows_seen`` of it by any read that saw it at all, and whether it was ``always_whole``.
+    The stream is held with a batch's files complete but uncommitted while another session reads
+    the table; that session reads again right after the commit. One row per batch: its
+    ``stored_rows`` in the end, the ``overlapping_reads``, its ``rows_seen_before_commit`` and
+    ``rows_seen_after_commit``, and whether that was none and then all: ``always_whole``.
     """
-    spark, silver = lake.spark, lake.silver
+    spark, reader = lake.spark, SilverTable(lake.spark.newSession(), lake.silver.path)
+    before, after = defaultdict(list), {}
+
+    def visible_rows(batch_id: int) -> int:
+        return reader.read().where(F.col(BATCH_ID) == batch_id).count()
+
+    class Watched(SilverTable):
+        def before_commit(self, batch_id: int) -> None:
+            before[batch_id].append(visible_rows(batch_id))
+
+        def write(self, rows: DataFrame, batch_id: int) -> None:
+            super().write(rows, batch_id)
+            after[batch_id] = visible_rows(batch_id)
 
     def start(arriving: DataFrame, options: StreamOptions) -> StreamingQuery:
+        silver = Watched(spark, lake.silver.path)
         return silver_clean(arriving, silver, lake.checkpoint("silver"), ANY_LATENESS, options)
 
-    def batch_sizes() -> DataFrame:
-        return silver.read().groupBy(BATCH_ID).agg(F.count("*").alias("stored_rows"))
-
-    sightings = set()
-    with ThreadPoolExecutor(1) as pool:
-        write, rows = inheritable_thread_target(spark)(replay), _in_deliveries(messages, deliveries)
-        writing = pool.submit(write, rows, _inbox(lake), start)
-        finished = False
-        while not finished:
-            finished = bool(wait([writing], READ_PAUSE_SECONDS).done)
-            sightings.update(batch_sizes().collect())
-        writing.result()
-
-    seen = small_table(spark, list(sightings), f"{BATCH_ID} int, rows bigint").groupBy(BATCH_ID)
-    extremes = seen.agg(
-        F.min("rows").alias("fewest_rows_seen"), F.max("rows").alias("most_rows_seen")
-    )
-    stored = F.col("stored_rows")
-    is_whole = (F.col("fewest_rows_seen") == stored) & (F.col("most_rows_seen") == stored)
-    return batch_sizes().join(extremes, BATCH_ID).withColumn("always_whole", is_whole)
+    replay(_in_deliveries(messages, deliveries), _inbox(lake), start)
+
+    report = []
+    for batch_id, seen in after.items():
+        early, stored = before[batch_id], visible_rows(batch_id)
+        is_whole = bool(early) and not any(early) and seen == stored
+        report.append((batch_id, stored, len(early), max(early, default=None), seen, is_whole))
+    return small_table(spark, report, READ_REPORT)
 
 
 def _inbox(lake: Lake) -> AppendTable:

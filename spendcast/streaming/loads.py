@@ -1,5 +1,6 @@
 """Streams over numbered loads of typed events, where each load is one batch."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendcast.functions.utc import instant, micros
 from spendcast.operators.cleaning import drop_incomplete
+from spendcast.operators.timeline import time_span
 from spendcast.schemas import EVENT
 from spendcast.sources.incremental import BATCH_ID, AppendTable
 from spendcast.streaming.replay import replay
@@ -37,7 +40,8 @@ def accept_timely_events(
     def start(arriving: DataFrame, options: StreamOptions) -> StreamingQuery:
         events = first_arrivals(arriving, lateness, F.col("load_no"))
         events = events.withColumnRenamed("first_arrival", "first_load")
-        return write_stream_table(events, accepted, f"{root}/checkpoint", options)
+        in_time = _exact_watermark(accepted, lateness)
+        return write_stream_table(events, accepted, f"{root}/checkpoint", options, prepare=in_time)
 
     replay(drop_incomplete(loads), inbox, start, options)
     return accepted.read().drop(BATCH_ID)
@@ -65,3 +69,25 @@ def count_closed_minutes(
     events = drop_incomplete(loads).select("load_no", "event_ts", "event_type")
     replay(events, inbox, start, replace(options, close_when_idle=True))
     return closed.read().drop(BATCH_ID)
+
+
+def _exact_watermark(
+    accepted: AppendTable, lateness: timedelta
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter for each next batch, by the newest time that ``accepted`` holds so far.
+
+    Spark cuts its watermark to the millisecond, and so lets through what is late by less.
+    """
+    newest, last_read = None, -1
+
+    def in_time(batch: DataFrame) -> DataFrame:
+        nonlocal newest, last_read
+        if unread := [number for number in accepted.batch_ids() if number > last_read]:
+            latest = time_span(accepted.read().where(F.col(BATCH_ID) > last_read)).last
+            newest = max((time for time in (newest, latest) if time is not None), default=None)
+            last_read = unread[-1]
+        if newest is None:
+            return batch
+        return batch.where(F.col("event_ts") > instant(newest - micros(lateness)))
+
+    return in_time

@@ -1,19 +1,20 @@
 """The three streaming layers: raw messages in bronze, clean events in silver, counts in gold."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.operators.cleaning import dedup_events, line_amount
-from spendcast.operators.gold import add_counts, gold_counts
+from spendcast.operators.gold import gold_counts
 from spendcast.operators.messages import valid_events
-from spendcast.schemas import EVENT_COLUMNS, MESSAGE, SILVER_EVENT
+from spendcast.schemas import EVENT_COLUMNS, MESSAGE
 from spendcast.sources.incremental import AppendTable, UpsertTable
+from spendcast.sources.silver import SilverTable
 from spendcast.sources.topics import Topic, read_event_stream
 from spendcast.streaming.runner import DRAIN, StreamOptions, run_chain, write_stream_table
-from spendcast.streaming.state import DEFAULT_LATENESS, batch_time, first_arrivals
+from spendcast.streaming.state import ANY_LATENESS, DEFAULT_LATENESS, batch_time, first_arrivals
 
 LAYERS = ("bronze", "silver", "gold")
 MINUTE_COUNT = "window_start timestamp, window_end timestamp, event_count bigint"
@@ -31,13 +32,13 @@ class Lake:
         return AppendTable(self.spark, f"{self.root}/bronze", MESSAGE)
 
     @property
-    def silver(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/silver", SILVER_EVENT)
+    def silver(self) -> SilverTable:
+        return SilverTable(self.spark, f"{self.root}/silver")
 
     @property
     def gold(self) -> UpsertTable:
-        keys = ("window_start", "window_end")
-        return UpsertTable(self.spark, f"{self.root}/gold", MINUTE_COUNT, keys)
+        path, keys = f"{self.root}/gold", ("window_start", "window_end")
+        return UpsertTable(self.spark, path, MINUTE_COUNT, keys, additive=("event_count",))
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -63,12 +64,20 @@ def bronze_ingest(
 
 def silver_clean(
     messages: DataFrame,
-    silver: AppendTable,
+    silver: SilverTable,
     checkpoint: str,
     lateness: timedelta = DEFAULT_LATENESS,
     options: StreamOptions = DRAIN,
 ) -> StreamingQuery:
-    """Append each valid event once. Memory is bounded by the events within ``lateness``."""
+    """Append each valid event once, also if a backfill has stored it before.
+
+    A finite ``lateness`` keeps the events within it as state. With ``ANY_LATENESS`` such state
+    would be a second silver, so there is none, and each batch is compared with the table.
+    """
+    if lateness >= ANY_LATENESS:
+        events = valid_events(messages).select(*EVENT_COLUMNS)
+        return write_stream_table(events, silver, checkpoint, options)
+    silver = replace(silver, stream_deduplicates=True)
     return write_stream_table(silver_events(messages, lateness), silver, checkpoint, options)
 
 
@@ -80,12 +89,8 @@ def gold_count(
     There is no second watermark here: whatever silver accepted is counted, however the batches
     fall, and the newest minutes appear at once.
     """
-
-    def changed_minutes(batch: DataFrame) -> DataFrame:
-        return add_counts(gold_counts(batch), gold.read(), gold.keys, ["event_count"])
-
     times = events.select("event_ts")
-    return write_stream_table(times, gold, checkpoint, options, prepare=changed_minutes)
+    return write_stream_table(times, gold, checkpoint, options, prepare=gold_counts)
 
 
 def run_medallion(

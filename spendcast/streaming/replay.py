@@ -14,13 +14,14 @@ from spendcast.streaming.runner import DRAIN, StreamOptions
 MIN_PARTITION_BYTES = 2**19
 
 
-def state_partitions_for(spark: SparkSession, path: str) -> int:
-    """In how many parts to keep state when the stored table at ``path`` is streamed.
+def state_partitions_for(spark: SparkSession, path: str, batches: int = 1) -> int:
+    """In how many parts to keep state when the table at ``path`` is streamed in ``batches``.
 
     Spark merges small shuffle partitions by itself, but not those that hold state, and each costs
-    a commit per batch. A small table therefore gets fewer of them than the session's number.
+    a commit per batch. A small table therefore gets fewer of them than the session's number. A
+    checkpoint keeps the number for good, so this suits only a run that is never resumed.
     """
-    wanted = math.ceil(folders.size_in_bytes(spark, path) / MIN_PARTITION_BYTES)
+    wanted = math.ceil(folders.size_in_bytes(spark, path) / max(batches, 1) / MIN_PARTITION_BYTES)
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(wanted, most))
 
@@ -34,21 +35,22 @@ def replay(
     """Feed the batches of ``rows`` that ``inbox`` lacks to a query, one at a time and in order.
 
     ``start`` starts the query on the inbox's stream. All batches are written in one parallel pass
-    and then revealed one by one, so a batch may consist of any number of files. Unless ``options``
-    say otherwise, the query's state is partitioned to suit the largest batch.
+    and then revealed one by one, and each is one micro-batch, however many files it has.
     """
     waiting = inbox.stage(rows)
-    needs = (state_partitions_for(inbox.spark, batch.path) for batch in waiting)
-    partitions = options.state_partitions or max(needs, default=None)
 
     def feed(deliveries: Sequence[StagedBatch], close_when_idle: bool) -> None:
-        query = start(inbox.stream(), StreamOptions(timedelta(0), partitions, close_when_idle))
+        polling = StreamOptions(timedelta(0), options.state_partitions, close_when_idle)
+        query = start(inbox.stream(), polling)
         try:
             # An earlier run may have stopped with its last delivery unprocessed.
             query.processAllAvailable()
             for delivery in deliveries:
+                earlier = _batches_with_input(query)
                 inbox.commit(delivery)
                 query.processAllAvailable()
+                if len(_batches_with_input(query) - earlier) > 1:
+                    raise RuntimeError(f"Batch {delivery.batch_id} of {inbox.path} was split")
         finally:
             query.stop()
 
@@ -57,3 +59,8 @@ def replay(
         feed(waiting[:-1], close_when_idle=False)
         waiting = waiting[-1:]
     feed(waiting, options.close_when_idle)
+
+
+def _batches_with_input(query: StreamingQuery) -> set[int]:
+    # Two numbers are asked of each report, which is far cheaper than converting all of it.
+    return {report.batchId() for report in query._jsq.recentProgress() if report.numInputRows()}

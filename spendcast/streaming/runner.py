@@ -91,7 +91,7 @@ def write_stream_table(
     """Store every batch of ``rows`` in ``table`` exactly once, after passing it to ``prepare``."""
     table.check_location()
     is_first_run = not folders.exists(rows.sparkSession, f"{checkpoint}/offsets")
-    if is_first_run and table.batch_ids():
+    if is_first_run and any(batch_id >= 0 for batch_id in table.batch_ids()):
         raise ValueError(
             f"{table.path} holds batches of another checkpoint than {checkpoint}, "
             "and new batches would be mistaken for those"

@@ -14,6 +14,12 @@ from tests.building import write_rows
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
+def generated_shop(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone is not UTC, so that every test also shows results ignore it."""
@@ -37,13 +43,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_shop():
     """The smallest generated shop."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_shop("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_shop():
     """A generated shop with enough rows to measure accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_shop("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -22,7 +22,7 @@ from tests.comparing import assert_same_rows, by_user, least_squares, rmse, rows
 def test_a_stopped_run_is_finished_by_running_again(spark, sample_shop, tmp_path, monkeypatch):
     def run():
         exports = shop_path(sample_shop, "export_lines")
-        return run_everything(spark, exports, str(tmp_path), "lines", state_partitions=2)
+        return run_everything(spark, exports, str(tmp_path), "lines")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="not callable"):
         patch.setattr(UpsertTable, "write", None)

@@ -1,14 +1,22 @@
 """Batch upkeep of silver and gold, run in stages and run again."""
 
+from datetime import date, timedelta
+from itertools import pairwise
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spendcast.jobs import layers
 from spendcast.jobs.message_log import log_messages
-from spendcast.schemas import LOADED_EVENT, MESSAGE
+from spendcast.jobs.open_formats import layers_in_format
+from spendcast.operators.cleaning import events_not_in_silver
+from spendcast.schemas import EVENT, LOADED_EVENT, MESSAGE
 from spendcast.sources.incremental import AppendTable
+from spendcast.sources.silver import SilverTable
 from spendcast.sources.topics import Topic
-from tests.building import at, deliver, event, payload
+from tests.building import at, deliver, event, frame, payload
 from tests.comparing import rows_of
 
 FIRST_LOAD = [event("10:05", load_no=1), event("10:05", load_no=1), event("12:00", load_no=1)]
@@ -67,16 +75,69 @@ def test_later_loads_leave_an_earlier_version_as_it_was(spark, tmp_path):
     assert [archive.read_as_of(load_no).count() for load_no in (0, 1, 2)] == [0, 3, 7]
 
 
-def test_a_backfill_is_stored_by_date_and_can_be_repeated(spark, tmp_path):
+def test_a_backfill_can_be_repeated_and_read_by_date(spark, tmp_path):
     deliver(tmp_path / "topic", [{"payload": payload("12:00")}], MESSAGE)
 
     def backfill(spark, history, output):
         return layers.backfill_silver(spark, history, Topic(f"{tmp_path}/topic", "parquet"), output)
 
     silver = in_stages(backfill, spark, tmp_path)
-    assert silver.count() == 4
-    dates = sorted(path.split("/")[-2] for path in silver.inputFiles())
-    assert dates == ["event_date=1969-12-31", "event_date=2024-01-01"]
+    per_date = [(date(1969, 12, 31), 1), (date(2024, 1, 1), 3)]
+    assert rows_of(silver.groupBy("event_date").count()) == per_date
+
+
+@pytest.fixture(scope="module")
+def year_of_silver(spark, tmp_path_factory):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    times = [at("00:00") + timedelta(hours=3 * step) for step in range(2900)]
+    silver = SilverTable(session, str(tmp_path_factory.mktemp("silver")))
+    silver.backfill(frame(session, [event(time) for time in times], EVENT))
+    return silver
+
+
+def test_silver_lies_in_few_files_that_each_cover_their_own_time(year_of_silver):
+    files = [urlparse(path).path for path in year_of_silver.read().inputFiles()]
+    times = [pq.read_metadata(path).row_group(0).column(0).statistics for path in files]
+    spans = sorted((time.min, time.max) for time in times)
+    assert len(spans) == 8 and all(a[1] < b[0] for a, b in pairwise(spans))
+
+
+def test_a_small_batch_shuffles_next_to_nothing_of_silver(year_of_silver):
+    rows = [event("03:00"), event("2024-12-01 06:00"), event("2024-06-01 06:01", "new")]
+    new = events_not_in_silver(frame(year_of_silver.spark, rows, EVENT), year_of_silver.read())
+    assert [row.user_id for row in new.collect()] == ["new"]
+    plan = new._jdf.queryExecution().executedPlan()
+    assert "In(event_date" in plan.toString()
+    # The three arrivals, their three words of the Bloom filter, and the two stored copies.
+    assert shuffled_rows(plan) == 8
+
+
+def shuffled_rows(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
+
+
+@pytest.mark.slow
+def test_layers_in_another_format_take_only_what_is_new(spark, tmp_path):
+    topic, root = Topic(f"{tmp_path}/topic", "parquet"), f"{tmp_path}/lake"
+    for times in (["10:00", "10:00:30"], ["10:00", "09:00", "11:00"], []):
+        deliver(topic.location, [{"payload": payload(time)} for time in times], MESSAGE)
+        audit = layers_in_format(spark, topic, root, "orc", {"compression": "zlib"})
+    assert rows_of(audit, "table_name", "row_count", "event_count") == [
+        ("bronze", 5, 5),
+        ("feature_table", 1, 3),
+        ("gold", 3, 4),
+        ("silver", 4, 4),
+    ]
+    assert all(path.endswith(".zlib.orc") for path in spark.read.orc(f"{root}/silver").inputFiles())
+
+
+def test_a_format_that_is_not_installed_is_refused_before_any_write(spark, tmp_path):
+    with pytest.raises(ValueError, match="'papyrus' is not installed"):
+        layers_in_format(spark, Topic(str(tmp_path)), f"{tmp_path}/lake", "papyrus")
+    assert not (tmp_path / "lake").exists()
 
 
 def test_the_message_log_gains_columns_without_rewriting(spark, tmp_path):
@@ -111,3 +172,18 @@ def test_the_rest_of_a_day_is_logged_by_the_next_run(spark, tmp_path):
         deliver(topic.location, [message], MESSAGE)
         stored = log_messages(spark, topic, f"{tmp_path}/log")
     assert rows_of(stored, "message_id") == [(1,), (2,)]
+
+
+def test_a_log_that_stops_between_days_repeats_no_message(spark, tmp_path, monkeypatch):
+    topic, commit = Topic(f"{tmp_path}/topic", "parquet"), AppendTable.commit
+    days = [{"message_id": day, "broker_ts": at(f"2024-01-0{day}")} for day in (1, 2)]
+    deliver(topic.location, [{**day, "payload": payload("10:00")} for day in days], MESSAGE)
+
+    def commit_and_die(table, batch):
+        commit(table, batch)
+        raise RuntimeError("made to fail")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+        patch.setattr(AppendTable, "commit", commit_and_die)
+        log_messages(spark, topic, f"{tmp_path}/log")
+    assert rows_of(log_messages(spark, topic, f"{tmp_path}/log"), "message_id") == [(1,), (2,)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendcast.jobs.dashboard import Reports
 from spendcast.jobs.streams import score_stream
-from spendcast.jobs.training import score_customers, train_and_compare
+from spendcast.jobs.training import backtest, score_customers, train_and_compare
 from spendcast.ml import regressors as kinds
 from spendcast.ml.depth_search import search_depths, with_role
 from spendcast.ml.explanation import feature_importances, gaussian_coefficients
@@ -22,7 +22,8 @@ from spendcast.schemas import EVENT, FEATURE_COLUMNS, LABEL, LABELLED_CUSTOMER
 from spendcast.sources.models import load_models, save_models
 from spendcast.sources.reports import read_run_log
 from spendcast.sources.shop import shop_path, shop_table
-from tests.building import customers, deliver, event, frame
+from spendcast.sources.tables import table_scan
+from tests.building import customers, deliver, event, frame, write_rows
 from tests.comparing import by_user, least_squares, rmse, rows_of, sql_result
 
 pytestmark = pytest.mark.slow
@@ -198,8 +199,36 @@ def test_training_keeps_models_runs_and_reports(spark, larger_shop, usable, trai
     assert rows_of(logged, "model_type", "metric_value") == expected
     assert rows_of(reports.comparison(), "model_type", "rmse") == expected
     assert reports.importances(kinds.FOREST).count() == 7
-    charts = {name: chart.count() for name, chart in reports.residual_charts(kinds.TREE).items()}
-    assert charts == {"scatter": len(test), "histogram": 20, "density": 100}
+
+    points = reports.residual_charts(kinds.TREE).toArrow().to_pandas().sort_values("point_no")
+    charts = dict(list(points.groupby("chart")))
+    predicted = reloaded.loc[test.index, kinds.TREE.lower()]
+    counts, edges = np.histogram(test[LABEL] - predicted, 20)
+    assert list(charts["scatter"].user_id) == list(test.index)
+    np.testing.assert_allclose(charts["scatter"][["x", "y"]].T, [test[LABEL], predicted])
+    np.testing.assert_allclose(charts["diagonal"].y, [test[LABEL].min(), test[LABEL].max()])
+    np.testing.assert_allclose(charts["histogram"].x, (edges[1:] + edges[:-1]) / 2)
+    assert list(charts["histogram"].y) == list(counts)
+    assert list(charts["density"].point_no) == list(range(100))
+
+
+def test_every_logged_run_leads_to_its_own_model_after_a_retraining(spark, sample_shop):
+    rows = usable_customers(sample_shop)
+    train, test = rows[rows.draw < 80], rows[rows.draw >= 80]
+    scored = models.logged_run_scoring(spark, sample_shop).toArrow().to_pandas()
+    runs = scored.sort_values("user_id").groupby(["training_no", "model_type", "run_id"])
+    assert len(runs) == scored.run_id.nunique() == 10
+    for (training_no, model_type, _), run in runs:
+        assert list(run.user_id) == list(test.index)
+        np.testing.assert_allclose(run.logged_rmse, rmse(run[LABEL], run.prediction))
+        if model_type in (kinds.LINEAR, kinds.GAUSSIAN):
+            features = {1: FEATURES[:5], 2: FEATURES}[training_no]
+            np.testing.assert_allclose(run.prediction, least_squares(train, test, features))
+
+
+def test_an_unknown_run_is_a_clear_error(spark, tmp_path):
+    with pytest.raises(ValueError, match="no run 17"):
+        Reports(spark, str(tmp_path)).run_model(17)
 
 
 def test_saved_models_score_unlabelled_customers_too(spark, awkward_shop):
@@ -287,7 +316,7 @@ def test_depth_ties_go_to_the_smaller_tree(spark, step):
     ]
 
 
-def test_backtest_against_pandas(spark, sample_shop):
+def test_backtest_against_pandas(spark, sample_shop, tmp_path):
     events = sql_result(shared_sql.COMPLETE_EVENTS, sample_shop).to_pandas()
     first, span = events.event_ts.min(), events.event_ts.max() - events.event_ts.min()
     events["date"] = events.event_ts.dt.floor("D")
@@ -314,11 +343,30 @@ def test_backtest_against_pandas(spark, sample_shop):
     np.testing.assert_allclose(scores.total_spending, later.spending)
     np.testing.assert_allclose(scores.prediction, expected, atol=1e-6)
 
+    backtest(spark, shop_path(sample_shop, "event_history"), str(tmp_path))
+    errors = later.spending - expected
+    r2 = 1 - (errors**2).mean() / later.spending.var(ddof=0)
+    stored = rows_of(table_scan(spark, f"{tmp_path}/metrics"), "rmse", "mae", "r2")
+    assert stored == [pytest.approx((rmse(errors, 0), errors.abs().mean(), r2))]
+
 
 def test_steady_customers_are_forecast_to_keep_spending(spark):
     days = [f"2024-01-{day:02} 12:00" for day in range(1, 11)]
     rows = [event(day, f"u{n}") for n in range(40) for day in days for _ in range(1 + n % 4)]
     rows += [event("2024-01-01", "gone", kind="view"), event("2024-01-11", "new", kind="view")]
-    forecast = by_user(forecast_spending(frame(spark, rows, EVENT))).expected_spending.to_dict()
-    assert np.isfinite(forecast.pop("new"))
+    table = by_user(forecast_spending(frame(spark, rows, EVENT)))
+    forecast = table.expected_spending.to_dict()
+    assert list(table.index[~table.is_active]) == ["gone"]
+    assert np.isfinite([forecast.pop("new"), forecast.pop("gone")]).all()
     assert forecast == pytest.approx({f"u{n}": 2.0 * (1 + n % 4) for n in range(40)}, abs=1e-3)
+
+
+def test_the_forecast_is_made_by_the_model_that_suits_the_customers(spark, tmp_path):
+    # Only those with exactly two early views go on to buy, which no straight line can say.
+    rows = [event("2024-01-01", f"u{n}", kind="view") for n in range(90) for _ in range(1 + n % 3)]
+    rows += [event("2024-01-11", f"u{n}", price="50") for n in range(1, 90, 3)]
+    write_rows(shop_path(str(tmp_path), "event_history"), rows, EVENT)
+    forecast = by_user(models.customer_spending_forecast(spark, str(tmp_path)))
+    assert (len(forecast), forecast.is_active.sum()) == (90, 30)
+    assert set(forecast.model_type) == {kinds.TREE}
+    np.testing.assert_allclose(forecast.holdout_rmse, 0)

@@ -4,9 +4,10 @@ import math
 
 import pytest
 
-from spendcast.jobs.dashboard import Reports, export_comparison, refresh_dashboard
+from spendcast.jobs.dashboard import EDA_LINE, Reports, export_comparison, refresh_dashboard
 from spendcast.jobs.training import log_scored_runs
 from spendcast.schemas import MODEL_RUN, SCORE
+from spendcast.sources.tables import small_table, write_table
 from tests.building import at, deliver, scores
 from tests.comparing import rows_of
 
@@ -58,9 +59,28 @@ def test_the_dashboard_shows_each_models_latest_run(spark, tracker, tmp_path):
     assert rows_of(reports.model_types()) == [("Decision_Tree",), ("Random_Forest",)]
     assert rows_of(reports.residuals("Decision_Tree"), "residual") == [(2.0,)]
     assert rows_of(reports.residuals("decision_tree")) == []
+    assert rows_of(reports.residual_charts("Decision_Tree"), "chart", "user_id", "x", "y") == [
+        *[("diagonal", None, 5.0, 5.0)] * 2,
+        ("histogram", None, 2.0, 1.0),
+        ("scatter", "u0", 5.0, 3.0),
+    ]
+    for served in (reports.model_types(), reports.residual_charts()):
+        assert not any(reports.residuals_path in path for path in served.inputFiles())
+
+
+def test_a_missing_section_of_the_exploratory_report_gives_no_chart(spark, tmp_path):
+    reports = Reports(spark, str(tmp_path))
+    lines = [("view", 3, "event_type"), ("purchase", 1, "event_type"), ("rows", 4, "basic")]
+    write_table(small_table(spark, lines, EDA_LINE), reports.eda_path, ["section"])
+    assert rows_of(reports.eda_charts(), "chart", "label", "share") == [
+        ("event_type", "purchase", 0.25),
+        ("event_type", "view", 0.75),
+    ]
 
 
 def test_before_any_training_the_dashboard_warns_and_is_empty(spark, tmp_path, caplog):
     reports = Reports(spark, str(tmp_path))
     assert rows_of(reports.comparison_chart()) == rows_of(reports.model_types()) == []
-    assert "no model comparison" in caplog.text
+    assert rows_of(reports.residual_charts()) == rows_of(reports.eda_charts()) == []
+    for missing in ("no model comparison", "no charts of any model", "no exploratory report"):
+        assert missing in caplog.text

@@ -2,21 +2,25 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
-from spendcast.jobs import streams
+from spendcast.jobs import layers, streams
 from spendcast.jobs.features import features_from_topic
 from spendcast.plans import features_sql, streams_sql
 from spendcast.plans.streams import reads_during_stream_writes
-from spendcast.schemas import LOADED_EVENT, MESSAGE
+from spendcast.schemas import EVENT, LOADED_EVENT, MESSAGE
+from spendcast.sources import folders
 from spendcast.sources.incremental import AppendTable, UpsertTable
 from spendcast.sources.shop import SHOP_TABLES, shop_path, shop_table
 from spendcast.sources.topics import Topic, read_event_stream
 from spendcast.streaming import loads
+from spendcast.streaming.drills import concurrent_read_drill
 from spendcast.streaming.medallion import Lake, silver_clean, silver_events
 from spendcast.streaming.runner import StreamOptions
 from spendcast.streaming.state import ANY_LATENESS
@@ -225,3 +229,67 @@ def test_readers_beside_the_stream_see_whole_batches(spark, sample_shop):
     assert [is_whole for is_whole, _ in report] == [True] * 3
     expected = sql_result(streams_sql.SILVER_EVENTS, sample_shop).num_rows
     assert sum(rows for _, rows in report) == expected
+
+
+def test_the_read_drill_exposes_a_table_that_is_written_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "atomic_folder", lambda _, root, name: nullcontext(f"{root}/{name}"))
+    messages = frame(spark, [{"broker_ts": at("10:00"), "payload": payload("10:00")}], MESSAGE)
+    report = concurrent_read_drill(messages, Lake(spark, str(tmp_path)))
+    columns = "overlapping_reads", "rows_seen_before_commit", "always_whole"
+    assert rows_of(report, *columns) == [(1, 1, False)]
+
+
+@pytest.mark.parametrize("fmt", ["text", "parquet", "kafka"])
+def test_no_source_limits_its_batches_unasked(spark, tmp_path, monkeypatch, fmt):
+    def refuse(reader, *arguments, **options):
+        raise LookupError([name for name in options if name.endswith("PerTrigger")])
+
+    monkeypatch.setattr(DataStreamReader, "load", refuse)
+    with pytest.raises(LookupError) as opened:
+        read_event_stream(spark, Topic(str(tmp_path), fmt))
+    assert opened.value.args == ([],)
+
+
+def test_a_load_of_many_files_is_one_batch(spark, tmp_path):
+    hours = {1: range(0, 6), 2: range(6, 12)}
+    rows = [event(f"{hour:02}:00", load_no=load) for load in hours for hour in hours[load]] * 3
+    scattered = frame(spark, rows, LOADED_EVENT).repartition(6)
+    accepted = loads.accept_timely_events(scattered, f"{tmp_path}/timely")
+    closed = loads.count_closed_minutes(scattered, f"{tmp_path}/minutes", options=SMALL)
+
+    assert len(list(tmp_path.glob("timely/inbox/load_no=1/*.parquet"))) > 3
+    assert len(list(tmp_path.glob("timely/accepted/batch_id=*"))) == 2
+    assert len(list(tmp_path.glob("timely/checkpoint/state/0/[0-9]"))) == 8
+    times = [at(f"{hour:02}:00") for hour in range(12)]
+    assert rows_of(accepted, "event_ts", "first_load") == list(zip(times, [1] * 6 + [2] * 6))
+    assert rows_of(closed, "window_start", "event_count") == [(time, 3) for time in times[:-1]]
+
+
+def test_silver_takes_a_bronze_batch_of_many_files_whole(spark, topic, tmp_path):
+    for hour in (15, 14, 13, 12, 15):
+        send(topic, (f"{hour}:00",))
+    gold = streams.stream_layers(spark, topic, f"{tmp_path}/lake", options=SMALL)
+    assert len(list(tmp_path.glob("lake/bronze/batch_id=0/*.parquet"))) > 1
+    assert rows_of(gold, "event_count") == [(1,)] * 4
+
+
+def test_the_watermark_is_exact_to_the_microsecond(spark, tmp_path):
+    later = ["10:20:00.000500", "10:20:00.000900", "10:20:00.000901"]
+    rows = [event("10:30:00.000900", load_no=1), *(event(time, load_no=2) for time in later)]
+    accepted = loads.accept_timely_events(frame(spark, rows, LOADED_EVENT), str(tmp_path), options=SMALL)
+    assert rows_of(accepted, "event_ts") == [(at(later[2]),), (at("10:30:00.000900"),)]
+
+
+@pytest.mark.parametrize("lateness", [ANY_LATENESS, timedelta(minutes=10)], ids=["any", "finite"])
+def test_a_stream_carries_on_in_a_backfilled_table(spark, topic, tmp_path, lateness):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    deliver(tmp_path / "history", [event("09:00", "old"), event("10:00", "resent")], EVENT)
+    backfilled = layers.backfill_silver(spark, f"{tmp_path}/history", topic, lake.silver.path)
+    send(topic, ("10:00", "resent"), ("10:00", "new"))
+    gold = streams.stream_layers(spark, topic, lake.root, lateness, SMALL)
+
+    silver = lake.silver.read()
+    assert rows_of(silver, "user_id", "batch_id") == [("new", 0), ("old", -1), ("resent", -1)]
+    assert set(backfilled.inputFiles()) < set(silver.inputFiles())
+    assert rows_of(gold, "window_start", "event_count") == [(at("09:00"), 1), (at("10:00"), 2)]
+    assert (tmp_path / "lake/checkpoints/silver/state/0").exists() == (lateness != ANY_LATENESS)

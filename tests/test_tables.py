@@ -1,5 +1,6 @@
 """Stored tables: atomic writes, repeated writes, earlier states and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spendcast.session import WRITE_DEFAULTS, run_concurrently
 from spendcast.sources.incremental import AppendTable, UpsertTable
-from spendcast.sources.scratch import materialize, scratch_folder
+from spendcast.sources.scratch import checkpointed, materialize, scratch_folder, workspace
 from spendcast.sources.tables import (
     checked_scan,
     small_table,
@@ -123,6 +125,37 @@ def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path):
         table.write(pairs(spark, a=7), 3)
 
 
+def test_additive_columns_sum_their_batches_across_compactions(spark, tmp_path):
+    schema = "key string, value bigint"
+    table = UpsertTable(spark, str(tmp_path), schema, ("key",), max_batches=2, additive=("value",))
+    for batch_id in (1, 2, 2, 3, 4):
+        table.write(small_table(spark, [("a", batch_id)], schema), batch_id)
+    assert rows_of(table.read()) == [("a", 10)]
+
+
+def test_concurrent_writers_keep_the_write_defaults_for_each_other(spark, tmp_path):
+    session, [(setting, value)] = spark.newSession(), WRITE_DEFAULTS.items()
+    session.conf.unset(setting)
+
+    def write_and_look(name):
+        write_table(pairs(session, a=1), f"{tmp_path}/{name}")
+        return session.conf.get(setting)
+
+    assert run_concurrently(session, write_and_look, "ab") == [value] * 2
+    assert session.conf.get(setting, None) is None
+
+
+def test_workspaces_and_checkpoints_are_freed_after_use(spark):
+    def files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = files()
+    with workspace(spark, "trial") as work, checkpointed(pairs(spark, a=1)) as rows:
+        assert rows_of(work.store(rows, "copy")) == [("a", 1)]
+        assert len(files() - before) == 2
+    assert files() == before
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     stored = materialize(pairs(spark, a=1), "trial")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

@@ -49,7 +49,7 @@ def url_key(url: Column) -> Column:
 
 
 def write_index(captures: DataFrame, folder: str, block_lines: int = 1000) -> None:
-    """Write stored rows of ``CAPTURE`` as an index. The table of shards comes last and commits it."""
+    """Write stored rows of ``CAPTURE`` as an index, which the final table of shards commits."""
     spark = captures.sparkSession
     n_shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARDS)
 
@@ -69,7 +69,8 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 1000) -> No
 
     order = ["key", "filename", "offset"]
     ordered = captures.repartitionByRange(n_shards, *order).sortWithinPartitions(order)
-    map_rows(ordered.select(*order, "length"), write_shard, _SHARD).write.parquet(f"{folder}/shards")
+    shards = map_rows(ordered.select(*order, "length"), write_shard, _SHARD)
+    shards.write.parquet(f"{folder}/shards")
 
 
 def find_captures(keys: DataFrame, folder: str, prefix: bool = False) -> DataFrame:

@@ -35,7 +35,8 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
     targets = F.filter(
         "targets", lambda target: target["is_reply"] | (target["is_last"] & F.lit(keep_unanswered))
     )
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(_EXAMPLES_PER_TASK))
+    count = F.greatest(F.size("targets"), F.lit(1))
+    firsts = F.sequence(F.lit(1), count, F.lit(_EXAMPLES_PER_TASK))
     return (
         _transcripts(turns)
         .withColumn("targets", targets)
@@ -63,7 +64,8 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """
     turns = F.when(F.col("is_last"), parse_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    trainable = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    start, end = F.col("loss_start"), F.col("loss_end")
+    trainable = F.substring("text", start + 1, end - start)
     reply = F.struct("n_turns", unescape(trainable).alias("text"))
     read_back = examples.select(
         "conv_id", turns.alias("turns"), reply.alias("reply"), F.length("text").alias("chars")

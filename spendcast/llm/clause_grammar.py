@@ -22,7 +22,7 @@ CUE_WORDS = {
     VIOLENCE: "kill murder stab shoot strangle choke punch slap hurt torture lynch destroy",
     INTENT: "will i'll we'll shall gonna going should wanna",
     TARGET: "you you're your yours yourself u he he's him she she's her they they're them",
-    NEGATOR: "not never no nobody neither nor isn't aren't wasn't weren't ain't don't won't wouldn't",
+    NEGATOR: "not never no nobody nor isn't aren't wasn't weren't ain't don't won't wouldn't",
     REPORT: "said says wrote writes claimed claims called told shouted yelled quoted alleged",
     QUOTE: '" “ ” „ « »',
 }
@@ -45,7 +45,7 @@ Arc = tuple[Hashable, str, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs(state, symbol)`` yields (next state, output, weight); ``final`` weighs a last state."""
+    """``arcs(state, symbol)`` yields next state, output and weight; ``final`` weighs the end."""
 
     start: Hashable
     arcs: Callable[[Hashable, str], Iterable[Arc]]
@@ -131,6 +131,7 @@ class ClauseScorer:
         self._arcs: dict[tuple, list[Arc]] = {}
         self._stems = {term[:-1]: w for term, w in insults.items() if term.endswith(STEM)}
         self._longest_first = tuple(sorted(self._stems, key=len, reverse=True))
+        self._roots = [stem for stem in self._stems if stem[:-1] not in self._stems]
         self._words = {term: (INSULT, w) for term, w in insults.items() if not term.endswith(STEM)}
         for symbol, words in CUE_WORDS.items():
             self._words |= dict.fromkeys(words.split(), (symbol, 1.0))
@@ -142,12 +143,15 @@ class ClauseScorer:
         words = WORD.findall(text)
         if not self._could_match(text, words):
             return len(words), []
-        clauses = ((clause, _TOKEN.findall(clause)) for clause in _CLAUSE.findall(text))
-        scores = (self._score(tokens) for part, tokens in clauses if self._could_match(part, tokens))
-        return len(words), [score for score in scores if score]
+        scores = []
+        for clause in _CLAUSE.findall(text):
+            tokens = _TOKEN.findall(clause)
+            if self._could_match(clause, tokens) and (score := self._score(tokens)):
+                scores.append(score)
+        return len(words), scores
 
     def _could_match(self, text: str, words: list[str]) -> bool:
-        return not self._triggers.isdisjoint(words) or any(stem in text for stem in self._stems)
+        return not self._triggers.isdisjoint(words) or any(stem in text for stem in self._roots)
 
     def _look_up(self, token: str) -> tuple[str, float]:
         if token in self._words or not token.startswith(self._longest_first):

@@ -2,7 +2,8 @@
 
 Both sides become templates: "Tom ran 5 km" is "<name> ran <number> <unit>". Windows of a few
 tokens are hash-joined, once as templates and once word for word. Hits at the same distance form
-an alignment, which counts if its slots are filled consistently. Everything is built-in Spark.
+an alignment, which counts if its slots are filled consistently. A Bloom filter keeps nearly all
+other windows out of the shuffle. Everything is built-in Spark.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,6 +20,7 @@ from spendcast.llm.corpus import (
     whole_text,
     with_verdicts,
 )
+from spendcast.operators.lookups import possibly_among
 from spendcast.sources.scratch import materialize
 
 # In a template, a word is its 64-bit hash and a slot is one of these.
@@ -29,9 +31,10 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
 fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
 ninety hundred thousand million billion dozen""".split()
 # Units that also occur with a plural s, then symbols and irregular forms.
-UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile
-milligram gram kilogram ounce pound ton tonne milliliter liter millilitre litre cup pint quart gallon
-second minute hour day week month year cent dollar euro degree acre volt watt joule""".split()
+UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard
+mile milligram gram kilogram ounce pound ton tonne milliliter liter millilitre litre cup pint quart
+gallon second minute hour day week month year cent dollar euro degree acre volt watt
+joule""".split()
 UNIT_SYMBOLS = """mm cm m km ft inch inches foot feet mg g kg oz lb lbs ml l ms sec min h hr mph
 percent % ° $ € £ ¥""".split()
 # Words that open sentences with a capital letter and are no names.
@@ -46,8 +49,6 @@ _UNIT_PLURALS = [f"{noun}s" for noun in UNIT_NOUNS]
 _TOKEN = (
     r"[\p{L}\p{M}&&[^\u3040-\u9FFF]]++|[0-9]++(?:[.,:/][0-9]++)*+|[\u3040-\u9FFF%°\p{Sc}\p{N}]"
 )
-# The prefilter has at most 2**20 rows of 64 bits, whatever the size of the benchmark.
-_FILTER_ROW_BITS = 20
 
 
 def benchmark_matches(
@@ -79,7 +80,7 @@ def benchmark_matches(
     wanted = _windows(items, widths).where((F.col("width") == own_width) & is_telling)
     wanted = wanted.withColumnsRenamed({"position": "item_position", "words": "item_words"})
 
-    found = _passing_filter(_windows(templates(keyed_texts(docs)), widths), wanted)
+    found = possibly_among(_windows(templates(keyed_texts(docs)), widths), wanted, ["key"])
     hits = found.select(*DOCUMENT_KEY, "key", "position", "words").join(wanted, "key")
     enough = F.least("item_tokens", F.lit(min_tokens))
     return _coverage(_alignments(hits)).withColumn("leaked", F.col("matched_tokens") >= enough)
@@ -150,7 +151,7 @@ def _is_slot(token: Column) -> Column:
 def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Every run of tokens of each width, twice: keyed by its words and by its template."""
     position, width = F.col("position"), F.col("width")
-    tokens = [F.when(width > place, F.get("view", position + place)) for place in range(max(widths))]
+    tokens = [F.when(width > i, F.get("view", position + i)) for i in range(max(widths))]
     views = F.create_map(F.lit(True), "words", F.lit(False), "template")
     runs = {name: F.slice(name, position + 1, width) for name in ("words", "template")}
     return (
@@ -163,15 +164,6 @@ def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _passing_filter(windows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop nearly all unwanted windows before the shuffle, by a Bloom filter of bounded size."""
-    row = F.shiftrightunsigned("key", 64 - _FILTER_ROW_BITS)
-    bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))")
-    bloom = wanted.groupBy(row.alias("filter_row")).agg(F.bit_or(bits).alias("filter_bits"))
-    is_set = (row == F.col("filter_row")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(bloom), is_set, "left_semi")
-
-
 def _alignments(hits: DataFrame) -> DataFrame:
     """Merge the hits that lay an item over the same stretch; each holds at most its tokens."""
     paired = F.transform(

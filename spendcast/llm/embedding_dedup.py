@@ -10,7 +10,6 @@ evenly over many dimensions leave little to skip.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +85,8 @@ def principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
             total += extended.T @ extended
         yield pa.record_batch({"cell": np.flatnonzero(total), "moment": total[total != 0]})
 
-    partial_sums = vectors.select("embedding").mapInArrow(second_moments, "cell long, moment double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
+    per_task = vectors.select("embedding").mapInArrow(second_moments, "cell long, moment double")
+    sums = per_task.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
     moments = np.zeros((width + 1, width + 1))
     moments.flat[sums["cell"].to_numpy()] = sums["moment"].to_numpy()
     moments /= max(moments[0, 0], 1)
@@ -178,12 +177,14 @@ def _in_grid_order(
 def _join_tiles(
     ordered: DataFrame, tiles: DataFrame, min_cosine: float, epsilon: float
 ) -> DataFrame:
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return _join_tile(tile, min_cosine, epsilon)
+
     blocks = F.explode(F.array_distinct(F.array("left", "right")))
-    join_tile = partial(_join_tile, min_cosine=min_cosine, epsilon=epsilon)
     return (
         ordered.join(tiles.withColumn("block", blocks), [*_SPACE, "block"])
         .groupBy(*_SPACE, "left", "right")
-        .applyInArrow(lambda tile: join_tile(tile), "vec_id long, links long, root long")
+        .applyInArrow(join_tile, "vec_id long, links long, root long")
     )
 
 

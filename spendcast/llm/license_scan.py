@@ -5,6 +5,8 @@ away, and what is left has to equal a known wording entirely. A licence with an
 term is therefore never mistaken for the original.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def scan_licenses(docs: DataFrame, wordings: DataFrame | None = None) -> DataFra
 
 def canonical_lines(text: Column) -> Column:
     """Lower-case words in their standard spelling, with single spaces and the line ends kept."""
-    spellings = F.create_map(*(F.lit(word) for pair in EQUIVALENT_SPELLINGS.items() for word in pair))
+    spellings = F.create_map(*map(F.lit, chain.from_iterable(EQUIVALENT_SPELLINGS.items())))
 
     def respell(word: Column) -> Column:
         return F.when(word.isin(*EQUIVALENT_SPELLINGS), spellings[word]).otherwise(word)
@@ -110,8 +112,8 @@ def canonical_lines(text: Column) -> Column:
     body = F.replace(body, F.lit("&"), F.lit(" and "))
     lines = F.array_join(F.transform(F.split(body, "\n"), canonical), "\n")
     for phrase, standard in EQUIVALENT_PHRASES.items():
-        wrapped = F.lit(phrase.replace(" ", "\n"))
-        lines = F.replace(F.replace(lines, wrapped, F.lit(standard)), F.lit(phrase), F.lit(standard))
+        for written in (phrase, phrase.replace(" ", "\n")):
+            lines = F.replace(lines, F.lit(written), F.lit(standard))
     return lines
 
 

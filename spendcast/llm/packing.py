@@ -31,7 +31,7 @@ def pack_pieces(
     the input is partitioned: equal lengths are ordered by a hash of ``doc_id`` and ``start``.
 
     Every row is placed once, repeated ones too, and keeps its other columns; an earlier placement
-    is replaced. No pieces give no rows. A length that is null or outside 1 to ``window`` is refused.
+    is replaced. No pieces give no rows. A length must lie between 1 and ``window``.
     """
     spark, step = pieces.sparkSession, math.ceil(window / length_classes)
     capacity = window // step
@@ -41,8 +41,9 @@ def pack_pieces(
     )
     stored = materialize(numbered, "pieces")
 
-    size = F.least(F.ceil(F.col("length") / step), F.lit(capacity))
-    sized = stored.drop("piece").withColumn("size", F.when(F.col("length").between(1, window), size))
+    length = F.col("length")
+    size = F.when(length.between(1, window), F.least(F.ceil(length / step), F.lit(capacity)))
+    sized = stored.drop("piece").withColumn("size", size)
     counts = dict(sized.groupBy("size").count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {window}")
@@ -51,12 +52,13 @@ def pack_pieces(
 
     order = [F.xxhash64("doc_id", "start"), F.col("length"), F.col("piece_no")]
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "position")
+    sequence = F.expr("first_sequence + (position - first_rank) div per_sequence")
     placed = (
         with_position(sized, ["size"], order)
         .join(F.broadcast(runs), "size")
         .where((F.col("first_rank") <= F.col("position")) & (F.col("position") < F.col("end_rank")))
-        .withColumn("sequence_id", F.expr("first_sequence + (position - first_rank) div per_sequence"))
-        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
+        .withColumn("sequence_id", sequence)
+        .withColumn("offset", F.sum("length").over(in_sequence) - length)
         .select("piece_no", "sequence_id", "offset")
     )
     joined = stored.join(placed.hint("shuffle_hash"), "piece_no")

@@ -70,10 +70,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of the base kinds, and all spans as text."""
+    """Every document's secrets: counts and digests of the base kinds, and all spans as text.
 
-    def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    ``base_sha256`` is of the whole matches, and ``value_sha256`` of the values within them.
+    """
+
+    def listed(spans: Column, start: str = "start") -> Column:
+        ordered = F.sort_array(F.transform(spans, lambda s: s.withField("start", s[start])))
+        entries = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
@@ -85,6 +89,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.sha2(listed(base, "value_start"), 256).alias("value_sha256"),
     )
 
 

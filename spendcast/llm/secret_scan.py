@@ -26,8 +26,8 @@ from spendcast.llm.trigram_index import (
 class Rule:
     """A kind of secret: the leftmost, non-overlapping matches of ``pattern``.
 
-    A match is dropped if its ``group`` is shorter than ``min_length``. The pattern has to be in
-    the syntax that Java and Python share.
+    The secret value is ``group``, which has to end the match; a match is dropped if that value
+    is shorter than ``min_length``. The pattern has to be in the syntax that Java and Python share.
     """
 
     kind: str
@@ -72,12 +72,12 @@ DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, postings: DataFrame | None = None
 ) -> DataFrame:
-    """Per row: ``doc_id`` and its ``spans`` of ``start``, ``rule`` (its number), ``kind``, ``end``.
+    """Per row: ``doc_id`` and its ``spans``, ordered by start and then by rule.
 
-    A span is a whole match, in code points with the end left out. Spans are ordered by start and
-    then by rule, and those of different rules may overlap. ``postings`` is a stored index of these
-    documents; without one, the trigrams that the rules ask for are indexed first. A rule that has
-    no mandatory trigram reads every document.
+    A span has the ``start`` and ``end`` of a whole match in code points, the ``rule``'s number and
+    ``kind``, and the ``value_start`` of the secret itself. Spans of different rules may overlap.
+    ``postings`` is a stored index of these documents; without one, the trigrams that the rules
+    ask for are indexed first. A rule that has no mandatory trigram reads every document.
 
     A null or empty text has no spans. Rows with a null or repeated id are judged by their own
     whole text. Other columns are ignored.
@@ -89,12 +89,13 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, replacement: str = "[SECRET]"
 ) -> DataFrame:
-    """``docs`` with each span of ``find_secrets`` replaced; overlapping ones are replaced as one.
+    """``docs`` with each secret value replaced; overlapping ones are replaced as one.
 
     Every row and column stays, and a null text stays null. Where a text changes, ``n_chars`` is
     brought up to date if there is such a column.
     """
-    text = replace_spans(F.col("row.text"), F.col("spans"), replacement)
+    values = F.arrays_zip(F.col("spans.value_start").alias("start"), "spans.end")
+    text = replace_spans(F.col("row.text"), F.sort_array(values), replacement)
     redacted = _with_spans(docs, rules, None).select("row", "spans", text.alias("text"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -140,6 +141,7 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
             F.lit(number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
             match["end"].alias("end"),
+            (match["end"] - match["group"]).alias("value_start"),
         )
 
     def locate(matched: Column) -> Column:

@@ -49,16 +49,15 @@ def fit_toxicity(
     words would pass for insults. Null labels and ids are ignored, and an id with both labels is
     toxic. Without examples of both classes the result is the default model.
     """
-    chosen = (
+    labelled = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
     with workspace(docs.sparkSession, "toxicity") as work:
+        chosen = _lowest_hashes(work.store(labelled, "labelled"), max_training_rows)
         sample = work.store(texts.join(F.broadcast(chosen), "doc_id"), "sample")
         examples = _without_copies(sample, work).select("toxic", "text")
         counts = work.store(_document_frequencies(examples), "words")
@@ -116,6 +115,13 @@ def _clause_totals(rows: DataFrame, insults: Mapping[str, float]) -> DataFrame:
     return map_rows(rows, run_grammar, f"{kept}, n_words long, n_clauses long, evidence double")
 
 
+def _lowest_hashes(rows: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` rows by the hash of their id. Only about twice as many are ever sorted."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    likely = rows.where(draw * rows.count() < 2 * count + 20)
+    return likely.orderBy(draw, "doc_id").limit(count)
+
+
 def _without_copies(sample: DataFrame, work: Workspace) -> DataFrame:
     """The documents of the sample that have the smallest id in each of their MinHash buckets."""
     buckets = sketch_documents(sample, 3, _COPY_BANDING).select(

@@ -14,7 +14,8 @@ bucket component_id toxic count""".split()
 
 def prose(seed: int, words: int = 100) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("hijklmnopqrstu", k=draw.randint(4, 8))) for _ in range(words))
+    letters = (draw.choices("hijklmnopqrstu", k=draw.randint(4, 8)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def edited(text: str, changes: int, seed: int) -> str:

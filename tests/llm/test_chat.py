@@ -28,7 +28,7 @@ def test_each_reply_is_trained_once_after_all_that_precedes_it(spark):
 
 def test_any_conversation_survives_the_round_trip(spark):
     draw = random.Random(1)
-    parts = ["<|im_end|>", "<|im_start|>", "<", "\\", "|", "<\\|", "\n", "assistant", "😀", "$1", "%s"]
+    parts = [*r"<|im_end|> <|im_start|> < \ | <\| assistant 😀 $1 %s".split(), "\n"]
     roles = ["user", "assistant", "assistant", "", "tool\n<|im_end|> +%"]
     conversations = {
         number: [
@@ -39,7 +39,8 @@ def test_any_conversation_survives_the_round_trip(spark):
     }
     conversations[80] = [("user", prose(1, 50_000)), ("assistant", prose(2, 50_000))]
     rows = [(i, n, *turn) for i, turns in conversations.items() for n, turn in enumerate(turns)]
-    conversations[81] = [("", "x"), ("assistant", ""), *[("user", "twice")] * 2, ("assistant", "last")]
+    conversations[81] = [("", "x"), ("assistant", ""), *[("user", "twice")] * 2]
+    conversations[81].append(("assistant", "last"))
     rows += [(81, None, "assistant", "last"), *[(81, 1, "user", "twice")] * 2, (81, 0, None, "x")]
     rows += [(81, 1, "assistant", None), (None, 0, "assistant", "of no conversation")]
 
@@ -48,7 +49,8 @@ def test_any_conversation_survives_the_round_trip(spark):
         replies = "".join(text for role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
         n_examples = sum(role == "assistant" for role, _ in turns[:-1]) + 1
-        expected.append((number, len(turns), digest(lines), len(replies), digest(replies), n_examples))
+        loss = len(replies), digest(replies)
+        expected.append((number, len(turns), digest(lines), *loss, n_examples))
     examples = prefix_target_examples(table(spark, rows, TURN), keep_unanswered=True)
     assert rows_of(audit_examples(examples).drop("formatted_chars")) == expected
 

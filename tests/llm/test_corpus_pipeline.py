@@ -38,7 +38,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     assert {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in packed.items()} == {
         **{doc_id: text or "" for doc_id, text in clean.items()},
-        9: f"{prose(5)} [SECRET] {prose(6)}",
+        9: f"{prose(5)} password=[SECRET] {prose(6)}",
     }
 
 

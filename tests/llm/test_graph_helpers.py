@@ -25,7 +25,7 @@ def test_chains_stars_loops_and_repeated_links(spark):
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(6000).withColumn("key", F.when(F.col("id") < 4000, 0).otherwise(F.col("id")))
+    rows = session.range(6000).withColumn("key", F.greatest("id", F.lit(4000)))
     groups = rows.groupBy("key").agg(F.count("*").alias("size"))
     joined = joins.attach_group(rows, groups, "key", "id")
     per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]

@@ -9,7 +9,7 @@ from tests.llm.corpora import documents, prose, table
 
 MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
 IN_A_COMMENT = textwrap.indent(textwrap.fill(MIT.upper(), 23), " * ").replace("\n", "\r\n")
-RESPELLED = MIT.replace("sublicense", "sub-licence").replace("NONINF", "NON-INF").replace(" and ", " & ")
+RESPELLED = MIT.replace("sublicense", "sub-licence").replace("NONINF", "NON-INF")
 BULLETED = BSD.replace("1. ", "* ").replace("2. ", "(b) ").replace("HOLDER OR", "OWNER OR")
 
 # Each text with the licence that it is, and those that it carries.
@@ -17,7 +17,7 @@ CASES = [
     *((text, name, [name]) for name, text in TEXTS.items()),
     (f"MIT License\n\nCopyright (c) 2020-2024 Nobody Ltd\n\n{MIT}", "MIT", ["MIT"]),
     (IN_A_COMMENT, "MIT", ["MIT"]),
-    (RESPELLED, "MIT", ["MIT"]),
+    (RESPELLED.replace(" and ", " & "), "MIT", ["MIT"]),
     (f"© 1999 Someone\nAll rights reserved.\n\n{BULLETED}", "BSD-3-Clause", ["BSD-3-Clause"]),
     (f"{MIT} The Software shall not be sold.", None, []),
     (MIT.replace("free of charge", "for a fee"), None, []),
@@ -39,7 +39,7 @@ def test_wordings_match_up_to_form_but_not_up_to_content(spark):
 
 def test_a_catalogue_of_ones_own_and_rows_without_an_id_of_their_own(spark):
     wordings = [("B", "Use it."), ("A", "USE IT"), ("A", "use it"), ("C", None), (None, "other")]
-    docs = documents(spark, [(1, "use, it"), (1, "use, it"), (1, "other"), (None, "Use it"), (2, "")])
+    docs = documents(spark, [*[(1, "use, it")] * 2, (1, "other"), (None, "Use it"), (2, "")])
     scanned = scan_licenses(docs, table(spark, wordings, "license string, text string"))
     expected = [(None, "A"), (1, None), (1, "A"), (1, "A"), (2, None)]
     assert rows_of(scanned, "doc_id", "license") == expected

@@ -21,7 +21,8 @@ def test_groups_equal_those_of_all_pairs(spark):
     original, long = prose(1, 200), prose(2, 30_000)
     family = [edited(original, seed % 12, seed) for seed in range(70)]
     # These resemble the original enough to share its buckets, but match only each other.
-    cousins = [edited(edited(original, 7, seed), n, seed + 50) for seed in range(100, 112) for n in (0, 1)]
+    cousins = [edited(original, 7, seed) for seed in range(100, 112)]
+    cousins += [edited(cousin, 1, seed) for seed, cousin in enumerate(cousins, start=150)]
     chain = [" ".join(prose(3, 400).split()[start : start + 100]) for start in range(0, 120, 6)]
     at_threshold = [" ".join(prose(4).split()[:words]) for words in (22, 19)]
     below_threshold = [" ".join(prose(5).split()[:words]) for words in (21, 18)]

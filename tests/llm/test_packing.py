@@ -17,7 +17,8 @@ from tests.comparing import rows_of
 from tests.llm.corpora import documents, prose, table
 
 PIECE = "doc_id long, start long, length long"
-PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "'s", "'", "a", "The", "é", "語", "12", ".", "<|endoftext|>"]
+PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\u2028", "\u3000", "\x85", "\0", "z" * 300]
+PARTS += ["'s", "'", "a", "The", "é", "語", "😀", "12", ".", "<|endoftext|>"]
 REPEATABLY = settings(deadline=None, derandomize=True, database=None)
 
 
@@ -63,7 +64,7 @@ def test_the_repeats_are_the_least_squares_optimum():
 
 
 def test_least_squares_finds_what_longest_first_misses():
-    histogram = np.bincount([51, 26, 23] * 600 + [27, 27, 46] * 300 + [34, 33, 33] * 300, minlength=101)
+    histogram = 300 * np.bincount([51, 26, 23] * 2 + [27, 27, 46, 34, 33, 33], minlength=101)
     assert sum(pattern.repeats for pattern in plan_windows(histogram)) == 1200
 
 
@@ -71,7 +72,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
     texts = [prose(seed, seed % 90) for seed in range(300)] + [None, "tie", "tie", prose(1, 30_000)]
     rows = [*enumerate(texts), (None, "no id"), (7, texts[7])]
     placed = pack_pieces(token_pieces(documents(spark, rows), window=200), window=200).cache()
-    sequences = {row[0]: (numbers(row[1]), *row[2:]) for row in rows_of(assemble_sequences(placed, 200))}
+    assembled = rows_of(assemble_sequences(placed, window=200))
+    sequences = {sequence: (numbers(ids), *others) for sequence, ids, *others in assembled}
 
     restored, filled = defaultdict(dict), Counter()
     columns = ["sequence_id", "offset", "length", "doc_id", "start"]

@@ -40,7 +40,8 @@ def test_every_page_comes_back_once(spark, archive):
         payload = (html or "").encode()
         is_revisit = html == "<p>the same</p>" and page_id != 199
         record = ("revisit", 199, None) if is_revisit else ("response", None, payload)
-        expected.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *record))
+        digest = b32encode(sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, *record))
     records = archive.read(archive.find(table(spark, PAGES, PAGE)))
     columns = "page_id payload_bytes payload_digest record_type refers_to payload"
     assert rows_of(records, *columns.split()) == expected
@@ -79,7 +80,7 @@ def test_the_files_are_plain_warc_that_reads_from_front_to_back(archive):
                 lines = iter(file.readline, b"\r\n")
                 headers.append(dict(line.decode()[:-2].split(": ", 1) for line in lines))
                 block = file.read(int(headers[-1]["Content-Length"]))
-                assert (version, block[:8], file.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n" * 2)
+                assert version + block[:8] + file.read(4) == b"WARC/1.1\r\nHTTP/1.1\r\n\r\n"
     responses = {h["WARC-Record-ID"] for h in headers if h["WARC-Type"] == "response"}
     assert len(paths) > 3 and len(headers) == len(PAGES)
     assert {h["WARC-Refers-To"] for h in headers if h["WARC-Type"] == "revisit"} < responses

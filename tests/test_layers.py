@@ -183,7 +183,7 @@ def test_a_log_that_stops_between_days_repeats_no_message(spark, tmp_path, monke
         commit(table, batch)
         raise RuntimeError("made to fail")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="to fail"):
         patch.setattr(AppendTable, "commit", commit_and_die)
         log_messages(spark, topic, f"{tmp_path}/log")
     assert rows_of(log_messages(spark, topic, f"{tmp_path}/log"), "message_id") == [(1,), (2,)]

@@ -232,7 +232,10 @@ def test_readers_beside_the_stream_see_whole_batches(spark, sample_shop):
 
 
 def test_the_read_drill_exposes_a_table_that_is_written_in_place(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "atomic_folder", lambda _, root, name: nullcontext(f"{root}/{name}"))
+    def in_place(spark, root, name):
+        return nullcontext(f"{root}/{name}")
+
+    monkeypatch.setattr(folders, "atomic_folder", in_place)
     messages = frame(spark, [{"broker_ts": at("10:00"), "payload": payload("10:00")}], MESSAGE)
     report = concurrent_read_drill(messages, Lake(spark, str(tmp_path)))
     columns = "overlapping_reads", "rows_seen_before_commit", "always_whole"
@@ -276,7 +279,8 @@ def test_silver_takes_a_bronze_batch_of_many_files_whole(spark, topic, tmp_path)
 def test_the_watermark_is_exact_to_the_microsecond(spark, tmp_path):
     later = ["10:20:00.000500", "10:20:00.000900", "10:20:00.000901"]
     rows = [event("10:30:00.000900", load_no=1), *(event(time, load_no=2) for time in later)]
-    accepted = loads.accept_timely_events(frame(spark, rows, LOADED_EVENT), str(tmp_path), options=SMALL)
+    history = frame(spark, rows, LOADED_EVENT)
+    accepted = loads.accept_timely_events(history, str(tmp_path), options=SMALL)
     assert rows_of(accepted, "event_ts") == [(at(later[2]),), (at("10:30:00.000900"),)]
 
 

@@ -6,6 +6,8 @@ texts and accepts an empty table. A null or empty text is clean, has no duplicat
 its end token. A row without an id is filtered by its text but never counts as a duplicate.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from spendcast.llm.packing import pack_pieces
 from spendcast.llm.secret_scan import redact_secrets
 from spendcast.llm.tokens import token_pieces
 from spendcast.llm.toxicity import drop_toxic, fit_toxicity, is_held_out
+from spendcast.session import build_session
 from spendcast.sources.scratch import materialize, workspace
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = work.store(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

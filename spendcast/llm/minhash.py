@@ -48,8 +48,9 @@ def near_duplicates(
         classes = work.store(_equal_sets(worded), "equal-sets")
 
         members = _bucket_members(classes, work)
-        candidates = measured(members.select("doc_id", "n_shingles").distinct(), "candidates")
-        sets = work.store(_sets_of(candidates, docs, shingle_words), "sets")
+        candidates = measured(members.select("doc_id").distinct(), "candidates")
+        texts = docs.join(candidates, "doc_id", "left_semi")
+        sets = work.store(_full_sets(texts, sketches, shingle_words), "sets")
         spokes = members.where(F.col("doc_id") != F.col("hub"))
         stars = work.store(_confirmed_stars(spokes, sets, threshold), "stars")
         unsettled = _unsettled_members(spokes, stars, sets, threshold, work)
@@ -143,11 +144,12 @@ def _bucket_members(classes: DataFrame, work: Workspace) -> DataFrame:
     return work.store(members.drop("centrality"), "members")
 
 
-def _sets_of(candidates: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+def _full_sets(candidates: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
     """Full sets are made for the candidates only, which spares storing them for the corpus."""
-    sets = shingle_sets(docs.join(candidates, "doc_id", "left_semi"), shingle_words)
-    sized = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
-    return sized.join(candidates, ["doc_id", "n_shingles"], "left_semi").drop("n_shingles")
+    sets = shingle_sets(candidates, shingle_words)
+    if not sketches.where(F.col("n_rows") > 1).isEmpty():
+        sets = sets.distinct().join(sketches, ["doc_id", "digest"], "left_semi")
+    return sets.select("doc_id", "shingles")
 
 
 def _confirmed_stars(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -238,7 +240,8 @@ def _links_in_tiles(
         node, parent = spanning_forest(ids[probes][left], ids[right])
         return pa.table({"node": node, "parent": parent})
 
-    return placed.join(sets, "doc_id").groupBy("tile").applyInArrow(link_tile, LINK)
+    links = placed.join(sets, "doc_id").groupBy("tile").applyInArrow(link_tile, LINK)
+    return work.store(links, "tile-links")
 
 
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray) -> np.ndarray:

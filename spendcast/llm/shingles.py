@@ -86,7 +86,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int, banding: Banding) -> D
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(shingles) for shingles in sets],
-                    "digest": [xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets],
+                    "digest": _digests(sets),
                     "buckets": pa.array(map(buckets, sets), pa.list_(pa.int64())),
                 }
             )
@@ -96,15 +96,21 @@ def sketch_documents(docs: DataFrame, shingle_words: int, banding: Banding) -> D
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row: ``doc_id`` and the full set of ``shingles``."""
+    """Per row: ``doc_id``, the full set of ``shingles`` and its ``digest``."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = [shingle_set(text, shingle_words) for text in batch["text"].to_pylist()]
             signed = pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": signed})
+            columns = {"doc_id": batch["doc_id"], "shingles": signed, "digest": _digests(sets)}
+            yield pa.record_batch(columns)
 
-    return _text_bytes(docs).mapInArrow(hash_texts, "doc_id long, shingles array<long>")
+    schema = "doc_id long, shingles array<long>, digest string"
+    return _text_bytes(docs).mapInArrow(hash_texts, schema)
+
+
+def _digests(sets: list[np.ndarray]) -> list[str]:
+    return [xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets]
 
 
 def _text_bytes(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ case: ``api_?key`` needs (api, pik, ike, key) or (api, pi_, i_k, _ke, key). What
 doesn't understand demands nothing, so a query may let too much through but never too little.
 """
 
+import json
 from collections.abc import Collection, Iterable, Mapping
 from re import _parser as syntax
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.corpus import whole_text
-from spendcast.sources.tables import small_table
 
 # Alternatives, each a set of trigrams that must all occur.
 Query = frozenset[frozenset[str]]
@@ -60,14 +60,17 @@ def matching_documents(postings: DataFrame, queries: Mapping[str, Query]) -> Dat
     The postings of an alternative's trigrams are intersected by counting them per document.
     """
     terms = [
-        (trigram.encode(), name, number, len(trigrams))
+        {"trigram": trigram, "name": name, "alternative": number, "needed": len(trigrams)}
         for name, query in queries.items()
         for number, trigrams in enumerate(query)
         for trigram in trigrams
     ]
-    schema = "trigram binary, name string, alternative int, needed int"
+    schema = "array<struct<trigram string, name string, alternative int, needed int>>"
+    listed = F.inline(F.from_json(F.lit(json.dumps(terms)), schema))
+    asked = postings.sparkSession.range(1, numPartitions=1).select(listed)
+    asked = asked.withColumn("trigram", F.col("trigram").cast("binary"))
     return (
-        postings.join(F.broadcast(small_table(postings.sparkSession, terms, schema)), "trigram")
+        postings.join(F.broadcast(asked), "trigram")
         .groupBy("doc_id", "name", "alternative", "needed")
         .count()
         .where(F.col("count") == F.col("needed"))

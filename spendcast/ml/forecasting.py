@@ -16,7 +16,7 @@ from spendcast.ml.training import compare_models, fit_models, fit_pipeline, pred
 from spendcast.operators.features import customer_features, feature_table
 from spendcast.operators.timeline import PAST_PCT, time_span, time_split
 from spendcast.schemas import FEATURE_COLUMNS, LABEL, TARGET
-from spendcast.sources.scratch import materialize
+from spendcast.sources.scratch import workspace
 
 BACKTEST_FEATURES = FEATURE_COLUMNS[:5]
 
@@ -29,13 +29,14 @@ def out_of_time_scores(events: DataFrame) -> DataFrame:
     """
     span, event_ts = time_span(events), F.col("event_ts")
     earlier = feature_table(events.where(event_ts < span.point(80)), span.point(60))
-    earlier = materialize(_labelled(earlier, BACKTEST_FEATURES), "backtest-training")
     later = feature_table(events.where(event_ts >= span.point(20)), span.point(80))
     later = _labelled(later, BACKTEST_FEATURES)
-    if earlier.isEmpty():
-        scored = later.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        scored = predict(fit_pipeline(earlier, linear_regression(), BACKTEST_FEATURES), later)
+    with workspace(events.sparkSession, "backtest") as work:
+        earlier = work.store(_labelled(earlier, BACKTEST_FEATURES), "training")
+        if earlier.isEmpty():
+            scored = later.withColumn("prediction", F.lit(None).cast("double"))
+        else:
+            scored = predict(fit_pipeline(earlier, linear_regression(), BACKTEST_FEATURES), later)
     return scored.select("user_id", LABEL, "prediction")
 
 
@@ -49,10 +50,10 @@ def forecast_spending(events: DataFrame, past_pct: int = PAST_PCT) -> DataFrame:
     """
     span = time_span(events)
     known = _labelled(feature_table(events, span.point(past_pct)))
-    known = materialize(known, "forecast-training")
-    train, test = train_test_split(known)
-    models = fit_models(train, regressors())
-    best = compare_models(models, test).orderBy("rmse", "model_type").first()
+    with workspace(events.sparkSession, "forecast") as work:
+        train, test = train_test_split(work.store(known, "training"))
+        models = fit_models(train, regressors())
+        best = compare_models(models, test).orderBy("rmse", "model_type").first()
     model_type, error = (best.model_type, best.rmse) if best else (LINEAR, None)
 
     now = span.point(100)

@@ -123,11 +123,18 @@ def customer_variety(events: DataFrame) -> DataFrame:
     keys = events.select(
         "user_id", _hashed("item_id").alias("item"), F.unix_date(utc_date("event_ts")).alias("day")
     )
-    rows = F.count("*")
-    return keys.groupBy("user_id").agg(
+    parts = keys.groupBy("user_id", _merge_group()).agg(
+        F.count("*").alias("rows"), _sketch("item").alias("items"), _sketch("day").alias("days")
+    )
+    rows = F.sum("rows")
+
+    def estimate(column: str) -> Column:
+        return clamp(F.hll_sketch_estimate(F.hll_union_agg(column)), 1, rows)
+
+    return parts.groupBy("user_id").agg(
         rows.alias("total_interactions"),
-        clamp(F.hll_sketch_estimate(_sketch("item")), 1, rows).alias("approx_unique_items"),
-        clamp(F.hll_sketch_estimate(_sketch("day")), 1, rows).alias("approx_active_days"),
+        estimate("items").alias("approx_unique_items"),
+        estimate("days").alias("approx_active_days"),
     )
 
 

@@ -43,7 +43,10 @@ class Workspace:
         return f"{self.root}/{purpose}-{uuid4().hex}"
 
     def store(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Compute ``rows`` once into a table that lasts as long as the workspace."""
+        """Compute ``rows`` once into a table that lasts as long as the workspace.
+
+        The table is read in the workspace's session, also if ``rows`` are a stream's batch.
+        """
         path = self.path(purpose)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

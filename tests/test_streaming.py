@@ -18,8 +18,10 @@ from spendcast.schemas import EVENT, LOADED_EVENT, MESSAGE
 from spendcast.sources import folders
 from spendcast.sources.incremental import AppendTable, UpsertTable
 from spendcast.sources.shop import SHOP_TABLES, shop_path, shop_table
+from spendcast.sources.tables import stream_scan
 from spendcast.sources.topics import Topic, read_event_stream
 from spendcast.streaming import loads
+from spendcast.streaming.activity import activity_table, upsert_activity
 from spendcast.streaming.drills import concurrent_read_drill
 from spendcast.streaming.medallion import Lake, silver_clean, silver_events
 from spendcast.streaming.runner import StreamOptions
@@ -122,6 +124,17 @@ def test_customer_activity_survives_a_crash(spark, awkward_shop, through_a_crash
     assert_same_rows(stored, sql_result(streams_sql.CUSTOMER_ACTIVITY, awkward_shop))
 
 
+def test_a_batch_of_activity_never_reads_the_stored_customers(spark, topic, sink, monkeypatch):
+    table = activity_table(spark, sink[0])
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendTable, "read", None)
+        for items in ("xy", "yz"):
+            deliver(topic.location, [event("10:00", item=item) for item in items], EVENT)
+            arriving = stream_scan(spark, topic.location, EVENT)
+            upsert_activity(arriving, table, sink[1], SMALL).awaitTermination()
+    assert rows_of(table.read(), "total_interactions", "unique_items_viewed") == [(4, 3)]
+
+
 def test_silver_drops_only_what_is_later_than_allowed(spark, topic, sink):
     send(topic, ("10:00", "a"), ("10:30", "a"))
     streams.clean_silver(spark, topic, *sink, options=SMALL)

@@ -46,8 +46,9 @@ def fit_toxicity(
 
     At most ``max_training_rows`` labelled ids are used, those that hash lowest, and the lexicon
     gains at most ``max_terms`` entries. Copies and near copies count once, or their ordinary
-    words would pass for insults. Null labels and ids are ignored, and an id with both labels is
-    toxic. Without examples of both classes the result is the default model.
+    words would pass for insults. Null labels and ids are ignored. An id with both labels is
+    toxic, and one with several rows is learned from its greatest text. Without examples of both
+    classes the result is the default model.
     """
     labelled = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -58,7 +59,8 @@ def fit_toxicity(
     texts = docs.select("doc_id", whole_text().alias("text"))
     with workspace(docs.sparkSession, "toxicity") as work:
         chosen = _lowest_hashes(work.store(labelled, "labelled"), max_training_rows)
-        sample = work.store(texts.join(F.broadcast(chosen), "doc_id"), "sample")
+        per_id = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
+        sample = work.store(per_id.agg(F.max("text").alias("text")), "sample")
         examples = _without_copies(sample, work).select("toxic", "text")
         counts = work.store(_document_frequencies(examples), "words")
         toxic, clean, words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()

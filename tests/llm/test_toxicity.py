@@ -43,7 +43,8 @@ def test_insults_are_learned_and_the_ordinary_words_of_copies_are_not(spark):
     clean = [prose(n, 60) for n in range(100, 400)] + [None, ""]
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
     labels += [(0, 0), (95, None), (None, 1), (9999, 1)]
-    model = fit_toxicity(documents(spark, enumerate(toxic + clean)), table(spark, labels, LABEL))
+    docs = documents(spark, [*enumerate(toxic + clean), *[(0, toxic[0])] * 50])
+    model = fit_toxicity(docs, table(spark, labels, LABEL))
 
     assert set(model.insults) - set(ToxicityModel().insults) <= {"zorb*", *forms}
     unseen = [(1, f"{prose(900, 60)} zorbx zorby"), (2, copied.removesuffix("zorba"))]

@@ -1,7 +1,6 @@
 """Word shingles and their one-permutation MinHash signatures."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from spendcast.llm.corpus import whole_text
-from spendcast.llm.tasks import small_batches
+from spendcast.llm.tasks import Batches, map_batches
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
@@ -70,7 +69,7 @@ def signature(shingles: np.ndarray, probes: np.ndarray) -> np.ndarray:
 def sketch_documents(docs: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, a ``digest`` of the set and its ``buckets``."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Batches) -> Batches:
         probes = probe_order(banding.bands * banding.rows)
         places = np.arange(len(probes), dtype=np.uint64) * _GOLDEN
 
@@ -80,7 +79,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int, banding: Banding) -> D
             placed = _scramble(signature(shingles, probes) + places)
             return placed.reshape(banding.bands, -1).sum(axis=1).view(np.int64)
 
-        for batch in small_batches(batches):
+        for batch in batches:
             sets = [shingle_set(text, shingle_words) for text in batch["text"].to_pylist()]
             yield pa.record_batch(
                 {
@@ -92,21 +91,21 @@ def sketch_documents(docs: DataFrame, shingle_words: int, banding: Banding) -> D
             )
 
     schema = "doc_id long, n_shingles long, digest string, buckets array<long>"
-    return _text_bytes(docs).mapInArrow(sketch, schema)
+    return map_batches(_text_bytes(docs), sketch, schema)
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per row: ``doc_id``, the full set of ``shingles`` and its ``digest``."""
 
-    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+    def hash_texts(batches: Batches) -> Batches:
+        for batch in batches:
             sets = [shingle_set(text, shingle_words) for text in batch["text"].to_pylist()]
             signed = pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
             columns = {"doc_id": batch["doc_id"], "shingles": signed, "digest": _digests(sets)}
             yield pa.record_batch(columns)
 
     schema = "doc_id long, shingles array<long>, digest string"
-    return _text_bytes(docs).mapInArrow(hash_texts, schema)
+    return map_batches(_text_bytes(docs), hash_texts, schema)
 
 
 def _digests(sets: list[np.ndarray]) -> list[str]:

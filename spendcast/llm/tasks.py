@@ -1,6 +1,6 @@
 """Running Python inside tasks with bounded memory, fed and drained through Arrow."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -8,14 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendcast.session import unless_set
+
 ROWS_AT_A_TIME = 512
+# Spark would send 64 MiB of texts at once, and keeps several buffers of that size off the heap.
+TRANSFER_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Stream each partition through ``transform`` in small batches; it yields ``schema``.
+
+    Unless the session's owner has chosen otherwise, this sets ``TRANSFER_DEFAULTS``. They stay
+    set, because Spark reads them only when the result is computed.
+    """
+    spark = rows.sparkSession
+    for key, value in unless_set(spark, TRANSFER_DEFAULTS).items():
+        spark.conf.set(key, value)
 
+    def sliced(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                yield batch.slice(start, ROWS_AT_A_TIME)
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's input in slices, so that few texts are Python objects at any moment."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
-            yield batch.slice(start, ROWS_AT_A_TIME)
+    return rows.mapInArrow(lambda batches: transform(sliced(batches)), schema)
 
 
 def map_rows(
@@ -24,13 +41,13 @@ def map_rows(
     """Stream each partition through ``transform`` as tuples; it yields tuples of ``schema``."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
-    def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in small_batches(batches):
+    def tuples(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
             yield from zip(*(column.to_pylist() for column in batch.columns))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         results = transform(tuples(batches))
         while some := list(islice(results, ROWS_AT_A_TIME)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)

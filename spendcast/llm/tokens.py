@@ -2,11 +2,13 @@
 
 import json
 import os
-import re
-from array import array
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
@@ -20,10 +22,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_MAX_REMEMBERED_WORDS = 500_000
-_MAX_REMEMBERED_LENGTH = 40
-# A byte-level tokenizer never merges across a space that follows a visible character.
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_ID_LISTS = pa.large_list(pa.uint32())
+_BYTES_AT_A_TIME = 4 * 2**20
+_LONGEST_WORD = 200
+_SEPARATOR = "\0"
 # How byte-level tokenizers split a text, and the bytes that their vocabularies write as themselves.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -44,27 +46,27 @@ def token_pieces(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     # A worker unpacks a broadcast value once, so the encoder that it adds serves all its tasks.
     shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": Path(path).read_text("utf-8")})
-    ending = end_id.to_bytes(ID_BYTES, "little")
 
-    def cut(texts: Iterator[tuple]) -> Iterator[tuple]:
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["vocabulary"])
-        encoder = shared.value["encoder"]
-        for doc_id, text in texts:
-            ids = encoder.encode(text) + ending
-            total = len(ids) // ID_BYTES
-            for start in range(0, total, window):
-                part = ids[start * ID_BYTES : (start + window) * ID_BYTES]
-                yield doc_id, start, len(part) // ID_BYTES, total, part
-
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        for portion in _portions(rows):
+            doc_ids, texts = zip(*portion)
+            for doc_id, encoded in zip(doc_ids, shared.value["encoder"].encode(texts)):
+                ids = np.append(encoded, end_id).astype("<u4")
+                for start in range(0, len(ids), window):
+                    piece = ids[start : start + window]
+                    yield doc_id, start, len(piece), len(ids), piece.tobytes()
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     return map_rows(texts, cut, _PIECE)
 
 
-class TextEncoder(dict):
-    """A tokenizer that goes word by word and remembers their ids, where that changes no id.
+class TextEncoder:
+    """A tokenizer that encodes each distinct word of many texts once, where that changes no id.
 
-    That holds for plain byte-level BPE. Any other vocabulary encodes whole texts, more slowly.
+    That holds for plain byte-level BPE, which never merges across a space that follows a visible
+    character. Any other vocabulary encodes whole texts, more slowly.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -73,27 +75,59 @@ class TextEncoder(dict):
         self._tokenizer.no_padding()
         self._by_rank = _ranked_merges(json.loads(vocabulary))
 
-    def encode(self, text: str) -> bytes:
-        """The ids that the tokenizer gives the whole text, with no special token added."""
-        if self._by_rank is None or any(name in text for name in self._by_rank.special_tokens_set):
-            return self._tokenize(text)
-        first, *others = _SPACE_AFTER_WORD.split(text)
-        return self._tokenize(first) + b"".join(map(self.__getitem__, others))
-
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > _MAX_REMEMBERED_LENGTH:
-            return self._tokenize(f" {word}")
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = array("I", self._by_rank.encode_ordinary(f" {word}")).tobytes()
-        return ids
-
-    def _tokenize(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids that the tokenizer gives each UTF-8 text, with no special token added."""
+        if self._by_rank is None or not any(texts):
+            return [np.array(self._tokenize(text.decode()), np.uint32) for text in texts]
+        content, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = np.sort(np.concatenate([bounds, _spaces_after_words(content)]))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        ends = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])]
+        return np.split(ids.values.to_numpy(), ends)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ordinary words go through one call, long ones and those with special tokens singly."""
+        is_odd = pc.greater(pc.binary_length(words), _LONGEST_WORD)
+        for name in self._by_rank.special_tokens_set:
+            is_odd = pc.or_(is_odd, pc.match_substring(words, name))
+        strings = words.filter(pc.invert(is_odd)).to_numpy(zero_copy_only=False)
+        ids = self._by_rank.encode_to_numpy(_SEPARATOR.join([*strings, ""]), allowed_special="all")
+        ends = np.flatnonzero(ids == self._by_rank.max_token_value)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        ordinary = pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+        odd = pa.array(map(self._tokenize, words.filter(is_odd).to_pylist()), _ID_LISTS)
+        return pa.concat_arrays([ordinary, odd]).take(pc.sort_indices(pc.sort_indices(is_odd)))
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _portions(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows of id and text, in lists of about ``_BYTES_AT_A_TIME``."""
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        size += sys.getsizeof(row[1])
+        if size >= _BYTES_AT_A_TIME:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _spaces_after_words(content: bytes) -> np.ndarray:
+    """The places of spaces whose preceding UTF-8 character is certainly no white space."""
+    codes = np.frombuffer(content, np.uint8)
+    spaces = np.flatnonzero(codes[3:] == ord(" ")) + 3
+    one, two, three = (codes[spaces - back] for back in (1, 2, 3))
+    # Beyond ASCII, white space begins with one of the bytes C2, E1, E2 and E3.
+    return spaces[((one > 0x20) & (one < 0x80)) | (two > 0xC2) | (three == 0xE0) | (three > 0xE3)]
 
 
 def _ranked_merges(settings: dict) -> Encoding | None:
-    """A plain byte-level BPE whose ids follow its merges, in a form that is quick on one word."""
+    """A plain byte-level BPE whose ids follow its merges, in a form that encodes much faster."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     is_plain = (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
     if not is_plain or settings["normalizer"] or not splitter.get("use_regex", True):
@@ -110,4 +144,5 @@ def _ranked_merges(settings: dict) -> Encoding | None:
         if rank < 256 + len(merged)
     }
     added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    added[_SEPARATOR] = len(ids) + len(added)
     return Encoding("words", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)

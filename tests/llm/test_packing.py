@@ -34,11 +34,14 @@ def numbers(ids):
 def test_going_word_by_word_changes_no_id(name):
     encoder, tokenizer = TextEncoder(vocabulary(name)), Tokenizer.from_str(vocabulary(name))
 
-    @given(st.lists(st.sampled_from(PARTS) | st.text(st.characters(codec="utf-8")), max_size=25))
+    parts = st.lists(st.sampled_from(PARTS) | st.text(st.characters(codec="utf-8")), max_size=25)
+
+    @given(st.lists(parts.map("".join) | parts.map(" ".join), min_size=1, max_size=4))
     @settings(REPEATABLY, max_examples=300)
-    def same_ids(parts):
-        text = "".join(parts)
-        assert numbers(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
+    def same_ids(texts):
+        whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+        encoded = encoder.encode([text.encode() for text in texts])
+        assert [ids.tolist() for ids in encoded] == [encoding.ids for encoding in whole]
 
     same_ids()
 

@@ -92,8 +92,10 @@ def find_captures(keys: DataFrame, folder: str, prefix: bool = False) -> DataFra
                 yield from search_shard(file, directory, ((key, key + reach) for _, key in wanted))
 
     routed = map_rows(keys.select("key").dropna().distinct(), route, "shard string, key string")
-    by_shard = routed.hint("rebalance", "shard").sortWithinPartitions("shard", "key")
-    return map_rows(by_shard, search, CAPTURE)
+    # One key can stand for a whole shard of captures, so the shards get tasks of their own.
+    by_shard = routed.repartition(len(shards) or 1, "shard").sortWithinPartitions("shard", "key")
+    captures = map_rows(by_shard, search, CAPTURE)
+    return captures.distinct() if prefix else captures
 
 
 def search_shard(

@@ -33,7 +33,7 @@ _HEADERS = (
     "page_id long, url string, record_type string, refers_to long, "
     "payload_bytes long, payload_digest string"
 )
-_BYTES_PER_READER = 16 * 2**20
+_STRETCH_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -104,9 +104,11 @@ class WebArchive:
                         record = decode_record(file.read_at(length, offset))
                         yield tuple(record) if payloads else record[:-1]
 
+        # The places are small and their records large, so Spark must not merge these partitions.
+        readers = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         places = (
             captures.select("filename", "offset", "length")
-            .repartition("filename", F.floor(F.col("offset") / _BYTES_PER_READER))
+            .repartition(readers, "filename", F.floor(F.col("offset") / _STRETCH_BYTES))
             .sortWithinPartitions("filename", "offset")
         )
         return map_rows(places, fetch, f"{_HEADERS}, payload binary" if payloads else _HEADERS)

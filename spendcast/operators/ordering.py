@@ -9,17 +9,23 @@ from spendcast.operators.lookups import attach_summary
 from spendcast.sources.scratch import materialize
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def with_position(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    store: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the group's ``group_size``.
 
     A range partitioning cuts every group into slices of similar size, however many rows tie on
     the leading sort column. A row's position is its place in its slice plus the sizes of the
-    slices before it. ``order`` must leave no ties within a group.
+    slices before it. ``order`` must leave no ties within a group. The result reads the sorted
+    rows from where ``store`` has put them.
     """
     arranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Range boundaries are sampled anew on every evaluation, and both reads must see the same.
-    sliced = materialize(arranged.withColumns(marks), "ranked-slices")
+    sliced = store(arranged.withColumns(marks), "ranked-slices")
 
     sizes = sliced.groupBy(*by, "_slice").agg(
         F.count("*").alias("_rows"), F.min("_place").alias("_first_place")

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.barrier import evaluated_once
 from spendcast.llm.corpus import whole_text
+from spendcast.llm.joins import measured
 from spendcast.llm.spans import running
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 ASSISTANT = "assistant"
 
 # The examples of a long conversation add up to the square of its length, so tasks share them.
-_EXAMPLES_PER_TASK = 64
+_EXAMPLES_PER_PART = 64
+_PART = ("conv_id", "part", "n_parts")
 
 
 def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
@@ -25,7 +27,9 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
     Returns ``conv_id``, ``n_turns`` (in the example), ``is_last`` (it holds the conversation's
     last turn), the formatted ``text``, and ``loss_start`` and ``loss_end``: the code points of the
     final reply, which alone is trainable. Turns after the last reply train nothing and are left
-    out, unless ``keep_unanswered`` asks for one more example with an empty loss span.
+    out, unless ``keep_unanswered`` asks for one more example with an empty loss span. The texts
+    are shuffled once. A long conversation goes to ``n_parts`` tasks, each of which expands one
+    ``part`` of its examples.
 
     A null text or role is empty. Turns without a number come last, ties are ordered by role and
     text, and a repeated row is a repeated turn. Rows without ``conv_id`` belong to no conversation
@@ -35,15 +39,10 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
     targets = F.filter(
         "targets", lambda target: target["is_reply"] | (target["is_last"] & F.lit(keep_unanswered))
     )
-    count = F.greatest(F.size("targets"), F.lit(1))
-    firsts = F.sequence(F.lit(1), count, F.lit(_EXAMPLES_PER_TASK))
+    own_targets = F.slice(targets, F.col("part") * _EXAMPLES_PER_PART + 1, _EXAMPLES_PER_PART)
     return (
-        _transcripts(turns)
-        .withColumn("targets", targets)
-        .withColumn("first", F.explode(firsts))
-        .withColumn("targets", F.slice("targets", F.col("first"), _EXAMPLES_PER_TASK))
-        .repartition("conv_id", "first")
-        .select("conv_id", "transcript", F.inline("targets"))
+        _transcripts(_once_per_part(turns))
+        .select(*_PART, "transcript", F.inline(own_targets))
         .select(
             "conv_id",
             "n_turns",
@@ -51,6 +50,8 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
             F.left("transcript", F.col("loss_end") + len(TURN_END)).alias("text"),
             "loss_start",
             "loss_end",
+            "part",
+            "n_parts",
         )
     )
 
@@ -61,6 +62,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     Returns ``conv_id``; ``n_turns`` and ``turns_sha256`` (of role and text, a line each) as parsed
     from the example that holds its last turn, or null if there is none; ``loss_chars`` and
     ``loss_sha256`` of all trainable text in order; ``formatted_chars`` and ``n_examples``.
+    Each part is read where it was expanded, so only the replies of long conversations move.
     """
     turns = F.when(F.col("is_last"), parse_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
@@ -68,23 +70,27 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     trainable = F.substring("text", start + 1, end - start)
     reply = F.struct("n_turns", unescape(trainable).alias("text"))
     read_back = examples.select(
-        "conv_id", turns.alias("turns"), reply.alias("reply"), F.length("text").alias("chars")
+        *_PART, turns.alias("turns"), reply.alias("reply"), F.length("text").alias("chars")
     )
-    totals = read_back.groupBy("conv_id").agg(
-        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-        F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-        F.array_join(F.array_sort(F.collect_list("reply"))["text"], "").alias("loss"),
-        F.sum("chars").alias("formatted_chars"),
+    parts = read_back.groupBy(*_PART).agg(
+        F.max(F.array_size("turns")).alias("n_turns"),
+        F.max(_digest(F.array_join(lines, ""))).alias("turns_digest"),
+        _joined_in_order(F.col("reply")).alias("text"),
+        F.sum("chars").alias("chars"),
         F.count("*").alias("n_examples"),
     )
-    return totals.select(
-        "conv_id",
-        "n_turns",
-        "turns_sha256",
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
+    is_whole = F.col("n_parts") == 1
+    loss_digest = F.coalesce(
+        F.max(F.when(is_whole, _digest(F.col("text")))),
+        _digest(_joined_in_order(F.when(~is_whole, F.struct("part", "text")))),
+    )
+    return parts.groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"),
+        F.lower(F.hex(F.max("turns_digest"))).alias("turns_sha256"),
+        F.sum(F.length("text")).alias("loss_chars"),
+        F.lower(F.hex(loss_digest)).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
+        F.sum("n_examples").alias("n_examples"),
     )
 
 
@@ -111,6 +117,28 @@ def parse_turns(formatted: Column) -> Column:
     return F.transform(blocks, parse)
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _joined_in_order(numbered_texts: Column) -> Column:
+    """Aggregate structs of a number and a ``text`` into one string."""
+    return F.array_join(F.array_sort(F.collect_list(numbered_texts))["text"], "")
+
+
+def _once_per_part(turns: DataFrame) -> DataFrame:
+    """Repeat each turn for every ``part`` of its conversation; nearly all have only one."""
+    turns = turns.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull())
+    full_parts = F.floor(F.count_if(F.col("role") == ASSISTANT) / _EXAMPLES_PER_PART)
+    sizes = turns.groupBy("conv_id").agg((full_parts + 1).cast("int").alias("n_parts"))
+    long = measured(sizes.where(F.col("n_parts") > 1), "long-conversations")
+    return (
+        turns.join(long, "conv_id", "left")
+        .fillna({"n_parts": 1})
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    )
+
+
 def _transcripts(turns: DataFrame) -> DataFrame:
     """Each conversation's formatted ``transcript``, and per turn where an example would end."""
 
@@ -135,9 +163,8 @@ def _transcripts(turns: DataFrame) -> DataFrame:
     ends = running(F.transform("blocks", lambda text: F.length(text)), lambda a, b: a + b)
     transcript = F.array_join("blocks", "").alias("transcript")
     return (
-        turns.where(F.col("conv_id").isNotNull())
-        .groupBy("conv_id")
+        turns.groupBy(*_PART)
         .agg(F.sort_array(F.collect_list(sortable)).alias("turns"))
         .withColumn("blocks", F.transform("turns", block))
-        .select("conv_id", evaluated_once(transcript, F.transform(ends, target).alias("targets")))
+        .select(*_PART, evaluated_once(transcript, F.transform(ends, target).alias("targets")))
     )

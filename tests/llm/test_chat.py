@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 
 from spendcast.llm.chat import audit_examples, prefix_target_examples
+from spendcast.llm.queries import chat_examples
 from tests.comparing import rows_of
 from tests.llm.corpora import prose, table
 
@@ -55,5 +56,21 @@ def test_any_conversation_survives_the_round_trip(spark):
     assert rows_of(audit_examples(examples).drop("formatted_chars")) == expected
 
 
+def test_long_conversations_are_shared_between_parts_and_lose_no_example(spark):
+    rows = [
+        (replies, turn, "assistant" if turn < replies else "user", "hello")
+        for replies in (63, 64, 65, 128)
+        for turn in range(replies + 1)
+    ]
+    examples = prefix_target_examples(table(spark, rows, TURN), keep_unanswered=True)
+    expected = [(conv_id, turn + 1, turn // 64) for conv_id, turn, *_ in rows]
+    assert rows_of(examples, "conv_id", "n_turns", "part") == expected
+
+
+def test_the_texts_are_shuffled_once(spark, sample_shop):
+    plan = chat_examples(spark, sample_shop)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_give_no_examples(spark):
     assert rows_of(audit_examples(prefix_target_examples(table(spark, [], TURN)))) == []

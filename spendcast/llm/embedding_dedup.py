@@ -17,27 +17,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components, spanning_forest
-from spendcast.llm.joins import attach_group
+from spendcast.llm.joins import attach_group, measured
 from spendcast.operators.ordering import with_position
-from spendcast.sources.scratch import materialize, workspace
+from spendcast.sources.scratch import Workspace, materialize, workspace
 
 # Only vectors that agree in these columns are compared.
 _SPACE = ["label", "dimensions"]
 # Axes are sought among this many coordinates at most, which bounds the covariance matrix.
 _MAX_COORDINATES = 512
+# A block of long vectors ends at this many coordinates, which bounds a task's memory.
+_MAX_BLOCK_COORDINATES = 2**21
 _FAN_OUT = 16
 _LEAF_SIZE = 256
 _ROUNDING_MARGIN = 1e-6
 
 
 def embedding_duplicates(
-    vectors: DataFrame, min_cosine: float = 0.93, grid_axes: int = 8, block_size: int = 4096
+    vectors: DataFrame, min_cosine: float = 0.93, grid_axes: int = 8, block_size: int = 32_768
 ) -> DataFrame:
     """Link rows of one ``label`` whose ``embedding`` have a cosine of ``min_cosine`` or more.
 
     Returns one row per ``vec_id``: ``n_links`` (other vectors linked directly), ``component_id``
-    (the smallest id that it reaches) and ``kept`` (it is that id). A task holds two blocks of
-    ``block_size`` vectors; neither that nor ``grid_axes`` changes the result.
+    (the smallest id that it reaches) and ``kept`` (it is that id). A task holds two blocks of at
+    most ``block_size`` vectors; neither that nor ``grid_axes`` changes the result.
 
     A vector links with nothing if it or its label is null, or if it is empty, all zero or has a
     null or non-finite component. Vectors of different lengths are never linked. Equal vectors
@@ -48,27 +50,35 @@ def embedding_duplicates(
         raise ValueError("min_cosine must lie between -1 and 1")
     epsilon = math.sqrt(2 - 2 * min_cosine) + _ROUNDING_MARGIN
     with workspace(vectors.sparkSession, "embedding-duplicates") as work:
-        rows = work.store(_one_per_id(vectors), "vectors")
-        usable = rows.where(F.col("digest").isNotNull())
-        distinct = work.store(_equal_vectors(usable), "distinct")
+        rows = _one_per_id(vectors)
+        digests = work.store(_digests(rows), "digests")
+        unusable = digests.where(F.col("digest").isNull()).select("vec_id")
+        copies = _equal_vectors(digests.where(F.col("digest").isNotNull()), work)
+        distinct = _distinct_vectors(rows, copies, unusable)
 
         axes = principal_axes(distinct, grid_axes)
-        ordered = work.store(_in_grid_order(distinct, axes, epsilon, block_size), "grid-order")
+        ordered = _in_grid_order(distinct, axes, epsilon, block_size, work)
         tiles = close_blocks(ordered, axes.shape[1], epsilon)
-        found = work.store(_join_tiles(ordered, tiles, min_cosine, epsilon), "found")
+        found = work.store(_join_tiles(ordered, tiles, axes, min_cosine, epsilon), "found")
         components = connected_components(found.select("vec_id", "root"), work)
 
         totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        classes = (
-            distinct.join(totals, "vec_id", "left")
+        n_links = (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links")
+        originals = work.store(
+            ordered.join(totals, "vec_id", "left")
             .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-            .select("digest", "size", "links", F.coalesce("component", "vec_id").alias("root"))
+            .withColumn("component_id", F.coalesce("component", "vec_id"))
+            .select(F.col("vec_id").alias("original"), "size", n_links, "component_id"),
+            "originals",
+        )
+        single = originals.where(F.col("size") == 1).drop("size")
+        copied = originals.where(F.col("size") > 1)
+        result = (
+            attach_group(copies.drop("size"), copied, "original", "vec_id")
+            .select("vec_id", "n_links", "component_id")
+            .union(single)
+            .union(unusable.select("vec_id", F.lit(0), "vec_id"))
         )
-        linked = attach_group(
-            usable.select("vec_id", "digest"), work.store(classes, "classes"), "digest", "vec_id"
-        ).select("vec_id", F.coalesce("links", F.lit(0)) + F.col("size") - 1, "root")
-        unusable = rows.where(F.col("digest").isNull()).select("vec_id", F.lit(0), "vec_id")
-        result = linked.union(unusable).toDF("vec_id", "n_links", "component_id")
         kept = F.col("vec_id") == F.col("component_id")
         return materialize(result.withColumn("kept", kept), "embedding-duplicates")
 
@@ -100,7 +110,7 @@ def close_blocks(ordered: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
     Each label starts as one interval paired with itself. Every step splits the intervals of the
     pairs that are left and drops the pairs whose bounding boxes are too far apart.
     """
-    point = [F.col("point")[axis] for axis in range(n_axes)]
+    point = [F.col("point")[axis].cast("double") for axis in range(n_axes)]
     bounds = F.array(*(F.struct(F.min(x).alias("low"), F.max(x).alias("high")) for x in point))
     parts = F.explode(F.lit(list(range(_FAN_OUT))))
     squared_gaps = F.zip_with(
@@ -128,77 +138,106 @@ def close_blocks(ordered: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def _divided(column: str, by: int) -> Column:
-    return F.expr(f"{column} div {by}")
+def _divided(column: str, by: Column | int) -> Column:
+    return F.call_function("div", F.col(column), F.lit(by))
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
-    """One row per id, with a 128-bit ``digest`` of label and vector; null if it can't link."""
-    rows = (
-        vectors.where(F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    """One row per id. Only the vectors of repeated ids are shuffled for that."""
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
+    rows = rows.where(F.col("vec_id").isNotNull())
+    counts = rows.groupBy("vec_id").count()
+    repeated = measured(counts.where(F.col("count") > 1).select("vec_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return rows
+    greatest = (
+        rows.join(repeated, "vec_id", "left_semi")
+        .groupBy("vec_id")
         .agg(F.max(F.struct("label", "embedding")).alias("row"))
         .select("vec_id", "row.*")
     )
+    return rows.join(repeated, "vec_id", "left_anti").union(greatest)
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """Each id with a 128-bit ``digest`` of its label and vector; null if it can't link."""
     is_usable = (
         F.col("label").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
         & F.exists("embedding", lambda x: x != 0)
     )
     halves = [F.hex(F.xxhash64(F.lit(seed), "label", "embedding")) for seed in (0, 1)]
-    return rows.withColumn("digest", F.when(is_usable, F.concat_ws(":", *halves)))
+    digest = F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves)))
+    return rows.select("vec_id", F.when(is_usable, digest).alias("digest"))
 
 
-def _equal_vectors(usable: DataFrame) -> DataFrame:
-    return usable.groupBy("digest", "label").agg(
-        F.min("vec_id").alias("vec_id"),
-        F.count("*").alias("size"),
-        F.first("embedding").alias("embedding"),
+def _equal_vectors(digests: DataFrame, work: Workspace) -> DataFrame:
+    """The ids that share a vector, with the smallest of them as ``original``, and their ``size``."""
+    groups = digests.groupBy("digest").agg(
+        F.min("vec_id").alias("original"), F.count("*").alias("size")
     )
+    shared = work.store(groups.where(F.col("size") > 1), "shared-vectors")
+    return work.store(attach_group(digests, shared, "digest", "vec_id").drop("digest"), "copies")
+
+
+def _distinct_vectors(rows: DataFrame, copies: DataFrame, unusable: DataFrame) -> DataFrame:
+    """Every usable vector once, with the ``size`` of the group of ids that it stands for."""
+    own_size = F.when(F.col("vec_id") == F.col("original"), F.col("size")).otherwise(0)
+    sizes = copies.select("vec_id", own_size.alias("size")).union(unusable.select("*", F.lit(0)))
+    sized = rows.join(measured(sizes, "vector-counts"), "vec_id", "left").fillna({"size": 1})
+    return sized.where(F.col("size") > 0)
 
 
 def _in_grid_order(
-    distinct: DataFrame, axes: np.ndarray, epsilon: float, block_size: int
+    distinct: DataFrame, axes: np.ndarray, epsilon: float, block_size: int, work: Workspace
 ) -> DataFrame:
     """Add the projected ``point``, the ``position`` in its label's grid order and its ``block``."""
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<float>")
     def project(embeddings: pa.Array) -> pa.Array:
-        return pa.array(list(_unit_rows(embeddings, len(axes)) @ axes), pa.list_(pa.float64()))
+        points = (_unit_rows(embeddings, len(axes)) @ axes).astype(np.float32)
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * axes.shape[1], points.ravel())
 
-    projected = distinct.drop("digest").withColumns(
+    projected = distinct.withColumns(
         {"dimensions": F.size("embedding"), "point": project("embedding")}
     )
     cell = [F.floor(F.col("point")[axis] / epsilon) for axis in range(axes.shape[1])]
-    ordered = with_position(projected, _SPACE, [*cell, F.col("vec_id")])
-    return ordered.withColumn("block", _divided("position", block_size)).drop("group_size")
+    ordered = with_position(projected, _SPACE, [*cell, F.col("vec_id")], work.store)
+    per_block = F.least(F.lit(block_size), F.ceil(_MAX_BLOCK_COORDINATES / F.col("dimensions")))
+    return ordered.withColumn("block", _divided("position", per_block)).drop("group_size")
 
 
 def _join_tiles(
-    ordered: DataFrame, tiles: DataFrame, min_cosine: float, epsilon: float
+    ordered: DataFrame, tiles: DataFrame, axes: np.ndarray, min_cosine: float, epsilon: float
 ) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, min_cosine, epsilon)
+        return _join_tile(tile, axes, min_cosine, epsilon)
 
-    blocks = F.explode(F.array_distinct(F.array("left", "right")))
+    blocks = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     return (
-        ordered.join(tiles.withColumn("block", blocks), [*_SPACE, "block"])
+        ordered.drop("point")
+        .join(measured(blocks, "tiles"), [*_SPACE, "block"])
         .groupBy(*_SPACE, "left", "right")
         .applyInArrow(join_tile, "vec_id long, links long, root long")
     )
 
 
-def _join_tile(tile: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
+def _join_tile(tile: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: float) -> pa.Table:
     """Per linked vector of one or two blocks: its links there, and a vector that it reaches."""
     tile = tile.sort_by("position")
     ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "size", "block"))
     units = _unit_rows(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
-    points = tile["point"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    points = np.asfortranarray(units[:, : len(axes)] @ axes[: units.shape[1]])
+    # Single precision errs by less than one rounding per coordinate, and rules out most leaves.
+    rough = units.astype(np.float32)
+    out_of_reach = min_cosine - (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
     first = slice(0, np.searchsorted(blocks, blocks[0], side="right"))
     second = slice(np.searchsorted(blocks, blocks[-1]), len(ids))
 
     links, forests = np.zeros(len(ids), np.int64), [np.empty((2, 0), np.int64)]
     for left, right in _close_intervals(points, first, second, epsilon):
+        if (rough[left] @ rough[right].T).max() < out_of_reach:
+            continue
         linked = units[left] @ units[right].T >= min_cosine
         if left == right:
             linked = np.triu(linked, 1)

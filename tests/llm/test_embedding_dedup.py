@@ -42,6 +42,15 @@ def test_large_blocks_that_are_halved_within_a_task(spark):
     assert joined(spark, vectors, labels, block_size=1500) == all_pairs(vectors, labels)
 
 
+def test_cosines_that_single_precision_cannot_tell_apart(spark):
+    random, vectors = np.random.default_rng(3), []
+    for cosine in [0.93 + 1e-12, 0.93 - 1e-12] * 20:
+        first, across = np.linalg.qr(random.normal(size=(64, 2))).Q.T
+        vectors += [first, cosine * first + math.sqrt(1 - cosine**2) * across]
+    found = joined(spark, np.array(vectors), np.arange(80) // 2, block_size=1)
+    assert [n_links for _, n_links, *_ in found] == [1, 1, 0, 0] * 20
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

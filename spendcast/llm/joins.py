@@ -28,17 +28,28 @@ def measured(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def attach_group(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner-join ``rows`` with a stored table of one row per ``key`` and that group's ``size``.
+    """Inner-join ``rows`` with a stored, narrow table of one row per ``key`` and its ``size``."""
+    return salted_join(rows, groups, key, spread_by, largest_groups(groups, key), "shuffle_hash")
 
-    The largest groups are salted: their rows are dealt over all partitions by ``spread_by``, and
-    their summary is repeated for each. No other group can hold a 256th of the rows.
-    """
+
+def largest_groups(groups: DataFrame, key: str) -> list:
+    """The keys to salt, by their ``size``. No other large group can hold a 256th of the rows."""
     largest = groups.where(F.col("size") >= MIN_HOT_ROWS).orderBy(F.desc("size")).select(key)
-    hot_keys = [row[key] for row in largest.take(MAX_HOT_KEYS)]
+    return [row[key] for row in largest.take(MAX_HOT_KEYS)]
+
+
+def salted_join(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: str, hot_keys: list, strategy: str
+) -> DataFrame:
+    """Inner-join ``rows`` with one row per ``key``, by the join hint ``strategy``.
+
+    The rows of ``hot_keys`` are dealt over all partitions by ``spread_by``, and their group's row
+    is repeated for each.
+    """
     if not hot_keys:
-        return rows.join(groups.hint("shuffle_hash"), key)
+        return rows.join(groups.hint(strategy), key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(F.col(key).isin(hot_keys), partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
+    return salted.join(repeated.hint(strategy), [key, "_salt"]).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import LINK, connected_components, spanning_forest
-from spendcast.llm.joins import attach_group, measured
+from spendcast.llm.joins import attach_group, largest_groups, measured, salted_join
 from spendcast.llm.shingles import Banding, shingle_sets, sketch_documents
 from spendcast.sources.scratch import Workspace, materialize, workspace
 
@@ -153,16 +153,18 @@ def _full_sets(candidates: DataFrame, sketches: DataFrame, shingle_words: int) -
 
 
 def _confirmed_stars(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``doc_id`` and ``hub`` that are similar on their full sets."""
+    """The pairs of ``doc_id`` and ``hub`` that are similar on their full sets.
+
+    One hub may stand for a large part of the corpus, so the largest stars are salted.
+    """
+    pairs = measured(spokes.select("doc_id", "hub").distinct(), "spokes")
+    hubs = measured(pairs.groupBy("hub").agg(F.count("*").alias("size")), "star-sizes")
+    hub_sets = sets.toDF("hub", "hub_shingles").join(hubs, "hub", "left_semi")
+    spoke_sets = sets.join(pairs, "doc_id")
+    both = salted_join(spoke_sets, hub_sets, "hub", "doc_id", largest_groups(hubs, "hub"), "merge")
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    return (
-        spokes.select("doc_id", "hub")
-        .distinct()
-        .join(sets, "doc_id")
-        .join(sets.toDF("hub", "hub_shingles"), "hub")
-        .where(_reaches(shared, F.size("shingles") + F.size("hub_shingles"), threshold))
-        .select("doc_id", "hub")
-    )
+    is_similar = _reaches(shared, F.size("shingles") + F.size("hub_shingles"), threshold)
+    return both.where(is_similar).select("doc_id", "hub")
 
 
 def _unsettled_members(

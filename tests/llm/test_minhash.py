@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from spendcast.llm import joins
 from spendcast.llm.minhash import drop_near_duplicates, near_duplicates
 from spendcast.llm.shingles import Banding, probe_order, shingle_set, signature
 from tests.comparing import rows_of
@@ -17,7 +18,9 @@ def plain_shingles(text, size):
     return {tuple(words[start : start + size]) for start in starts}
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("min_hot_rows", [joins.MIN_HOT_ROWS, 10], ids=["plain", "salted"])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", min_hot_rows)
     original, long = prose(1, 200), prose(2, 30_000)
     family = [edited(original, seed % 12, seed) for seed in range(70)]
     # These resemble the original enough to share its buckets, but match only each other.

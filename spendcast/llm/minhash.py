@@ -19,7 +19,8 @@ from spendcast.sources.scratch import Workspace, materialize, workspace
 
 # A short document counts as this many shingles in a block, which bounds the documents in it too.
 _LEAST_COST = 500
-_COLUMNS_AT_A_TIME = 4096
+_COLUMNS_AT_A_TIME = 1024
+_PROBES_AT_A_TIME = 64
 
 
 def near_duplicates(
@@ -238,8 +239,13 @@ def _links_in_tiles(
         shingles = tile["shingles"].combine_chunks()
         sizes = shingles.value_lengths().to_numpy().astype(np.int64)
         shared = _intersection_sizes(shingles.flatten().to_numpy(), sizes, probes)
-        left, right = np.nonzero(_reaches(shared, sizes[probes, None] + sizes, threshold))
-        node, parent = spanning_forest(ids[probes][left], ids[right])
+        probe_ids, probe_sizes, forests = ids[probes], sizes[probes], [np.empty((2, 0), np.int64)]
+        for first in range(0, len(shared), _PROBES_AT_A_TIME):
+            strip = slice(first, first + _PROBES_AT_A_TIME)
+            both_sizes = probe_sizes[strip, None] + sizes
+            left, right = np.nonzero(_reaches(shared[strip], both_sizes, threshold))
+            forests.append(spanning_forest(probe_ids[strip][left], ids[right]))
+        node, parent = spanning_forest(*np.hstack(forests))
         return pa.table({"node": node, "parent": parent})
 
     links = placed.join(sets, "doc_id").groupBy("tile").applyInArrow(link_tile, LINK)
@@ -259,5 +265,5 @@ def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray, probes: np.ndar
         part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_A_TIME]))
         holds = np.zeros((len(sizes), columns[part][-1] - first + 1), np.float32)
         holds[owners[part], columns[part] - first] = 1
-        shared += (holds[probes] @ holds.T).astype(np.int64)
+        np.add(shared, holds[probes] @ holds.T, out=shared, casting="unsafe")
     return shared

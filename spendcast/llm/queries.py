@@ -56,9 +56,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that has not seen the held-out third of the labels."""
+    """Every document's toxicity, by a model that has not seen the held-out third of the labels.
+
+    No insult is known beforehand, so the held-out scores show what the other labels teach.
+    """
     docs, held_out = corpus_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
-    model = fit_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity(docs, labels, known_insults=())
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
     scores = score_toxicity(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses")

@@ -6,7 +6,7 @@ document's summed clause scores into a probability. Nothing but the text enters
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -40,16 +40,21 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_000, max_terms: int = 2_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = 30_000,
+    max_terms: int = 2_000,
+    known_insults: Iterable[str] = COMMON_INSULTS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` with 0 or 1.
 
     At most ``max_training_rows`` labelled ids are used, those that hash lowest, and the lexicon
-    gains at most ``max_terms`` entries. Copies and near copies count once, or their ordinary
-    words would pass for insults. Null labels and ids are ignored. An id with both labels is
-    toxic, and one with several rows is learned from its greatest text. Without examples of both
-    classes the result is the default model.
+    adds at most ``max_terms`` entries to ``known_insults``. Copies and near copies count once, or
+    their ordinary words would pass for insults. Null labels and ids are ignored. An id with both
+    labels is toxic, and one with several rows is learned from its greatest text. Without examples
+    of both classes the result has the known insults and the default curve.
     """
+    known = dict.fromkeys(known_insults, 1.0)
     labelled = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -65,9 +70,9 @@ def fit_toxicity(
         counts = work.store(_document_frequencies(examples), "words")
         toxic, clean, words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
         if not toxic or not clean:
-            return ToxicityModel()
+            return ToxicityModel(known)
         learned = _telling_terms(counts, toxic / (toxic + clean), words).take(max_terms)
-        insults = {**ToxicityModel().insults, **dict(learned)}
+        insults = known | dict(learned)
         points = _clause_totals(examples, insults).select("toxic", *_features()).toArrow()
     outcomes, *features = (column.to_numpy().astype(float) for column in points.columns)
     return ToxicityModel(insults, _fit_curve(np.column_stack(features), outcomes))

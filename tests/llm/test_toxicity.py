@@ -67,6 +67,12 @@ def test_empty_tables_give_the_default_model_and_no_scores(spark):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_the_callers_insults_replace_the_common_ones(spark):
+    model = fit_toxicity(documents(spark, []), table(spark, [], LABEL), known_insults=["zorb*"])
+    scores = score_toxicity(documents(spark, [(1, "You zorbling."), (2, "You idiot.")]), model)
+    assert rows_of(scores, "doc_id", "n_clauses") == [(1, 1), (2, 0)]
+
+
 def test_held_out_accuracy(spark, larger_shop):
     labels = corpus_table(spark, larger_shop, "labels")
     held_out = toxicity_scores(spark, larger_shop).where("held_out").join(labels, "doc_id")

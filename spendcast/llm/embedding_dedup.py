@@ -172,7 +172,7 @@ def _digests(rows: DataFrame) -> DataFrame:
 
 
 def _equal_vectors(digests: DataFrame, work: Workspace) -> DataFrame:
-    """The ids that share a vector, with the smallest of them as ``original``, and their ``size``."""
+    """The ids that share a vector, with the smallest as ``original`` and their group's ``size``."""
     groups = digests.groupBy("digest").agg(
         F.min("vec_id").alias("original"), F.count("*").alias("size")
     )

@@ -1,16 +1,18 @@
 """Removing passages that a corpus repeats, by content-defined chunking.
 
-A gear rolling hash over the last 16 characters decides where chunks end. The same passage is
-therefore cut alike wherever it stands, and an insertion only disturbs the chunks around it. Each
-distinct chunk stays where it first occurs; long runs of later occurrences are removed.
+A gear rolling hash over the last 16 characters decides where chunks end. No cut depends on the one
+before it, so a passage is cut alike wherever it stands, and an insertion only disturbs the chunks
+around it. A large corpus has had nearly every short phrase before. Each chunk is therefore digested
+as a stretch: together with just enough of the following ones to be more than a phrase. A stretch
+stays in the first document that has it and is removed from the later ones.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import shake_128
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -22,35 +24,55 @@ from spendcast.llm.tasks import map_rows
 from spendcast.sources.scratch import materialize, workspace
 
 _GEAR = np.frombuffer(shake_128(b"gear").digest(512), "<u2")
-_CHUNK = "doc_id long, text_hash int, start int, length int, digest long, seen_above boolean"
+_HASHED_CHARS = 16
+# Where there are no spaces, about this many characters count as a word.
+_CHARS_PER_WORD = 6
+_STRETCH = "doc_id long, text_hash int, start int, length int, digest long, seen_above boolean"
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks of ``shortest`` to ``longest`` characters; one word in ``cut_every`` may end one."""
+    """Chunks of at most ``longest`` words, digested in stretches of at least ``min_words``."""
 
-    shortest: int = 24
-    longest: int = 96
-    cut_every: int = 3
+    longest: int = 10
+    min_words: int = 24
 
-    def ends(self, text: str) -> list[int]:
-        """Where the chunks of ``text`` end, in code points.
+    def __post_init__(self) -> None:
+        if min(self.longest, self.min_words) < 1:
+            raise ValueError("A chunk and a stretch need at least one word each")
 
-        A chunk ends after the first white space at which the hash is low. If there is none in
-        reach, as in scripts without spaces, it ends where the hash is lowest.
+    @property
+    def certain_words(self) -> int:
+        """A passage of this many words has a stretch that is the same in any surroundings.
+
+        Its first hashes still depend on the text before it, its last word may end differently,
+        and less than a chunk is lost at either end.
         """
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        hashes, is_space = gear_hashes(codes), codes <= ord(" ")
-        cuts = np.flatnonzero(is_space & (hashes < 2**16 // self.cut_every)) + 1
-        cuts, ends, start = [*cuts.tolist(), len(text)], [], 0
-        while start < len(text):
-            end = cuts[bisect_left(cuts, min(start + self.shortest, len(text)))]
-            if end - start > self.longest:
-                reach = slice(start + self.shortest - 1, start + self.longest)
-                spaces_first = hashes[reach] - is_space[reach] * 2**16
-                end = start + self.shortest + int(spaces_first.argmin())
-            ends.append(start := end)
-        return ends
+        return self.min_words + _HASHED_CHARS // 2 + 1 + 2 * (self.longest - 1)
+
+    def cuts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of the chunks of ``text``, counted in code points and in words.
+
+        Of every ``longest`` word ends in a row, the one with the lowest hash is a cut.
+        """
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")[:-1]
+        hashes = gear_hashes(codes)
+        ends = _word_ends(codes, hashes)
+        is_cut = np.zeros(len(ends) + 2, bool)
+        is_cut[0] = is_cut[-1] = True
+        if len(ends) >= self.longest:
+            lowest = sliding_window_view(hashes[ends], self.longest).argmin(axis=1)
+            is_cut[np.arange(1, len(lowest) + 1) + lowest] = True
+        return np.concatenate([[0], ends + 1, [len(text)]])[is_cut], np.flatnonzero(is_cut)
+
+    def stretches(self, text: str) -> list[tuple[int, int]]:
+        """Start and end of the shortest stretch from each cut, and of one that ends ``text``."""
+        places, words = self.cuts(text)
+        reached = np.searchsorted(words, words + self.min_words)
+        found = list(zip(places.tolist(), places[reached[reached < len(words)]].tolist()))
+        if found and found[-1][1] < len(text):
+            found.append((found[-1][0], len(text)))
+        return found
 
 
 DEFAULT_CHUNKING = Chunking()
@@ -64,66 +86,66 @@ def gear_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def content_chunks(docs: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
-    """Each chunk's ``start``, ``length`` and ``digest``, and if its text had it ``seen_above``."""
+def stretch_digests(docs: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    """Each stretch's ``start``, ``length`` and ``digest``, and if it was ``seen_above``."""
 
     def cut(texts: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text_hash, text in texts:
-            start, seen = 0, set()
-            for end in chunking.ends(text):
+            seen = set()
+            for start, end in chunking.stretches(text):
                 digest = xxh3_64_intdigest(text[start:end].encode()) - 2**63
                 yield doc_id, text_hash, start, end - start, digest, digest in seen
                 seen.add(digest)
-                start = end
 
-    return map_rows(keyed_texts(docs), cut, _CHUNK)
+    return map_rows(keyed_texts(docs), cut, _STRETCH)
 
 
 def repeated_spans(
-    docs: DataFrame, min_chars: int = 120, chunking: Chunking = DEFAULT_CHUNKING
+    docs: DataFrame, chunking: Chunking = DEFAULT_CHUNKING, within_documents: bool = False
 ) -> DataFrame:
-    """``start`` and ``end`` of every run of repeated chunks that is ``min_chars`` or longer.
+    """``start`` and ``end`` of every run of stretches that a document with a smaller id has.
 
-    A chunk is repeated if a document with a smaller id has it, or its own document further up.
-    Shorter runs are common phrases, and cutting them out would only damage sentences.
+    With ``within_documents``, a stretch that its own document has further up is repeated too.
     """
     with workspace(docs.sparkSession, "repeated-spans") as work:
-        chunks = work.store(content_chunks(docs.where("doc_id IS NOT NULL"), chunking), "chunks")
-        firsts = chunks.where(~F.col("seen_above"))
+        digests = stretch_digests(docs.where("doc_id IS NOT NULL"), chunking)
+        stretches = work.store(digests, "stretches")
         owners = (
-            firsts.groupBy("digest")
+            stretches.groupBy("digest")
             .agg(F.min("doc_id").alias("owner"), F.count("*").alias("size"))
             .where(F.col("size") > 1)
         )
-        place = [*DOCUMENT_KEY, "start", "length"]
-        shared = attach_group(firsts, work.store(owners, "owners"), "digest", "doc_id")
-        repeats = shared.where(F.col("doc_id") != F.col("owner")).select(place)
-        repeats = repeats.union(chunks.where("seen_above").select(place))
+        shared = attach_group(stretches, work.store(owners, "owners"), "digest", "doc_id")
+        is_own_repeat = F.col("seen_above") & F.lit(within_documents)
+        repeats = shared.where((F.col("doc_id") != F.col("owner")) | is_own_repeat)
 
         end = F.col("start") + F.col("length")
-        in_text = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
+        in_text = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "length")
         runs = (
             repeats.withColumn("opens_run", F.col("start") > F.lag(end, 1, -1).over(in_text))
             .withColumn("run", F.count_if("opens_run").over(in_text))
             .groupBy(*DOCUMENT_KEY, "run")
             .agg(F.min("start").alias("start"), F.max(end).alias("end"))
-            .where(F.col("end") - F.col("start") >= min_chars)
         )
         return materialize(runs.drop("run"), "repeated-spans")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_chars: int = 120, chunking: Chunking = DEFAULT_CHUNKING
+    docs: DataFrame, chunking: Chunking = DEFAULT_CHUNKING, within_documents: bool = False
 ) -> DataFrame:
     """Per row: ``doc_id``, ``has_repeats``, ``removed_chars``, the ``spans`` and the ``text`` left.
 
-    A passage loses up to about a chunk less than its length at either end. A null text comes back
-    empty. A row without an id has no place in the order and is left whole. Rows that share an id
-    don't count as repeats of each other. Texts of any length are read whole, and other columns
-    are ignored.
+    By default, a passage of over 50 words that an earlier document has character for character
+    is always found, and one of fewer than 24 never. A chunk or two of it may stay at either end.
+    What a document only repeats of itself stays, unless ``within_documents`` is set.
+
+    A null text comes back empty. A row without an id has no place in the order and is left whole.
+    Rows that share an id don't count as repeats of each other. Texts of any length are read whole,
+    and other columns are ignored.
     """
     in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    per_document = repeated_spans(docs, min_chars, chunking).groupBy(*DOCUMENT_KEY).agg(in_order)
+    repeats = repeated_spans(docs, chunking, within_documents)
+    per_document = repeats.groupBy(*DOCUMENT_KEY).agg(in_order)
     spans = F.coalesce("spans", F.array())
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return with_verdicts(keyed_texts(docs), measured(per_document, "spans")).select(
@@ -133,3 +155,17 @@ def remove_repeated_passages(
         spans.alias("spans"),
         replace_spans(F.col("text"), spans, "").alias("text"),
     )
+
+
+def _word_ends(codes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The first white space after each word and, far from any, the places with a high hash.
+
+    As cuts go to low hashes, a long word among ordinary ones is hardly ever cut apart.
+    """
+    is_space = codes <= ord(" ")
+    spaces, far = np.cumsum(is_space, dtype=np.int32), _HASHED_CHARS
+    is_high = hashes[far:] >= 2**16 - 2**16 // _CHARS_PER_WORD
+    is_end = np.zeros(len(codes), bool)
+    is_end[1:] = is_space[1:] & ~is_space[:-1]
+    is_end[far:] |= (spaces[far:] == spaces[:-far]) & is_high
+    return np.flatnonzero(is_end)

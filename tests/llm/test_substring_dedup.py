@@ -1,7 +1,7 @@
 """Content-defined chunking and the removal of repeated passages."""
 
 import random
-from itertools import groupby, pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pytest
@@ -14,7 +14,11 @@ WITHOUT_SPACES = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x9FFF)
 
 
 def chunks(text):
-    return [text[start:end] for start, end in pairwise([0, *Chunking().ends(text)])]
+    return [text[start:end] for start, end in pairwise(Chunking().cuts(text)[0])]
+
+
+def stretches(text, chunking=Chunking()):
+    return {text[start:end] for start, end in chunking.stretches(text)}
 
 
 def test_the_hash_rolls_one_character_at_a_time():
@@ -28,27 +32,68 @@ def test_the_hash_rolls_one_character_at_a_time():
 @pytest.mark.parametrize("text", [prose(1, 1000), WITHOUT_SPACES], ids=["words", "no spaces"])
 def test_insertions_disturb_only_the_chunks_around_them(text):
     before, after = chunks(text), chunks(f"ab{text[:2500]}inserted{text[2500:]}")
-    assert "".join(before) == text and all(24 <= len(chunk) <= 96 for chunk in before[:-1])
-    assert len(set(before) - set(after)) <= 0.1 * len(before)
+    assert "".join(before) == text and all(0 < len(chunk.split()) <= 10 for chunk in before)
+    assert 24 <= len(text) / len(before) <= 48
+    assert len(set(before) - set(after)) <= 0.05 * len(before)
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(longest=2, min_words=5)])
+@pytest.mark.parametrize(("letters", "longest_word"), [("a", 1), ("abcdefgh", 1), ("aé字😀", 30)])
+def test_a_long_enough_passage_is_found_in_any_surroundings(chunking, letters, longest_word):
+    draw = random.Random(0)
+
+    def words(count):
+        sizes = (draw.randint(1, longest_word) for _ in range(count))
+        return ["".join(draw.choices(letters, k=size)) for size in sizes]
+
+    def surrounded(passage):
+        return " ".join([*words(draw.randint(0, 15)), *passage, *words(draw.randint(0, 15))])
 
+    assert Chunking().certain_words == 51
+    for _ in range(500):
+        passage = words(chunking.certain_words)
+        assert stretches(surrounded(passage), chunking) & stretches(surrounded(passage), chunking)
 
-def test_removal_equals_going_through_the_corpus_in_order(spark):
-    passage, line, long = prose(0, 60), prose(-1, 10), prose(-2, 30_000)
+
+def test_a_text_of_known_phrases_in_a_new_order_is_no_repeat():
+    words = prose(1, 300).split()
+    phrases = (" ".join(words[start : start + 22]) for start in range(len(words)))
+    earlier = [f"{prose(n + 10)} {phrase} {prose(n + 1000)}" for n, phrase in enumerate(phrases)]
+    known_chunks = {chunk for text in earlier for chunk in chunks(text)}
+    assert known_chunks.issuperset(chunks(" ".join(words))[2:-2])
+    assert stretches(" ".join(words)).isdisjoint(set().union(*map(stretches, earlier)))
+
+
+@pytest.mark.parametrize(("within_documents", "own_repeats"), [(False, []), (True, [41, 44])])
+def test_removal_equals_going_through_the_corpus_in_order(spark, within_documents, own_repeats):
+    passage, line, long = prose(0, 51), prose(-1, 10), prose(-2, 30_000)
     texts = [f"{prose(n + 10, n)} {passage} 😀 {prose(n + 100)}\n{line}" for n in range(40)]
-    texts += [prose(-3), f"{prose(-4)} {prose(-4)}", long, long, "x" * 1000, "", None]
+    texts += [prose(-3), f"{prose(-4)} {prose(-4)}", long, long, "x " * 500, "", None]
     seen, expected = set(), []
-    for text in texts:
-        marked = [(chunk in seen or seen.add(chunk), chunk) for chunk in chunks(text or "")]
-        runs = [(old, "".join(c for _, c in run)) for old, run in groupby(marked, lambda m: m[0])]
-        expected.append("".join(run for old, run in runs if not old or len(run) < 120))
+    for text in (text or "" for text in texts):
+        stays = np.ones(len(text), bool)
+        for start, end in Chunking().stretches(text):
+            stays[start:end] &= text[start:end] not in seen
+            if within_documents:
+                seen.add(text[start:end])
+        seen |= stretches(text)
+        expected.append("".join(compress(text, stays)))
 
-    rows = [(None, long), *enumerate(texts), (46, None), (47, line * 2), (47, line * 2)]
-    cleaned = remove_repeated_passages(documents(spark, rows))
+    same_id = prose(-5)
+    rows = [(None, long), *enumerate(texts), (46, None), (47, same_id), (47, same_id)]
+    cleaned = remove_repeated_passages(documents(spark, rows), within_documents=within_documents)
     found = rows_of(cleaned, "doc_id", "text", "removed_chars", "has_repeats")
-    assert [text for _, text, *_ in found] == [long, *expected, "", line * 2, line * 2]
+    assert [text for _, text, *_ in found] == [long, *expected, "", same_id, same_id]
     assert [len(text) + removed for _, text, removed, _ in found] == [len(t or "") for _, t in rows]
-    assert [doc_id for doc_id, *_, flagged in found if flagged] == [*range(1, 40), 41, 43, 44]
+    flagged = [doc_id for doc_id, *_, has_repeats in found if has_repeats]
+    assert flagged == sorted([*range(1, 40), 43, *own_repeats])
     assert all(text.endswith(line) and passage not in text for text in expected[1:40])
+    assert expected[43] == ""
+
+
+def test_chunks_need_words():
+    with pytest.raises(ValueError, match="at least one word"):
+        Chunking(longest=0)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -1,7 +1,8 @@
 """Cleaning typed events: completeness, money amounts and repeats."""
 
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from spendcast.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
 
 # Beyond this many dates, naming them would skip too little of a table to be worth it.
 _MAX_LISTED_DATES = 1_000
+# A hash table of this many whole events takes about 250 MB.
+_ROWS_PER_TASK = 1_000_000
 
 
 def is_complete(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
@@ -75,10 +78,40 @@ def as_stored_silver(events: DataFrame) -> DataFrame:
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:
-    """Events stored more than once, with the first and last load that brought a copy."""
-    copies = events.groupBy(*EVENT_COLUMNS).agg(
-        F.count("*").alias("copies"),
-        F.min("load_no").alias("first_load"),
-        F.max("load_no").alias("last_load"),
+    """Events stored more than once, with the first and last load that brought a copy.
+
+    A first pass over the table counts 64-bit digests, which rules out events that occur once.
+    The others are compared in full, so events that only share a digest are never taken for copies.
+    """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(events.count() / _ROWS_PER_TASK))
+    rows = events.select(
+        *EVENT_COLUMNS,
+        F.xxhash64(*EVENT_COLUMNS).alias("_digest"),
+        F.lit(1).alias("copies"),
+        F.col("load_no").alias("first_load"),
+        F.col("load_no").alias("last_load"),
     )
-    return copies.where(F.col("copies") > 1)
+    is_repeated = F.col("copies") > 1
+    digests = _merge_groups(rows, ["_digest"], tasks, copies=F.sum).where(is_repeated)
+    likely_copies = possibly_among(rows, digests, ["_digest"])
+    copies = _merge_groups(
+        likely_copies, EVENT_COLUMNS, tasks, copies=F.sum, first_load=F.min, last_load=F.max
+    )
+    return copies.where(is_repeated)
+
+
+def _merge_groups(
+    rows: DataFrame, keys: Sequence[str], tasks: int, **merges: Callable[[str], Column]
+) -> DataFrame:
+    """One row per key, with each named column merged by its sum, minimum or maximum.
+
+    A plain aggregation holds every key of an input split in one hash table, however many there
+    are. Here rows are dealt over ``tasks`` before any is held: first by key and split, so that a
+    retry storm doesn't land in one task, and then by key alone.
+    """
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    rows = rows.select(*keys, *merges).withColumn("_split", F.spark_partition_id())
+    for group in ([*keys, "_split"], keys):
+        rows = rows.repartition(tasks, *group).groupBy(*group).agg(*merged)
+    return rows

@@ -13,6 +13,7 @@ from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.timeline import time_span
 from spendcast.schemas import EVENT
 from spendcast.sources.incremental import BATCH_ID, AppendTable
+from spendcast.sources.tables import small_table
 from spendcast.streaming.replay import replay
 from spendcast.streaming.runner import DRAIN, StreamOptions, write_stream_table
 from spendcast.streaming.state import DEFAULT_LATENESS, first_arrivals, window_counts
@@ -32,18 +33,29 @@ def accept_timely_events(
 
     The watermark and the events ahead of it are kept under ``root``, so a later call goes on
     with the loads that are new. Returns the table of accepted events.
+
+    Only events that another load may repeat pass through the stream's state. The others would be
+    forgotten before they were ever looked up, so they are compared within their batch alone.
     """
     spark = loads.sparkSession
     inbox = AppendTable(spark, f"{root}/inbox", EVENT, "load_no")
     accepted = AppendTable(spark, f"{root}/accepted", f"{EVENT}, first_load int")
+    complete = drop_incomplete(loads)
+    spans = _exclusive_spans(complete, inbox, lateness)
 
     def start(arriving: DataFrame, options: StreamOptions) -> StreamingQuery:
-        events = first_arrivals(arriving, lateness, F.col("load_no"))
+        exclusive, shared = _split_by_span(arriving, spans)
+        events = first_arrivals(shared, lateness, F.col("load_no"))
         events = events.withColumnRenamed("first_arrival", "first_load")
+        events = events.unionByName(exclusive.withColumnRenamed("load_no", "first_load"))
         in_time = _exact_watermark(accepted, lateness)
-        return write_stream_table(events, accepted, f"{root}/checkpoint", options, prepare=in_time)
 
-    replay(drop_incomplete(loads), inbox, start, options)
+        def once(batch: DataFrame) -> DataFrame:
+            return in_time(batch).distinct()
+
+        return write_stream_table(events, accepted, f"{root}/checkpoint", options, prepare=once)
+
+    replay(complete, inbox, start, options)
     return accepted.read().drop(BATCH_ID)
 
 
@@ -71,6 +83,31 @@ def count_closed_minutes(
     return closed.read().drop(BATCH_ID)
 
 
+def _exclusive_spans(events: DataFrame, inbox: AppendTable, lateness: timedelta) -> DataFrame:
+    """Per load that ``inbox`` lacks, the span of time in which no other has a timely event.
+
+    It lies ``after`` the newest event of all earlier loads and ``before`` the watermark that the
+    load leaves behind. Both ends are in microseconds and excluded; the first load has no ``after``.
+    """
+    waiting = events.where(~F.col("load_no").isin(inbox.batch_ids()))
+    latest = waiting.groupBy("load_no").agg(F.unix_micros(F.max("event_ts")).alias("last"))
+    newest, spans = time_span(inbox.read()).last, []
+    for load_no, last in sorted(latest.dropna().collect()):
+        spans.append((load_no, newest, last - micros(lateness)))
+        newest = last if newest is None else max(newest, last)
+    return small_table(inbox.spark, spans, "load_no int, after bigint, before bigint")
+
+
+def _split_by_span(events: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events inside their load's span, and all others, also those of a load without one."""
+    time = F.unix_micros("event_ts")
+    is_inside = (F.isnull("after") | (time > F.col("after"))) & (time < F.col("before"))
+    is_inside = is_inside.eqNullSafe(True)
+    placed = events.join(F.broadcast(spans), "load_no", "left")
+    inside, others = placed.where(is_inside), placed.where(~is_inside)
+    return inside.select(events.columns), others.select(events.columns)
+
+
 def _exact_watermark(
     accepted: AppendTable, lateness: timedelta
 ) -> Callable[[DataFrame], DataFrame]:

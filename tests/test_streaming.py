@@ -15,6 +15,7 @@ from spendcast.jobs.features import features_from_topic
 from spendcast.plans import features_sql, streams_sql
 from spendcast.plans.streams import reads_during_stream_writes
 from spendcast.schemas import EVENT, LOADED_EVENT, MESSAGE
+from spendcast.session import session_settings
 from spendcast.sources import folders
 from spendcast.sources.incremental import AppendTable, UpsertTable
 from spendcast.sources.shop import SHOP_TABLES, shop_path, shop_table
@@ -24,9 +25,10 @@ from spendcast.streaming import loads
 from spendcast.streaming.activity import activity_table, upsert_activity
 from spendcast.streaming.drills import concurrent_read_drill
 from spendcast.streaming.medallion import Lake, silver_clean, silver_events
+from spendcast.streaming.replay import state_partitions_for
 from spendcast.streaming.runner import StreamOptions
 from spendcast.streaming.state import ANY_LATENESS
-from tests.building import at, deliver, event, frame, payload
+from tests.building import at, deliver, event, frame, payload, write_rows
 from tests.comparing import assert_same_rows, rows_of, sql_result
 
 pytestmark = pytest.mark.slow
@@ -223,6 +225,46 @@ def test_each_load_is_judged_by_the_loads_before_it(spark, tmp_path, stops):
     ]
 
 
+def test_only_events_that_another_load_may_repeat_are_remembered(spark, tmp_path, monkeypatch):
+    queries, start = [], loads.write_stream_table
+
+    def start_and_note(*arguments, **options):
+        queries.append(start(*arguments, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(loads, "write_stream_table", start_and_note)
+    times = {1: ["08:00", "09:00", "09:55", "10:00"], 2: ["09:55", "11:00", "12:00", "13:00"]}
+    rows = [event(time, load_no=load) for load in times for time in times[load]] * 2
+    history = frame(spark, rows, LOADED_EVENT)
+    accepted = loads.accept_timely_events(history, str(tmp_path), options=SMALL)
+    assert rows_of(accepted, "first_load") == [(1,)] * 4 + [(2,)] * 3
+    batches = [report for report in queries[0].recentProgress if report.numInputRows]
+    assert [report.stateOperators[0].numRowsUpdated for report in batches] == [2, 2]
+
+
+@pytest.mark.parametrize("calls", [[(1, 2, 3, 4)], [(1,), (2, 3), (4,)]], ids=["at once", "apart"])
+def test_repeats_around_the_ends_of_loads_are_stored_once(spark, tmp_path, calls):
+    first = ["09:00", "09:49:59.999999", "09:50", "09:50:00.000001", "10:00"]
+    third = [*first, "10:00:00.000001", "10:49:59.999999", "10:50", "10:50:00.000001", "11:00"]
+    times = {1: first, 2: ["08:00", "09:30", "09:51"], 3: third, 4: [*third, "10:55", "11:01"]}
+    rows = [event(time, load_no=load) for load in times for time in times[load]] * 2
+    write_rows(shop_path(str(tmp_path), "event_history"), rows, LOADED_EVENT)
+    for numbers in calls:
+        new = frame(spark, [row for row in rows if row["load_no"] in numbers], LOADED_EVENT)
+        accepted = loads.accept_timely_events(new, f"{tmp_path}/timely", options=SMALL)
+    assert_same_rows(accepted.toArrow(), sql_result(streams_sql.TIMELY_EVENTS, str(tmp_path)))
+
+
+@pytest.mark.parametrize(("mib_per_core", "parts_per_core"), [(3, 1), (20, 3)])
+def test_a_replay_has_more_parts_than_cores_only_for_large_loads(
+    spark, monkeypatch, mib_per_core, parts_per_core
+):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(folders, "size_in_bytes", lambda *_: 5 * cores * mib_per_core * 2**20)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(50 * cores)}):
+        assert state_partitions_for(spark, "history", batches=5) == parts_per_core * cores
+
+
 def test_minutes_are_emitted_once_they_close(spark, tmp_path):
     emitted = []
     gains = {

Shuffle events once in silver_backfill

Symptom: silver_backfill wrote 499 MB of shuffle and read 763 MB for 0.08 GB of input.
Evidence: Every event was shuffled to drop copies (264 MB) and again to order it by time (236 MB), and finding the time ranges read the first shuffle a second time.
Fix: A backfill into an empty table drops copies in the sort that orders them. Retry storms and widespread copies are still merged beforehand, and messages are parsed once into a scratch table under spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1026 -> 1145 s, shuffle 5.37 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.52 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 4787 -> 4268 s, shuffle 32.43 -> 12.83 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 15.20 GB, longest task 50 -> 56 s, peak JVM execution memory of a task 839 -> 268 MB; with hot keys, at 1 GB of input CPU 1113 -> 996 s, shuffle 5.40 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 2.54 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -16,6 +16,7 @@ from spendcast.operators.messages import rejections, valid_events
 from spendcast.operators.timeline import time_span
 from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT
 from spendcast.sources.incremental import BATCH_ID, AppendTable, UpsertTable
+from spendcast.sources.scratch import Workspace, workspace
 from spendcast.sources.silver import SilverTable, is_backfilled
 from spendcast.sources.tables import checked_scan, write_table
 from spendcast.sources.topics import Topic, read_event_stream, read_messages
@@ -39,7 +40,7 @@ def backfill_silver(spark: SparkSession, history: str, topic: Topic, output: str
     No event is lost for being late, and a rerun adds only what the table lacks.
     """
     silver = SilverTable(spark, output)
-    silver.backfill(_events_of(checked_scan(spark, history, EVENT), read_messages(spark, topic)))
+    _backfill(silver, checked_scan(spark, history, EVENT), read_messages(spark, topic))
     return silver.read().drop(BATCH_ID)
 
 
@@ -65,7 +66,7 @@ def backfill_then_stream(
         else:
             start = F.lit(handover.replace(tzinfo=handover.tzinfo or UTC))
         earlier = messages.where(F.col("broker_ts") < start)
-        silver.backfill(_events_of(checked_scan(spark, history, EVENT), earlier))
+        _backfill(silver, checked_scan(spark, history, EVENT), earlier)
     arriving = read_event_stream(spark, topic)
     silver_clean(arriving, silver, checkpoint, ANY_LATENESS, options).awaitTermination()
     stored_by = F.when(is_backfilled(), "backfill").otherwise("stream")
@@ -124,9 +125,15 @@ def build_top_products(
     return write_table(gold.top_products(complete, count), output)
 
 
-def _events_of(history: DataFrame, messages: DataFrame) -> DataFrame:
+def _backfill(silver: SilverTable, history: DataFrame, messages: DataFrame) -> None:
+    with workspace(silver.spark, "backfill") as work:
+        silver.backfill(_events_of(history, messages, work))
+
+
+def _events_of(history: DataFrame, messages: DataFrame, work: Workspace) -> DataFrame:
     stored = drop_incomplete(history).select(*EVENT_COLUMNS)
-    return stored.union(valid_events(messages).select(*EVENT_COLUMNS))
+    # A backfill reads its events several times, and a message should be parsed only once.
+    return stored.union(work.store(valid_events(messages).select(*EVENT_COLUMNS), "parsed"))
 
 
 def _waiting_loads(spark: SparkSession, loads: str, done: list[int]) -> DataFrame:

@@ -5,7 +5,7 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.money import amount
@@ -17,6 +17,14 @@ from spendcast.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
 _MAX_LISTED_DATES = 1_000
 # A hash table of this many whole events takes about 250 MB.
 _ROWS_PER_TASK = 1_000_000
+# Silver is dealt over tasks by ranges of these columns.
+_SILVER_ORDER = ("event_ts", "user_id", "item_id", "invoice_id")
+# A sketch with this many counters names every event that makes up 0.2% of the rows or more.
+_STORM_COUNTERS = 3_000
+# Fewer copies of one event than this are no burden to any task.
+_MIN_STORM_COPIES = 1_000
+# Without amount and date, this many rows take the room of one silver row in a sort.
+_MAX_ROWS_PER_EVENT = 1.15
 
 
 def is_complete(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
@@ -34,9 +42,38 @@ def line_amount(events: DataFrame) -> DataFrame:
     return events.withColumn("amount", amount())
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
-    """Each event once. Copies are equal in all nine columns, with nulls equal and text exact."""
-    return events.select(*EVENT_COLUMNS).distinct()
+def dedup_events(events: DataFrame, by_sorting: bool = False) -> DataFrame:
+    """Each event once. Copies are equal in all nine columns, with nulls equal and text exact.
+
+    ``by_sorting`` spares a task the hash table when it has to order its events by time anyway.
+    """
+    events = events.select(*EVENT_COLUMNS)
+    if not by_sorting:
+        return events.distinct()
+    copy_no = F.row_number().over(Window.partitionBy(*EVENT_COLUMNS).orderBy("event_ts"))
+    return events.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
+
+
+def merge_frequent_copies(events: DataFrame) -> DataFrame:
+    """Merge the copies that would overload a task of ``as_stored_silver``, and leave the others.
+
+    Those are retry storms, or all copies if many events have some. A first pass estimates both in
+    bounded memory. It only picks rows, which are then compared in full, so no event is lost.
+    """
+    events, digest = events.select(*EVENT_COLUMNS), F.xxhash64(*_SILVER_ORDER)
+    estimates = events.select(digest.alias("digest")).agg(
+        F.count("*"),
+        F.approx_count_distinct("digest", rsd=0.02),
+        F.expr(f"approx_top_k(digest, {_STORM_COUNTERS}, {_STORM_COUNTERS})"),
+    )
+    rows, distinct, frequent = estimates.first()
+    storms = {value: copies for value, copies in frequent if copies >= _MIN_STORM_COPIES}
+    if rows - sum(storms.values()) > _MAX_ROWS_PER_EVENT * distinct:
+        return dedup_events(events)
+    if not storms:
+        return events
+    in_storm = digest.isin(list(storms))
+    return events.where(~in_storm).union(dedup_events(events.where(in_storm)))
 
 
 def unseen_events(loads: DataFrame, stored: DataFrame) -> DataFrame:
@@ -66,13 +103,15 @@ def events_not_in_silver(events: DataFrame, silver: DataFrame) -> DataFrame:
     return unseen_events(events.withColumn("load_no", F.lit(0)), likely_copies).drop("first_load")
 
 
-def as_stored_silver(events: DataFrame) -> DataFrame:
+def as_stored_silver(events: DataFrame, drop_copies: bool = False) -> DataFrame:
     """Add ``amount`` and ``event_date``, and give each task one stretch of time, in order.
 
     Filters on time or date then skip whole files. A busy instant is split by customer and item.
+    All copies of an event meet in one task, so ``drop_copies`` costs no further shuffle or sort.
     """
-    order = ["event_ts", "user_id", "item_id", "invoice_id"]
-    ordered = events.select(*EVENT_COLUMNS).repartitionByRange(*order)
+    ordered = events.select(*EVENT_COLUMNS).repartitionByRange(*_SILVER_ORDER)
+    if drop_copies:
+        ordered = dedup_events(ordered, by_sorting=True)
     dated = line_amount(ordered).withColumn("event_date", utc_date("event_ts"))
     return dated.sortWithinPartitions("event_ts")
 

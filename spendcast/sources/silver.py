@@ -5,7 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.cleaning import as_stored_silver, dedup_events, events_not_in_silver
+from spendcast.operators.cleaning import (
+    as_stored_silver,
+    dedup_events,
+    events_not_in_silver,
+    merge_frequent_copies,
+)
 from spendcast.schemas import STORED_SILVER
 from spendcast.sources.incremental import BATCH_ID, AppendTable
 from spendcast.sources.scratch import workspace
@@ -33,6 +38,10 @@ class SilverTable(AppendTable):
         stored = self.batch_ids()
         if batch_id in stored:
             return
+        if not stored and batch_id < 0:
+            # Reading stored events again costs less than a second shuffle of them.
+            super().write(as_stored_silver(merge_frequent_copies(rows), drop_copies=True), batch_id)
+            return
         has_state = self.stream_deduplicates and batch_id >= 0
         if not stored and not has_state:
             super().write(as_stored_silver(dedup_events(rows)), batch_id)
@@ -47,6 +56,9 @@ class SilverTable(AppendTable):
             super().write(as_stored_silver(events), batch_id)
 
     def backfill(self, events: DataFrame) -> None:
-        """Add complete ``events`` from outside the stream, however old. Repeating it adds none."""
+        """Add complete ``events`` from outside the stream, however old. Repeating it adds none.
+
+        The events are read several times, so store those first that are costly to compute.
+        """
         self.check_location()
         self.write(events, min([0, *self.batch_ids()]) - 1)

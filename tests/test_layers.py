@@ -12,8 +12,9 @@ from spendcast.jobs import layers
 from spendcast.jobs.message_log import log_messages
 from spendcast.jobs.open_formats import layers_in_format
 from spendcast.operators.cleaning import events_not_in_silver
-from spendcast.schemas import EVENT, LOADED_EVENT, MESSAGE
+from spendcast.schemas import EVENT, EVENT_COLUMNS, LOADED_EVENT, MESSAGE
 from spendcast.sources.incremental import AppendTable
+from spendcast.sources.scratch import Workspace
 from spendcast.sources.silver import SilverTable
 from spendcast.sources.topics import Topic
 from tests.building import at, deliver, event, frame, payload
@@ -119,6 +120,120 @@ def shuffled_rows(plan):
     return own + sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
 
 
+@pytest.fixture
+def empty_silver(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return SilverTable(session, f"{tmp_path}/silver")
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The rows written to and read from each shuffle behind a batch or scratch table, in order."""
+    found = []
+
+    def note(plan):
+        metrics, children = plan.metrics(), plan.children()
+        for place in range(children.size()):
+            note(children.apply(place))
+        if plan.nodeName() == "Exchange":
+            names = ("shuffleRecordsWritten", "recordsRead")
+            found.append(tuple(metrics.apply(name).value() for name in names))
+
+    def watched(write):
+        def run_and_write(target, rows, name):
+            execution = rows._jdf.queryExecution()
+            execution.toRdd().count()
+            note(execution.executedPlan())
+            return write(target, rows, name)
+
+        return run_and_write
+
+    monkeypatch.setattr(AppendTable, "write", watched(AppendTable.write))
+    monkeypatch.setattr(Workspace, "store", watched(Workspace.store))
+    return found
+
+
+def many_events(count):
+    return [event(at("00:00") + timedelta(minutes=step)) for step in range(count)]
+
+
+def test_a_backfill_shuffles_each_row_once(empty_silver, shuffles):
+    empty_silver.backfill(frame(empty_silver.spark, many_events(4000) + many_events(100), EVENT))
+    assert shuffles == [(4100, 4100)]
+    assert empty_silver.read().count() == 4000
+
+
+def test_a_backfill_parses_its_messages_before_it_rereads_them(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def note_plan(silver, events):
+        plans.append(events._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(SilverTable, "backfill", note_plan)
+    topic = Topic(f"{tmp_path}/topic", "parquet")
+    deliver(topic.location, [{"payload": payload("12:00")}], MESSAGE)
+    deliver(tmp_path / "history", [event("10:00")], EVENT)
+    layers.backfill_silver(spark, f"{tmp_path}/history", topic, f"{tmp_path}/silver")
+    assert len(plans) == 1 and "from_json" not in plans[0]
+
+
+def test_only_a_retry_storm_is_merged_ahead_of_the_ordering(empty_silver, shuffles, tmp_path):
+    deliver(tmp_path / "history", many_events(4000) + many_events(1) * 2000, EVENT)
+    empty_silver.backfill(empty_silver.spark.read.parquet(f"{tmp_path}/history"))
+    assert [written for written, _ in shuffles] == [1, 4000]
+    assert empty_silver.read().count() == 4000
+
+
+def test_widespread_copies_are_merged_before_they_are_sorted(empty_silver, shuffles):
+    empty_silver.backfill(frame(empty_silver.spark, many_events(4000) * 3, EVENT))
+    assert shuffles[-1] == (4000, 4000)
+    assert empty_silver.read().count() == 4000
+
+
+def test_a_busy_instant_is_backfilled_by_all_tasks(empty_silver):
+    rows = [event("10:00", user=f"u{number}") for number in range(4000)]
+    empty_silver.backfill(frame(empty_silver.spark, rows + rows[::40], EVENT))
+    files = [urlparse(path).path for path in empty_silver.read().inputFiles()]
+    sizes = [pq.read_metadata(path).num_rows for path in files]
+    assert sum(sizes) == 4000 and len(sizes) == 8 and max(sizes) < 1000
+
+
+# Made up for the tests: distinct events that differ only in nulls, case, spaces or a microsecond.
+LOOKALIKES = [
+    event("10:00"),
+    event("10:00:00.000001"),
+    event("10:00", user="A"),
+    event("10:00", user="a "),
+    event("10:00", kind=""),
+    event("10:00", quantity=None),
+    event("10:00", price=None),
+    event("10:00", description=""),
+    event("10:00", invoice_id="7"),
+    event("10:00", stock_code="7"),
+    event("0001-01-01 00:00"),
+    event("1582-10-10 00:00"),
+    event("9999-12-31 23:59:59.999999"),
+]
+
+
+@pytest.mark.parametrize(
+    "copies",
+    [[], LOOKALIKES[:1], LOOKALIKES * 2, [event("10:00", invoice_id="7")] * 2000 + LOOKALIKES[:1]],
+    ids=["none", "few", "many", "storm"],
+)
+def test_a_backfill_tells_lookalikes_from_copies(spark, tmp_path, copies):
+    silver = SilverTable(spark, str(tmp_path))
+    silver.backfill(frame(spark, LOOKALIKES + copies, EVENT))
+    assert rows_of(silver.read(), *EVENT_COLUMNS) == rows_of(frame(spark, LOOKALIKES, EVENT))
+
+
+def test_a_backfill_of_nothing_stores_an_empty_batch(spark, tmp_path):
+    silver = SilverTable(spark, str(tmp_path))
+    silver.backfill(frame(spark, [], EVENT))
+    assert silver.batch_ids() == [-1] and silver.read().count() == 0
+
+
 @pytest.mark.slow
 def test_layers_in_another_format_take_only_what_is_new(spark, tmp_path):
     topic, root = Topic(f"{tmp_path}/topic", "parquet"), f"{tmp_path}/lake"

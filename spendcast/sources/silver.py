Shuffle resent events once in backfill_stream_handover

Symptom: backfill_stream_handover wrote 369 MB of shuffle and read 461 MB for 0.08 GB of input (643 and 988 MB before its backfill was reduced to one shuffle).
Evidence: The stream's batch was shuffled to drop copies (53 MB) and again to compare it with silver (92 MB), and finding the time ranges read that comparison a second time.
Fix: A later batch goes straight into the comparison, which merges copies anyway. Its result is stored, so only the new events are read again and ordered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1542 -> 1470 s, shuffle 6.91 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 3.23 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 604 -> 512 MB; at 6 GB of input CPU 6885 -> 6395 s, shuffle 41.55 -> 19.17 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 19.47 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 839 -> 814 MB; with hot keys, at 1 GB of input CPU 1584 -> 1504 s, shuffle 6.94 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 3.25 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 604 -> 512 MB.

@@ -11,7 +11,7 @@ from spendcast.operators.cleaning import (
     events_not_in_silver,
     merge_frequent_copies,
 )
-from spendcast.schemas import STORED_SILVER
+from spendcast.schemas import EVENT_COLUMNS, STORED_SILVER
 from spendcast.sources.incremental import BATCH_ID, AppendTable
 from spendcast.sources.scratch import workspace
 
@@ -48,12 +48,13 @@ class SilverTable(AppendTable):
             return
         with workspace(self.spark, "silver-batch") as work:
             # The batch is read several times, and a stream's state must advance only once.
-            events = work.store(rows if has_state else dedup_events(rows), "arrivals")
+            events = work.store(rows.select(*EVENT_COLUMNS), "arrivals")
             if not has_state:
-                events = events_not_in_silver(events, self.read())
+                # Ordering reads its input twice, which would repeat the comparison.
+                events = work.store(events_not_in_silver(events, self.read()), "new")
             elif min(stored, default=0) < 0:
                 events = events_not_in_silver(events, self.read().where(is_backfilled()))
-            super().write(as_stored_silver(events), batch_id)
+            super().write(as_stored_silver(events, drop_copies=not has_state), batch_id)
 
     def backfill(self, events: DataFrame) -> None:
         """Add complete ``events`` from outside the stream, however old. Repeating it adds none.

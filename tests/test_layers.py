@@ -234,6 +234,33 @@ def test_a_backfill_of_nothing_stores_an_empty_batch(spark, tmp_path):
     assert silver.batch_ids() == [-1] and silver.read().count() == 0
 
 
+def test_resent_events_pass_through_one_shuffle(empty_silver, shuffles):
+    empty_silver.backfill(frame(empty_silver.spark, many_events(300), EVENT))
+    shuffles.clear()
+    empty_silver.write(frame(empty_silver.spark, many_events(320), EVENT), 0)
+    # The words of the Bloom filter, the batch with its stored copies, and the new events.
+    assert shuffles == [(320, 320), (620, 620), (20, 20)]
+    assert rows_of(empty_silver.read().groupBy("batch_id").count()) == [(-1, 300), (0, 20)]
+
+
+def test_a_retry_storm_in_a_later_batch_is_merged_before_any_shuffle(empty_silver, shuffles):
+    empty_silver.backfill(frame(empty_silver.spark, many_events(1), EVENT))
+    shuffles.clear()
+    empty_silver.write(frame(empty_silver.spark, many_events(2) * 2000, EVENT).coalesce(1), 0)
+    assert shuffles == [(2, 2), (3, 3), (1, 1)]
+
+
+def test_later_batches_tell_lookalikes_from_copies(spark, tmp_path):
+    modern = [row for row in LOOKALIKES if row["event_ts"].year > 1900]
+    silver, early, late = SilverTable(spark, str(tmp_path)), modern[::2], modern[1::2]
+    silver.backfill(frame(spark, early, EVENT))
+    for batch_id, rows in enumerate([modern * 2, [], modern]):
+        silver.write(frame(spark, rows, EVENT), batch_id)
+    streamed = silver.read().where("batch_id >= 0")
+    assert rows_of(streamed, *EVENT_COLUMNS) == rows_of(frame(spark, late, EVENT))
+    assert silver.batch_ids() == [-1, 0, 1, 2]
+
+
 @pytest.mark.slow
 def test_layers_in_another_format_take_only_what_is_new(spark, tmp_path):
     topic, root = Topic(f"{tmp_path}/topic", "parquet"), f"{tmp_path}/lake"
